@@ -101,13 +101,12 @@ def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_nested_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feed record's total with its own line items, and show by how much it is off."""
-    readable = validate_fields(read_table(spark, data_dir, "order_feed"), ["total", "line_items"])
+    feed = read_table(spark, data_dir, "order_feed")
+    counted = feed.withColumn("lines_sent", F.expr("zeroifnull(array_size(line_items.amount))"))
+    compared = reconcile_totals(validate_fields(counted, ["total", "line_items"]), "total", "line_items")
     verdict = f"IF({ERROR}.type = '{ValidationError.__name__}', 'unreadable', verdict) AS verdict"
-    return (
-        reconcile_totals(readable, "total", "line_items")
-        .selectExpr("record_id", "total", "line_count", "line_sum", "difference", verdict)
-        .distinct()
-    )
+    figures = ("total", "lines_sent AS line_count", "line_sum", "difference")
+    return compared.selectExpr("record_id", *figures, verdict).distinct()
 
 
 def reconcile_child_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,8 @@ def replay_after_rule_change(
     chosen = of_family(queued, error_family, read_table(spark, data_dir, "error_types"))
     recovered = KeyedTable(spark, outputs.path("recovered"), ["dlq_id"])
     spec = order_spec(recovered, outputs, [_DLQ_ID, *STORED_FIELDS], stages=judge_orders_leniently)
-    return replay(chosen, spec, RAW_ORDER).selectExpr(
+    # Read as empty text, a lost payload stays a permanent failure instead of turning transient.
+    return replay(chosen, spec, RAW_ORDER, payload="coalesce(payload, '')").selectExpr(
         "dlq_id",
         f"coalesce({ERROR}.type, 'recovered') AS outcome",
         f"IF({ERROR} IS NULL, order_id, NULL) AS order_id",

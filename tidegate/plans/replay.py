@@ -25,7 +25,7 @@ def replay(
 ) -> DataFrame:
     """Give each of the chosen queue ``entries`` one more try, and return the judged records.
 
-    The raw ``fields`` are read from the entry's ``payload`` column and pass through the same stages
+    The raw ``fields`` are read from the SQL expression ``payload`` and pass through the same stages
     as in a first load, so they get the same keys. Records that pass are loaded, and only then are
     their entries resolved. The others stay queued with their new error and one more attempt.
 
