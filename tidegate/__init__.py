@@ -1 +1,69 @@
 """Reliable ingestion on PySpark: every record is loaded once, superseded, or queued with a reason."""
+
+from tidegate.envelope import failed, healthy
+from tidegate.operators.decoding import decode_fallback, quarantine_corrupt
+from tidegate.operators.deduplication import deduplicate
+from tidegate.operators.failures import classify_failures, dead_letter
+from tidegate.operators.incremental import incremental_extract, next_checkpoint
+from tidegate.operators.keying import idempotency_key
+from tidegate.operators.merging import upsert
+from tidegate.operators.reconciliation import reconcile_totals
+from tidegate.operators.retries import due_entries
+from tidegate.operators.transformation import check_rules, transform
+from tidegate.operators.user_stages import apply_user_stage
+from tidegate.operators.validation import validate
+from tidegate.plans.backfill import Backfill
+from tidegate.plans.ingest import IngestSpec, RunSummary, ingest
+from tidegate.plans.replay import replay
+from tidegate.policies import OutagePolicy, RetryPolicy
+from tidegate.session import build_session
+from tidegate.sinks.checkpoints import CheckpointStore
+from tidegate.sinks.database import Database, DatabaseTable
+from tidegate.sinks.dead_letters import DeadLetterQueue
+from tidegate.sinks.jdbc import JdbcTable, upsert_jdbc
+from tidegate.sinks.keyed import KeyedTable
+from tidegate.sinks.partitioned import PartitionedTable
+from tidegate.sources.extractors import Extraction, ExtractorRegistry
+from tidegate.sources.files import extract, list_files
+from tidegate.streaming.ingest import ingest_stream
+
+__all__ = [
+    "Backfill",
+    "CheckpointStore",
+    "Database",
+    "DatabaseTable",
+    "DeadLetterQueue",
+    "Extraction",
+    "ExtractorRegistry",
+    "IngestSpec",
+    "JdbcTable",
+    "KeyedTable",
+    "OutagePolicy",
+    "PartitionedTable",
+    "RetryPolicy",
+    "RunSummary",
+    "apply_user_stage",
+    "build_session",
+    "check_rules",
+    "classify_failures",
+    "dead_letter",
+    "decode_fallback",
+    "deduplicate",
+    "due_entries",
+    "extract",
+    "failed",
+    "healthy",
+    "idempotency_key",
+    "incremental_extract",
+    "ingest",
+    "ingest_stream",
+    "list_files",
+    "next_checkpoint",
+    "quarantine_corrupt",
+    "reconcile_totals",
+    "replay",
+    "transform",
+    "upsert",
+    "upsert_jdbc",
+    "validate",
+]

@@ -31,9 +31,15 @@ class TextFormat:
         return F.when(self.matches(text), text.try_cast(self.data_type))
 
     def parse_all(self, texts: Column) -> Column:
-        """An array of typed values; null unless every element has the pattern."""
-        typed = texts.try_cast(f"array<{self.data_type}>")
-        return F.when(F.forall(texts, lambda text: self.matches(text)), typed)
+        """An array of typed values; null unless every element has the pattern.
+
+        The elements are matched as the lines of one text, since a lambda would end code generation.
+        """
+        lines = F.array_join(texts, "\n", null_replacement="")
+        all_match = F.regexp_like(lines, F.lit(rf"\A(?:{self.pattern})(?:\n(?:{self.pattern}))*+\z"))
+        one_line_each = ~F.contains(F.array_join(texts, ""), F.lit("\n"))
+        fits = (F.array_size(texts) == 0) | (all_match & one_line_each)
+        return F.when(fits, texts.try_cast(f"array<{self.data_type}>"))
 
 
 IDENTIFIER = TextFormat(r"[0-9]{1,18}", "bigint")

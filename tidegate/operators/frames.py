@@ -18,7 +18,7 @@ SMALL_ROWS = 50_000
 SMALL_BYTES = 32 << 20
 
 # The fields of a raw record: a schema, the same as DDL text, or just the names of text fields.
-RawFields = T.StructType | str | Sequence[str]
+RawFields = T.StructType | str | Iterable[str]
 
 
 def as_struct(schema: T.StructType | str) -> T.StructType:

@@ -49,3 +49,7 @@ SELECT stage_id, batch_id, order_id,
        CASE WHEN refused IS NULL THEN 'duplicate' WHEN refused THEN 'LoadError'
             WHEN stage_id IN (SELECT stage_id FROM winners) THEN 'stored' ELSE 'superseded' END AS outcome
 FROM load_batches LEFT JOIN (SELECT stage_id, refused FROM sent) USING (stage_id)"""
+
+LATEST_STAGED_ORDERS = f"""
+SELECT order_id, customer_ref, status, total, last_seen, stage_id
+FROM ({latest("load_batches", "order_id", _NEWEST_FIRST)})"""

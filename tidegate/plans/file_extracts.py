@@ -1,9 +1,8 @@
-"""Reading dropped files as text and raw records, short of loading them."""
+"""Reading files as text and raw records, short of loading them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tidegate.envelope import ERROR, LINE, POSITION, RAW_BYTES, RAW_TEXT, SOURCE, SOURCE_REF, field, healthy
 from tidegate.functions.charsets import has_utf16_mark
@@ -14,8 +13,9 @@ from tidegate.session import cached, run_together
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sources import landed
 from tidegate.sources.extractors import ExtractorRegistry
+from tidegate.sources.files import extract
 from tidegate.sources.pickup import find_redeliveries
-from tidegate.sources.tables import read_table
+from tidegate.sources.tables import SCHEMAS, read_table, table_path
 
 _FILE_ID = f"{POSITION} AS file_id"
 _LINE_NO = f"{LINE} AS line_no"
@@ -23,6 +23,13 @@ _FILE_PATH = f"{SOURCE_REF} AS file_path"
 _ERROR_TYPE = f"{ERROR}.type AS error_type"
 
 
+def trace_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the stored file and the row in it that each feed row came from, for tracing a bad record."""
+    records = extract(spark, "parquet", table_path(data_dir, "order_feed"), "order_feed", SCHEMAS["order_feed"])
+    file_name = f"substring_index({SOURCE_REF}, '/', -1) AS file_name"
+    return records.selectExpr(file_name, f"{LINE} AS row_no", "record_id", "source_name", "order_id")
+
+
 def decode_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn every dropped file into text, naming the encoding that worked.
 
@@ -62,7 +69,7 @@ def extract_csv_records(spark: SparkSession, data_dir: str, output: str | None =
 
 def checked_json_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines of files, failed unless they are exactly one JSON object."""
-    return landed.read_json_lines(files, T.StructType())
+    return landed.read_json_lines(files, fields=())
 
 
 def raw_lines(lines: DataFrame) -> DataFrame:

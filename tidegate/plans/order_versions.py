@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.envelope import ERROR, field, healthy
+from tidegate.envelope import ERROR, KEY, field, healthy
 from tidegate.functions.text import clean_code
-from tidegate.operators.deduplication import latest_per_key
+from tidegate.operators.deduplication import deduplicate, latest_per_key
 from tidegate.operators.keying import idempotency_key
 from tidegate.operators.skew import RUN_NO, STARTS_RUN, number_runs, with_group_values
 from tidegate.plans.orders import (
+    LINE_KEY,
+    LINE_VERSION,
     ORDER_KEY,
     VERSION_FIELDS,
     judge_orders,
@@ -56,6 +58,18 @@ def deduplicate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest extraction of every order line, and beside them the lines that cannot be given a safe key."""
+    keyed = idempotency_key(read_table(spark, data_dir, "order_lines"), LINE_KEY, strict=True)
+    return deduplicate(keyed, LINE_VERSION).selectExpr(
+        "line_id",
+        *LINE_KEY,
+        f"IF({ERROR} IS NULL, {KEY}, NULL) AS record_key",
+        "amount",
+        f"{ERROR}.type AS error_type",
+    )
+
+
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find versions of an order that came with different contents, so that only a tie-break decides."""
     records = (

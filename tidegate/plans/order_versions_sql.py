@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the jobs in ``order_versions`` return."""
 
-from tidegate.plans.orders_sql import FEED_WINNERS, ORDER_KEY, READABLE_FEED, latest
+from tidegate.plans.orders_sql import CURRENT_LINES, FEED_WINNERS, ORDER_KEY, READABLE_FEED, latest
 
 RECORD_OUTCOMES = f"""
 WITH ranked AS (
@@ -13,6 +13,11 @@ SELECT record_id, record_key,
        winner AS kept_record_id
 FROM (SELECT DISTINCT record_id FROM order_feed) LEFT JOIN ranked USING (record_id)"""
 
+SURVIVING_LINES = f"""
+SELECT line_id, order_id, line_no, sha256(order_id || '|' || line_no) AS record_key, amount,
+       CASE WHEN record_key IS NULL THEN 'ValidationError' END AS error_type
+FROM (({CURRENT_LINES}) UNION ALL SELECT * FROM order_lines WHERE order_id IS NULL OR line_no IS NULL)"""
+
 CONFLICTING_VERSIONS = f"""
 WITH versions AS (
     SELECT order_id, last_seen, count(DISTINCT (customer_ref, status, total)) AS variants, count(*) AS records,

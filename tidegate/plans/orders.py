@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,10 +35,10 @@ FEED_FIELDS = (*STORED_FIELDS, "line_items", "note")
 CSV_FIELDS = (*STORED_FIELDS, "note")
 FIXED_WIDTHS = {"order_id": 18, "status": 12, "total": 15, "last_seen": 19}
 
-ORDER_FEED = FeedExtractor("order_feed", "record_id", FEED_FIELDS)
-CSV_FILES = FileExtractor(partial(read_csv, fields=CSV_FIELDS))
-JSON_LINES_FILES = FileExtractor(partial(read_json_lines, fields=RAW_ORDER))
-FIXED_WIDTH_FILES = FileExtractor(partial(read_fixed_width, widths=FIXED_WIDTHS))
+ORDER_FEED = FeedExtractor("order_feed", "record_id", RAW_ORDER)
+CSV_FILES = FileExtractor(read_csv, CSV_FIELDS)
+JSON_LINES_FILES = FileExtractor(read_json_lines, RAW_ORDER)
+FIXED_WIDTH_FILES = FileExtractor(read_fixed_width, FIXED_WIDTHS)
 
 # The checked fields of an order. Validation reduces its line items to their amounts.
 VALID_ORDER = T.StructType(

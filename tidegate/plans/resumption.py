@@ -21,6 +21,14 @@ from tidegate.sources.tables import read_table
 from tidegate.storage import materialize
 
 
+def pending_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the next run: the feed records it will read, and the checkpoint it will leave. Saves nothing."""
+    saved = read_table(spark, data_dir, "saved_checkpoints")
+    fresh = incremental_extract(read_table(spark, data_dir, "order_feed"), "record_id", saved)
+    advanced = broadcast_if_small(next_checkpoints(fresh, "record_id"))
+    return _with_next_checkpoint(fresh, advanced, "record_id", "source_name", "extracted_at", "order_id")
+
+
 def incremental_extract_lookback(
     spark: SparkSession, data_dir: str, output: str | None = None, lookback: timedelta = timedelta(hours=1)
 ) -> DataFrame:

@@ -4,6 +4,12 @@ from tidegate.plans.orders_sql import as_id, as_time, latest
 
 _TIME_CHECKPOINTS = f"SELECT source_name, {as_time('saved_value')} AS saved FROM saved_checkpoints"
 
+PENDING_RECORDS = f"""
+SELECT record_id, source_name, extracted_at, order_id,
+       max(record_id) OVER (PARTITION BY source_name) AS next_checkpoint
+FROM order_feed LEFT JOIN saved_checkpoints USING (source_name)
+WHERE coalesce(record_id > {as_id("saved_value")}, true)"""
+
 CHANGED_RECORDS = f"""
 SELECT loose_id, source_name, changed_at,
        CASE WHEN changed_at IS NULL THEN 'no_cursor'

@@ -92,3 +92,19 @@ def checkpoint_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
         saves, ["source_name"], ["saved_at", "log_id"], "saved_position", "highest_before"
     )
     return compared.where("saved_position < highest_before")
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find runs that began while an earlier run of their source was still logging.
+
+    Such runs read the same records and race to save the checkpoint. ``busy_until`` is the last sign of
+    life of all runs of the source that began before.
+    """
+    lines = healthy(parse_log_lines(read_table(spark, data_dir, "run_logs"), ["source"]))
+    runs = (
+        lines.groupBy(if_string(field("source")).alias("source_name"), "run_id")
+        .agg(F.expr("min(timestamp) AS first_at"), F.expr("max(timestamp) AS last_at"))
+        .where("source_name IS NOT NULL")
+    )
+    compared = with_highest_before(runs, ["source_name"], ["first_at", "run_id"], "last_at", "busy_until")
+    return compared.where("first_at < busy_until")

@@ -38,3 +38,12 @@ WITH saves AS (
 SELECT *, max(saved_position) OVER (PARTITION BY source_name ORDER BY saved_at, log_id
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS highest_before
 FROM saves QUALIFY saved_position < highest_before"""
+
+OVERLAPPING_RUNS = f"""
+WITH runs AS (
+    SELECT {_string("source")} AS source_name, run_id, min(logged_at) AS first_at, max(logged_at) AS last_at
+    FROM ({_USABLE_LINES}) GROUP BY ALL)
+SELECT late.*, max(early.last_at) AS busy_until
+FROM runs late JOIN runs early USING (source_name)
+WHERE (early.first_at, early.run_id) < (late.first_at, late.run_id) AND early.last_at > late.first_at
+GROUP BY ALL"""

@@ -10,12 +10,14 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.envelope import LINE, POSITION, SOURCE, field
+from tidegate.envelope import LINE, POSITION, SOURCE, field, healthy
 from tidegate.errors import TransformError, UnknownExtractorError, ValidationError
 from tidegate.logs import RunLog, new_run_id
+from tidegate.operators.failures import of_family
 from tidegate.operators.frames import combine, fetch_small, literal_rows
+from tidegate.operators.retries import due_entries, unresolved
 from tidegate.plans.configured import OPEN_SHAPED
-from tidegate.plans.ingest import RECORD_KEY, RunSummary, deliver
+from tidegate.plans.ingest import RECORD_KEY, IngestSpec, RunSummary, deliver
 from tidegate.plans.orders import (
     CSV_FILES,
     FIXED_WIDTH_FILES,
@@ -28,10 +30,12 @@ from tidegate.plans.orders import (
     with_order_key,
 )
 from tidegate.plans.outputs import Outputs
+from tidegate.plans.replay import replay
+from tidegate.policies import RetryPolicy
 from tidegate.sinks.interfaces import Destination
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sinks.per_source import TablePerSource
-from tidegate.sources.extractors import Extraction, ExtractorRegistry
+from tidegate.sources.extractors import Extraction, Extractor, ExtractorRegistry
 from tidegate.sources.tables import read_table
 
 REPORT_SCHEMA = (
@@ -94,6 +98,33 @@ def run_named_sources(
     return literal_rows(spark, map(account, sources), REPORT_SCHEMA)
 
 
+def replay_sources(
+    spark: SparkSession,
+    data_dir: str,
+    destination_dir: str,
+    dead_letter_dir: str,
+    registry: ExtractorRegistry | None = None,
+    policy: RetryPolicy = RetryPolicy(),
+    error_family: str | None = None,
+) -> int:
+    """Replay what ``run_named_sources`` queued into the sources' tables; return how many are resolved.
+
+    It takes the transient entries that are due now or, on request, all open ones of an ``error_family``.
+    An entry's corrected payload, if it has one, is used in place of the original.
+    """
+    outputs = Outputs(spark, destination_dir, dead_letter_dir)
+    registry = registry or order_extractors()
+    known = _with_known_extractor(_order_sources(spark, data_dir), registry)
+    spec = _spec(TablePerSource(spark, destination_dir, list(known), ORDER_KEY, ["last_seen"]), outputs)
+    queued = unresolved(outputs.dead_letters.read())
+    chosen = of_family(queued, error_family) if error_family else due_entries(queued, policy=policy)
+    resolved = 0
+    for extractor, is_own in _by_extractor(known, registry):
+        tried = replay(chosen.where(is_own), spec, extractor.fields, "coalesce(corrected_payload, payload)")
+        resolved += healthy(tried).count()
+    return resolved
+
+
 def run_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume every source found in the order feed, and report what became of its records."""
     outputs = Outputs(spark, output)
@@ -121,10 +152,8 @@ def ingest_mixed_sources(spark: SparkSession, data_dir: str, output: str | None
     stored = read_table(spark, data_dir, "order_store")
     orders.initialize(with_order_key(stored.selectExpr("*", "CAST(NULL AS STRING) AS source_name")))
 
-    configured = _configured_extractors(spark, data_dir)
-    wanted = {name: extractor for name, extractor in configured.items() if extractor != OPEN_SHAPED}
     registry = order_extractors()
-    known = _with_known_extractor(wanted, registry)
+    known = _with_known_extractor(_order_sources(spark, data_dir), registry)
     with RunLog(extractor=",".join(sorted(set(known.values())))).running() as run:
         extractions = _resume(spark, data_dir, known, registry, outputs)
         _load(extractions, orders, outputs, run.run_id).log_to(run)
@@ -136,6 +165,19 @@ def _configured_extractors(spark: SparkSession, data_dir: str) -> dict[str, str]
     return {row["source_name"]: row["extractor"] for row in rows}
 
 
+def _order_sources(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    configured = _configured_extractors(spark, data_dir)
+    return {source: name for source, name in configured.items() if name != OPEN_SHAPED}
+
+
+def _by_extractor(extractors: Mapping[str, str], registry: ExtractorRegistry) -> list[tuple[Extractor, Column]]:
+    """Each extractor in use, with the condition that picks the rows of its sources."""
+    sharing = defaultdict(list)
+    for source, name in extractors.items():
+        sharing[name].append(source)
+    return [(registry.resolve(name), field("source_name").isin(sources)) for name, sources in sharing.items()]
+
+
 def _with_known_extractor(
     extractors: Mapping[str, str | None], registry: ExtractorRegistry
 ) -> dict[str, str]:
@@ -160,15 +202,10 @@ def _resume(
 ) -> list[Extraction]:
     """Extract sources from their checkpoints, together where they share an extractor."""
     saved = outputs.resume_from(read_table(spark, data_dir, "saved_checkpoints"))
-    sharing = defaultdict(list)
-    for source, name in extractors.items():
-        sharing[name].append(source)
-    extractions = []
-    for name, sources in sharing.items():
-        extractor, is_own = registry.resolve(name), field("source_name").isin(sources)
-        rows = read_table(spark, data_dir, extractor.table)
-        extractions.append(extractor.extract(rows.where(is_own), saved.where(is_own)))
-    return extractions
+    return [
+        extractor.extract(read_table(spark, data_dir, extractor.table).where(is_own), saved.where(is_own))
+        for extractor, is_own in _by_extractor(extractors, registry)
+    ]
 
 
 def _load(
@@ -176,17 +213,20 @@ def _load(
 ) -> RunSummary:
     if not extractions:
         return RunSummary()
-    judged = [_in_common_form(judge_orders(each.records)) for each in extractions]
-    columns = [*STORED_FIELDS, f"{SOURCE} AS source_name"]
-    spec = order_spec(destination, outputs, columns, tie_break=(SOURCE, POSITION, LINE))
-    summary = deliver(judged, spec, run_id)
+    spec = _spec(destination, outputs)
+    summary = deliver([spec.stages(each.records) for each in extractions], spec, run_id)
     reached = [each.checkpoints.select("source_name", "saved_value") for each in extractions]
     outputs.checkpoints.save(combine(reached))
     return summary
 
 
-def _in_common_form(judged: DataFrame) -> DataFrame:
-    """Add the columns that not every format has."""
+def _spec(destination: Destination, outputs: Outputs) -> IngestSpec:
+    columns = [*STORED_FIELDS, f"{SOURCE} AS source_name"]
+    return order_spec(destination, outputs, columns, (SOURCE, POSITION, LINE), _judge_any_format)
+
+
+def _judge_any_format(records: DataFrame) -> DataFrame:
+    """Judge orders, and add the columns that not every format has."""
     blanks = {"customer_ref": "CAST(NULL AS STRING)", LINE: "CAST(NULL AS BIGINT)"}
-    lacking = {name: F.expr(blank) for name, blank in blanks.items() if name not in judged.columns}
-    return judged.withColumns(lacking)
+    lacking = {name: F.expr(blank) for name, blank in blanks.items() if name not in records.columns}
+    return judge_orders(records).withColumns(lacking)

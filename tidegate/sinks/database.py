@@ -27,6 +27,7 @@ from tidegate.envelope import quoted
 from tidegate.policies import require_positive
 from tidegate.session import ship_package
 from tidegate.sinks.interfaces import LoadReport
+from tidegate.sinks.sql_text import column_list, identifier, not_older, table_name
 from tidegate.storage import materialize
 
 _SQLITE_URL = "sqlite:///"
@@ -121,20 +122,15 @@ class DatabaseTable:
     def create(self, checks: Sequence[str] = ()) -> None:
         """Create the table unless it exists. ``checks`` are SQL conditions that rows must meet."""
         columns = [
-            f"{_identifier(column.name)} {self.database.column_type(column.dataType)}"
+            f"{identifier(column.name)} {self.database.column_type(column.dataType)}"
             for column in self.schema
         ]
-        constraints = [f"PRIMARY KEY ({_list(self.keys)})", *(f"CHECK ({rule})" for rule in checks)]
+        constraints = [f"PRIMARY KEY ({column_list(self.keys)})", *(f"CHECK ({rule})" for rule in checks)]
         definition = ", ".join([*columns, *constraints])
         with closing(self.database.connect()) as connection:
             connection.execute(f"CREATE TABLE IF NOT EXISTS {self._table} ({definition})")
             connection.commit()
 
-    def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        with closing(self.database.connect()) as connection:
-            return not connection.execute(f"SELECT 1 FROM {self._table} LIMIT 1").fetchall()
-
     def load(self, batch: DataFrame, label: str | None = None) -> LoadReport:
         """Upsert rows, one per key, in transactions of the database's ``batch_size``."""
         # Keys are unique and sorted, so every evaluation cuts the same transactions.
@@ -178,11 +174,11 @@ class DatabaseTable:
     def upsert_statement(self) -> str:
         """The SQL that inserts a row, or updates the stored one unless that is newer."""
         names = self.schema.names
-        updates = ", ".join(f"{_identifier(name)} = excluded.{_identifier(name)}" for name in names)
+        updates = ", ".join(f"{identifier(name)} = excluded.{identifier(name)}" for name in names)
         statement = (
-            f"INSERT INTO {self._table} AS stored ({_list(names)})"
+            f"INSERT INTO {self._table} AS stored ({column_list(names)})"
             f" VALUES ({self.database.placeholders(len(names))})"
-            f" ON CONFLICT ({_list(self.keys)}) DO UPDATE SET {updates}"
+            f" ON CONFLICT ({column_list(self.keys)}) DO UPDATE SET {updates}"
         )
         if self.version:
             statement += f" WHERE {not_older('excluded', 'stored', self.version)}"
@@ -190,7 +186,7 @@ class DatabaseTable:
 
     @property
     def _table(self) -> str:
-        return ".".join(map(_identifier, self.name.split(".")))
+        return table_name(self.name)
 
     def _connections(self, spark: SparkSession) -> int:
         return min(self.database.max_connections, spark.sparkContext.defaultParallelism)
@@ -238,7 +234,7 @@ class DatabaseTable:
 
     def _cuts(self, parts: int) -> list[Any]:
         """Key values that divide the table into at most ``parts`` ranges, read from its index."""
-        key = _identifier(self.keys[0])
+        key = identifier(self.keys[0])
         with closing(self.database.connect()) as connection:
             (rows,) = connection.execute(f"SELECT count(*) FROM {self._table}").fetchone()
             step = max(-(-rows // parts), self.database.batch_size)
@@ -246,7 +242,7 @@ class DatabaseTable:
             return [connection.execute(f"{nth}{at}").fetchone()[0] for at in range(step, rows, step)]
 
     def _fetch_range(self, low: Any, high: Any) -> Iterator[pa.RecordBatch]:
-        key, marker = _identifier(self.keys[0]), self.database.placeholders(1)
+        key, marker = identifier(self.keys[0]), self.database.placeholders(1)
         limits = {f"{key} >= {marker}": low, f"{key} < {marker}": high}
         limits = {condition: value for condition, value in limits.items() if value is not None}
         where = " AND ".join(limits) or "1 = 1"
@@ -254,27 +250,8 @@ class DatabaseTable:
         with closing(self.database.connect()) as connection:
             # A named cursor makes PostgreSQL hand the range over in pieces.
             cursor = connection.cursor() if self.database.is_embedded else connection.cursor("rows")
-            query = f"SELECT {_list(schema.names)} FROM {self._table} WHERE {where}"
+            query = f"SELECT {column_list(schema.names)} FROM {self._table} WHERE {where}"
             cursor.execute(query, list(limits.values()))
             while rows := cursor.fetchmany(self.database.batch_size):
                 columns = [pa.array(values).cast(to) for values, to in zip(zip(*rows), schema.types)]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-
-def not_older(new: str, old: str, version: Sequence[str]) -> str:
-    """SQL that is true unless row ``old`` is higher in ``version`` than row ``new``; null is lowest."""
-    first, *rest = version
-    offered, stored = f"{new}.{_identifier(first)}", f"{old}.{_identifier(first)}"
-    if not rest:
-        return f"({stored} IS NULL OR {offered} >= {stored})"
-    higher = f"{offered} > {stored} OR ({stored} IS NULL AND {offered} IS NOT NULL)"
-    equal = f"({offered} = {stored} OR ({stored} IS NULL AND {offered} IS NULL))"
-    return f"({higher} OR ({equal} AND {not_older(new, old, rest)}))"
-
-
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _list(names: Iterable[str]) -> str:
-    return ", ".join(map(_identifier, names))

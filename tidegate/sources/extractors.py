@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tidegate.envelope import POSITION, RAW_FIELDS, SOURCE, quoted
 from tidegate.errors import UnknownExtractorError
+from tidegate.operators.frames import RawFields, text_fields
 from tidegate.operators.incremental import CHECKPOINT, incremental_extract, next_checkpoints
 from tidegate.sources.pickup import file_checkpoints, latest_listings
 
@@ -23,9 +24,13 @@ class Extraction:
 
 
 class Extractor(Protocol):
-    """Reads the sources whose data lies in the input table called ``table``."""
+    """Reads the sources whose data lies in the input table called ``table``.
+
+    ``fields`` are the raw fields of its records, which a replay reads back from their payloads.
+    """
 
     table: str
+    fields: RawFields
 
     def extract(self, rows: DataFrame, saved: DataFrame | None) -> Extraction:
         """The records in ``rows`` that are past their source's checkpoint in ``saved``."""
@@ -37,11 +42,11 @@ class FeedExtractor:
 
     table: str
     cursor: str
-    fields: Sequence[str]
+    fields: RawFields
 
     def extract(self, rows: DataFrame, saved: DataFrame | None) -> Extraction:
         fresh = incremental_extract(rows, self.cursor, saved)
-        records = as_raw_records(fresh.drop(CHECKPOINT), self.cursor, self.fields)
+        records = as_raw_records(fresh.drop(CHECKPOINT), self.cursor, text_fields(self.fields).names)
         return Extraction(records, next_checkpoints(fresh, self.cursor))
 
 
@@ -49,12 +54,13 @@ class FeedExtractor:
 class FileExtractor:
     """For dropped files, resumed by modification time. ``read`` is a reader from ``landed``."""
 
-    read: Callable[[DataFrame], DataFrame]
+    read: Callable[[DataFrame, RawFields], DataFrame]
+    fields: RawFields
     table: str = "landed_files"
 
     def extract(self, rows: DataFrame, saved: DataFrame | None) -> Extraction:
         pending = incremental_extract(rows, "modified_at", saved)
-        return Extraction(self.read(pending), file_checkpoints(latest_listings(pending)))
+        return Extraction(self.read(pending, self.fields), file_checkpoints(latest_listings(pending)))
 
 
 class ExtractorRegistry:

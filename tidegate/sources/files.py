@@ -15,7 +15,7 @@ from tidegate.errors import ExtractionError, UnknownExtractorError
 from tidegate.functions import csv_text
 from tidegate.functions.times import in_utc
 from tidegate.operators.decoding import DEFAULT_ENCODINGS, decode_fallback, quarantine_corrupt
-from tidegate.operators.frames import literal_rows, text_fields
+from tidegate.operators.frames import RawFields, literal_rows, text_fields
 from tidegate.session import jvm_errors_as
 
 _LINE_FORMATS = {"text": None, "jsonl": "json", "csv": "csv"}
@@ -26,7 +26,7 @@ def extract(
     fmt: str,
     path: str | None,
     source: str,
-    fields: T.StructType | str | Sequence[str] | None = None,
+    fields: RawFields | None = None,
     encodings: Sequence[str] = DEFAULT_ENCODINGS,
     **options: str,
 ) -> DataFrame:

@@ -12,7 +12,6 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidegate.envelope import (
     ERROR,
@@ -33,7 +32,7 @@ from tidegate.errors import DecodingError
 from tidegate.functions import charsets, csv_text
 from tidegate.functions.text import split_lines
 from tidegate.operators.decoding import DEFAULT_ENCODINGS, decode_fallback, quarantine_corrupt
-from tidegate.operators.frames import computed_once
+from tidegate.operators.frames import RawFields, computed_once
 
 _LINEAGE = (f"source_name AS {SOURCE}", f"file_path AS {SOURCE_REF}", f"file_id AS {POSITION}")
 
@@ -66,7 +65,7 @@ def read_lines_separately(
 
 
 def read_json_lines(
-    files: DataFrame, fields: T.StructType | str, encodings: Sequence[str] = DEFAULT_ENCODINGS
+    files: DataFrame, fields: RawFields, encodings: Sequence[str] = DEFAULT_ENCODINGS
 ) -> DataFrame:
     """The raw ``fields`` of every non-empty line, each of which should be one JSON object."""
     return quarantine_corrupt(read_lines(files, encodings), "text", "json", fields)
