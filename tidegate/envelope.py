@@ -45,20 +45,23 @@ def failure(
     causes: Column | None = None,
 ) -> Column:
     """A value for ``_error``. ``causes`` lists the fields or rules that are to blame."""
-    parts = (
-        F.lit(stage),
-        error if isinstance(error, Column) else F.lit(error.__name__),
-        F.lit(message),
-        F.array() if causes is None else causes,
-    )
-    return F.struct(*parts).cast(ERROR_STRUCT)
+    parts = {
+        "stage": stage,
+        "type": error if isinstance(error, Column) else error.__name__,
+        "message": message,
+        "causes": F.expr("CAST(array() AS ARRAY<STRING>)") if causes is None else causes,
+    }
+    return F.named_struct(*[F.lit(each) for part in parts.items() for each in part])
+
+
+def first_failure(records: DataFrame, error: Column) -> Column:
+    """``error``, except for a record that has failed already, whose failure stands."""
+    return F.coalesce(field(ERROR), error) if ERROR in records.columns else error
 
 
 def flag(records: DataFrame, error: Column) -> DataFrame:
     """Record ``error``, where it is not null, on the records that have not failed already."""
-    if ERROR in records.columns:
-        error = F.coalesce(field(ERROR), error)
-    return records.withColumn(ERROR, error)
+    return records.withColumn(ERROR, first_failure(records, error))
 
 
 def flag_causes(
@@ -73,7 +76,7 @@ def flag_causes(
         return with_error_column(records)
     names = [F.when(applies, name) for name, applies in causes.items()]
     message = F.concat(F.lit(f"{summary}: "), F.concat_ws(", ", *names))
-    listed = F.array_except(F.array(*names), F.array(F.lit(None)))
+    listed = F.array_except(F.array(*names), F.expr("array(NULL)"))
     any_applies = F.isnotnull(F.coalesce(*names))
     return flag(records, F.when(any_applies, failure(stage, error, message, listed)))
 
@@ -82,12 +85,12 @@ def with_error_column(records: DataFrame) -> DataFrame:
     """Add an empty ``_error`` column unless there is one."""
     if ERROR in records.columns:
         return records
-    return records.withColumn(ERROR, F.lit(None).cast(ERROR_STRUCT))
+    return records.withColumn(ERROR, F.expr(f"CAST(NULL AS {ERROR_STRUCT})"))
 
 
 def is_healthy() -> Column:
     """True for a record that no stage has failed."""
-    return F.isnull(field(ERROR))
+    return F.expr(f"{ERROR} IS NULL")
 
 
 def healthy(records: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def healthy(records: DataFrame) -> DataFrame:
 
 def failed(records: DataFrame) -> DataFrame:
     """The records that some stage has failed."""
-    return with_error_column(records).where(~is_healthy())
+    return with_error_column(records).where(f"{ERROR} IS NOT NULL")
 
 
 def error_type() -> Column:

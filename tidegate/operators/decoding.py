@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidegate.envelope import ERROR, RAW_BYTES, RAW_TEXT, failure, field, flag, quoted
+from tidegate.envelope import ERROR, RAW_BYTES, RAW_TEXT, failure, field, first_failure, flag, quoted
 from tidegate.errors import DecodingError, ExtractionError, ValidationError
 from tidegate.functions import charsets, csv_text, json_text
 from tidegate.operators.frames import RawFields, computed_once, text_fields
@@ -40,23 +40,24 @@ def decode_fallback(
         unmarked = F.when(~marked, content)
         attempts = [("utf-16", F.when(marked, content)), *[(name, unmarked) for name in encodings]]
 
-    text, encoding = field("text"), field("encoding")
-    nothing = F.expr("CAST(NULL AS STRING)")
-    decoded = records.withColumns({"text": nothing, "encoding": nothing})
-    for name, candidate in attempts:
-        attempt = charsets.try_decode(F.when(F.isnull(text), candidate), name)
-        decoded = decoded.withColumn("text", F.coalesce(text, attempt))
-        worked = F.when(F.isnotnull(text), name)
-        decoded = decoded.withColumn("encoding", F.coalesce(encoding, worked))
-    result = charsets.without_prefix(text, charsets.BYTE_ORDER_MARK) if byte_order_marks else text
-    decoded = computed_once(decoded, {"text": result, "encoding": encoding})
+    decoded, texts = records, []
+    for nth, (name, candidate) in enumerate(attempts):
+        untried = F.when(F.isnull(F.coalesce(*texts)), candidate) if texts else candidate
+        decoded = decoded.withColumn(f"_attempt_{nth}", charsets.try_decode(untried, name))
+        texts.append(field(f"_attempt_{nth}"))
+    text = F.coalesce(*texts)
+    has_failed = F.isnull(text)
 
     unreachable = failure("extract", ExtractionError, "the content could not be reached")
     tried = ", ".join(name for name, _ in attempts)
     undecodable = failure("decode", DecodingError, f"the bytes fit none of: {tried}")
-    error = F.when(F.isnull(content), unreachable).when(F.isnull(text), undecodable)
-    kept = flag(decoded, error).withColumn(RAW_BYTES, F.when(F.isnull(text), content))
-    return kept.drop(column)
+    results = {
+        "text": charsets.without_prefix(text, charsets.BYTE_ORDER_MARK) if byte_order_marks else text,
+        "encoding": F.coalesce(*[F.when(F.isnotnull(got), name) for got, (name, _) in zip(texts, attempts)]),
+        ERROR: first_failure(records, F.when(F.isnull(content), unreachable).when(has_failed, undecodable)),
+        RAW_BYTES: F.when(has_failed, content),
+    }
+    return computed_once(decoded, results, keep=[name for name in records.columns if name != column])
 
 
 def quarantine_corrupt(records: DataFrame, column: str, fmt: str, fields: RawFields) -> DataFrame:

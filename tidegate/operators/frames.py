@@ -47,14 +47,17 @@ def combine(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def computed_once(
+    rows: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] | None = None
+) -> DataFrame:
     """Like ``withColumns``, but a later filter reuses the values instead of recomputing them.
 
     Catalyst pushes a filter below a projection by pasting the projection's expressions into it,
     which repeats costly parsing. It does not push a filter below the generator that made its input.
+    ``keep`` limits which of the existing columns stay.
     """
     names = ", ".join(map(quoted, columns))
-    others = [quoted(name) for name in rows.columns if name not in columns]
+    others = [quoted(name) for name in (rows.columns if keep is None else keep) if name not in columns]
     return rows.withColumns(dict(columns)).selectExpr(*others, f"inline(array(struct({names})))")
 
 

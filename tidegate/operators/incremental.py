@@ -113,6 +113,9 @@ def _join_checkpoints(
     if few is None:
         return records.join(broadcast_if_small(checkpoints), "source_name", "left")
 
+    if not few.num_rows:
+        return records.withColumn(CHECKPOINT, F.lit(None).cast(checkpoints.schema[CHECKPOINT].dataType))
+
     bound_type = checkpoints.schema[CHECKPOINT].dataType
     names, bounds = few["source_name"].to_pylist(), few["_bound"].to_pylist()
     source, position = field("source_name"), field(cursor)

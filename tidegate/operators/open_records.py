@@ -1,7 +1,8 @@
 """Records of open shape, whose schema and key fields come from configuration tables.
 
 Such a record has a ``source_name`` and ``entries``, a list of ``field_name`` and ``field_value``.
-A field that is listed with a null value is present; one that is not listed is absent.
+A field that is listed with a null value is present; one that is not listed is absent. A repeated
+name's last value counts, and null names are ignored.
 """
 
 from __future__ import annotations
@@ -13,64 +14,84 @@ from tidegate.envelope import field
 from tidegate.functions.text import fits_type
 from tidegate.operators.frames import broadcast_if_small, computed_once
 
+# The entries' names and values, last entry first, so that the first match is the one that counts.
+NAMES = "field_names"
+VALUES = "field_values"
+
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``: the entries as a map. A repeated name's last value counts; null names don't."""
-    by_name = F.expr(
-        "sort_array(transform(coalesce(entries, array()),"
-        " (entry, place) -> struct(entry.field_name AS name, place, entry.field_value AS value)))"
+    """Replace ``entries`` by the two lists that the other functions here work on."""
+    return records.selectExpr(
+        "* EXCEPT (entries)",
+        f"reverse(coalesce(entries.field_name, array())) AS {NAMES}",
+        f"reverse(coalesce(entries.field_value, array())) AS {VALUES}",
     )
-    last_of_each = F.expr(
-        "filter(_by_name, (entry, place) ->"
-        " entry.name IS NOT NULL AND NOT entry.name <=> get(_by_name, place + 1).name)"
+
+
+def value_of(name: Column | str) -> Column:
+    """The value of a record's field; null if it is absent."""
+    return F.get(field(VALUES), (_place_of(name) - 1).cast("int"))
+
+
+def one_row_per_field(records: DataFrame) -> DataFrame:
+    """Each record's fields as rows of ``field_name`` and ``field_value``."""
+    return (
+        records.selectExpr("*", f"size(array_distinct({NAMES})) = size({NAMES}) AS _no_repeats")
+        .selectExpr("*", f"posexplode_outer({NAMES}) AS (_nth, field_name)")
+        .where(f"field_name IS NOT NULL AND (_no_repeats OR array_position({NAMES}, field_name) = _nth + 1)")
+        .selectExpr(f"* EXCEPT ({NAMES}, {VALUES}, _no_repeats, _nth)", f"{VALUES}[_nth] AS field_value")
     )
-    listed = records.withColumn("_by_name", by_name).withColumn("_last", last_of_each)
-    fields = F.expr("map_from_arrays(_last.name, _last.value)")
-    return computed_once(listed, {"fields": fields}).drop("_by_name", "_last")
 
 
-def with_problems(records: DataFrame, field_specs: DataFrame) -> DataFrame:
-    """Check ``fields`` against the ``field_specs`` of the record's source.
+def field_problems(records: DataFrame, field_specs: DataFrame) -> DataFrame:
+    """One row for each of its source's ``field_specs`` that a record breaks.
 
-    Adds ``problems``, a list of ``field_name``, ``problem`` and ``field_value``. A required field
-    can be ``absent`` or ``null``, and any field can have the ``wrong_type``.
+    Adds ``field_name``, ``field_value`` and the ``problem``: a required field can be ``absent`` or
+    ``null``, and any field can have the ``wrong_type``.
     """
+    name = field("field_name")
+    paired = records.join(broadcast_if_small(field_specs), "source_name")
+    valued = paired.withColumn("field_value", value_of(name))
+    problem = _problem(name, field("field_value"), field("field_type"), field("is_required"))
+    return computed_once(valued, {"problem": problem}).where("problem IS NOT NULL")
+
+
+def with_invalid_fields(records: DataFrame, field_specs: DataFrame) -> DataFrame:
+    """Add ``invalid_fields``: the names that ``field_problems`` would give for the record."""
     specs = field_specs.groupBy("source_name").agg(
         F.expr("sort_array(collect_set(struct(field_name, field_type, is_required))) AS _specs")
     )
-    fields = field("fields")
 
-    def check(spec: Column) -> Column:
+    def is_broken(spec: Column) -> Column:
         name = spec["field_name"]
-        value = F.try_element_at(fields, name)
-        lacking = F.when(F.map_contains_key(fields, name), "null").otherwise("absent")
-        problem = F.when(F.isnull(value), F.when(spec["is_required"], lacking)).when(
-            ~fits_type(value, spec["field_type"]), "wrong_type"
-        )
-        return F.struct(
-            name.alias("field_name"), problem.alias("problem"), value.alias("field_value")
-        )
-
-    checks = F.transform(F.expr("coalesce(_specs, array())"), check)
-    problems = F.filter(checks, lambda checked: F.isnotnull(checked["problem"]))
+        return F.isnotnull(_problem(name, value_of(name), spec["field_type"], spec["is_required"]))
+
+    broken = F.filter(F.expr("coalesce(_specs, array())"), is_broken)
     specified = records.join(broadcast_if_small(specs), "source_name", "left")
-    return computed_once(specified, {"problems": problems}).drop("_specs")
+    return computed_once(specified, {"invalid_fields": broken["field_name"]}).drop("_specs")
 
 
 def with_key_values(records: DataFrame, feed_sources: DataFrame) -> DataFrame:
-    """Keep the records whose source has ``key_fields``, and look those fields up in ``fields``.
+    """Keep the records whose source has ``key_fields``, and look those fields up.
 
     Adds ``key_values``, in the configured order. If a key field is absent, no key can be made:
     ``key_values`` is null and ``missing_field`` names the first such field.
     """
-    keyed_sources = feed_sources.selectExpr(
-        "source_name", "array_compact(key_fields) AS _key_fields"
-    ).where("size(_key_fields) > 0")
-    missing = F.expr("get(filter(_key_fields, name -> NOT map_contains_key(fields, name)), 0)")
-    values = F.expr("IF(missing_field IS NULL, transform(_key_fields, name -> fields[name]), NULL)")
+    sources = feed_sources.selectExpr("source_name", "array_compact(key_fields) AS _key_fields")
+    values = F.when(F.expr("missing_field IS NULL"), F.transform("_key_fields", value_of))
     return (
-        records.join(broadcast_if_small(keyed_sources), "source_name")
-        .withColumn("missing_field", missing)
+        records.join(broadcast_if_small(sources.where("size(_key_fields) > 0")), "source_name")
+        .withColumn("missing_field", F.expr(f"get(array_except(_key_fields, {NAMES}), 0)"))
         .withColumn("key_values", values)
         .drop("_key_fields")
     )
+
+
+def _place_of(name: Column | str) -> Column:
+    return F.array_position(field(NAMES), name)
+
+
+def _problem(name: Column, value: Column, type_name: Column, is_required: Column) -> Column:
+    lacking = F.when(_place_of(name) > 0, "null").otherwise("absent")
+    mistyped = ~fits_type(value, type_name)
+    return F.when(F.isnull(value), F.when(is_required, lacking)).when(mistyped, "wrong_type")

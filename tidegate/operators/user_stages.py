@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tidegate.envelope import failure, field, flag, is_healthy, with_error_column
 from tidegate.errors import PipelineError
+from tidegate.functions.arrow_values import python_values
 from tidegate.operators.frames import as_struct, computed_once
 from tidegate.session import ship_package
 
@@ -35,6 +36,7 @@ def apply_user_stage(
 
     Records cross to Python in Arrow batches. Prefer ``transform`` where expressions will do.
     """
+    inputs = inputs or [name for name in records.columns if not name.startswith("_")]
     schema = as_struct(outputs)
     names = schema.names
     outcome = T.StructType().add("values", schema).add("type", "string").add("message", "string")
@@ -48,12 +50,10 @@ def apply_user_stage(
         return {"values": {name: result[name] for name in names}}
 
     def run_batch(wanted: pa.Array, batch: pa.Array) -> pa.Array:
-        pairs = zip(wanted.to_pylist(), batch.to_pylist())
-        return pa.array([run_one(record) if want else {} for want, record in pairs], arrow_outcome)
+        rows = zip(python_values(wanted), zip(*map(python_values, batch.flatten())))
+        return pa.array([run_one(dict(zip(inputs, row))) if want else {} for want, row in rows], arrow_outcome)
 
     ship_package(records.sparkSession)
-    if inputs is None:
-        inputs = [name for name in records.columns if not name.startswith("_")]
     call = F.arrow_udf(run_batch, outcome)(is_healthy(), F.struct(*map(field, inputs)))
     called = computed_once(with_error_column(records), {"_outcome": call})
     raised, message = F.expr("_outcome.type"), F.expr("_outcome.message")

@@ -90,7 +90,7 @@ class Backfill:
         records = self._batches.read_folders(self._batches.snapshot(), [folder])
         tally, report, _ = run_together(
             self._spark,
-            lambda: count_outcomes(records),
+            lambda: count_outcomes(records, copies_once=True),
             lambda: spec.destination.load(winning_rows(records, spec), label),
             lambda: spec.dead_letters.send(dead_letter(records, run.run_id)),
         )

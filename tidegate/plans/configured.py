@@ -15,7 +15,16 @@ from tidegate.functions.text import CONFIGURED_TYPES
 from tidegate.logs import RunLog
 from tidegate.operators.failures import dead_letter
 from tidegate.operators.frames import fetch_small
-from tidegate.operators.open_records import with_fields, with_key_values, with_problems
+from tidegate.operators.open_records import (
+    NAMES,
+    VALUES,
+    field_problems,
+    one_row_per_field,
+    value_of,
+    with_fields,
+    with_invalid_fields,
+    with_key_values,
+)
 from tidegate.operators.skew import with_looked_up
 from tidegate.plans.ingest import RECORD_KEY, RunSummary, count_outcomes, without_healthy_payloads
 from tidegate.plans.outputs import Outputs
@@ -36,9 +45,8 @@ _BOOKKEEPING = ("source_name", RECORD_KEY, "loose_id", "changed_at", "deliveries
 def validate_configured_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each field of a record that is absent, null or mistyped against its source's specs."""
     records = with_fields(read_table(spark, data_dir, "loose_records"))
-    checked = with_problems(records, read_table(spark, data_dir, "field_specs"))
-    listed = checked.selectExpr("loose_id", "source_name", "inline(problems)")
-    return listed.select("loose_id", "field_name", "source_name", "problem", "field_value")
+    problems = field_problems(records, read_table(spark, data_dir, "field_specs"))
+    return problems.select("loose_id", "field_name", "source_name", "problem", "field_value")
 
 
 def idempotency_keys_configured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +111,8 @@ def profile_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values are counted first, so each different value is tested against the types only once.
     """
-    values = (
-        with_fields(read_table(spark, data_dir, "loose_records"))
-        .select("source_name", F.explode("fields").alias("field_name", "value"))
-        .groupBy("source_name", "field_name", "value")
-        .count()
-    )
+    fields = one_row_per_field(with_fields(read_table(spark, data_dir, "loose_records")))
+    values = fields.groupBy("source_name", "field_name", F.expr("field_value AS value")).count()
     value, count = field("value"), field("count")
     fitting = [
         F.sum(F.when(F.isnotnull(spelling.parse(value)), count).otherwise(0)).alias(f"fits_{name}")
@@ -142,7 +146,7 @@ def ingest_configured_records(spark: SparkSession, data_dir: str, output: str |
     specs = read_table(spark, data_dir, "field_specs")
     tables = _typed_tables(spark, outputs.destination, sources, specs)
 
-    records = read_table(spark, data_dir, "loose_records")
+    records = read_table(spark, data_dir, "loose_records", spread=True)
     raw = as_raw_records(records, "loose_id", ["changed_at", "entries"])
     judged = without_healthy_payloads(_judge(raw, sources, specs))
     with RunLog(extractor=OPEN_SHAPED).running() as run, cached(judged):
@@ -163,17 +167,18 @@ def _with_configured_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judge(records: DataFrame, sources: DataFrame, specs: DataFrame) -> DataFrame:
-    checked = with_problems(with_key_values(with_fields(records), sources), specs)
-    blamed = F.expr("array_union(problems.field_name, array_compact(array(missing_field)))")
+    checked = with_invalid_fields(with_key_values(with_fields(records), sources), specs)
+    blamed = F.expr("array_except(array_append(invalid_fields, missing_field), array(NULL))")
     message = F.concat(F.lit("invalid or absent fields: "), F.array_join(blamed, ", "))
-    is_invalid = F.expr("size(problems) > 0 OR missing_field IS NOT NULL")
+    is_invalid = F.expr("size(invalid_fields) > 0 OR missing_field IS NOT NULL")
     judged = flag(checked, F.when(is_invalid, failure("validate", ValidationError, message, blamed)))
     keyed = judged.withColumn(RECORD_KEY, record_key(field("key_values")))
-    return keyed.drop("entries", "problems", "missing_field", "key_values")
+    return keyed.drop("invalid_fields", "missing_field", "key_values")
 
 
 def _latest_with_deliveries(records: DataFrame) -> DataFrame:
-    latest = F.expr("max_by(struct(loose_id, changed_at, fields), struct(changed_at, loose_id)) AS latest")
+    record = f"struct(loose_id, changed_at, {NAMES}, {VALUES})"
+    latest = F.expr(f"max_by({record}, struct(changed_at, loose_id)) AS latest")
     keys = records.groupBy("source_name", RECORD_KEY).agg(latest, F.expr("count(*) AS deliveries"))
     return keys.select("source_name", RECORD_KEY, "latest.*", "deliveries")
 
@@ -193,15 +198,13 @@ def _typed_tables(spark: SparkSession, root: str, sources: DataFrame, specs: Dat
 
 
 def _typed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One typed column per specified field. Fields without a spec are kept in ``other_fields``.
+    """One typed column per specified field, beside all fields as they were sent.
 
     Column names ignore case, so a field whose name is taken gets underscores appended.
     """
-    fields = field("fields")
-    others = F.map_filter(fields, lambda name, _: ~name.isin(list(types)))
-    columns = {name: field(name) for name in _BOOKKEEPING} | {"other_fields": others}
+    columns = {name: field(name) for name in (*_BOOKKEEPING, NAMES, VALUES)}
     for name in sorted(types):
-        spelling, text = CONFIGURED_TYPES.get(types[name]), F.try_element_at(fields, F.lit(name))
+        spelling, text = CONFIGURED_TYPES.get(types[name]), value_of(name)
         column = name
         while not column or column.lower() in map(str.lower, columns):
             column += "_"

@@ -85,7 +85,7 @@ def ingest_outage_recovery(spark: SparkSession, data_dir: str, output: str | Non
     ``replayed`` marks the rows that arrived through the queue. Permanent failures stay in it.
     """
     outputs = Outputs(spark, output)
-    records = feed_records(read_table(spark, data_dir, "order_feed"))
+    records = feed_records(read_table(spark, data_dir, "order_feed", spread=True))
     orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen", "record_id"])
     columns = [*STORED_FIELDS, f"{POSITION} AS record_id"]
 

@@ -47,7 +47,7 @@ def extract_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unreachable files have no lines, and UTF-16 cannot be cut at LF bytes, so both are left out.
     """
-    files = read_table(spark, data_dir, "landed_files").where(~has_utf16_mark(field("file_bytes")))
+    files = read_table(spark, data_dir, "landed_files", spread=True).where(~has_utf16_mark(field("file_bytes")))
     return landed.read_lines_separately(files).selectExpr(
         _FILE_ID,
         _LINE_NO,
@@ -61,7 +61,7 @@ def extract_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_csv_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read CSV files into raw text records. Broken records and files are flagged, and queued."""
-    files = read_table(spark, data_dir, "landed_files").where("file_format = 'csv'")
+    files = read_table(spark, data_dir, "landed_files", spread=True).where("file_format = 'csv'")
     records = landed.read_csv(files, CSV_FIELDS)
     Outputs(spark, output).queue_failures(records)
     return records.selectExpr(_FILE_ID, f"{LINE} AS record_no", *CSV_FIELDS, _ERROR_TYPE)
@@ -86,7 +86,7 @@ def quarantine_corrupt_json(spark: SparkSession, data_dir: str, output: str | No
     """
     outputs = Outputs(spark, output)
     raw = KeyedTable(spark, outputs.path("raw"), ["file_id", "line_no"])
-    files = read_table(spark, data_dir, "landed_files").where("file_format = 'jsonl'")
+    files = read_table(spark, data_dir, "landed_files", spread=True).where("file_format = 'jsonl'")
     with cached(checked_json_lines(files)) as lines:
         lines.count()
         run_together(spark, lambda: raw.insert_new(raw_lines(lines)), lambda: outputs.queue_failures(lines))

@@ -36,7 +36,7 @@ def ingest_orders(spark: SparkSession, data_dir: str, output: str | None = None)
     outputs = Outputs(spark, output)
     orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen"], rewrite=True)
     orders.initialize(with_order_key(read_table(spark, data_dir, "order_store")))
-    feed = ORDER_FEED.extract(read_table(spark, data_dir, "order_feed"), outputs.checkpoints.read())
+    feed = ORDER_FEED.extract(read_table(spark, data_dir, "order_feed", spread=True), outputs.checkpoints.read())
     ingest(feed, order_spec(orders, outputs), RunLog(extractor="orders"))
     return orders.read().select("order_id", RECORD_KEY, *STORED_FIELDS[1:])
 
@@ -75,7 +75,7 @@ def load_orders_into(
         stored = read_table(spark, data_dir, "order_store")
         orders.load(stored.selectExpr("*", "CAST(NULL AS BIGINT) AS record_id")).require_whole()
     saved = outputs.resume_from(read_table(spark, data_dir, "saved_checkpoints"))
-    feed = ORDER_FEED.extract(read_table(spark, data_dir, "order_feed"), saved)
+    feed = ORDER_FEED.extract(read_table(spark, data_dir, "order_feed", spread=True), saved)
     ingest(feed, order_spec(orders, outputs, schema.names), RunLog(extractor="orders"))
     return orders.read(spark)
 
@@ -95,7 +95,7 @@ def _ingest_files(
     values: Sequence[str],
 ) -> DataFrame:
     outputs = Outputs(spark, output)
-    files = read_table(spark, data_dir, "landed_files").where(field("file_format") == file_format)
+    files = read_table(spark, data_dir, "landed_files", spread=True).where(field("file_format") == file_format)
     orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen", "file_id"])
     columns = ["order_id", *values, f"{POSITION} AS file_id"]
     spec = order_spec(orders, outputs, columns, tie_break=(POSITION, LINE))

@@ -34,7 +34,7 @@ class RateLookupError(TransientError):
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every feed record's types, naming each failing field and dropping nothing."""
-    checked = validate_fields(read_table(spark, data_dir, "order_feed"), VALID_ORDER.names)
+    checked = validate_fields(read_table(spark, data_dir, "order_feed", spread=True), VALID_ORDER.names)
     failing = error_causes().alias("failing_fields")
     return checked.select("record_id", "order_id", "total", "last_seen", failing, error_type()).distinct()
 
@@ -44,7 +44,7 @@ def transform_orders(spark: SparkSession, data_dir: str, output: str | None = No
 
     An order left without a status is marked ``TransformError``. Invalid records are queued.
     """
-    validated = validate_fields(feed_records(read_table(spark, data_dir, "order_feed")))
+    validated = validate_fields(feed_records(read_table(spark, data_dir, "order_feed", spread=True)))
     Outputs(spark, output).queue_failures(validated)
 
     codes = F.transform(F.expr("coalesce(line_items.sku, array())"), clean_code)
@@ -79,7 +79,7 @@ def transform_with_user_stage(
 
     Failures that it raises on purpose are queued and classified by type; any other stops the job.
     """
-    staged = read_table(spark, data_dir, "load_batches")
+    staged = read_table(spark, data_dir, "load_batches", spread=True)
     records = as_raw_records(staged, "stage_id", staged.columns)
     billed = without_healthy_payloads(apply_user_stage(records, transformer, "billed_kg INT"))
     billed = materialize(billed.drop(*set(staged.columns) - {"stage_id", "order_id"}))
@@ -101,7 +101,7 @@ def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_nested_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feed record's total with its own line items, and show by how much it is off."""
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_table(spark, data_dir, "order_feed", spread=True)
     counted = feed.withColumn("lines_sent", F.expr("zeroifnull(array_size(line_items.amount))"))
     compared = reconcile_totals(validate_fields(counted, ["total", "line_items"]), "total", "line_items")
     verdict = f"IF({ERROR}.type = '{ValidationError.__name__}', 'unreadable', verdict) AS verdict"
@@ -119,7 +119,7 @@ def reconcile_child_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the feed: what would be accepted or rejected, per source and day with subtotals."""
-    judged = judge_orders(read_table(spark, data_dir, "order_feed")).selectExpr(
+    judged = judge_orders(read_table(spark, data_dir, "order_feed", spread=True)).selectExpr(
         "record_id",
         "source_name",
         "date(extracted_at) AS extracted_on",

@@ -78,18 +78,19 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("record_id", "source_name", *VERSION_FIELDS, *CONTENT_FIELDS)
         .distinct()
     )
-    deliveries = records.groupBy("source_name", *VERSION_FIELDS, *CONTENT_FIELDS).count()
     # A struct is never null, so nulls take part in these comparisons as a value of their own.
+    content = F.struct(*CONTENT_FIELDS)
+    is_contested = {"is_contested": F.min(content) != F.max(content)}
+    contested = with_group_values(records, VERSION_FIELDS, is_contested, "record_id").where("is_contested")
     varying = ", ".join(
         f"IF(min(struct({name})) = max(struct({name})), NULL, '{name}')" for name in CONTENT_FIELDS
     )
-    versions = deliveries.groupBy(*VERSION_FIELDS).agg(
-        F.count_distinct(F.struct(*CONTENT_FIELDS)).alias("variants"),
-        F.expr("sum(count) AS records"),
+    return contested.groupBy(*VERSION_FIELDS).agg(
+        F.count_distinct(content).alias("variants"),
+        F.expr("count(*) AS records"),
         F.expr("count(DISTINCT source_name) AS sources"),
         F.expr(f"array_compact(array({varying})) AS differing_fields"),
     )
-    return versions.where("variants > 1")
 
 
 def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def destination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored orders with the feed's best record of each, changing neither."""
-    accepted = healthy(judge_orders(read_table(spark, data_dir, "order_feed")))
+    accepted = healthy(judge_orders(read_table(spark, data_dir, "order_feed", spread=True)))
     fed = latest_per_key(accepted, ORDER_KEY, ["last_seen", "record_id"]).selectExpr(
         "order_id", "last_seen AS feed_seen", "total AS feed_total", "status AS feed_status"
     )

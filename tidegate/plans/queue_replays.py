@@ -38,7 +38,7 @@ def dead_letter_routing(spark: SparkSession, data_dir: str, output: str | None =
     Routing the same feed into the same folder again adds nothing.
     """
     outputs = Outputs(spark, output)
-    outputs.queue_failures(judge_orders(feed_records(read_table(spark, data_dir, "order_feed"))))
+    outputs.queue_failures(judge_orders(feed_records(read_table(spark, data_dir, "order_feed", spread=True))))
     described = ("source_name", "stage", "error_type", "error_message", "payload", "attempts")
     return outputs.dead_letters.read().selectExpr("position AS record_id", "entry_id", *described)
 

@@ -52,7 +52,7 @@ def run_history(spark: SparkSession, data_dir: str, output: str | None = None) -
         "written": if_integer(field("written"), MAX_COUNT_DIGITS),
         "rejected": if_integer(field("rejected"), MAX_COUNT_DIGITS),
     }
-    lines = parse_log_lines(read_table(spark, data_dir, "run_logs"), list(details))
+    lines = parse_log_lines(read_table(spark, data_dir, "run_logs", spread=True), list(details))
     lines = materialize(without_healthy_payloads(lines.withColumns(details)))
     Outputs(spark, output).queue_failures(lines)
 
@@ -74,7 +74,7 @@ def run_history(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def checkpoint_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find saves that set a source's checkpoint back, which makes later runs read records again."""
-    lines = parse_log_lines(read_table(spark, data_dir, "run_logs"), ["source", "checkpoint"])
+    lines = parse_log_lines(read_table(spark, data_dir, "run_logs", spread=True), ["source", "checkpoint"])
     saves = (
         healthy(lines)
         .where("event = 'checkpoint_saved'")
@@ -100,7 +100,7 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     Such runs read the same records and race to save the checkpoint. ``busy_until`` is the last sign of
     life of all runs of the source that began before.
     """
-    lines = healthy(parse_log_lines(read_table(spark, data_dir, "run_logs"), ["source"]))
+    lines = healthy(parse_log_lines(read_table(spark, data_dir, "run_logs", spread=True), ["source"]))
     runs = (
         lines.groupBy(if_string(field("source")).alias("source_name"), "run_id")
         .agg(F.expr("min(timestamp) AS first_at"), F.expr("max(timestamp) AS last_at"))

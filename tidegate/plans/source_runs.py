@@ -6,6 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tidegate.envelope import LINE, POSITION, SOURCE, field, healthy
 from tidegate.errors import TransformError, UnknownExtractorError, ValidationError
 from tidegate.logs import RunLog, new_run_id
 from tidegate.operators.failures import of_family
-from tidegate.operators.frames import combine, fetch_small, literal_rows
+from tidegate.operators.frames import fetch_small, literal_rows
 from tidegate.operators.retries import due_entries, unresolved
 from tidegate.plans.configured import OPEN_SHAPED
 from tidegate.plans.ingest import RECORD_KEY, IngestSpec, RunSummary, deliver
@@ -70,6 +71,7 @@ def run_named_sources(
     registry = registry or order_extractors()
     known = _with_known_extractor({name: configured.get(name) for name in sources}, registry)
     tables = TablePerSource(spark, destination_dir, list(known), ORDER_KEY, ["last_seen"])
+    spec = replace(_spec(tables, outputs), count_copies_once=True)
 
     job_id = new_run_id()
     with ExitStack() as running:
@@ -79,7 +81,7 @@ def run_named_sources(
         }
         extractions = _resume(spark, data_dir, known, registry, outputs)
         run_id = F.concat(F.lit(f"{job_id}-"), field(SOURCE))
-        summaries = _load(extractions, tables, outputs, run_id).by_source
+        summaries = deliver(extractions, spec, run_id).by_source
         stored = fetch_small(outputs.checkpoints.read(), "checkpoints")
         reached = {row["source_name"]: row["saved_value"] for row in stored}
         for name, summary in summaries.items():
@@ -156,7 +158,7 @@ def ingest_mixed_sources(spark: SparkSession, data_dir: str, output: str | None
     known = _with_known_extractor(_order_sources(spark, data_dir), registry)
     with RunLog(extractor=",".join(sorted(set(known.values())))).running() as run:
         extractions = _resume(spark, data_dir, known, registry, outputs)
-        _load(extractions, orders, outputs, run.run_id).log_to(run)
+        deliver(extractions, _spec(orders, outputs), run.run_id).log_to(run)
     return orders.read().select("order_id", RECORD_KEY, *STORED_FIELDS[1:], "source_name")
 
 
@@ -203,23 +205,11 @@ def _resume(
     """Extract sources from their checkpoints, together where they share an extractor."""
     saved = outputs.resume_from(read_table(spark, data_dir, "saved_checkpoints"))
     return [
-        extractor.extract(read_table(spark, data_dir, extractor.table).where(is_own), saved.where(is_own))
+        extractor.extract(read_table(spark, data_dir, extractor.table, spread=True).where(is_own), saved.where(is_own))
         for extractor, is_own in _by_extractor(extractors, registry)
     ]
 
 
-def _load(
-    extractions: Sequence[Extraction], destination: Destination, outputs: Outputs, run_id: str | Column
-) -> RunSummary:
-    if not extractions:
-        return RunSummary()
-    spec = _spec(destination, outputs)
-    summary = deliver([spec.stages(each.records) for each in extractions], spec, run_id)
-    reached = [each.checkpoints.select("source_name", "saved_value") for each in extractions]
-    outputs.checkpoints.save(combine(reached))
-    return summary
-
-
 def _spec(destination: Destination, outputs: Outputs) -> IngestSpec:
     columns = [*STORED_FIELDS, f"{SOURCE} AS source_name"]
     return order_spec(destination, outputs, columns, (SOURCE, POSITION, LINE), _judge_any_format)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidegate.envelope import quoted
+from tidegate.functions.arrow_values import python_values
 from tidegate.policies import require_positive
 from tidegate.session import ship_package
 from tidegate.sinks.interfaces import LoadReport
@@ -174,14 +175,15 @@ class DatabaseTable:
     def upsert_statement(self) -> str:
         """The SQL that inserts a row, or updates the stored one unless that is newer."""
         names = self.schema.names
-        updates = ", ".join(f"{identifier(name)} = excluded.{identifier(name)}" for name in names)
+        offered = {name: f"excluded.{identifier(name)}" for name in names}
+        updates = ", ".join(f"{identifier(name)} = {offered[name]}" for name in names)
         statement = (
             f"INSERT INTO {self._table} AS stored ({column_list(names)})"
             f" VALUES ({self.database.placeholders(len(names))})"
             f" ON CONFLICT ({column_list(self.keys)}) DO UPDATE SET {updates}"
         )
         if self.version:
-            statement += f" WHERE {not_older('excluded', 'stored', self.version)}"
+            statement += f" WHERE {not_older(offered, 'stored', self.version)}"
         return statement
 
     @property
@@ -230,7 +232,7 @@ class DatabaseTable:
             chunk[name].cast(pa.string()) if name in as_text else chunk[name]
             for name in chunk.schema.names
         ]
-        return zip(*[column.to_pylist() for column in columns])
+        return zip(*map(python_values, columns))
 
     def _cuts(self, parts: int) -> list[Any]:
         """Key values that divide the table into at most ``parts`` ranges, read from its index."""

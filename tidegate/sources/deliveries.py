@@ -18,7 +18,7 @@ from tidegate.envelope import ERROR, LINE, SOURCE, SOURCE_REF, failure, field
 from tidegate.errors import DecodingError, ExtractionError
 from tidegate.operators.frames import as_struct, literal_rows
 from tidegate.session import ship_package
-from tidegate.storage import Folder, scratch_path
+from tidegate.storage import Folder, literal_path, scratch_path
 
 DELIVERY = "_delivery"
 
@@ -50,7 +50,7 @@ def read_parquet_deliveries(
     footers = dict(_read_footers(spark, files, schema).collect())
     problems += [(path, *footer[1:]) for path, footer in footers.items() if footer.error_type]
     readable = {path: footer.rows for path, footer in footers.items() if not footer.error_type}
-    records = reader.parquet(*map(_as_literal_path, readable)).selectExpr(
+    records = reader.parquet(*[literal_path(unquote(uri)) for uri in readable]).selectExpr(
         "*", f"_metadata.file_path AS {SOURCE_REF}", f"_metadata.row_index + 1 AS {LINE}"
     )
 
@@ -69,7 +69,7 @@ def read_parquet_deliveries(
     errors = literal_rows(spark, problems, _PROBLEMS).select(
         SOURCE_REF, failure(stage, field("error_type"), field("message")).alias(ERROR)
     )
-    folder = F.regexp_extract(SOURCE_REF, "([^/]*)/[^/]*$", 1)
+    folder = F.substring_index(F.substring_index(SOURCE_REF, "/", -2), "/", 1)
     delivery = F.coalesce(F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), folder)
     everything = records.unionByName(errors, allowMissingColumns=True)
     return everything.withColumns({SOURCE: F.lit(source), DELIVERY: delivery})
@@ -125,8 +125,3 @@ def _readable_as(found: pa.DataType, wanted: pa.DataType) -> bool:
 def _plain(uri: str) -> str:
     """A file's address with ``scheme:///`` and ``scheme:/`` spelled alike."""
     return re.sub(r"^(\w+):///", r"\1:/", uri)
-
-
-def _as_literal_path(uri: str) -> str:
-    """A listed file's address as a path that Spark does not take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))

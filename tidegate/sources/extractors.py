@@ -17,10 +17,10 @@ from tidegate.sources.pickup import file_checkpoints, latest_listings
 
 @dataclass(frozen=True)
 class Extraction:
-    """Raw ``records``, and the ``checkpoints`` to store once every one is loaded or queued."""
+    """Raw ``records``, and how to find the checkpoints to store once every one is loaded or queued."""
 
     records: DataFrame
-    checkpoints: DataFrame | None = None
+    find_checkpoints: Callable[[], DataFrame] | None = None
 
 
 class Extractor(Protocol):
@@ -47,7 +47,7 @@ class FeedExtractor:
     def extract(self, rows: DataFrame, saved: DataFrame | None) -> Extraction:
         fresh = incremental_extract(rows, self.cursor, saved)
         records = as_raw_records(fresh.drop(CHECKPOINT), self.cursor, text_fields(self.fields).names)
-        return Extraction(records, next_checkpoints(fresh, self.cursor))
+        return Extraction(records, lambda: next_checkpoints(fresh, self.cursor))
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class FileExtractor:
 
     def extract(self, rows: DataFrame, saved: DataFrame | None) -> Extraction:
         pending = incremental_extract(rows, "modified_at", saved)
-        return Extraction(self.read(pending, self.fields), file_checkpoints(latest_listings(pending)))
+        return Extraction(self.read(pending, self.fields), lambda: file_checkpoints(latest_listings(pending)))
 
 
 class ExtractorRegistry:

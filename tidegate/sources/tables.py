@@ -6,10 +6,15 @@ the schema saves Spark a pass over the footers, and makes a change upstream fail
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.storage import Folder, literal_path
+
+# Spark gives a scan task at least this many bytes, and the sizes between which spreading a table pays.
+SCAN_TASK_BYTES = 4 << 20
+MIN_SPREAD_BYTES = 512 << 10
+MAX_SPREAD_BYTES = 128 << 20
+
 # An order as senders deliver it: every value is unchecked text.
 RAW_ORDER = (
     "order_id STRING, customer_ref STRING, status STRING, total STRING, last_seen STRING, "
@@ -57,18 +62,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table.
+
+    Ask for ``spread`` ahead of costly work per row. A table so small that its scan would leave most cores
+    idle is then dealt out over all of them. A larger table is never shuffled for this.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread_if_small(rows, path) if spread else rows
 
 
 def follow_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream that brings each of its files once, however old the file is."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Given as a pattern, the table may be a single file as well as a folder.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.option("recursiveFileLookup", "true").parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(str(data_dir))}/{{{name}.parquet}}")
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    size, cores = Folder(spark, path).size(""), spark.sparkContext.defaultParallelism
+    is_small = MIN_SPREAD_BYTES <= size < min(cores * SCAN_TASK_BYTES // 2, MAX_SPREAD_BYTES)
+    return rows.repartition(min(cores, size // MIN_SPREAD_BYTES * 4)) if is_small else rows

@@ -58,6 +58,11 @@ class Folder:
         return self._new_path(self.path_of(name))
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
