@@ -8,24 +8,38 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from hypothesis import HealthCheck, Phase, settings
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 from tidegate.logs import LOGGER, log_to
+from tidegate.operators.frames import literal_rows
 from tidegate.session import build_session
 
+# Every example is a whole batch of values and costs a Spark job, so there are few and none is shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving time, which no result may depend on."""
-    settings = {
+    options = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -48,6 +62,12 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """A function that makes a DataFrame from a schema and rows."""
+    return lambda schema, *rows: literal_rows(spark, rows, schema)
+
+
 @pytest.fixture
 def events() -> Iterator[Callable[[str], list[dict]]]:
     """A function that gives the run events of one name logged during the test."""

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidegate.operators.frames import as_struct
+from tidegate.operators.frames import as_struct, literal_rows
 from tidegate.sources.tables import SCHEMAS
 
 # Settings under which even small inputs are shuffled into many partitions, as large ones are.
@@ -57,6 +57,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def evaluate(spark: SparkSession, values: Sequence, data_type: str, build: Callable[[Column], Column]) -> list:
+    """The value of a column expression for each of ``values``, in order."""
+    inputs = literal_rows(spark, enumerate(values), f"nth INT, value {data_type}").repartition(2)
+    results = dicts(inputs.select("nth", build(inputs["value"]).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["nth"])]
+
+
 def dicts(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

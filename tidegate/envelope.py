@@ -56,7 +56,7 @@ def failure(
 
 def first_failure(records: DataFrame, error: Column) -> Column:
     """``error``, except for a record that has failed already, whose failure stands."""
-    return F.coalesce(field(ERROR), error) if ERROR in records.columns else error
+    return F.coalesce(field(ERROR), error) if ERROR in records.columns else error.cast(ERROR_STRUCT)
 
 
 def flag(records: DataFrame, error: Column) -> DataFrame:

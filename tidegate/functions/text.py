@@ -1,6 +1,6 @@
 """Strict parsing and cleansing of text values.
 
-Spark's casts trim spaces, round decimals and accept partial dates. The parsers here accept one
+Spark's casts trim spaces, drop decimals and accept partial dates. The parsers here accept one
 exact spelling, in ASCII, and give null for anything else.
 """
 

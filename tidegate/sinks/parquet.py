@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tidegate.errors import LoadError
 from tidegate.operators.frames import as_struct, literal_rows
 from tidegate.session import shuffle_partitions
-from tidegate.storage import Folder
+from tidegate.storage import Folder, literal_path
 
 WRITE = "write"
 RECEIPTS_KEPT = 32
@@ -82,7 +82,7 @@ class ParquetTable:
         if not folders:
             return literal_rows(self.spark, [], snapshot.schema)
         reader = self.spark.read.schema(snapshot.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*map(self.folder.path_of, folders))
+        return reader.parquet(*[literal_path(self.folder.path_of(name)) for name in folders])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. A repeat of a recent write with the same ``label`` adds nothing."""

@@ -44,7 +44,7 @@ def read_parquet_deliveries(
         if not present[folder]
     ]
     reader = spark.read.schema(schema).options(ignoreCorruptFiles=True, recursiveFileLookup=True)
-    files = reader.parquet(*filter(present.get, present)).inputFiles()
+    files = reader.parquet(*[literal_path(folder) for folder in present if present[folder]]).inputFiles()
 
     # One row per file: no more than the listing that Spark holds for the scan anyway.
     footers = dict(_read_footers(spark, files, schema).collect())

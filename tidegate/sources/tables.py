@@ -69,7 +69,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     idle is then dealt out over all of them. A larger table is never shuffled for this.
     """
     path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
     return _spread_if_small(rows, path) if spread else rows
 
 

@@ -38,7 +38,7 @@ class FailureRateMonitor:
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         self.outputs = Outputs(spark, output)
         counts = ", ".join(f"{name} BIGINT" for name in _COUNTS)
-        self._windows = KeyedTable(
+        self.windows = KeyedTable(
             spark,
             self.outputs.path("windows"),
             ["source_name", "window_start"],
@@ -55,7 +55,7 @@ class FailureRateMonitor:
         """Every window so far, with its counts and whether it raises an ``alert``."""
         errors = "validation_errors + transform_errors"
         alert = f"{errors} >= {ALERT_ERRORS} AND {errors} > {ALERT_SHARE} * extracted"
-        return self._windows.read().withColumn("alert", F.expr(alert))
+        return self.windows.read().withColumn("alert", F.expr(alert))
 
     def _count(self, records: DataFrame, label: str) -> None:
         window = F.window("extracted_at", WINDOW_LENGTH, WINDOW_STEP)
@@ -65,7 +65,7 @@ class FailureRateMonitor:
             F.expr(f"count_if(error_type = '{TransformError.__name__}') AS transform_errors"),
         )
         partial = counts.selectExpr("source_name", "window.start AS window_start", *_COUNTS)
-        self._windows.accumulate(partial, dict.fromkeys(_COUNTS, F.sum), label)
+        self.windows.accumulate(partial, dict.fromkeys(_COUNTS, F.sum), label)
 
 
 class OutageMonitor:
@@ -85,7 +85,7 @@ class OutageMonitor:
             "source_name STRING, cell BIGINT, error_type STRING, failures BIGINT, "
             "first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
         )
-        self._cells = KeyedTable(spark, self.outputs.path("cells"), CELL_KEYS, schema=schema)
+        self.cells = KeyedTable(spark, self.outputs.path("cells"), CELL_KEYS, schema=schema)
 
     def start(self, entries: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job on a stream of queue entries."""
@@ -95,10 +95,10 @@ class OutageMonitor:
 
     def bursts(self) -> DataFrame:
         """Every burst so far, including one that is still going on."""
-        return summarize_bursts(self._cells.read(), self._policy)
+        return summarize_bursts(self.cells.read(), self._policy)
 
     def _count(self, failures: DataFrame, label: str) -> None:
-        self._cells.accumulate(failure_cells(failures, self._policy), CELL_MEASURES, label)
+        self.cells.accumulate(failure_cells(failures, self._policy), CELL_MEASURES, label)
 
 
 def stream_failure_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
