@@ -2,13 +2,14 @@
 
 import bisect
 import math
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from statistics import fmean
 
 from tests.support import assert_rows, dicts, read_rows, run_sql, write_tables
 from tidegate.operators.key_summary import screen_keys, summarize_keys
-from tidegate.operators.rates import nested_rates
+from tidegate.operators.rates import additive_rates
 from tidegate.plans import estimates, predictions
 from tidegate.plans.orders_sql import CLASSIFIED_ENTRIES, as_id, as_time
 
@@ -71,31 +72,44 @@ def test_staged_orders_are_screened_against_a_stored_summary(spark, data_dir, tm
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) <= 4 * len(stored) + 65536
 
 
-def test_recovery_chances_beat_the_share_of_the_error_type_on_later_failures(spark, sample_dir):
-    labelled = f"""
-    SELECT dlq_id, error_type, failed_at < DATE '2025-04-14' AS is_past,
-           CASE WHEN resolved_at IS NOT NULL THEN true WHEN attempts >= 3 THEN false END AS recovered,
-           avg(recovered::INT) FILTER (is_past) OVER (PARTITION BY error_type) AS type_share,
-           avg(recovered::INT) FILTER (is_past) OVER () AS share
-    FROM ({CLASSIFIED_ENTRIES}) WHERE failure_class = 'transient' QUALIFY NOT is_past"""
-    recent = run_sql(f"SELECT dlq_id, recovered, coalesce(type_share, share) AS chance FROM ({labelled})", sample_dir)
-    predicted = predictions.replay_success_model(spark, sample_dir)
-    assert_rows(predicted.drop("chance"), recent.drop_columns("chance").to_pylist())
-
-    def squared_error(rows):
-        return fmean((row["chance"] - row["recovered"]) ** 2 for row in rows if row["recovered"] is not None)
-
-    assert all(0 <= row["chance"] <= 1 for row in dicts(predicted))
-    assert squared_error(dicts(predicted)) < squared_error(recent.to_pylist())
-
-
-def test_unseen_categories_inherit_a_rate_and_no_examples_give_one_half(frame):
-    rows = [("a", "x", True), ("a", "x", True), ("b", None, False), ("a", "new", None), (None, None, None)]
-    examples, levels = frame("coarse STRING, fine STRING, won BOOLEAN", *rows), {"coarse": 1, "fine": 1}
-    chances = {row[:2]: row.chance for row in nested_rates(examples, "won", levels).collect()}
-    assert math.isclose(chances[None, None], 2 / 3) and math.isclose(chances["a", "new"], 8 / 9)
-    assert chances["b", None] < 1 / 3 and chances["a", "x"] > 8 / 9
-    assert_rows(nested_rates(examples.where("won IS NULL"), "won", levels).select("chance"), [(0.5,)] * 2)
+def held_out_errors(spark, data_dir):
+    """The squared errors, on later failures, of the model and of each error type's earlier share."""
+    baseline = f"""
+    WITH labelled AS (
+        SELECT *, failed_at < DATE '2025-04-14' AS is_past,
+               CASE WHEN resolved_at IS NOT NULL THEN true WHEN attempts >= 3 THEN false END AS recovered
+        FROM ({CLASSIFIED_ENTRIES}) WHERE failure_class = 'transient')
+    SELECT dlq_id, recovered, coalesce(avg(recovered::INT) FILTER (is_past) OVER (PARTITION BY error_type),
+                                       avg(recovered::INT) FILTER (is_past) OVER ()) AS chance
+    FROM labelled QUALIFY NOT is_past"""
+    shares = run_sql(baseline, data_dir)
+    predicted = predictions.replay_success_model(spark, data_dir).toArrow()
+    assert_rows(*[table.drop_columns("chance").to_pylist() for table in (predicted, shares)])
+    assert all(0 <= chance <= 1 for chance in predicted["chance"].to_pylist())
+    return [
+        [(row["chance"] - row["recovered"]) ** 2 for row in table.drop_null().to_pylist()]
+        for table in (predicted, shares)
+    ]
+
+
+def test_with_little_history_recovery_chances_stay_close_to_the_share_of_the_type(spark, data_dir):
+    model, shares = held_out_errors(spark, data_dir)
+    assert fmean(model) <= fmean(shares) + 0.01 + 0.3 / math.sqrt(len(model))
+
+
+def test_with_more_history_recovery_chances_beat_the_share_of_the_type(spark):
+    model, shares = held_out_errors(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    assert fmean(model) < fmean(shares)
+
+
+def test_unseen_categories_have_no_effect_and_no_examples_give_one_half(frame):
+    rows = [("a", "x", True), ("a", "x", True), ("b", None, False), ("a", "new", None), ("new", "new", None)]
+    examples, features = frame("kind STRING, place STRING, won BOOLEAN", *rows), {"kind": 1, "place": 1}
+    assert_rows(
+        additive_rates(examples, "won", features),
+        [("a", "x", 26 / 27), ("b", None, 1 / 6), ("a", "new", 8 / 9), ("new", "new", 2 / 3)],
+    )
+    assert_rows(additive_rates(examples.where("won IS NULL"), "won", features).select("chance"), [(0.5,)] * 2)
 
 
 def test_planted_causes_come_out_as_the_groups(spark, tmp_path):

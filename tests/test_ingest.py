@@ -22,6 +22,7 @@ from tidegate import (
     transform,
     validate,
 )
+from tidegate.envelope import POSITION
 from tidegate.logs import RunLog
 from tidegate.operators.frames import as_struct
 from tidegate.plans.drills import PlannedStop, StoppingCheckpoints, UnreachableDestination
@@ -49,9 +50,8 @@ def readings(frame):
 def spec(spark, tmp_path):
     outputs = Outputs(spark, tmp_path)
     table = KeyedTable(spark, outputs.destination, ["record_key"], ["at"])
-    return IngestSpec(
-        judge, ["meter", "level", "at"], ["meter"], ["at"], table, outputs.dead_letters, outputs.checkpoints
-    )
+    columns = ["meter", "level", f"{POSITION} AS at"]
+    return IngestSpec(judge, columns, ["meter"], [POSITION], table, outputs.dead_letters, outputs.checkpoints)
 
 
 def run(readings, spec):
@@ -125,7 +125,8 @@ def test_records_that_a_database_refuses_are_queued_while_the_rest_load(spark, r
 def test_a_backfill_repeats_only_the_batch_it_stopped_in(spark, readings, spec, tmp_path, events):
     stopping = replace(spec, checkpoints=StoppingCheckpoints(spec.checkpoints, saves_left=1))
     first, second = [Backfill(spark, "history", f"{tmp_path}/backfill", each) for each in (stopping, spec)]
-    days = first.prepare(readings, F.expr("date_add(DATE '2025-03-01', int(at DIV 2))"))
+    records = METERS.extract(readings, None).records
+    days = first.prepare(records, F.expr("date_add(DATE '2025-03-01', int(at DIV 2))"))
     with pytest.raises(PlannedStop):
         first.run()
     second.run()

@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from tidegate.envelope import field
 
 
-def nested_rates(examples: DataFrame, label: str, levels: Mapping[str, float]) -> DataFrame:
-    """The ``chance`` that the boolean ``label`` is true, for each combination of ``levels`` present.
+def additive_rates(examples: DataFrame, label: str, features: Mapping[str, float]) -> DataFrame:
+    """The ``chance`` that the boolean ``label`` is true, for each combination of ``features`` present.
 
-    ``levels`` lists category columns from coarse to fine. The estimate starts at the overall share,
-    or 0.5 without labelled rows. Each level then takes the share within its own category, blended
-    with the estimate so far as if that were backed by the given number of examples. So a rare or
-    unseen category inherits its parent's rate. Rows with a null label are scored but teach nothing.
+    The estimate starts at the overall share, or 0.5 without labelled rows. Each feature in turn adds the
+    mean error that is left in the row's category. That mean is taken as if the category had the given
+    number of further examples without error, so a rare category moves little and an unseen one not at all.
+    Rows with a null label are scored but teach nothing.
+
+    The examples are read once; all fitting happens on their counts.
     """
-    cells = examples.groupBy(*levels).agg(
+    cells = examples.groupBy(*features).agg(
         F.count(field(label)).alias("_examples"), F.count_if(field(label)).alias("_successes")
     )
-    overall = cells.agg(F.try_divide(F.sum("_successes"), F.sum("_examples"))).scalar()
-    rated = cells.withColumn("chance", F.coalesce(overall, F.lit(0.5)))
-    for depth, weight in enumerate(levels.values(), start=1):
-        category = Window.partitionBy(*list(levels)[:depth])
-        successes = F.sum("_successes").over(category) + weight * field("chance")
-        rated = rated.withColumn("chance", successes / (F.sum("_examples").over(category) + weight))
-    return rated.drop("_examples", "_successes")
+    overall = cells.agg(F.expr("coalesce(try_divide(sum(_successes), sum(_examples)), 0.5D)")).scalar()
+    rated = cells.withColumn("chance", overall)
+    for feature, caution in features.items():
+        category = Window.partitionBy(feature)
+        error = F.expr("sum(_successes - _examples * chance)").over(category)
+        effect = error / (F.sum("_examples").over(category) + caution)
+        rated = rated.withColumn("chance", field("chance") + effect)
+    return rated.select(*features, F.expr("least(greatest(chance, 0), 1) AS chance"))

@@ -12,7 +12,7 @@ from tidegate.functions.text import message_pattern
 from tidegate.functions.times import moment
 from tidegate.operators.bursts import CELL_KEYS, cell_of, cells_in_bursts, failure_cells
 from tidegate.operators.frames import broadcast_if_small
-from tidegate.operators.rates import nested_rates
+from tidegate.operators.rates import additive_rates
 from tidegate.operators.retries import ENTRY, reopen, transient, unresolved
 from tidegate.operators.skew import with_group_values, with_looked_up
 from tidegate.plans.orders import judge_orders
@@ -20,9 +20,8 @@ from tidegate.policies import OutagePolicy, RetryPolicy
 from tidegate.sources.tables import RAW_ORDER, read_table
 from tidegate.storage import materialize
 
-# What a recovery is predicted from, coarse to fine, and how many examples a category needs before
-# its own share counts as much as its parent's.
-RECOVERY_LEVELS = {"error_type": 1, "payload_shape": 8, "stage": 50, "source_name": 50}
+# What a recovery is predicted from, and how many examples a category needs to get half its own effect.
+RECOVERY_FEATURES = {"error_type": 5, "source_name": 50, "payload_shape": 50, "stage": 50}
 
 HELD_OUT_DAYS = 14
 
@@ -56,11 +55,11 @@ def replay_success_model(
     recovered = f"""CASE WHEN resolved_at IS NOT NULL THEN true
                          WHEN attempts >= {policy.max_attempts} THEN false END AS recovered"""
     is_past = (field("failed_at") < moment(train_before)).alias("is_past")
-    examples = materialize(shaped.select("dlq_id", *RECOVERY_LEVELS, is_past, F.expr(recovered)).distinct())
+    examples = materialize(shaped.select("dlq_id", *RECOVERY_FEATURES, is_past, F.expr(recovered)).distinct())
 
     taught = examples.withColumn("lesson", F.expr("IF(is_past, recovered, NULL)"))
-    features = F.struct(*RECOVERY_LEVELS).alias("features")
-    model = nested_rates(taught, "lesson", RECOVERY_LEVELS).select(features, "chance")
+    features = F.struct(*RECOVERY_FEATURES).alias("features")
+    model = additive_rates(taught, "lesson", RECOVERY_FEATURES).select(features, "chance")
     recent = examples.where("NOT is_past").select("dlq_id", "recovered", features)
     return recent.join(broadcast_if_small(model), "features").drop("features")
 

@@ -20,7 +20,7 @@ from tidegate.plans.outputs import Outputs
 from tidegate.policies import OutagePolicy
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sources.tables import follow_table, read_table
-from tidegate.streaming.runner import first_arrivals, start_stream, wait_for
+from tidegate.streaming.runner import start_on_first_arrivals, wait_for
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_STEP = "6 hours"
@@ -48,8 +48,8 @@ class FailureRateMonitor:
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job on a stream of feed rows."""
         judged = judge_orders(feed).select("record_id", "source_name", "extracted_at", error_type())
-        records = first_arrivals(judged, judged.columns)
-        return [start_stream(records, self._count, self.outputs.path("progress"), every)]
+        progress = self.outputs.path("progress")
+        return [start_on_first_arrivals(judged, judged.columns, self._count, progress, every)]
 
     def rates(self) -> DataFrame:
         """Every window so far, with its counts and whether it raises an ``alert``."""
@@ -89,9 +89,9 @@ class OutageMonitor:
 
     def start(self, entries: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job on a stream of queue entries."""
-        identity = ["dlq_id", "source_name", "error_type", "failed_at"]
-        failures = first_arrivals(transient(entries, self._error_types), identity)
-        return [start_stream(failures, self._count, self.outputs.path("progress"), every)]
+        failures = entries.select("dlq_id", "source_name", "error_type", "failed_at")
+        failures, progress = transient(failures, self._error_types), self.outputs.path("progress")
+        return [start_on_first_arrivals(failures, failures.columns, self._count, progress, every)]
 
     def bursts(self) -> DataFrame:
         """Every burst so far, including one that is still going on."""

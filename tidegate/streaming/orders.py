@@ -22,7 +22,7 @@ from tidegate.sinks.keyed import KeyedTable
 from tidegate.sinks.parquet import ParquetTable
 from tidegate.sources.tables import STORED_ORDER
 from tidegate.streaming.ingest import ingest_stream
-from tidegate.streaming.runner import first_arrivals, start_stream
+from tidegate.streaming.runner import start_on_first_arrivals, start_stream
 
 
 class OrderIngestion:
@@ -54,11 +54,11 @@ class VersionDeduplication:
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job. Rejects have their own query, to keep payloads out of the state."""
         checked = validate_fields(feed_records(feed), VERSION_FIELDS)
-        new_versions = first_arrivals(healthy(checked), VERSION_FIELDS, lowest=["record_id"])
-        rejects = failed(checked).drop(*feed.columns)
+        versions = healthy(checked).select(*VERSION_FIELDS, "record_id")
+        progress = self.outputs.path("progress")
         return [
-            start_stream(new_versions, self._append, self.outputs.path("progress/versions"), every),
-            start_stream(rejects, self._queue, self.outputs.path("progress/rejects"), every),
+            start_on_first_arrivals(versions, VERSION_FIELDS, self._append, f"{progress}/versions", every),
+            start_stream(failed(checked).drop(*feed.columns), self._queue, f"{progress}/rejects", every),
         ]
 
     def _append(self, versions: DataFrame, label: str) -> None:

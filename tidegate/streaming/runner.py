@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegate.session import cached
+
+BatchHandler = Callable[[DataFrame, str], object]
+
 # State that is never evicted has to live on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,7 +24,7 @@ _STATE_DEFAULTS = {
 
 
 def start_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, str], object], progress_dir: str, every: str | None = None
+    stream: DataFrame, handle: BatchHandler, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Call ``handle(rows, label)`` for each micro-batch, resuming from ``progress_dir``.
 
@@ -54,17 +58,26 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], lowest: Sequence[str] = ()) -> DataFrame:
-    """Each value of ``keys`` once, in the micro-batch that first brings it, however late that is.
+def start_on_first_arrivals(
+    stream: DataFrame, keys: Sequence[str], handle: BatchHandler, progress_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Like ``start_stream``, but each value of ``keys`` is handled once, however often or late it comes.
 
-    The ``lowest`` columns come along as their minimum. Unlike ``dropDuplicates`` this is an
-    aggregation, so a key that floods the stream is reduced before the shuffle. A key is new exactly
+    The stream's other columns come along as their minimum. Unlike ``dropDuplicates`` this keeps its state
+    in an aggregation, so a key that floods the stream is reduced before the shuffle. A key is new exactly
     if all its arrivals bear the same micro-batch time.
     """
+
+    def handle_whole(rows: DataFrame, label: str) -> None:
+        # State is only committed by reading the micro-batch, which a sink that sees a repeat would skip.
+        with cached(rows):
+            rows.count()
+            handle(rows, label)
+
     arrivals = stream.withColumn("_batch_at", F.current_timestamp()).groupBy(*keys)
-    carried = [F.min(name).alias(name) for name in lowest]
+    carried = [F.min(name).alias(name) for name in stream.columns if name not in keys]
     seen = arrivals.agg(F.expr("min(_batch_at) = max(_batch_at) AS _is_new"), *carried)
-    return seen.where("_is_new").drop("_is_new")
+    return start_stream(seen.where("_is_new").drop("_is_new"), handle_whole, progress_dir, every)
 
 
 @contextmanager
