@@ -11,15 +11,12 @@ from tests.support import assert_rows, dicts, read_rows, run_sql, write_tables
 from tidegate.operators.key_summary import screen_keys, summarize_keys
 from tidegate.operators.rates import additive_rates
 from tidegate.plans import estimates, predictions
-from tidegate.plans.orders_sql import CLASSIFIED_ENTRIES, as_id, as_time
+from tidegate.plans.estimates_sql import EXACT_DISTINCT_ORDERS, EXACT_LAGS
+from tidegate.plans.predictions_sql import RECOVERY_SHARES_BY_TYPE
 
 
 def test_distinct_orders_are_within_five_percent(spark, data_dir):
-    exact = f"""
-    SELECT source_name, date_trunc('week', extracted_at)::DATE AS week, count(*), count(DISTINCT id) AS orders
-    FROM (SELECT *, {as_id("order_id")} AS id FROM order_feed) WHERE id IS NOT NULL
-    GROUP BY ROLLUP (source_name, week)"""
-    truth = {tuple(row.values())[:3]: row["orders"] for row in run_sql(exact, data_dir).to_pylist()}
+    truth = {tuple(row.values())[:3]: row["orders"] for row in run_sql(EXACT_DISTINCT_ORDERS, data_dir).to_pylist()}
     found = dicts(estimates.approx_distinct_keys(spark, data_dir))
     assert len(found) == len(truth)
     for row in found:
@@ -28,10 +25,7 @@ def test_distinct_orders_are_within_five_percent(spark, data_dir):
 
 
 def test_lag_quantiles_are_real_lags_of_nearly_the_right_rank(spark, data_dir):
-    exact = f"""
-    SELECT source_name, list(floor((epoch_us(extracted_at) - epoch_us(seen)) / 1e6)::BIGINT) AS lags
-    FROM (SELECT *, {as_time("last_seen")} AS seen FROM order_feed) WHERE seen IS NOT NULL GROUP BY ALL"""
-    truth = {row["source_name"]: sorted(row["lags"]) for row in run_sql(exact, data_dir).to_pylist()}
+    truth = {row["source_name"]: sorted(row["lags"]) for row in run_sql(EXACT_LAGS, data_dir).to_pylist()}
     found = dicts(estimates.approx_arrival_lag(spark, data_dir))
     assert len(found) == len(truth)
     for row in found:
@@ -74,15 +68,7 @@ def test_staged_orders_are_screened_against_a_stored_summary(spark, data_dir, tm
 
 def held_out_errors(spark, data_dir):
     """The squared errors, on later failures, of the model and of each error type's earlier share."""
-    baseline = f"""
-    WITH labelled AS (
-        SELECT *, failed_at < DATE '2025-04-14' AS is_past,
-               CASE WHEN resolved_at IS NOT NULL THEN true WHEN attempts >= 3 THEN false END AS recovered
-        FROM ({CLASSIFIED_ENTRIES}) WHERE failure_class = 'transient')
-    SELECT dlq_id, recovered, coalesce(avg(recovered::INT) FILTER (is_past) OVER (PARTITION BY error_type),
-                                       avg(recovered::INT) FILTER (is_past) OVER ()) AS chance
-    FROM labelled QUALIFY NOT is_past"""
-    shares = run_sql(baseline, data_dir)
+    shares = run_sql(RECOVERY_SHARES_BY_TYPE, data_dir)
     predicted = predictions.replay_success_model(spark, data_dir).toArrow()
     assert_rows(*[table.drop_columns("chance").to_pylist() for table in (predicted, shares)])
     assert all(0 <= chance <= 1 for chance in predicted["chance"].to_pylist())

@@ -22,8 +22,9 @@ from tidegate.plans import (
 from tidegate.plans.orders import FEED_FIELDS
 from tidegate.plans.orders_sql import JUDGED_FEED, READABLE_FEED
 from tidegate.plans.outputs import Outputs
+from tidegate.plans.queue_replays_sql import FEED_FAILURES
 
-FEED_FAILURES = f"SELECT record_id AS position, failure AS error_type FROM ({JUDGED_FEED}) WHERE failure NOTNULL"
+UNREADABLE = f"SELECT record_id FROM order_feed EXCEPT SELECT record_id FROM ({READABLE_FEED})"
 
 
 @pytest.fixture
@@ -105,7 +106,7 @@ def test_source_runs_fill_their_own_tables_and_log_what_the_run_report_reads(
 def test_configured_sources_get_typed_tables(spark, run, outputs, awkward_dir):
     deliveries = run(configured.ingest_configured_records).groupBy().sum("deliveries").first()[0]
     columns = dict(KeyedTable(spark, f"{outputs.destination}/pairs", ["record_key"]).read().dtypes)
-    assert [columns[name] for name in ("A", "a_", "x.y", "loose_id_")] == ["bigint", "string", "decimal(18,2)", "boolean"]
+    assert {"A": "bigint", "a_": "string", "x.y": "decimal(18,2)", "loose_id_": "boolean"}.items() <= columns.items()
     taken = [row for row in read_rows(awkward_dir, "loose_records") if row["source_name"].lower() == "pairs"]
     assert deliveries + failures(outputs).count() == len(taken)
 
@@ -173,7 +174,7 @@ def test_deliberate_failures_of_a_user_stage_are_queued_and_bugs_are_not(run, ou
 @pytest.mark.parametrize(
     ("job", "invalid"),
     [
-        (order_quality.transform_orders, f"SELECT record_id FROM order_feed EXCEPT SELECT record_id FROM ({READABLE_FEED})"),
+        (order_quality.transform_orders, UNREADABLE),
         (batch_loads.upsert_order_lines, "SELECT DISTINCT line_id FROM order_lines WHERE order_id + line_no IS NULL"),
     ],
     ids=["orders", "lines"],

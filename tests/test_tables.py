@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings
 from tidegate import CheckpointStore, KeyedTable, PartitionedTable, RetryPolicy
 from tidegate.errors import LoadError
 from tidegate.sinks import keyed
@@ -50,6 +50,20 @@ def test_small_changes_never_rewrite_a_large_table(spark, frame, tmp_path, monke
     assert_rows(table.read().selectExpr("count(*)", "sum(seen)"), [(5004, 14)])
 
 
+@pytest.mark.parametrize("max_keys", [1, 100])
+def test_a_large_table_is_narrowed_to_the_keys_of_a_batch(spark, frame, tmp_path, monkeypatch, max_keys):
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", max_keys)
+    table = KeyedTable(spark, tmp_path, ["note", "id"], ["seen"])
+    table.initialize(frame(SCHEMA, (1, 5, "a"), (2, 5, "a"), (3, 5, "b")))
+    assert table.load(frame(SCHEMA, (1, 4, "a"), (2, 6, "a"))).written == 1
+    assert table.insert_new(frame(SCHEMA, (2, 9, "a"), (4, 1, "a"))) == 1
+    with settings(spark, AS_IF_LARGE):
+        found = table.read_around(frame("note STRING", ("a",), ("c",))).select("id", "seen")
+        assert ("BroadcastHashJoin" in physical_plan(found)) == (max_keys > 1)
+        assert_rows(found, [(1, 5), (2, 6), (4, 1), *([] if max_keys > 1 else [(3, 5)])])
+
+
 def test_a_batch_with_repeated_keys_loads_its_best_rows_and_loads_twice_alike(spark, frame, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"], ["seen"])
     for _ in range(2):

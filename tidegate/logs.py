@@ -22,6 +22,11 @@ def new_run_id() -> str:
     return f"run-{uuid.uuid4().hex[:16]}"
 
 
+def log_event(name: str, level: int = logging.INFO, depth: int = 0, **members: object) -> None:
+    """Log one event for the caller ``depth`` frames up. At error level the current exception is attached."""
+    LOGGER.log(level, name, extra={"members": members}, exc_info=level >= logging.ERROR, stacklevel=depth + 2)
+
+
 @dataclass(frozen=True)
 class RunLog:
     """Writes the events of one run."""
@@ -31,10 +36,8 @@ class RunLog:
     run_id: str = field(default_factory=new_run_id)
 
     def event(self, name: str, level: int = logging.INFO, **details: object) -> None:
-        """Log one event. At error level the exception being handled is attached."""
-        members = {**asdict(self), **details}
-        failing = level >= logging.ERROR
-        LOGGER.log(level, name, extra={"members": members}, exc_info=failing, stacklevel=2)
+        """Log one event of this run."""
+        log_event(name, level, depth=1, **asdict(self), **details)
 
     @contextmanager
     def running(self) -> Iterator[RunLog]:

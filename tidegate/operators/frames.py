@@ -75,12 +75,15 @@ def fetch_small(rows: DataFrame, what: str) -> list[dict]:
     return table.to_pylist()
 
 
+def as_broadcast(rows: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame | None:
+    """The rows as a join side to broadcast, or ``None`` if they turn out to be too many or too large."""
+    table = fetch_if_small(rows, max_rows)
+    return None if table is None else F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """A join side that is broadcast once its size is checked, and shuffled if it is too large."""
-    table = fetch_if_small(rows, max_rows)
-    if table is None:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    return as_broadcast(rows, max_rows) or rows
 
 
 def rollup_with_total(rows: DataFrame, levels: Sequence[str], *measures: Column) -> DataFrame:

@@ -6,12 +6,12 @@ answers when a single key holds a large share of the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegate.envelope import field
+from tidegate.envelope import field, quoted
 from tidegate.session import shuffle_partitions
 from tidegate.storage import materialize
 
@@ -49,7 +49,15 @@ def with_highest_before(
 ) -> DataFrame:
     """Add ``name``: the highest ``value`` among the earlier rows of the group, or null."""
     sliced = _slice(rows, keys, order_by)
-    return _with_preceding(sliced, keys, order_by, value, name, F.max, F.greatest).drop(_SLICE)
+    carried = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(F.max(value).alias("_carried"))
+        .withColumn("_carried", F.max("_carried").over(_before(keys, [_SLICE])))
+        .where("_carried IS NOT NULL")
+    )
+    in_slice = F.max(value).over(_before([*keys, _SLICE], order_by))
+    joined = _with_carried(_one_task_per_slice(sliced), carried, keys)
+    return joined.withColumn(name, F.greatest(in_slice, field("_carried"))).drop(_SLICE, "_carried")
 
 
 def number_runs(
@@ -59,14 +67,30 @@ def number_runs(
 
     Adds ``run_no``, counted from 1, and ``starts_run``. Null equals null.
     """
-    sliced = _slice(rows, keys, order_by).withColumn("_state", F.struct(*state))
-    compared = _with_preceding(sliced, keys, order_by, "_state", "_previous", F.last, F.coalesce)
-    marked = compared.withColumn("_change", F.expr("IF(_state <=> _previous, 0L, 1L)"))
-    counted = _with_preceding(marked, keys, order_by, "_change", "_changes", F.sum, _add)
-    numbered = counted.withColumns(
-        {RUN_NO: F.expr("_changes + _change"), STARTS_RUN: F.expr("_change = 1")}
+    value, order = F.struct(*state), F.struct(*order_by)
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order_by)
+    local = (
+        _one_task_per_slice(_slice(rows, keys, order_by))
+        .withColumn("_opens", ~F.equal_null(value, F.lag(value).over(in_slice)))
+        .withColumn("_local_no", F.count_if("_opens").over(in_slice))
+    )
+
+    # A slice whose first state equals the last one before it continues a run rather than starting one.
+    in_group = Window.partitionBy(*keys).orderBy(_SLICE)
+    ends = (F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last"))
+    runs_before = F.sum("_runs").over(_before(keys, [_SLICE])) - F.count_if("_continues").over(in_group)
+    carried = (
+        local.groupBy(*keys, _SLICE)
+        .agg(*ends, F.expr("max(_local_no) AS _runs"))
+        .withColumn("_continues", field("_first") == F.lag("_last").over(in_group))
+        .select(*keys, _SLICE, "_continues", runs_before.alias("_runs_before"))
+        .where("_continues IS NOT NULL")
+    )
+    return _with_carried(local, carried, keys).selectExpr(
+        *map(quoted, rows.columns),
+        f"zeroifnull(_runs_before) + _local_no AS {RUN_NO}",
+        f"_opens AND NOT (_local_no = 1 AND _continues <=> true) AS {STARTS_RUN}",
     )
-    return numbered.drop(_SLICE, "_state", "_previous", "_change", "_changes")
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -88,30 +112,17 @@ def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Dat
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _with_preceding(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    value: str,
-    name: str,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Aggregate ``value`` over each row's predecessors: in its own slice, and in earlier ones."""
-    earlier = (Window.unboundedPreceding, -1)
-    of_slice = F.max_by(value, F.struct(*order_by)) if aggregate is F.last else aggregate(value)
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*earlier)
-    carried = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(of_slice.alias("_carried"))
-        .withColumn("_carried", aggregate("_carried").over(earlier_slices))
-        .where("_carried IS NOT NULL")
-    )
-    # Only the group that crosses a cut carries anything, so there is at most one row per slice.
-    joined = _look_up(sliced, F.broadcast(carried), [*keys, _SLICE])
-    earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(*order_by).rowsBetween(*earlier)
-    preceding = combine(aggregate(value).over(earlier_rows), field("_carried"))
-    return joined.withColumn(name, preceding).drop("_carried")
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), field(_SLICE))
+
+
+def _before(keys: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_carried(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join what earlier slices pass on. Only one group crosses a cut, so that is at most a row per slice."""
+    return _look_up(sliced, F.broadcast(carried), [*keys, _SLICE])
 
 
 def _look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,7 +130,3 @@ def _look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFra
     aliases = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
     matches = [F.equal_null(field(key), field(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)

@@ -19,6 +19,7 @@ from tidegate.plans.ingest import (
     without_healthy_payloads,
 )
 from tidegate.session import run_together
+from tidegate.sinks.interfaces import LoadReport
 from tidegate.sinks.parquet import ParquetTable
 
 LEDGER_SCHEMA = (
@@ -26,6 +27,8 @@ LEDGER_SCHEMA = (
     "superseded BIGINT, inserted_so_far BIGINT"
 )
 
+_BATCH = "_batch_start"
+
 
 class Backfill:
     """A backfill called ``name`` that keeps its batches and its ``ledger`` in ``folder``.
@@ -53,12 +56,12 @@ class Backfill:
         """
         base = self._batches.snapshot()
         if not base.version:
-            dated = records.withColumn("_batch_start", batch_start)
+            dated = records.withColumn(_BATCH, batch_start)
             shaped = without_healthy_payloads(to_stored_shape(self._spec.stages(dated), self._spec))
-            by_batch = shaped.withColumnRenamed("_batch_start", "batch_start")
+            by_batch = shaped.withColumn("batch_start", field(_BATCH))
             written = self._batches.stage(by_batch, ["batch_start"])
             parts = [f"{written}/{part}" for part in self._batches.folder.subfolders(written)]
-            self._batches.publish(base, parts, shaped.drop("_batch_start").schema)
+            self._batches.publish(base, parts, shaped.schema)
         return list(self._folders())
 
     def run(self) -> None:
@@ -67,10 +70,18 @@ class Backfill:
             raise ValueError(f"the backfill {self._name!r} has not been prepared")
         with RunLog(source=self._name, extractor="backfill").running() as run:
             finished, inserted = self._progress()
-            for start, folder in self._folders().items():
-                if finished is None or start > finished:
-                    inserted += self._write(start, folder, inserted, run)
-                    self._save_checkpoint(start, run)
+            pending = {start: name for start, name in self._folders().items() if not finished or start > finished}
+            tally = count_outcomes(self._records(*pending.values()), copies_once=True, by=_BATCH)
+            for start, folder in pending.items():
+                label = f"{self._name}/{start}"
+                summary = RunSummary.of_counts(tally[start], self._write(self._records(folder), label, run))
+                summary.log_to(run)
+                inserted += summary.inserted or 0
+                self.ledger.append(self._ledger_line(start, summary, inserted), label)
+                self._save_checkpoint(start, run)
+
+    def _records(self, *folders: str) -> DataFrame:
+        return self._batches.read_folders(self._batches.snapshot(), folders)
 
     def _folders(self) -> dict[date, str]:
         folders = sorted(self._batches.snapshot().folders)
@@ -85,29 +96,18 @@ class Backfill:
         line = self.ledger.read().where(field("batch_start") == finished).first()
         return finished, line["inserted_so_far"]
 
-    def _write(self, start: date, folder: str, inserted_before: int, run: RunLog) -> int:
-        spec, label = self._spec, f"{self._name}/{start}"
-        records = self._batches.read_folders(self._batches.snapshot(), [folder])
-        tally, report, _ = run_together(
+    def _write(self, records: DataFrame, label: str, run: RunLog) -> LoadReport:
+        report, _ = run_together(
             self._spark,
-            lambda: count_outcomes(records, copies_once=True),
-            lambda: spec.destination.load(winning_rows(records, spec), label),
-            lambda: spec.dead_letters.send(dead_letter(records, run.run_id)),
+            lambda: self._spec.destination.load(winning_rows(records, self._spec), label),
+            lambda: self._spec.dead_letters.send(dead_letter(records, run.run_id)),
         )
-        summary = RunSummary.of(tally, report.require_whole())
-        summary.log_to(run)
+        return report.require_whole()
+
+    def _ledger_line(self, start: date, summary: RunSummary, inserted_so_far: int) -> DataFrame:
         inserted = summary.inserted or 0
-        line = (
-            start,
-            summary.extracted,
-            summary.dead_lettered,
-            inserted,
-            summary.loaded - inserted,
-            summary.superseded,
-            inserted_before + inserted,
-        )
-        self.ledger.append(literal_rows(self._spark, [line], LEDGER_SCHEMA), label)
-        return inserted
+        counts = (summary.extracted, summary.dead_lettered, inserted, summary.loaded - inserted, summary.superseded)
+        return literal_rows(self._spark, [(start, *counts, inserted_so_far)], LEDGER_SCHEMA)
 
     def _save_checkpoint(self, start: date, run: RunLog) -> None:
         reached = [(self._name, start.isoformat())]

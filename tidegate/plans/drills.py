@@ -92,8 +92,11 @@ def ingest_outage_recovery(spark: SparkSession, data_dir: str, output: str | Non
     working = order_spec(orders, outputs, [*columns, "false AS replayed"])
     down = replace(working, destination=UnreachableDestination(ORDER_KEY))
     at_weekend = F.expr("weekday(date(extracted_at)) >= 5")
-    for days, spec in ((~at_weekend, working), (at_weekend, down)):
-        ingest(Extraction(records.where(days)), spec, RunLog(extractor="orders"))
+    run_together(
+        spark,
+        lambda: ingest(Extraction(records.where(~at_weekend)), working, RunLog(extractor="orders")),
+        lambda: ingest(Extraction(records.where(at_weekend)), down, RunLog(extractor="orders")),
+    )
 
     refused = retryable(outputs.dead_letters.read(), RetryPolicy())
     replay(refused, replace(working, columns=[*columns, "true AS replayed"]), RAW_ORDER)

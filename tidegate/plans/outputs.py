@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pathlib import Path
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from tidegate.operators.failures import dead_letter
 from tidegate.sinks.checkpoints import CheckpointStore
 from tidegate.sinks.database import Database
 from tidegate.sinks.dead_letters import DeadLetterQueue
-from tidegate.storage import scratch_path
+from tidegate.storage import Folder, scratch_path
 
 # SQLite lets one connection write at a time, so more than a few only wait for each other.
 EMBEDDED_CONNECTIONS = 4
@@ -33,6 +32,7 @@ class Outputs:
         dead_letter_dir: str | None = None,
         checkpoint_dir: str | None = None,
     ) -> None:
+        self._spark = spark
         self.folder = str(folder or scratch_path(spark, "job"))
         self.destination = self.path("destination")
         self.dead_letters = DeadLetterQueue(spark, dead_letter_dir or self.path("dead_letters"))
@@ -49,10 +49,10 @@ class Outputs:
 
     def embedded_database(self) -> Database:
         """A SQLite database in the folder, for runs on one machine. Clusters name their own."""
-        location = urlsplit(self.folder)
-        if location.scheme not in ("", "file"):
+        scheme, _, location = Folder(self._spark, self.folder).uri_of().partition(":")
+        if scheme != "file":
             raise ValueError(f"an embedded database needs a mounted folder, not {self.folder}")
-        folder = Path(location.path if location.scheme else self.folder).absolute()
+        folder = Path(location)
         folder.mkdir(parents=True, exist_ok=True)
         return Database(f"sqlite:///{folder}/destination.db", EMBEDDED_CONNECTIONS)
 

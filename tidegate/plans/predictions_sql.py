@@ -1,5 +1,17 @@
 """DuckDB SQL that states what the jobs in ``predictions`` return, where SQL can."""
 
+from tidegate.plans.orders_sql import CLASSIFIED_ENTRIES
+
+# The simplest prediction of recovery, which the model is measured against.
+RECOVERY_SHARES_BY_TYPE = f"""
+WITH labelled AS (
+    SELECT *, failed_at < DATE '2025-04-14' AS is_past,
+           CASE WHEN resolved_at IS NOT NULL THEN true WHEN attempts >= 3 THEN false END AS recovered
+    FROM ({CLASSIFIED_ENTRIES}) WHERE failure_class = 'transient')
+SELECT dlq_id, recovered, coalesce(avg(recovered::INT) FILTER (is_past) OVER (PARTITION BY error_type),
+                                   avg(recovered::INT) FILTER (is_past) OVER ()) AS chance
+FROM labelled QUALIFY NOT is_past"""
+
 WEEKDAY_FORECAST = """
 WITH records AS (SELECT DISTINCT record_id, source_name, CAST(extracted_at AS DATE) AS on_date FROM order_feed),
 calendar AS (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.envelope import ERROR, POSITION, field
-from tidegate.errors import LoadError, ValidationError
+from tidegate.errors import DecodingError, LoadError, ValidationError
 from tidegate.operators.failures import PERMANENT, classify_failures, of_family
 from tidegate.operators.retries import ENTRY, due_entries, unresolved
 from tidegate.operators.transformation import check_rules
@@ -80,12 +80,17 @@ def replay_dead_letters(
 def replay_corrected_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the open entries that a person has corrected, whatever their type; return the orders.
 
-    A correction is judged like a first delivery. One that still fails stays queued.
+    A correction is judged like a first delivery. One that still fails stays queued under its new error
+    type, and an edit that is not a JSON object is no correction and leaves its entry as it is.
     """
+
+    def judge_corrections(records: DataFrame) -> DataFrame:
+        return judge_orders(records.where(f"NOT {ERROR}.type <=> '{DecodingError.__name__}'"))
+
     outputs = Outputs(spark, output)
     queued, orders = _open_queue_and_orders(spark, data_dir, outputs)
     corrected = unresolved(queued).where("corrected_payload IS NOT NULL")
-    spec = order_spec(orders, outputs, [*STORED_FIELDS, _DLQ_ID])
+    spec = order_spec(orders, outputs, [*STORED_FIELDS, _DLQ_ID], stages=judge_corrections)
     replay(corrected, spec, RAW_ORDER, payload="corrected_payload")
     return orders.read().select("order_id", "status", "total", "last_seen", "dlq_id")
 

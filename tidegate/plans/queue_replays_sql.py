@@ -1,12 +1,15 @@
 """DuckDB SQL that states what the jobs in ``queue_replays`` return."""
 
-from tidegate.plans.orders_sql import OPEN_ENTRIES, ORDER_KEY, family, judged, latest, payload_orders
+from tidegate.plans.orders_sql import JUDGED_FEED, OPEN_ENTRIES, ORDER_KEY, family, judged, latest, payload_orders
 
 _RETRYABLE = f"{OPEN_ENTRIES} AND failure_class = 'transient' AND attempts < 3"
 _DUE = f"""{_RETRYABLE}
 AND failed_at + to_seconds(pow(2, attempts - 1)) <= (SELECT max(failed_at) FROM dead_letters)"""
 _UNREADABLE = "CASE WHEN payload IS NULL THEN 'ExtractionError' WHEN object IS NULL THEN 'DecodingError' END"
 
+FEED_FAILURES = f"""
+SELECT record_id AS position, failure AS error_type FROM ({JUDGED_FEED}) WHERE failure IS NOT NULL"""
+
 REPLAY_OUTCOMES = f"""
 WITH tried AS (SELECT *, coalesce({_UNREADABLE}, failure) AS new_error FROM ({judged(payload_orders(_DUE))})),
 loaded AS (

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from tidegate.plans.orders import (
 from tidegate.plans.outputs import Outputs
 from tidegate.plans.replay import replay
 from tidegate.policies import RetryPolicy
+from tidegate.session import run_together
 from tidegate.sinks.interfaces import Destination
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sinks.per_source import TablePerSource
@@ -204,10 +206,12 @@ def _resume(
 ) -> list[Extraction]:
     """Extract sources from their checkpoints, together where they share an extractor."""
     saved = outputs.resume_from(read_table(spark, data_dir, "saved_checkpoints"))
-    return [
-        extractor.extract(read_table(spark, data_dir, extractor.table, spread=True).where(is_own), saved.where(is_own))
-        for extractor, is_own in _by_extractor(extractors, registry)
-    ]
+
+    def extract(extractor: Extractor, is_own: Column) -> Extraction:
+        rows = read_table(spark, data_dir, extractor.table, spread=True)
+        return extractor.extract(rows.where(is_own), saved.where(is_own))
+
+    return run_together(spark, *[partial(extract, *each) for each in _by_extractor(extractors, registry)])
 
 
 def _spec(destination: Destination, outputs: Outputs) -> IngestSpec:

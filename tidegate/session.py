@@ -59,7 +59,7 @@ def ship_package(spark: SparkSession) -> None:
             folder = Folder(spark, scratch_path(spark, "package"))
             name = f"tidegate-{Path(folder.path).name}.zip"
             folder.write(name, archive.getvalue())
-            context.addPyFile(folder.path_of(name))
+            context.addPyFile(folder.uri_of(name))
         _shipped_to.add(context.applicationId)
 
 

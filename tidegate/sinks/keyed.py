@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 import random
+import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
@@ -14,19 +14,24 @@ from pyspark.sql import types as T
 
 from tidegate.envelope import quoted
 from tidegate.errors import LoadError
-from tidegate.logs import LOGGER
+from tidegate.logs import log_event
 from tidegate.operators.deduplication import content_hash, latest_per_key
+from tidegate.operators.frames import as_broadcast
 from tidegate.operators.merging import ACTION, INSERTED, UPDATED, plan_upsert, upsert
 from tidegate.policies import RetryPolicy
 from tidegate.session import jvm_errors_as
 from tidegate.sinks.interfaces import LoadReport
-from tidegate.sinks.parquet import WRITE, ParquetTable, Snapshot
+from tidegate.sinks.parquet import ParquetTable, Snapshot
 
 Result = TypeVar("Result")
 
 CONFLICT_RETRIES = RetryPolicy(max_attempts=8, base_delay_s=0.05)
 MAX_FOLDERS = 16
 
+# From this size on, a table is not shuffled to find a batch's keys if there are no more than these.
+LARGE_TABLE_BYTES = 256 << 20
+MAX_BROADCAST_KEYS = 400_000
+
 _IS_WRITTEN = f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"
 
 
@@ -39,8 +44,8 @@ class KeyedTable:
     a small batch never rewrites a large table. Changes are folded together as they pile up. With
     ``rewrite`` every load writes the merged table instead, which suits batches as large as the table.
 
-    Writers do not lock. One that loses a race gets a ``LoadError`` and redoes its work on top of the
-    winner's, as often as ``retry`` allows.
+    Separate writers do not lock each other out. One that loses a race gets a ``LoadError`` and redoes
+    its work on top of the winner's, as often as ``retry`` allows.
     """
 
     def __init__(
@@ -58,17 +63,32 @@ class KeyedTable:
         self.version = list(version)
         self._rewrite = rewrite
         self._retry = retry
+        self._turn = threading.Lock()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._rows(self.files.snapshot())
+        snapshot = self.files.snapshot()
+        oldest, later = self.files.read_folders(snapshot, snapshot.folders[:1]), snapshot.folders[1:]
+        if not later:
+            return oldest
+        untouched = oldest.join(self.files.read_folders(snapshot, later), self.keys, "left_anti")
+        return self._newest(snapshot, later).unionByName(untouched)
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """Current rows that include all with the keys in ``wanted``, which may hold only some key columns.
+
+        Other rows are left out where that saves work, so the caller still has to join.
+        """
+        return self._candidates(self.files.snapshot(), wanted)
 
     def initialize(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, one per key, unless it exists already."""
-        base = self.files.snapshot()
-        if not base.version:
-            rows = _conform(rows, base)
-            self.files.publish(base, [self.files.stage(rows)], rows.schema)
+
+        def attempt(base: Snapshot) -> None:
+            if not base.version:
+                self._add_folder(base, rows)
+
+        self._until_published(attempt)
 
     def upsert(self, batch: DataFrame, order_by: Sequence[str] | None = None) -> LoadReport:
         """Load a batch in which keys may repeat. The highest in ``order_by``, or ``version``, wins."""
@@ -87,9 +107,10 @@ class KeyedTable:
             rows = _conform(batch, base)
             if not base.folders:
                 planned = rows.withColumn(ACTION, F.lit(INSERTED))
+            elif self._rewrite:
+                planned = upsert(self._newest(base, base.folders), rows, self.keys, self.version)
             else:
-                merge = upsert if self._rewrite else plan_upsert
-                planned = merge(self._rows(base), rows, self.keys, self.version)
+                planned = plan_upsert(self._candidates(base, rows), rows, self.keys, self.version)
             return self._write(base, planned, whole_table=self._rewrite, label=label)
 
         return LoadReport(**self._until_published(attempt))
@@ -98,25 +119,16 @@ class KeyedTable:
         """Add the rows, one per key, whose key is not stored yet, and return their number."""
 
         def attempt(base: Snapshot) -> Mapping[str, int]:
-            new = rows
-            if base.folders:
-                stored = self.files.read_folders(base, base.folders)
-                new = rows.join(stored, self.keys, "left_anti")
+            new = rows.join(self._candidates(base, rows), self.keys, "left_anti") if base.folders else rows
             return self._write(base, _conform(new, base).withColumn(ACTION, F.lit(INSERTED)))
 
         return self._until_published(attempt)["inserted"]
 
-    def put(self, rows: DataFrame, label: str | None = None) -> None:
+    def put(self, rows: DataFrame) -> None:
         """Store rows, one per key, whatever their version. This never reads the stored rows."""
+        self._until_published(lambda base: self._add_folder(base, rows))
 
-        def attempt(base: Snapshot) -> None:
-            self.files.append(_conform(rows, base), label)
-
-        self._until_published(attempt)
-
-    def accumulate(
-        self, rows: DataFrame, measures: Mapping[str, Callable[[str], Column]], label: str
-    ) -> None:
+    def accumulate(self, rows: DataFrame, measures: Mapping[str, Callable[[str], Column]], label: str) -> None:
         """Combine partial aggregates with the stored ones, once per ``label``.
 
         ``measures`` gives the function that combines each column, such as ``sum`` or ``max``.
@@ -127,38 +139,37 @@ class KeyedTable:
                 return
             totals = rows
             if base.folders:
-                parts = rows.unionByName(self._rows(base).join(rows, self.keys, "left_semi"))
+                stored = self._candidates(base, rows).join(rows, self.keys, "left_semi")
                 combined = [combine(name).alias(name) for name, combine in measures.items()]
-                totals = parts.groupBy(*self.keys).agg(*combined)
-            totals = _conform(totals, base)
-            self.files.publish(base, [*base.folders, self.files.stage(totals)], totals.schema, label)
+                totals = rows.unionByName(stored).groupBy(*self.keys).agg(*combined)
+            self._add_folder(base, totals, label)
 
         self._until_published(attempt)
 
     def compact(self) -> None:
         """Fold all changes in, so that the table is one plain Parquet folder again."""
-        base = self.files.snapshot()
-        if len(base.folders) > 1:
-            self.files.publish(base, [self.files.stage(self._rows(base))], base.schema)
+        self._until_published(lambda base: self._fold(base, folders_kept=0))
 
-    def _rows(self, snapshot: Snapshot) -> DataFrame:
-        oldest = self.files.read_folders(snapshot, snapshot.folders[:1])
-        if len(snapshot.folders) < 2:
-            return oldest
-        changed_keys = self.files.read_folders(snapshot, snapshot.folders[1:]).select(*self.keys)
-        untouched = oldest.join(changed_keys, self.keys, "left_anti")
-        return self._changes(snapshot).unionByName(untouched)
-
-    def _changes(self, snapshot: Snapshot) -> DataFrame:
-        """The newest row of each key that was written after the table's oldest folder."""
-        folders = snapshot.folders[1:]
-        if len(folders) == 1:
-            return self.files.read_folders(snapshot, folders)
-        writes = F.array(*[F.lit(name.rpartition("=")[2]) for name in folders])
-        own_write = F.regexp_extract("_metadata.file_path", f"/{WRITE}=([0-9a-f]+)/[^/]+$", 1)
+    def _candidates(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        if not snapshot.folders or self.files.folder.size(snapshot.folders[0]) < LARGE_TABLE_BYTES:
+            return self._newest(snapshot, snapshot.folders)
+        keys = wanted.selectExpr(*[quoted(key) for key in self.keys if key in wanted.columns])
+        return self._newest(snapshot, snapshot.folders, as_broadcast(keys, MAX_BROADCAST_KEYS))
+
+    def _newest(self, snapshot: Snapshot, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the last of ``folders`` that holds it, optionally only ``among`` some keys."""
         rows = self.files.read_folders(snapshot, folders)
-        numbered = rows.withColumn("_write_no", F.array_position(writes, own_write))
-        return latest_per_key(numbered, self.keys, ["_write_no"]).drop("_write_no")
+        if len(folders) > 1:
+            names = ", ".join(f"'{folder.rpartition('/')[2]}'" for folder in folders)
+            own = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+            rows = rows.selectExpr("*", f"array_position(array({names}), {own}) AS _folder_no")
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return latest_per_key(rows, self.keys, ["_folder_no"]).drop("_folder_no") if len(folders) > 1 else rows
+
+    def _add_folder(self, base: Snapshot, rows: DataFrame, label: str | None = None) -> None:
+        rows = _conform(rows, base)
+        self.files.publish(base, [*base.folders, self.files.stage(rows)], rows.schema, label)
 
     def _write(
         self, base: Snapshot, planned: DataFrame, whole_table: bool = False, label: str | None = None
@@ -180,31 +191,34 @@ class KeyedTable:
             self.files.publish(base, base.folders, rows.schema, label, counts)
         return counts
 
-    def _fold_if_needed(self) -> None:
-        """Bound the number of folders. The oldest is rewritten only once the changes rival it."""
+    def _fold(self, base: Snapshot, folders_kept: int) -> None:
+        kept, folded = base.folders[:folders_kept], base.folders[folders_kept:]
+        if len(folded) > 1:
+            self.files.publish(base, [*kept, self.files.stage(self._newest(base, folded))], base.schema)
+
+    def _tidy_snapshot(self) -> Snapshot:
+        """The newest version, folded if it has too many folders.
+
+        The oldest folder is rewritten only once the changes amount to a quarter of it.
+        """
         base = self.files.snapshot()
         if len(base.folders) < MAX_FOLDERS:
-            return
+            return base
         oldest, *changes = map(self.files.folder.size, base.folders)
-        if 4 * sum(changes) >= oldest:
-            self.compact()
-        else:
-            folded = self.files.stage(self._changes(base))
-            self.files.publish(base, [base.folders[0], folded], base.schema)
+        self._fold(base, folders_kept=0 if 4 * sum(changes) >= oldest else 1)
+        return self.files.snapshot()
 
     def _until_published(self, attempt: Callable[[Snapshot], Result]) -> Result:
         tries = 0
         while True:
             try:
-                with jvm_errors_as(LoadError, "java.io.IOException"):
-                    self._fold_if_needed()
-                    return attempt(self.files.snapshot())
+                with self._turn, jvm_errors_as(LoadError, "java.io.IOException"):
+                    return attempt(self._tidy_snapshot())
             except LoadError as error:
                 tries += 1
                 if tries >= self._retry.max_attempts:
                     raise
-                members = {"attempt": tries, "reason": str(error)}
-                LOGGER.log(logging.INFO, "retry_planned", extra={"members": members})
+                log_event("retry_planned", attempt=tries, reason=str(error))
                 time.sleep(self._retry.base_delay_s * 2 ** (tries - 1) * random.uniform(0.5, 1))
 
 
@@ -212,8 +226,9 @@ def _conform(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The table's columns of ``rows``, in the table's order. A changed type is a bug."""
     if snapshot.schema is None:
         return rows
-    chosen = rows.selectExpr(*map(quoted, snapshot.schema.names))
-    expected, found = snapshot.schema.simpleString(), chosen.schema.simpleString()
+    if rows.columns != snapshot.schema.names:
+        rows = rows.selectExpr(*map(quoted, snapshot.schema.names))
+    expected, found = snapshot.schema.simpleString(), rows.schema.simpleString()
     if found != expected:
         raise TypeError(f"the table holds {expected}, but the rows are {found}")
-    return chosen
+    return rows

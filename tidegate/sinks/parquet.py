@@ -26,7 +26,6 @@ from tidegate.operators.frames import as_struct, literal_rows
 from tidegate.session import shuffle_partitions
 from tidegate.storage import Folder, literal_path
 
-WRITE = "write"
 RECEIPTS_KEPT = 32
 
 
@@ -96,7 +95,7 @@ class ParquetTable:
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
-        name = f"data/{WRITE}={uuid.uuid4().hex}"
+        name = f"data/write={uuid.uuid4().hex}"
         rows.write.parquet(self.folder.path_of(name), partitionBy=list(partition_by) or None)
         return name
 

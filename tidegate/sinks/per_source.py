@@ -61,7 +61,7 @@ class TablePerSource:
         by_folder = batch.withColumn("folder", folder_name(field("source_name")))
         by_folder.write.parquet(split.path, partitionBy="folder")
         source_of = {f"folder={folder}": source for source, folder in self._folders.items()}
-        parts = split.subfolders("")
+        parts = split.subfolders()
         strangers = [part for part in parts if part not in source_of]
         if strangers:
             raise KeyError(f"the batch has rows of sources without a table: {strangers}")

@@ -86,6 +86,6 @@ def follow_table(
 
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    size, cores = Folder(spark, path).size(""), spark.sparkContext.defaultParallelism
+    size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
     is_small = MIN_SPREAD_BYTES <= size < min(cores * SCAN_TASK_BYTES // 2, MAX_SPREAD_BYTES)
     return rows.repartition(min(cores, size // MIN_SPREAD_BYTES * 4)) if is_small else rows

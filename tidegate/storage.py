@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A folder on any file system that Spark can reach, addressed by relative names."""
+    """A folder on any file system that Spark can reach, with entries addressed by relative names.
+
+    The empty name stands for the folder itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -21,16 +24,20 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri_of(self, name: str = "") -> str:
+        """The full path of an entry, with the scheme of its file system."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
     def exists(self, name: str = "") -> bool:
-        """Whether an entry, or with no name the folder itself, exists."""
+        """Whether an entry exists."""
         return self._files.exists(self._locate(name))
 
-    def subfolders(self, name: str) -> list[str]:
+    def subfolders(self, name: str = "") -> list[str]:
         """The names of the folders directly inside an entry, sorted."""
         entries = self._files.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         """The bytes held in and below an entry."""
         return self._files.getContentSummary(self._locate(name)).getLength()
 

@@ -48,10 +48,9 @@ class TotalReconciliation:
             lambda: self._lines.load(current_lines(arrived)),
         )
         touched = arrived.select("order_id").distinct()
-        orders = self._totals.read().join(touched, "order_id", "left_semi")
-        lines = self._lines.read().join(touched, "order_id", "left_semi")
-        judged = reconcile_totals(orders, "total", lines, "amount", ORDER_KEY)
-        self.verdicts.put(judged.replace("no_lines", "waiting", "verdict"), label)
+        orders = self._totals.read_around(touched).join(touched, "order_id", "left_semi")
+        judged = reconcile_totals(orders, "total", self._lines.read_around(touched), "amount", ORDER_KEY)
+        self.verdicts.put(judged.replace("no_lines", "waiting", "verdict"))
 
 
 def stream_reconcile_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
