@@ -77,7 +77,7 @@ def test_every_record_is_loaded_superseded_or_queued_and_the_next_run_resumes(re
 def test_a_stop_before_the_checkpoint_loses_and_doubles_nothing(readings, spec):
     with pytest.raises(PlannedStop):
         run(readings, replace(spec, checkpoints=StoppingCheckpoints(spec.checkpoints, saves_left=0)))
-    assert run(readings, replace(spec, count_copies_once=True)).extracted == 5
+    assert run(readings, replace(spec, account_by_source=True)).extracted == 5
     assert_rows(spec.destination.read(), LOADED)
     assert_rows(still_queued(spec), REJECTED)
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from tests.support import assert_rows, physical_plan, settings
-from tidegate import ExtractorRegistry, dead_letter, extract, incremental_extract, list_files, next_checkpoint
+from tidegate import ExtractorRegistry, dead_letter, extract, incremental_extract, list_files, next_checkpoint, validate
 from tidegate.envelope import error_type
 from tidegate.errors import UnknownExtractorError
 from tidegate.operators import incremental
+from tidegate.operators.retries import reopen
 from tidegate.plans.orders import CSV_FILES, ORDER_FEED
 from tidegate.sources.deliveries import read_parquet_deliveries
 from tidegate.sources.landed import read_csv
@@ -31,6 +32,15 @@ def test_csv_lines_are_decoded_and_split_one_by_one(spark, tmp_path):
     )
 
 
+def test_queued_csv_lines_can_be_reopened_and_broken_ones_stay_permanent(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"x,a\n3\n\x81\n")
+    entries = dead_letter(validate(extract(spark, "csv", str(tmp_path), "drop", ["id", "v"]), "id INT"))
+    assert_rows(
+        reopen(entries, ["id", "v"]).select("id", "v", error_type()),
+        [("x", "a", None), *[(None, None, "DecodingError")] * 2],
+    )
+
+
 def test_compressed_json_lines_and_text_are_read(spark, tmp_path):
     (tmp_path / "a.jsonl.gz").write_bytes(gzip.compress(b'{"id":1}\n{}\n{"id":\n'))
     records = extract(spark, "jsonl", str(tmp_path), "drop", "id STRING")

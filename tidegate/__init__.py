@@ -13,8 +13,10 @@ from tidegate.operators.transformation import check_rules, transform
 from tidegate.operators.user_stages import apply_user_stage
 from tidegate.operators.validation import validate
 from tidegate.plans.backfill import Backfill
-from tidegate.plans.ingest import IngestSpec, RunSummary, ingest
+from tidegate.plans.ingest import ingest
 from tidegate.plans.replay import replay
+from tidegate.plans.spec import IngestSpec
+from tidegate.plans.summary import RunSummary
 from tidegate.policies import OutagePolicy, RetryPolicy
 from tidegate.session import build_session
 from tidegate.sinks.checkpoints import CheckpointStore

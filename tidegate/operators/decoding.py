@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidegate.envelope import ERROR, RAW_BYTES, RAW_TEXT, failure, field, first_failure, flag, quoted
+from tidegate.envelope import ERROR, RAW_BYTES, RAW_FIELDS, RAW_TEXT, failure, field, first_failure, flag, quoted
 from tidegate.errors import DecodingError, ExtractionError, ValidationError
 from tidegate.functions import charsets, csv_text, json_text
 from tidegate.operators.frames import RawFields, computed_once, text_fields
@@ -107,6 +107,16 @@ def parse_json_objects(
     return opened.selectExpr(*_carried(records, column, schema), *members)
 
 
+def with_raw_fields(records: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Add raw fields from SQL expressions: null where empty, and all null on a failed record."""
+    columns = [
+        f"IF({ERROR} IS NULL, nullif({value}, ''), NULL) AS {quoted(name)}"
+        for name, value in values.items()
+    ]
+    raw = f"IF({ERROR} IS NULL, struct({', '.join(map(quoted, values))}), NULL) AS {RAW_FIELDS}"
+    return records.selectExpr("*", *columns).selectExpr("*", raw)
+
+
 def _parse_csv_records(records: DataFrame, column: str, schema: T.StructType) -> DataFrame:
     text = field(RAW_TEXT)
     values = F.when(csv_text.is_well_quoted(text), csv_text.split_fields(text))
@@ -114,11 +124,8 @@ def _parse_csv_records(records: DataFrame, column: str, schema: T.StructType) ->
     complete = f"array_size(_values) <=> {len(schema)}"
     corrupt = failure("decode", DecodingError, f"the text is not {len(schema)} CSV values")
     judged = flag(parsed, F.when(~F.expr(complete), corrupt))
-    members = [
-        f"IF({complete}, nullif(get(_values, {index}), ''), NULL) AS {quoted(name)}"
-        for index, name in enumerate(schema.names)
-    ]
-    return judged.selectExpr(*_carried(records, column, schema), *members)
+    places = {name: f"get(_values, {nth})" for nth, name in enumerate(schema.names)}
+    return with_raw_fields(judged.drop(*schema.names), places).drop("_values")
 
 
 def _carried(records: DataFrame, column: str, schema: T.StructType) -> list[str]:

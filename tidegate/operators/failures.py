@@ -33,13 +33,10 @@ ErrorTypes = DataFrame | Mapping[str, str] | None
 _FAMILY_SCHEMA = "error_type STRING, family STRING, hops INT"
 
 
-def payload(records: DataFrame) -> Column:
-    """What a replay needs of a record: its raw fields as a JSON object, or else its raw text."""
-    forms = [field(RAW_TEXT) if RAW_TEXT in records.columns else F.expr("CAST(NULL AS STRING)")]
-    if RAW_FIELDS in records.columns:
-        exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        forms.insert(0, F.to_json(field(RAW_FIELDS), exact))
-    return F.coalesce(*forms)
+def without_healthy_payloads(records: DataFrame) -> DataFrame:
+    """Keep the raw form only of records that will be queued, which makes the rest cheap to hold."""
+    text = F.when(F.isnotnull(field(ERROR)), _payload(records))
+    return records.withColumn(RAW_TEXT, text).drop(RAW_FIELDS)
 
 
 def dead_letter(
@@ -58,7 +55,7 @@ def dead_letter(
     described = (
         envelope.failed(records)
         .withColumns(
-            {"_payload": payload(records), "_run_id": F.lit(run_id), "_at": moment(failed_at)}
+            {"_payload": _payload(records), "_run_id": F.lit(run_id), "_at": moment(failed_at)}
         )
         .selectExpr(
             f"{lineage(envelope.SOURCE, 'STRING')} AS source_name",
@@ -143,6 +140,15 @@ def error_families(
     return F.broadcast(literal_rows(spark, members.values(), _FAMILY_SCHEMA))
 
 
+def _payload(records: DataFrame) -> Column:
+    """What a replay needs of a record: its raw fields as a JSON object, or else its raw text."""
+    text = field(RAW_TEXT) if RAW_TEXT in records.columns else F.expr("CAST(NULL AS STRING)")
+    if RAW_FIELDS not in records.columns:
+        return text
+    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.coalesce(F.to_json(field(RAW_FIELDS), exact), text)
+
+
 def _families_by_joins(links: DataFrame, roots: Mapping[str, str]) -> DataFrame:
     spark = links.sparkSession
     members = literal_rows(spark, [], _FAMILY_SCHEMA)

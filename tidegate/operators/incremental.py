@@ -24,6 +24,8 @@ CHECKPOINT = "_checkpoint"
 # Up to this many sources, their checkpoints become a filter that the scan can use to skip data.
 MAX_PUSHED_CHECKPOINTS = 64
 
+Lookback = timedelta | int | None
+
 
 def parse_checkpoint(text: Column, cursor_type: T.DataType) -> Column:
     """A stored checkpoint as a cursor value; null if it is missing or unusable."""
@@ -46,17 +48,8 @@ def checkpoint_text(position: Column, cursor_type: T.DataType) -> Column:
     return F.substring_index(text, ".", 1) if isinstance(cursor_type, T.TimestampNTZType) else text
 
 
-def usable_checkpoints(saved: DataFrame, cursor_type: T.DataType) -> DataFrame:
-    """``source_name`` and the typed ``_checkpoint`` of each source that can be resumed."""
-    position = parse_checkpoint(field("saved_value"), cursor_type).alias(CHECKPOINT)
-    return saved.select("source_name", position).where(f"{CHECKPOINT} IS NOT NULL")
-
-
 def incremental_extract(
-    records: DataFrame,
-    cursor: str,
-    saved: DataFrame | str | None,
-    lookback: timedelta | int | None = None,
+    records: DataFrame, cursor: str, saved: DataFrame | str | None, lookback: Lookback = None
 ) -> DataFrame:
     """The records whose ``cursor`` is past the checkpoint, which is added as ``_checkpoint``.
 
@@ -68,18 +61,12 @@ def incremental_extract(
     ``ValidationError``.
     """
     cursor_type = records.schema[cursor].dataType
-    position = field(cursor)
-
-    def is_past(checkpoint: Column) -> Column:
-        return position > (checkpoint if lookback is None else checkpoint - F.lit(lookback))
-
     if isinstance(saved, DataFrame):
-        marked = _join_checkpoints(records, cursor, usable_checkpoints(saved, cursor_type), lookback)
+        marked = _join_checkpoints(records, cursor, saved, lookback)
     else:
-        text = F.lit(saved).cast("string")
-        marked = records.withColumn(CHECKPOINT, parse_checkpoint(text, cursor_type))
-    checkpoint, no_cursor = field(CHECKPOINT), F.isnull(position)
-    fresh = marked.where(F.isnull(checkpoint) | no_cursor | is_past(checkpoint))
+        marked = records.withColumn(CHECKPOINT, parse_checkpoint(F.lit(saved).cast("string"), cursor_type))
+    position, no_cursor = field(cursor), F.isnull(field(cursor))
+    fresh = marked.where(F.isnull(field(CHECKPOINT)) | no_cursor | (position > _read_from(lookback)))
     return flag_causes(fresh, "validate", ValidationError, "no cursor value", {cursor: no_cursor})
 
 
@@ -102,28 +89,27 @@ def next_checkpoints(records: DataFrame, cursor: str) -> DataFrame:
     return new.groupBy("source_name").agg(F.max(position).alias("reached"), text.alias("saved_value"))
 
 
-def _join_checkpoints(
-    records: DataFrame, cursor: str, checkpoints: DataFrame, lookback: timedelta | int | None
-) -> DataFrame:
-    checkpoint = field(CHECKPOINT)
-    bound = checkpoint if lookback is None else checkpoint - F.lit(lookback)
-    few = fetch_if_small(
-        checkpoints.withColumn("_bound", bound.cast("string")), MAX_PUSHED_CHECKPOINTS
-    )
-    if few is None:
-        return records.join(broadcast_if_small(checkpoints), "source_name", "left")
+def _read_from(lookback: Lookback) -> Column:
+    return field(CHECKPOINT) if lookback is None else field(CHECKPOINT) - F.lit(lookback)
 
-    if not few.num_rows:
-        return records.withColumn(CHECKPOINT, F.lit(None).cast(checkpoints.schema[CHECKPOINT].dataType))
 
-    bound_type = checkpoints.schema[CHECKPOINT].dataType
-    names, bounds = few["source_name"].to_pylist(), few["_bound"].to_pylist()
+def _join_checkpoints(records: DataFrame, cursor: str, saved: DataFrame, lookback: Lookback) -> DataFrame:
+    """Add each record's ``_checkpoint``. A few checkpoints are also spelled out as a filter for the scan."""
+    typed = parse_checkpoint(field("saved_value"), records.schema[cursor].dataType).alias(CHECKPOINT)
+    usable = saved.select("source_name", typed).where(f"{CHECKPOINT} IS NOT NULL")
+    few = fetch_if_small(usable.withColumn("bound", _read_from(lookback).cast("string")), MAX_PUSHED_CHECKPOINTS)
+    if few is None:
+        return records.join(broadcast_if_small(usable), "source_name", "left")
+
+    type_name = usable.schema[CHECKPOINT].dataType.simpleString()
+    bounds = dict(zip(few["source_name"].to_pylist(), few["bound"].to_pylist()))
+    if not bounds:
+        return records.withColumn(CHECKPOINT, F.lit(None).cast(type_name))
     source, position = field("source_name"), field(cursor)
-    wanted = [F.isnull(position), F.isnull(source), ~source.isin(names)]
-    for name, text in zip(names, bounds):
-        wanted.append((source == name) & (position > F.lit(text).cast(bound_type.simpleString())))
-    local = records.sparkSession.createDataFrame(few.drop_columns("_bound"), checkpoints.schema)
-    return records.where(_any_of(wanted)).join(F.broadcast(local), "source_name", "left")
+    unbounded = [F.isnull(position), F.isnull(source), ~source.isin(*bounds)]
+    past = [(source == name) & (position > F.lit(bound).cast(type_name)) for name, bound in bounds.items()]
+    local = records.sparkSession.createDataFrame(few.drop_columns("bound"), usable.schema)
+    return records.where(_any_of(unbounded + past)).join(F.broadcast(local), "source_name", "left")
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:

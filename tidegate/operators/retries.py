@@ -77,12 +77,13 @@ def due_entries(
 def reopen(entries: DataFrame, fields: RawFields, payload: str = "payload") -> DataFrame:
     """The raw records inside queue entries, each carrying its whole entry as ``_entry``.
 
-    An entry without a payload fails again as ``ExtractionError``, since nothing was ever read.
+    An entry with neither payload nor bytes fails again as ``ExtractionError``, since nothing was ever read.
     """
     lineage = [f"{name} AS {column}" for name, column in _LINEAGE.items() if name in entries.columns]
     records = entries.selectExpr(f"struct(*) AS {ENTRY}", *lineage, f"{payload} AS _payload")
     nothing_read = failure("extract", ExtractionError, "the entry holds no record to replay")
-    flagged = flag(records, F.when(F.isnull(field("_payload")), nothing_read))
+    no_bytes = f"{ENTRY}.payload_bytes IS NULL" if "payload_bytes" in entries.columns else "true"
+    flagged = flag(records, F.when(F.expr(f"_payload IS NULL AND {no_bytes}"), nothing_read))
     return quarantine_corrupt(flagged, "_payload", "json", fields)
 
 

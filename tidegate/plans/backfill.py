@@ -8,16 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidegate.envelope import field
 from tidegate.logs import RunLog
-from tidegate.operators.failures import dead_letter
+from tidegate.operators.failures import dead_letter, without_healthy_payloads
 from tidegate.operators.frames import literal_rows
-from tidegate.plans.ingest import (
-    IngestSpec,
-    RunSummary,
-    count_outcomes,
-    to_stored_shape,
-    winning_rows,
-    without_healthy_payloads,
-)
+from tidegate.plans.spec import IngestSpec
+from tidegate.plans.summary import RunSummary, count_outcomes_by
 from tidegate.session import run_together
 from tidegate.sinks.interfaces import LoadReport
 from tidegate.sinks.parquet import ParquetTable
@@ -57,11 +51,11 @@ class Backfill:
         base = self._batches.snapshot()
         if not base.version:
             dated = records.withColumn(_BATCH, batch_start)
-            shaped = without_healthy_payloads(to_stored_shape(self._spec.stages(dated), self._spec))
-            by_batch = shaped.withColumn("batch_start", field(_BATCH))
+            judged = without_healthy_payloads(self._spec.judge(dated))
+            by_batch = judged.withColumn("batch_start", field(_BATCH))
             written = self._batches.stage(by_batch, ["batch_start"])
             parts = [f"{written}/{part}" for part in self._batches.folder.subfolders(written)]
-            self._batches.publish(base, parts, shaped.schema)
+            self._batches.publish(base, parts, judged.schema)
         return list(self._folders())
 
     def run(self) -> None:
@@ -71,10 +65,10 @@ class Backfill:
         with RunLog(source=self._name, extractor="backfill").running() as run:
             finished, inserted = self._progress()
             pending = {start: name for start, name in self._folders().items() if not finished or start > finished}
-            tally = count_outcomes(self._records(*pending.values()), copies_once=True, by=_BATCH)
+            outcomes = count_outcomes_by(self._records(*pending.values()), _BATCH)
             for start, folder in pending.items():
                 label = f"{self._name}/{start}"
-                summary = RunSummary.of_counts(tally[start], self._write(self._records(folder), label, run))
+                summary = RunSummary.of(outcomes[start], self._write(self._records(folder), label, run))
                 summary.log_to(run)
                 inserted += summary.inserted or 0
                 self.ledger.append(self._ledger_line(start, summary, inserted), label)
@@ -99,7 +93,7 @@ class Backfill:
     def _write(self, records: DataFrame, label: str, run: RunLog) -> LoadReport:
         report, _ = run_together(
             self._spark,
-            lambda: self._spec.destination.load(winning_rows(records, self._spec), label),
+            lambda: self._spec.destination.load(self._spec.winners(records), label),
             lambda: self._spec.dead_letters.send(dead_letter(records, run.run_id)),
         )
         return report.require_whole()

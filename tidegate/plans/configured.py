@@ -13,7 +13,7 @@ from tidegate.errors import ValidationError
 from tidegate.functions.keys import key_text, or_null_text, record_key
 from tidegate.functions.text import CONFIGURED_TYPES
 from tidegate.logs import RunLog
-from tidegate.operators.failures import dead_letter
+from tidegate.operators.failures import dead_letter, without_healthy_payloads
 from tidegate.operators.frames import fetch_small
 from tidegate.operators.open_records import (
     NAMES,
@@ -26,8 +26,9 @@ from tidegate.operators.open_records import (
     with_key_values,
 )
 from tidegate.operators.skew import with_looked_up
-from tidegate.plans.ingest import RECORD_KEY, RunSummary, count_outcomes, without_healthy_payloads
 from tidegate.plans.outputs import Outputs
+from tidegate.plans.spec import RECORD_KEY
+from tidegate.plans.summary import RunSummary, count_outcomes
 from tidegate.session import cached, run_together
 from tidegate.sinks.per_source import TablePerSource
 from tidegate.sources.extractors import as_raw_records
@@ -150,14 +151,14 @@ def ingest_configured_records(spark: SparkSession, data_dir: str, output: str |
     raw = as_raw_records(records, "loose_id", ["changed_at", "entries"])
     judged = without_healthy_payloads(_judge(raw, sources, specs))
     with RunLog(extractor=OPEN_SHAPED).running() as run, cached(judged):
-        tally = count_outcomes(judged)
+        outcomes = count_outcomes(judged)
         winners = _latest_with_deliveries(healthy(judged))
         report, _ = run_together(
             spark,
             lambda: tables.load(winners),
             lambda: outputs.dead_letters.send(dead_letter(judged, run.run_id)),
         )
-        RunSummary.of(tally, report.require_whole()).log_to(run)
+        RunSummary.of(outcomes, report.require_whole()).log_to(run)
     return tables.read(winners.select(*_BOOKKEEPING).schema)
 
 

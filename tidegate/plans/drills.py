@@ -18,10 +18,11 @@ from tidegate.errors import LoadError
 from tidegate.functions.times import week_start
 from tidegate.logs import RunLog
 from tidegate.plans.backfill import Backfill
-from tidegate.plans.ingest import RECORD_KEY, ingest
+from tidegate.plans.ingest import ingest
 from tidegate.plans.orders import ORDER_KEY, STAGED_VERSION, STORED_FIELDS, feed_records, order_spec
 from tidegate.plans.outputs import Outputs
 from tidegate.plans.replay import replay, retryable
+from tidegate.plans.spec import RECORD_KEY
 from tidegate.policies import RetryPolicy
 from tidegate.session import run_together
 from tidegate.sinks.interfaces import Checkpoints, LoadReport

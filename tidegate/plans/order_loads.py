@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.envelope import LINE, POSITION, field
 from tidegate.logs import RunLog
 from tidegate.operators.frames import as_struct
-from tidegate.plans.ingest import RECORD_KEY, ingest
+from tidegate.plans.ingest import ingest
 from tidegate.plans.orders import (
     CSV_FIELDS,
     CSV_FILES,
@@ -21,6 +21,7 @@ from tidegate.plans.orders import (
     with_order_key,
 )
 from tidegate.plans.outputs import Outputs
+from tidegate.plans.spec import RECORD_KEY
 from tidegate.sinks.database import Database, DatabaseTable
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sources.extractors import FileExtractor

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from tidegate.envelope import ERROR, error_causes, error_type, field, healthy
 from tidegate.errors import TransformError, TransientError, ValidationError
 from tidegate.functions.text import clean_code, collapse_whitespace, empty_to_null
-from tidegate.operators.failures import classify_failures
+from tidegate.operators.failures import classify_failures, without_healthy_payloads
 from tidegate.operators.frames import rollup_with_total
 from tidegate.operators.reconciliation import reconcile_totals
 from tidegate.operators.transformation import check_rules, transform
 from tidegate.operators.user_stages import RecordFunction, apply_user_stage
-from tidegate.plans.ingest import without_healthy_payloads
 from tidegate.plans.orders import VALID_ORDER, current_lines, feed_records, judge_orders, validate_fields
 from tidegate.plans.outputs import Outputs
 from tidegate.sources.extractors import as_raw_records

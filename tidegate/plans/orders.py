@@ -14,8 +14,8 @@ from tidegate.operators.keying import idempotency_key
 from tidegate.operators.reconciliation import reconcile_totals
 from tidegate.operators.transformation import transform
 from tidegate.operators.validation import validate
-from tidegate.plans.ingest import RECORD_KEY, IngestSpec, Stages
 from tidegate.plans.outputs import Outputs
+from tidegate.plans.spec import RECORD_KEY, IngestSpec, Stages
 from tidegate.sinks.interfaces import Destination
 from tidegate.sources.extractors import FeedExtractor, FileExtractor, as_raw_records
 from tidegate.sources.landed import read_csv, read_fixed_width, read_json_lines

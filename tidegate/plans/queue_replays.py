@@ -10,7 +10,6 @@ from tidegate.errors import DecodingError, LoadError, ValidationError
 from tidegate.operators.failures import PERMANENT, classify_failures, of_family
 from tidegate.operators.retries import ENTRY, due_entries, unresolved
 from tidegate.operators.transformation import check_rules
-from tidegate.plans.ingest import RECORD_KEY, IngestSpec
 from tidegate.plans.orders import (
     FEED_FIELDS,
     ORDER_KEY,
@@ -24,6 +23,7 @@ from tidegate.plans.orders import (
 from tidegate.plans.outputs import Outputs
 from tidegate.plans.queue_reports import latest_failure_time
 from tidegate.plans.replay import drain, replay, retryable
+from tidegate.plans.spec import RECORD_KEY, IngestSpec
 from tidegate.policies import RetryPolicy
 from tidegate.session import run_together
 from tidegate.sinks.keyed import KeyedTable

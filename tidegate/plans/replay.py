@@ -11,7 +11,7 @@ from tidegate.logs import RunLog
 from tidegate.operators.failures import ErrorTypes
 from tidegate.operators.frames import RawFields
 from tidegate.operators.retries import ENTRY, next_try_at, reopen, settle, transient, unresolved
-from tidegate.plans.ingest import IngestSpec, to_stored_shape, try_load
+from tidegate.plans.spec import IngestSpec
 from tidegate.policies import RetryPolicy
 from tidegate.storage import materialize
 
@@ -33,12 +33,11 @@ def replay(
     failures are only ever replayed because the caller picks them.
     """
     with RunLog(extractor="replay").running() as run:
-        judged = to_stored_shape(spec.stages(reopen(entries, fields, payload)), spec)
-        records = materialize(judged.drop(RAW_TEXT))
-        report, mark_refused = try_load(records, spec)
+        records = materialize(spec.judge(reopen(entries, fields, payload)).drop(RAW_TEXT))
+        report, fail_refused = spec.try_load(records)
         run.event("batch_loaded", written=report.written)
-        if mark_refused:
-            records = mark_refused(records)
+        if fail_refused:
+            records = fail_refused(records)
         spec.dead_letters.update(settle(records, tried_at))
     return records
 

@@ -12,9 +12,9 @@ from tidegate.envelope import POSITION, field, healthy
 from tidegate.functions.json_text import if_integer, if_string
 from tidegate.functions.text import IDENTIFIER, UTC_INSTANT
 from tidegate.operators.decoding import parse_json_objects
+from tidegate.operators.failures import without_healthy_payloads
 from tidegate.operators.skew import with_highest_before
 from tidegate.operators.validation import validate
-from tidegate.plans.ingest import without_healthy_payloads
 from tidegate.plans.outputs import Outputs
 from tidegate.sources.tables import read_table
 from tidegate.storage import materialize

@@ -19,7 +19,7 @@ from tidegate.operators.failures import of_family
 from tidegate.operators.frames import fetch_small, literal_rows
 from tidegate.operators.retries import due_entries, unresolved
 from tidegate.plans.configured import OPEN_SHAPED
-from tidegate.plans.ingest import RECORD_KEY, IngestSpec, RunSummary, deliver
+from tidegate.plans.ingest import ingest_together
 from tidegate.plans.orders import (
     CSV_FILES,
     FIXED_WIDTH_FILES,
@@ -33,6 +33,8 @@ from tidegate.plans.orders import (
 )
 from tidegate.plans.outputs import Outputs
 from tidegate.plans.replay import replay
+from tidegate.plans.spec import RECORD_KEY, IngestSpec
+from tidegate.plans.summary import RunSummary
 from tidegate.policies import RetryPolicy
 from tidegate.session import run_together
 from tidegate.sinks.interfaces import Destination
@@ -73,7 +75,7 @@ def run_named_sources(
     registry = registry or order_extractors()
     known = _with_known_extractor({name: configured.get(name) for name in sources}, registry)
     tables = TablePerSource(spark, destination_dir, list(known), ORDER_KEY, ["last_seen"])
-    spec = replace(_spec(tables, outputs), count_copies_once=True)
+    spec = replace(_spec(tables, outputs), account_by_source=True)
 
     job_id = new_run_id()
     with ExitStack() as running:
@@ -83,7 +85,7 @@ def run_named_sources(
         }
         extractions = _resume(spark, data_dir, known, registry, outputs)
         run_id = F.concat(F.lit(f"{job_id}-"), field(SOURCE))
-        summaries = deliver(extractions, spec, run_id).by_source
+        summaries = ingest_together(extractions, spec, run_id).by_source
         stored = fetch_small(outputs.checkpoints.read(), "checkpoints")
         reached = {row["source_name"]: row["saved_value"] for row in stored}
         for name, summary in summaries.items():
@@ -160,7 +162,7 @@ def ingest_mixed_sources(spark: SparkSession, data_dir: str, output: str | None
     known = _with_known_extractor(_order_sources(spark, data_dir), registry)
     with RunLog(extractor=",".join(sorted(set(known.values())))).running() as run:
         extractions = _resume(spark, data_dir, known, registry, outputs)
-        deliver(extractions, _spec(orders, outputs), run.run_id).log_to(run)
+        ingest_together(extractions, _spec(orders, outputs), run.run_id).log_to(run)
     return orders.read().select("order_id", RECORD_KEY, *STORED_FIELDS[1:], "source_name")
 
 

@@ -209,17 +209,15 @@ class KeyedTable:
         return self.files.snapshot()
 
     def _until_published(self, attempt: Callable[[Snapshot], Result]) -> Result:
-        tries = 0
-        while True:
-            try:
-                with self._turn, jvm_errors_as(LoadError, "java.io.IOException"):
+        """Retry lost races. Failing storage is a ``LoadError`` too, but Spark has retried that already."""
+        with self._turn, jvm_errors_as(LoadError, "java.io.IOException"):
+            for tries in range(1, self._retry.max_attempts):
+                try:
                     return attempt(self._tidy_snapshot())
-            except LoadError as error:
-                tries += 1
-                if tries >= self._retry.max_attempts:
-                    raise
-                log_event("retry_planned", attempt=tries, reason=str(error))
-                time.sleep(self._retry.base_delay_s * 2 ** (tries - 1) * random.uniform(0.5, 1))
+                except LoadError as conflict:
+                    log_event("retry_planned", attempt=tries, reason=str(conflict))
+                    time.sleep(self._retry.base_delay_s * 2 ** (tries - 1) * random.uniform(0.5, 1))
+            return attempt(self._tidy_snapshot())
 
 
 def _conform(rows: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -3,27 +3,35 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidegate.envelope import ERROR, LINE, SOURCE, SOURCE_REF, failure, field
+from tidegate.envelope import LINE, RAW_FIELDS, SOURCE, SOURCE_REF, failure, field, flag
 from tidegate.errors import DecodingError, ExtractionError
-from tidegate.operators.frames import as_struct, literal_rows
+from tidegate.operators.frames import as_struct, combine, literal_rows
 from tidegate.session import ship_package
 from tidegate.storage import Folder, literal_path, scratch_path
 
 DELIVERY = "_delivery"
 
-_FOOTER = pa.struct([("rows", pa.int64()), ("error_type", pa.string()), ("message", pa.string())])
-_PROBLEMS = f"{SOURCE_REF} STRING, error_type STRING, message STRING"
+_UNREACHABLE = ExtractionError.__name__
+_UNREADABLE = DecodingError.__name__
+_FOOTER = "rows BIGINT, error_type STRING, message STRING"
+
+
+class _Problem(NamedTuple):
+    path: str
+    error_type: str
+    message: str
 
 
 def read_parquet_deliveries(
@@ -37,54 +45,72 @@ def read_parquet_deliveries(
     ``DecodingError`` row.
     """
     schema = as_struct(schema)
-    present = {folder: Folder(spark, folder).exists() for folder in folders}
+    missing = {folder for folder in folders if not Folder(spark, folder).exists()}
+    footers = _read_footers(_scan(spark, sorted(set(folders) - missing), schema))
+    promised = {uri: footer.rows for uri, footer in footers.items() if not footer.error_type}
+    records = _read_once(_scan(spark, list(map(unquote, promised)), schema))
+
     problems = [
-        (f"{folder.rstrip('/')}/", ExtractionError.__name__, "the folder does not exist")
-        for folder in present
-        if not present[folder]
+        *[_Problem(f"{folder.rstrip('/')}/", _UNREACHABLE, "the folder does not exist") for folder in missing],
+        *[_Problem(uri, footer.error_type, footer.message) for uri, footer in footers.items() if footer.error_type],
+        *_cut_short(records, promised),
     ]
+    sound = records.withColumn(RAW_FIELDS, F.struct(*map(field, schema.names)))
+    lineage = {SOURCE: F.lit(source), DELIVERY: _folder_of(field(SOURCE_REF))}
+    return combine([sound, _as_failed_records(spark, problems)]).withColumns(lineage)
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
     reader = spark.read.schema(schema).options(ignoreCorruptFiles=True, recursiveFileLookup=True)
-    files = reader.parquet(*[literal_path(folder) for folder in present if present[folder]]).inputFiles()
-
-    # One row per file: no more than the listing that Spark holds for the scan anyway.
-    footers = dict(_read_footers(spark, files, schema).collect())
-    problems += [(path, *footer[1:]) for path, footer in footers.items() if footer.error_type]
-    readable = {path: footer.rows for path, footer in footers.items() if not footer.error_type}
-    records = reader.parquet(*[literal_path(unquote(uri)) for uri in readable]).selectExpr(
-        "*", f"_metadata.file_path AS {SOURCE_REF}", f"_metadata.row_index + 1 AS {LINE}"
-    )
-
-    # Damage inside a file only shows when all its columns are read, so they are read once and kept.
-    kept = scratch_path(spark, "deliveries")
-    records.write.parquet(kept)
-    records = spark.read.schema(records.schema).parquet(kept)
-    counted = {_plain(path): rows for path, rows in records.groupBy(SOURCE_REF).count().collect()}
-    problems += [
-        (path, DecodingError.__name__, f"only {counted.get(_plain(path), 0)} of {rows} rows are readable")
-        for path, rows in readable.items()
-        if counted.get(_plain(path), 0) != rows
-    ]
+    return reader.parquet(*map(literal_path, paths))
 
-    stage = F.expr(f"IF(error_type = '{ExtractionError.__name__}', 'extract', 'decode')")
-    errors = literal_rows(spark, problems, _PROBLEMS).select(
-        SOURCE_REF, failure(stage, field("error_type"), field("message")).alias(ERROR)
-    )
-    folder = F.substring_index(F.substring_index(SOURCE_REF, "/", -2), "/", 1)
-    delivery = F.coalesce(F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), folder)
-    everything = records.unionByName(errors, allowMissingColumns=True)
-    return everything.withColumns({SOURCE: F.lit(source), DELIVERY: delivery})
 
+def _read_footers(scan: DataFrame) -> dict[str, Row]:
+    """Have executors open each file's footer, for its row count or the reason it is unusable.
 
-def _read_footers(spark: SparkSession, files: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Have executors open each file's footer, for its row count or the reason it is unusable."""
-    declared = to_arrow_schema(schema)
+    One row per file comes back, which is no more than the listing that Spark holds for the scan.
+    """
+    spark, declared = scan.sparkSession, to_arrow_schema(scan.schema)
+    footer_type = pa.struct(to_arrow_schema(as_struct(_FOOTER)))
 
-    def inspect(paths: pa.Array) -> pa.Array:
-        return pa.array([_inspect(path, declared) for path in paths.to_pylist()], _FOOTER)
+    def inspect(uris: pa.Array) -> pa.Array:
+        return pa.array([_inspect(uri, declared) for uri in uris.to_pylist()], footer_type)
 
     ship_package(spark)
-    footer = F.arrow_udf(inspect, "rows BIGINT, error_type STRING, message STRING")
-    return literal_rows(spark, [(path,) for path in files], "path STRING").select("path", footer("path"))
+    files = literal_rows(spark, zip(scan.inputFiles()), "uri STRING")
+    return dict(files.select("uri", F.arrow_udf(inspect, _FOOTER)("uri")).collect())
+
+
+def _read_once(scan: DataFrame) -> DataFrame:
+    """Damage inside a file only shows when all its columns are read, so they are read once and kept."""
+    spark = scan.sparkSession
+    records = scan.selectExpr("*", f"_metadata.file_path AS {SOURCE_REF}", f"_metadata.row_index + 1 AS {LINE}")
+    path = scratch_path(spark, "deliveries")
+    records.write.parquet(path)
+    return spark.read.schema(records.schema).parquet(literal_path(path))
+
+
+def _cut_short(records: DataFrame, promised: Mapping[str, int]) -> list[_Problem]:
+    """The files that gave fewer rows than their footers announce."""
+    counts = {uri.replace(":///", ":/"): rows for uri, rows in records.groupBy(SOURCE_REF).count().collect()}
+    read = {uri: counts.get(uri.replace(":///", ":/"), 0) for uri in promised}
+    return [
+        _Problem(uri, _UNREADABLE, f"only {read[uri]} of {rows} rows are readable")
+        for uri, rows in promised.items()
+        if read[uri] != rows
+    ]
+
+
+def _as_failed_records(spark: SparkSession, problems: Sequence[_Problem]) -> DataFrame:
+    rows = literal_rows(spark, problems, f"{SOURCE_REF} STRING, error_type STRING, message STRING")
+    stage = F.expr(f"IF(error_type = '{_UNREACHABLE}', 'extract', 'decode')")
+    return flag(rows, failure(stage, field("error_type"), field("message"))).drop("error_type", "message")
+
+
+def _folder_of(uri: Column) -> Column:
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    decoded = F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(folder.contains("%"), decoded), folder)
 
 
 def _inspect(uri: str, declared: pa.Schema) -> dict[str, object]:
@@ -92,19 +118,19 @@ def _inspect(uri: str, declared: pa.Schema) -> dict[str, object]:
         files, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
         content = files.open_input_file(path)
     except OSError as error:
-        return {"error_type": ExtractionError.__name__, "message": str(error)}
+        return {"error_type": _UNREACHABLE, "message": str(error)}
     try:
         with content:
             parquet = pyarrow.parquet.ParquetFile(content)
     except (OSError, pa.ArrowInvalid) as error:
-        return {"error_type": DecodingError.__name__, "message": str(error)}
+        return {"error_type": _UNREADABLE, "message": str(error)}
     clashes = [
         f"{found.name} is {found.type}"
         for found in parquet.schema_arrow
         if found.name in declared.names and not _readable_as(found.type, declared.field(found.name).type)
     ]
     if clashes:
-        return {"error_type": DecodingError.__name__, "message": f"wrong types: {', '.join(clashes)}"}
+        return {"error_type": _UNREADABLE, "message": f"wrong types: {', '.join(clashes)}"}
     return {"rows": parquet.metadata.num_rows}
 
 
@@ -120,8 +146,3 @@ def _readable_as(found: pa.DataType, wanted: pa.DataType) -> bool:
             return found.bit_width <= wanted.bit_width
     alike = any(kind(found) and kind(wanted) for kind in (kinds.is_timestamp, kinds.is_nested))
     return alike or str(found).removeprefix("large_") == str(wanted)
-
-
-def _plain(uri: str) -> str:
-    """A file's address with ``scheme:///`` and ``scheme:/`` spelled alike."""
-    return re.sub(r"^(\w+):///", r"\1:/", uri)

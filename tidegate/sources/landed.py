@@ -18,7 +18,6 @@ from tidegate.envelope import (
     LINE,
     POSITION,
     RAW_BYTES,
-    RAW_FIELDS,
     RAW_TEXT,
     SOURCE,
     SOURCE_REF,
@@ -26,12 +25,11 @@ from tidegate.envelope import (
     field,
     flag,
     is_healthy,
-    quoted,
 )
 from tidegate.errors import DecodingError
 from tidegate.functions import charsets, csv_text
 from tidegate.functions.text import split_lines
-from tidegate.operators.decoding import DEFAULT_ENCODINGS, decode_fallback, quarantine_corrupt
+from tidegate.operators.decoding import DEFAULT_ENCODINGS, decode_fallback, quarantine_corrupt, with_raw_fields
 from tidegate.operators.frames import RawFields, computed_once
 
 _LINEAGE = (f"source_name AS {SOURCE}", f"file_path AS {SOURCE_REF}", f"file_id AS {POSITION}")
@@ -87,7 +85,7 @@ def read_fixed_width(
         name: f"trim(substring({RAW_TEXT}, {start}, {width}))"
         for (name, width), start in zip(widths.items(), starts)
     }
-    return _with_raw_fields(judged, values)
+    return with_raw_fields(judged, values)
 
 
 def read_csv(
@@ -129,7 +127,7 @@ def read_csv(
     uneven = F.expr("array_size(_values) <> _width")
     judged = flag(valued, F.when(uneven, failure("decode", DecodingError, counts)))
     values = {name: f"get(_values, _places[{nth}] - 1)" for nth, name in enumerate(fields)}
-    return _with_raw_fields(judged, values).drop("_values", "_width", "_places")
+    return with_raw_fields(judged, values).drop("_values", "_width", "_places")
 
 
 def _numbered(files: DataFrame, pieces: Column, column: str) -> DataFrame:
@@ -138,13 +136,3 @@ def _numbered(files: DataFrame, pieces: Column, column: str) -> DataFrame:
     rows = files.select(*others, F.posexplode_outer(pieces).alias(LINE, "_piece"))
     numbered = rows.withColumn(LINE, F.expr(f"coalesce({LINE} + 1L, 0L)"))
     return numbered.withColumnRenamed("_piece", column)
-
-
-def _with_raw_fields(records: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Add fields from SQL expressions: null where empty, and all null on a failed record."""
-    columns = [
-        f"IF({ERROR} IS NULL, nullif({value}, ''), NULL) AS {quoted(name)}"
-        for name, value in values.items()
-    ]
-    raw = f"IF({ERROR} IS NULL, struct({', '.join(map(quoted, values))}), NULL) AS {RAW_FIELDS}"
-    return records.selectExpr("*", *columns).selectExpr("*", raw)

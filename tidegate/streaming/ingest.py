@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegate.logs import RunLog
-from tidegate.plans.ingest import IngestSpec, ingest
+from tidegate.plans.ingest import ingest
+from tidegate.plans.spec import IngestSpec
 from tidegate.sources.extractors import Extraction
 from tidegate.streaming.runner import start_stream
 

@@ -8,16 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidegate.envelope import failed, healthy
 from tidegate.operators.failures import dead_letter
 from tidegate.operators.keying import idempotency_key
-from tidegate.plans.ingest import RECORD_KEY
-from tidegate.plans.orders import (
-    ORDER_KEY,
-    STORED_FIELDS,
-    VERSION_FIELDS,
-    feed_records,
-    order_spec,
-    validate_fields,
-)
+from tidegate.plans.orders import ORDER_KEY, STORED_FIELDS, VERSION_FIELDS, feed_records, order_spec, validate_fields
 from tidegate.plans.outputs import Outputs
+from tidegate.plans.spec import RECORD_KEY
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sinks.parquet import ParquetTable
 from tidegate.sources.tables import STORED_ORDER
