@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -22,6 +23,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame, handle: BatchHandler, progress_dir: str, every: str | None = None
@@ -44,7 +47,8 @@ def start_stream(
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode("update").trigger(**trigger)
     settings = stream.sparkSession.conf
     defaults = {name: settings.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-    with _configured(stream.sparkSession, defaults):
+    # A query takes a copy of the settings as it starts, so the session gets its own back right after.
+    with _starting, _configured(stream.sparkSession, defaults):
         return writer.start(checkpointLocation=progress_dir)
 
 
