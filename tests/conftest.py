@@ -32,14 +32,14 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session in a zone with daylight saving time, which no result may depend on. Tasks get a second try."""
     options = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", options)
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

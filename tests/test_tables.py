@@ -5,11 +5,12 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings
-from tidegate import CheckpointStore, KeyedTable, PartitionedTable, RetryPolicy
+from tidegate import CatalogTable, CheckpointStore, KeyedTable, PartitionedTable
 from tidegate.errors import LoadError
 from tidegate.sinks import keyed
 from tidegate.sinks.dead_letters import rewrite_by_area
@@ -23,6 +24,15 @@ def failing(rows):
     return rows.repartition(2).withColumn("note", F.expr("IF(id > 0, raise_error('lost'), note)"))
 
 
+def lost_on_first_try(rows):
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(pass_on_then_fail, rows.schema)
+
+
 @pytest.mark.parametrize("rewrite", [False, True])
 def test_a_keyed_table_behaves_like_a_dictionary(spark, frame, tmp_path, monkeypatch, rewrite):
     monkeypatch.setattr(keyed, "MAX_FOLDERS", 4)
@@ -92,6 +102,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, frame, tmp_path):
     assert_rows(table.read(), [(1, 1, "kept")])
 
 
+@pytest.mark.parametrize("rewrite", [False, True])
+def test_tasks_that_fail_midway_and_run_again_write_and_count_once(spark, tmp_path, rewrite):
+    table = KeyedTable(spark, tmp_path, ["id"], rewrite=rewrite)
+    reports = [table.load(lost_on_first_try(spark.range(stop, numPartitions=2))) for stop in (50_000, 60_000)]
+    assert [(report.written, report.inserted) for report in reports] == [(50_000, 50_000), (60_000, 10_000)]
+    assert_rows(table.read().selectExpr("count(*)", "count(DISTINCT id)"), [(60_000, 60_000)])
+
+
+def test_a_catalog_table_is_offered_only_changes_in_a_statement_that_spark_resolves(spark, frame):
+    frame(SCHEMA, (1, 5, "old")).write.saveAsTable("plain_parquet")
+    table = CatalogTable("plain_parquet", ["id"], ["seen"])
+    assert table.load(frame(SCHEMA, (1, 4, "stale"))).written == 0
+    with pytest.raises(PySparkException, match="does not support MERGE INTO"):
+        table.load(frame(SCHEMA, (1, 6, "new")))
+
+
 def test_a_reader_keeps_its_version_and_outdated_data_is_listed_not_deleted(spark, frame, tmp_path):
     table = ParquetTable(spark, tmp_path / "odd [name]")
     table.replace(frame(SCHEMA, (1, 1, "old")))
@@ -120,7 +146,7 @@ def test_a_writer_that_loses_the_race_retries_on_top_of_the_winner(spark, frame,
 def test_storage_that_cannot_be_written_is_a_load_error(spark, frame, tmp_path):
     (tmp_path / "data").write_text("a file where the table needs a folder")
     with pytest.raises(LoadError):
-        KeyedTable(spark, tmp_path, ["id"], retry=RetryPolicy(2, 0.01)).load(frame(SCHEMA, (1, 1, None)))
+        KeyedTable(spark, tmp_path, ["id"]).load(frame(SCHEMA, (1, 1, None)))
 
 
 def test_only_partitions_that_change_are_rewritten(spark, frame, tmp_path):

@@ -19,6 +19,7 @@ from tidegate.plans.spec import IngestSpec
 from tidegate.plans.summary import RunSummary
 from tidegate.policies import OutagePolicy, RetryPolicy
 from tidegate.session import build_session
+from tidegate.sinks.catalog import CatalogTable
 from tidegate.sinks.checkpoints import CheckpointStore
 from tidegate.sinks.database import Database, DatabaseTable
 from tidegate.sinks.dead_letters import DeadLetterQueue
@@ -31,6 +32,7 @@ from tidegate.streaming.ingest import ingest_stream
 
 __all__ = [
     "Backfill",
+    "CatalogTable",
     "CheckpointStore",
     "Database",
     "DatabaseTable",

@@ -64,21 +64,19 @@ def flag(records: DataFrame, error: Column) -> DataFrame:
     return records.withColumn(ERROR, first_failure(records, error))
 
 
-def flag_causes(
-    records: DataFrame,
-    stage: str,
-    error: type[PipelineError],
-    summary: str,
-    causes: Mapping[str, Column],
-) -> DataFrame:
-    """Fail the records for which any named condition is true, naming all that are."""
-    if not causes:
-        return with_error_column(records)
+def blame(stage: str, error: type[PipelineError], summary: str, causes: Mapping[str, Column]) -> Column:
+    """A failure that names all the ``causes`` whose condition is true; null if none is."""
     names = [F.when(applies, name) for name, applies in causes.items()]
     message = F.concat(F.lit(f"{summary}: "), F.concat_ws(", ", *names))
     listed = F.array_except(F.array(*names), F.expr("array(NULL)"))
-    any_applies = F.isnotnull(F.coalesce(*names))
-    return flag(records, F.when(any_applies, failure(stage, error, message, listed)))
+    return F.when(F.isnotnull(F.coalesce(*names)), failure(stage, error, message, listed))
+
+
+def flag_causes(
+    records: DataFrame, stage: str, error: type[PipelineError], summary: str, causes: Mapping[str, Column]
+) -> DataFrame:
+    """Fail the records for which any named condition is true, naming all that are."""
+    return flag(records, blame(stage, error, summary, causes)) if causes else with_error_column(records)
 
 
 def with_error_column(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.envelope import failure, field, flag
+from tidegate.envelope import ERROR, failure, field, first_failure
 from tidegate.errors import TransformError
 from tidegate.operators.frames import computed_once
 
@@ -47,16 +47,12 @@ def reconcile_totals(
         raise ValueError("a child table needs both `amount` and `on`")
 
     difference = field(total).cast(exact) - field("line_sum")
-    verdict = (
-        F.when(is_orphan, "no_order")
-        .when(F.expr("line_count = 0"), "no_lines")
-        .when(F.abs(difference) <= F.lit(tolerance), "match")
-        .otherwise("mismatch")
-    )
-    judged = summed.withColumns({"difference": difference, "verdict": verdict}).drop("_is_parent")
-    message = F.expr("concat('total does not reconcile with its lines: ', verdict)")
-    unbalanced = F.expr("verdict <> 'match'")
-    return flag(judged, F.when(unbalanced, failure("transform", TransformError, message)))
+    is_off = F.coalesce(F.abs(difference) > F.lit(tolerance), F.lit(True))
+    problem = F.when(is_orphan, "no_order").when(F.expr("line_count = 0"), "no_lines").when(is_off, "mismatch")
+    message = F.concat(F.lit("total does not reconcile with its lines: "), problem)
+    error = first_failure(records, F.when(F.isnotnull(problem), failure("transform", TransformError, message)))
+    results = {"difference": difference, "verdict": F.coalesce(problem, F.lit("match")), ERROR: error}
+    return computed_once(summed, results, keep=[name for name in summed.columns if name != "_is_parent"])
 
 
 def _sum_nested(records: DataFrame, lines: str, amount: str | None, exact: str) -> DataFrame:
@@ -65,7 +61,7 @@ def _sum_nested(records: DataFrame, lines: str, amount: str | None, exact: str)
     added = F.aggregate(
         amounts, F.lit(0).cast(exact), lambda so_far, each: (so_far + each.cast(exact)).cast(exact)
     )
-    return computed_once(records, {"line_count": count, "line_sum": F.when(count > 0, added)})
+    return records.withColumns({"line_count": count, "line_sum": F.when(count > 0, added)})
 
 
 def _sum_children(lines: DataFrame, on: Sequence[str], amount: str, exact: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidegate.envelope import field, flag_causes
+from tidegate.envelope import ERROR, blame, field, first_failure, with_error_column
 from tidegate.errors import ValidationError
 from tidegate.operators.frames import as_struct, computed_once
 
@@ -32,6 +32,8 @@ def validate(
     ``functions.text.MONEY.parse``.
     """
     fields = as_struct(schema).fields
+    if not fields:
+        return with_error_column(records)
     formats = formats or {}
     unknown = sorted(set(formats) - {expected.name for expected in fields})
     if unknown:
@@ -49,9 +51,8 @@ def validate(
             parsed[f"_given_{index}"] = F.isnotnull(raw)
             failing[name] &= field(f"_given_{index}")
 
-    staged = computed_once(records, parsed)
-    judged = flag_causes(staged, "validate", ValidationError, "invalid fields", failing)
-    return judged.withColumns(typed).drop(*parsed)
+    error = first_failure(records, blame("validate", ValidationError, "invalid fields", failing))
+    return computed_once(records.withColumns(parsed), {**typed, ERROR: error}, keep=records.columns)
 
 
 def _parse(

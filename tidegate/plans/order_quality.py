@@ -17,7 +17,14 @@ from tidegate.operators.frames import rollup_with_total
 from tidegate.operators.reconciliation import reconcile_totals
 from tidegate.operators.transformation import check_rules, transform
 from tidegate.operators.user_stages import RecordFunction, apply_user_stage
-from tidegate.plans.orders import VALID_ORDER, current_lines, feed_records, judge_orders, validate_fields
+from tidegate.plans.orders import (
+    VALID_ORDER,
+    current_lines,
+    feed_records,
+    feed_with_amounts,
+    judge_orders,
+    validate_fields,
+)
 from tidegate.plans.outputs import Outputs
 from tidegate.sources.extractors import as_raw_records
 from tidegate.sources.tables import read_table
@@ -33,7 +40,7 @@ class RateLookupError(TransientError):
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every feed record's types, naming each failing field and dropping nothing."""
-    checked = validate_fields(read_table(spark, data_dir, "order_feed", spread=True), VALID_ORDER.names)
+    checked = validate_fields(feed_with_amounts(spark, data_dir), VALID_ORDER.names)
     failing = error_causes().alias("failing_fields")
     return checked.select("record_id", "order_id", "total", "last_seen", failing, error_type()).distinct()
 
@@ -100,7 +107,7 @@ def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_nested_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feed record's total with its own line items, and show by how much it is off."""
-    feed = read_table(spark, data_dir, "order_feed", spread=True)
+    feed = feed_with_amounts(spark, data_dir)
     counted = feed.withColumn("lines_sent", F.expr("zeroifnull(array_size(line_items.amount))"))
     compared = reconcile_totals(validate_fields(counted, ["total", "line_items"]), "total", "line_items")
     verdict = f"IF({ERROR}.type = '{ValidationError.__name__}', 'unreadable', verdict) AS verdict"
@@ -118,7 +125,7 @@ def reconcile_child_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the feed: what would be accepted or rejected, per source and day with subtotals."""
-    judged = judge_orders(read_table(spark, data_dir, "order_feed", spread=True)).selectExpr(
+    judged = judge_orders(feed_with_amounts(spark, data_dir)).selectExpr(
         "record_id",
         "source_name",
         "date(extracted_at) AS extracted_on",

@@ -17,6 +17,7 @@ from tidegate.plans.orders import (
     LINE_VERSION,
     ORDER_KEY,
     VERSION_FIELDS,
+    feed_with_amounts,
     judge_orders,
     readable_orders,
     validate_fields,
@@ -121,7 +122,7 @@ def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def destination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored orders with the feed's best record of each, changing neither."""
-    accepted = healthy(judge_orders(read_table(spark, data_dir, "order_feed", spread=True)))
+    accepted = healthy(judge_orders(feed_with_amounts(spark, data_dir)))
     fed = latest_per_key(accepted, ORDER_KEY, ["last_seen", "record_id"]).selectExpr(
         "order_id", "last_seen AS feed_seen", "total AS feed_total", "status AS feed_status"
     )

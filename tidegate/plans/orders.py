@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidegate.envelope import POSITION, field, healthy
@@ -79,6 +80,12 @@ def feed_records(feed: DataFrame) -> DataFrame:
     return as_raw_records(feed, ORDER_FEED.cursor, FEED_FIELDS)
 
 
+def feed_with_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with its line items cut down to their amounts, which is all that the rules look at."""
+    feed = read_table(spark, data_dir, "order_feed", spread=True)
+    return feed.withColumn("line_items", F.expr("arrays_zip(line_items.amount)"))
+
+
 def readable_orders(spark: SparkSession, data_dir: str, names: Sequence[str] = HEADER_FIELDS) -> DataFrame:
     """The feed's rows in which the named fields are valid, with those fields typed."""
     return healthy(validate_fields(read_table(spark, data_dir, "order_feed"), names))

@@ -84,17 +84,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def jvm_errors_as(error: type[PipelineError], java_class: str) -> Iterator[None]:
-    """Raise ``error`` for JVM exceptions caused by ``java_class``. All others stay bugs."""
+def jvm_errors_as(error: type[PipelineError], *java_classes: str) -> Iterator[None]:
+    """Raise ``error`` for JVM exceptions caused by one of ``java_classes``. All others stay bugs."""
     try:
         yield
     except Py4JJavaError as raised:
         cause = raised.java_exception
-        while cause is not None and not is_instance_of(SparkContext._gateway, cause, java_class):
+        while cause is not None:
+            if any(is_instance_of(SparkContext._gateway, cause, name) for name in java_classes):
+                raise error(cause.toString()) from raised
             cause = cause.getCause()
-        if cause is None:
-            raise
-        raise error(cause.toString()) from raised
+        raise
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

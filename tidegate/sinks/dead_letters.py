@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegate.envelope import field
 from tidegate.functions.text import folder_name
+from tidegate.operators.deduplication import latest_per_key
 from tidegate.operators.failures import ENTRY_SCHEMA
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sinks.parquet import ParquetTable
@@ -33,7 +34,7 @@ class DeadLetterQueue:
 
         An entry that is sent again keeps its attempts, and stays resolved if it was.
         """
-        return self.table.insert_new(entries.dropDuplicates(["entry_id"]))
+        return self.table.insert_new(latest_per_key(entries, ["entry_id"], ["attempts"]))
 
     def update(self, entries: DataFrame) -> None:
         """Replace queued entries by their new state, such as after a replay or a correction."""
@@ -47,5 +48,5 @@ def rewrite_by_area(entries: DataFrame, id_column: str, target: ParquetTable) ->
     """
     base = target.snapshot()
     parts = {"area": F.expr(AREA), "source": folder_name(field("source_name"))}
-    written = target.stage_in_parts(entries.dropDuplicates([id_column]), parts, [id_column])
+    written = target.stage_in_parts(latest_per_key(entries, [id_column], ["resolved_at"]), parts, [id_column])
     target.publish(base, [written], entries.schema)

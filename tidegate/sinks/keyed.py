@@ -126,7 +126,7 @@ class KeyedTable:
 
     def put(self, rows: DataFrame) -> None:
         """Store rows, one per key, whatever their version. This never reads the stored rows."""
-        self._until_published(lambda base: self._add_folder(base, rows))
+        self._until_published(lambda base: self._write(base, _conform(rows, base).withColumn(ACTION, F.lit(UPDATED))))
 
     def accumulate(self, rows: DataFrame, measures: Mapping[str, Callable[[str], Column]], label: str) -> None:
         """Combine partial aggregates with the stored ones, once per ``label``.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegate.envelope import field
+from tidegate.operators.deduplication import latest_per_key
 from tidegate.operators.failures import TRANSIENT, ErrorTypes, classify_failures
 from tidegate.operators.frames import combine
 from tidegate.operators.retries import unresolved
@@ -60,6 +61,6 @@ class DeadLetterRouter:
     def _write(self, entries: DataFrame, label: str) -> None:
         def fill(lane: str) -> None:
             own = entries.where(field("lane") == lane)
-            self.lanes[lane].insert_new(own.dropDuplicates(["dlq_id"]))
+            self.lanes[lane].insert_new(latest_per_key(own, ["dlq_id"], ["attempts"]))
 
         run_together(entries.sparkSession, *[partial(fill, lane) for lane in self.lanes])
