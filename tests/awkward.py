@@ -73,9 +73,7 @@ def _configuration() -> dict[str, list[dict]]:
     saved |= {"pairs": "2025-03-09 02:59:59", "Pairs": "2030-01-01 00:00:00", "csv": "2025-03-09 02:30:00"}
     return {
         "feed_sources": [dict(zip(("source_name", "extractor", "key_fields"), row)) for row in sources],
-        "field_specs": [
-            dict(zip(("source_name", "field_name", "field_type", "is_required"), row)) for row in specs
-        ],
+        "field_specs": [dict(zip(("source_name", "field_name", "field_type", "is_required"), row)) for row in specs],
         "saved_checkpoints": [
             {"source_name": name, "saved_value": value, "updated_at": MOMENTS[0]}
             for name, value in saved.items()

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, dicts, sha256
@@ -18,6 +19,7 @@ from tidegate import (
     check_rules,
     due_entries,
     ingest,
+    ingest_stream,
     replay,
     transform,
     validate,
@@ -138,3 +140,23 @@ def test_a_backfill_repeats_only_the_batch_it_stopped_in(spark, readings, spec,
     assert_rows(second.ledger.read(), [(day, *line) for day, line in zip(days, lines)])
     assert_rows(spec.destination.read(), LOADED)
     assert_rows(still_queued(spec), REJECTED)
+
+
+def test_a_running_stream_takes_files_as_they_come_until_a_bug_stops_it(spark, readings, spec, tmp_path):
+    def buggy(records):
+        return transform(judge(records), {"level": F.expr("IF(level = 7, raise_error('typo'), level)")})
+
+    landing = str(tmp_path / "landing")
+    readings.where("at = 1").write.parquet(landing)
+    records = METERS.extract(spark.readStream.schema(readings.schema).parquet(landing), None).records
+    query = ingest_stream(records, replace(spec, stages=buggy), f"{tmp_path}/progress", every="200 milliseconds")
+    try:
+        readings.where("at BETWEEN 2 AND 4").coalesce(1).write.parquet(landing, mode="append")
+        query.processAllAvailable()
+        readings.where("at = 5").coalesce(1).write.parquet(landing, mode="append")
+        with pytest.raises(StreamingQueryException, match="typo"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    assert_rows(spec.destination.read(), LOADED[:1])
+    assert_rows(still_queued(spec), REJECTED)

@@ -81,9 +81,7 @@ def test_routed_entries_give_back_their_raw_records(spark, data_dir):
         assert entry["error_message"] and entry["attempts"] == 1
 
 
-def test_source_runs_fill_their_own_tables_and_log_what_the_run_report_reads(
-    spark, run, outputs, events, tmp_path
-):
+def test_source_runs_fill_their_own_tables_and_log_what_the_run_report_reads(spark, run, outputs, events, tmp_path):
     report = run(source_runs.run_sources)
     (shop,) = dicts(report.where("source_name = 'shop'"))
     assert KeyedTable(spark, f"{outputs.destination}/shop", ["order_id"]).read().count() == shop["loaded"] > 0

@@ -53,9 +53,7 @@ def test_datetime_patterns_replace_the_cast(frame):
 
 
 def test_a_misfit_deep_inside_a_nested_field_fails_it(frame):
-    raw = frame(
-        "items STRING, sizes ARRAY<STRING>", ('[{"n": 1}]', ["1", None]), ('[{"n": "x"}]', ["1", "null"])
-    )
+    raw = frame("items STRING, sizes ARRAY<STRING>", ('[{"n": 1}]', ["1", None]), ('[{"n": "x"}]', ["1", "null"]))
     checked = validate(raw, "items ARRAY<STRUCT<n: INT>>, sizes ARRAY<INT>")
     assert_rows(
         checked.select("items.n", "sizes", error_causes()),

@@ -99,6 +99,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, frame, tmp_path):
         table.load(failing(frame(SCHEMA, (0, 2, "new"), (1, 2, "new"))))
     with pytest.raises(TypeError, match="seen:string"):
         table.load(frame("id INT, seen STRING, note STRING", (1, "2", "new")))
+    with pytest.raises(ValueError, match="null in"):
+        table.load(frame(SCHEMA, (None, 2, "new"), (1, 2, "new")))
     assert_rows(table.read(), [(1, 1, "kept")])
 
 
@@ -165,6 +167,13 @@ def test_only_partitions_that_change_are_rewritten(spark, frame, tmp_path):
     assert (repeat.written, repeat.inserted) == (3, 0)
 
 
+def test_rows_move_into_and_out_of_the_null_partition(spark, frame, tmp_path):
+    table = PartitionedTable(spark, tmp_path, ["id"], "part", F.col("note"))
+    table.load(frame(SCHEMA, (1, 1, None), (2, 1, "a")))
+    table.load(frame(SCHEMA, (1, 2, "b"), (2, 2, None)))
+    assert_rows(table.read(), [(1, 2, "b"), (2, 2, None)])
+
+
 def test_each_source_gets_its_own_table_and_one_refusal_spares_the_others(spark, frame, tmp_path, monkeypatch):
     def refuse(batch, label):
         raise LoadError("full")

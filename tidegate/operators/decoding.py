@@ -109,10 +109,7 @@ def parse_json_objects(
 
 def with_raw_fields(records: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Add raw fields from SQL expressions: null where empty, and all null on a failed record."""
-    columns = [
-        f"IF({ERROR} IS NULL, nullif({value}, ''), NULL) AS {quoted(name)}"
-        for name, value in values.items()
-    ]
+    columns = [f"IF({ERROR} IS NULL, nullif({value}, ''), NULL) AS {quoted(name)}" for name, value in values.items()]
     raw = f"IF({ERROR} IS NULL, struct({', '.join(map(quoted, values))}), NULL) AS {RAW_FIELDS}"
     return records.selectExpr("*", *columns).selectExpr("*", raw)
 

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from tidegate.envelope import KEY, failed, field, healthy
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Keep one row per key: the one that is highest in ``order_by``, where null is lowest.
 
     Spark plans this as a group limit on both sides of the shuffle, so each input partition sends
@@ -29,9 +27,7 @@ def content_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.struct(*map(field, columns)).cast("string"))
 
 
-def deduplicate(
-    records: DataFrame, order_by: Sequence[str | Column], keys: Sequence[str] = (KEY,)
-) -> DataFrame:
+def deduplicate(records: DataFrame, order_by: Sequence[str | Column], keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Keep the latest healthy record per key, and every failed record.
 
     Failed records do not compete, so a bad redelivery never displaces a good record. Ties in

@@ -39,9 +39,7 @@ def without_healthy_payloads(records: DataFrame) -> DataFrame:
     return records.withColumn(RAW_TEXT, text).drop(RAW_FIELDS)
 
 
-def dead_letter(
-    records: DataFrame, run_id: str | Column | None = None, failed_at: datetime | None = None
-) -> DataFrame:
+def dead_letter(records: DataFrame, run_id: str | Column | None = None, failed_at: datetime | None = None) -> DataFrame:
     """One queue entry for each failed record.
 
     ``entry_id`` hashes where the record came from and what it held. It cannot use the record's key,
@@ -54,9 +52,7 @@ def dead_letter(
 
     described = (
         envelope.failed(records)
-        .withColumns(
-            {"_payload": _payload(records), "_run_id": F.lit(run_id), "_at": moment(failed_at)}
-        )
+        .withColumns({"_payload": _payload(records), "_run_id": F.lit(run_id), "_at": moment(failed_at)})
         .selectExpr(
             f"{lineage(envelope.SOURCE, 'STRING')} AS source_name",
             f"{lineage(envelope.SOURCE_REF, 'STRING')} AS source_ref",
@@ -158,8 +154,6 @@ def _families_by_joins(links: DataFrame, roots: Mapping[str, str]) -> DataFrame:
         while not generation.isEmpty():
             newcomers = generation.join(members, "error_type", "left_anti")
             members = materialize(members.unionByName(newcomers))
-            children = generation.withColumnRenamed("error_type", "parent_type").join(
-                below, "parent_type"
-            )
+            children = generation.withColumnRenamed("error_type", "parent_type").join(below, "parent_type")
             generation = materialize(children.selectExpr("error_type", "family", "hops + 1 AS hops"))
     return members

@@ -33,9 +33,7 @@ def text_fields(fields: RawFields) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in fields])
 
 
-def literal_rows(
-    spark: SparkSession, rows: Iterable[Sequence[object]], schema: T.StructType | str
-) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: T.StructType | str) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan, so reading it starts no Python worker."""
     schema = as_struct(schema)
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -47,9 +45,7 @@ def combine(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def computed_once(
-    rows: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] | None = None
-) -> DataFrame:
+def computed_once(rows: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] | None = None) -> DataFrame:
     """Like ``withColumns``, but a later filter reuses the values instead of recomputing them.
 
     Catalyst pushes a filter below a projection by pasting the projection's expressions into it,

@@ -12,9 +12,7 @@ from tidegate.errors import ValidationError
 from tidegate.functions.keys import SEPARATOR, record_key, value_text
 
 
-def idempotency_key(
-    records: DataFrame, key_fields: Sequence[str], strict: bool = False, name: str = KEY
-) -> DataFrame:
+def idempotency_key(records: DataFrame, key_fields: Sequence[str], strict: bool = False, name: str = KEY) -> DataFrame:
     """Add the column ``name``: a hash of ``key_fields``, in that order, and of nothing else.
 
     The key is the same in every run and process, so a record that is extracted twice or replayed

@@ -16,9 +16,7 @@ STALE = "stale"  # the batch's row is older than the stored one, which stays
 KEPT = "kept"  # only the table has the key
 
 
-def upsert(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str] = (KEY,), version: Sequence[str] = ()
-) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str] = (KEY,), version: Sequence[str] = ()) -> DataFrame:
     """The table ``target`` after ``batch`` is merged into it, with each key's ``_action``.
 
     Both sides have the same columns and one row per non-null key, so the join cannot be skewed.
@@ -64,9 +62,7 @@ def plan_upsert(
 def _packed(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], version: Sequence[str], name: str
 ) -> DataFrame:
-    return rows.selectExpr(
-        *map(quoted, keys), f"{_struct(values)} AS {name}", f"{_struct(version)} AS {name}_version"
-    )
+    return rows.selectExpr(*map(quoted, keys), f"{_struct(values)} AS {name}", f"{_struct(version)} AS {name}_version")
 
 
 def _struct(columns: Sequence[str]) -> str:

@@ -21,11 +21,11 @@ VALUES = "field_values"
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Replace ``entries`` by the two lists that the other functions here work on."""
-    return records.selectExpr(
-        "* EXCEPT (entries)",
-        f"reverse(coalesce(entries.field_name, array())) AS {NAMES}",
-        f"reverse(coalesce(entries.field_value, array())) AS {VALUES}",
-    )
+    lists = {
+        NAMES: F.expr("reverse(coalesce(entries.field_name, array()))"),
+        VALUES: F.expr("reverse(coalesce(entries.field_value, array()))"),
+    }
+    return computed_once(records, lists, keep=[name for name in records.columns if name != "entries"])
 
 
 def value_of(name: Column | str) -> Column:

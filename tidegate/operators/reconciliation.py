@@ -58,9 +58,7 @@ def reconcile_totals(
 def _sum_nested(records: DataFrame, lines: str, amount: str | None, exact: str) -> DataFrame:
     amounts = field(lines) if amount is None else field(lines)[amount]
     count = F.zeroifnull(F.array_size(amounts))
-    added = F.aggregate(
-        amounts, F.lit(0).cast(exact), lambda so_far, each: (so_far + each.cast(exact)).cast(exact)
-    )
+    added = F.aggregate(amounts, F.lit(0).cast(exact), lambda so_far, each: (so_far + each.cast(exact)).cast(exact))
     return records.withColumns({"line_count": count, "line_sum": F.when(count > 0, added)})
 
 

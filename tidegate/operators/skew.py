@@ -22,9 +22,7 @@ RUN_NO = "run_no"
 STARTS_RUN = "starts_run"
 
 
-def with_group_values(
-    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], spread_by: str
-) -> DataFrame:
+def with_group_values(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], spread_by: str) -> DataFrame:
     """Give every row the aggregate ``values`` of its group.
 
     Groups are aggregated before the shuffle and joined back under a salt drawn from ``spread_by``,
@@ -60,9 +58,7 @@ def with_highest_before(
     return joined.withColumn(name, F.greatest(in_slice, field("_carried"))).drop(_SLICE, "_carried")
 
 
-def number_runs(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], state: Sequence[str]
-) -> DataFrame:
+def number_runs(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], state: Sequence[str]) -> DataFrame:
     """Number each group's runs of consecutive rows that are equal in ``state``.
 
     Adds ``run_no``, counted from 1, and ``starts_run``. Null equals null.

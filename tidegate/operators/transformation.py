@@ -11,9 +11,7 @@ from tidegate.envelope import field, flag_causes, is_healthy, with_error_column
 from tidegate.errors import PipelineError, TransformError
 
 
-def transform(
-    records: DataFrame, columns: Mapping[str, Column], required: Sequence[str] = ()
-) -> DataFrame:
+def transform(records: DataFrame, columns: Mapping[str, Column], required: Sequence[str] = ()) -> DataFrame:
     """Set ``columns`` on every healthy record: one record in, one record out.
 
     A null in a ``required`` output is a ``TransformError``; the record's other outputs stay filled.

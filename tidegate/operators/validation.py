@@ -55,9 +55,7 @@ def validate(
     return computed_once(records.withColumns(parsed), {**typed, ERROR: error}, keep=records.columns)
 
 
-def _parse(
-    raw: Column, found: T.DataType | None, wanted: T.DataType, spelling: Parser | str | None
-) -> Column:
+def _parse(raw: Column, found: T.DataType | None, wanted: T.DataType, spelling: Parser | str | None) -> Column:
     if found is None:
         return raw.cast(wanted)
     if callable(spelling):

@@ -32,10 +32,11 @@ def ingest_orders(spark: SparkSession, data_dir: str, output: str | None = None)
     """Load the order feed on top of the stored orders, and return the destination.
 
     Per order the latest record wins, and replaces the stored row unless that is newer. Invalid and
-    unbalanced records go to the dead-letter queue, and each source's checkpoint is saved last.
+    unbalanced records go to the dead-letter queue, and each source's checkpoint is saved last. The first
+    run reads the whole feed and writes the merged table; later runs write only the rows that change.
     """
     outputs = Outputs(spark, output)
-    orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen"], rewrite=True)
+    orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen"], rewrite=outputs.is_first_run())
     orders.initialize(with_order_key(read_table(spark, data_dir, "order_store")))
     feed = ORDER_FEED.extract(read_table(spark, data_dir, "order_feed", spread=True), outputs.checkpoints.read())
     ingest(feed, order_spec(orders, outputs), RunLog(extractor="orders"))
@@ -60,9 +61,7 @@ def ingest_jsonl_files(spark: SparkSession, data_dir: str, output: str | None =
     return _ingest_files(spark, data_dir, output, "jsonl", JSON_LINES_FILES, values)
 
 
-def load_orders_into(
-    database: Database, spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def load_orders_into(database: Database, spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert what is new in the feed into the table ``orders`` of ``database``, and read it back.
 
     The first run fills the table from the stored orders. ``record_id`` names the record that last
@@ -72,7 +71,7 @@ def load_orders_into(
     schema = as_struct(f"{STORED_ORDER}, record_id BIGINT")
     orders = DatabaseTable(database, "orders", schema, ORDER_KEY, ["last_seen"])
     orders.create()
-    if not outputs.checkpoints.table.files.exists():
+    if outputs.is_first_run():
         stored = read_table(spark, data_dir, "order_store")
         orders.load(stored.selectExpr("*", "CAST(NULL AS BIGINT) AS record_id")).require_whole()
     saved = outputs.resume_from(read_table(spark, data_dir, "saved_checkpoints"))

@@ -29,9 +29,7 @@ WIDE_KEY = ("order_id", "customer_ref", "ship_date", "gift", "total", "last_seen
 CONTENT_FIELDS = ("customer_ref", "status", "total")
 
 
-def idempotency_keys_typed(
-    spark: SparkSession, data_dir: str, key_fields: Sequence[str] = WIDE_KEY
-) -> DataFrame:
+def idempotency_keys_typed(spark: SparkSession, data_dir: str, key_fields: Sequence[str] = WIDE_KEY) -> DataFrame:
     """Key every staged record twice: by its order alone, and by ``key_fields`` of any scalar type."""
     staged = read_table(spark, data_dir, "load_batches")
     keyed = idempotency_key(staged, ORDER_KEY, name="order_key")
@@ -83,9 +81,7 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     content = F.struct(*CONTENT_FIELDS)
     is_contested = {"is_contested": F.min(content) != F.max(content)}
     contested = with_group_values(records, VERSION_FIELDS, is_contested, "record_id").where("is_contested")
-    varying = ", ".join(
-        f"IF(min(struct({name})) = max(struct({name})), NULL, '{name}')" for name in CONTENT_FIELDS
-    )
+    varying = ", ".join(f"IF(min(struct({name})) = max(struct({name})), NULL, '{name}')" for name in CONTENT_FIELDS)
     return contested.groupBy(*VERSION_FIELDS).agg(
         F.count_distinct(content).alias("variants"),
         F.expr("count(*) AS records"),

@@ -42,6 +42,10 @@ class Outputs:
         """The path of a table in the folder."""
         return f"{self.folder}/{name}"
 
+    def is_first_run(self) -> bool:
+        """Whether no run has stored checkpoints here yet."""
+        return not self.checkpoints.table.files.exists()
+
     def resume_from(self, saved: DataFrame) -> DataFrame:
         """The current checkpoints. On a first run the store starts as a copy of ``saved``."""
         self.checkpoints.table.initialize(saved)

@@ -96,9 +96,7 @@ def feed_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.withColumn("unusual", F.expr(f"abs(actual - expected) > {allowed}"))
 
 
-def dlq_root_cause_groups(
-    spark: SparkSession, data_dir: str, policy: OutagePolicy = OutagePolicy()
-) -> DataFrame:
+def dlq_root_cause_groups(spark: SparkSession, data_dir: str, policy: OutagePolicy = OutagePolicy()) -> DataFrame:
     """Assign every open entry to a group of entries that probably share a cause.
 
     ``cause_kind`` is ``outage`` if the entry fell in a burst of its source's failures, and the burst

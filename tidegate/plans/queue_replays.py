@@ -104,9 +104,7 @@ def judge_orders_leniently(records: DataFrame) -> DataFrame:
     mended = {
         "order_id": F.regexp_replace("order_id", r"\AORD-", ""),
         "total": with_point(field("total")),
-        "line_items": F.transform(
-            "line_items", lambda item: item.withField("amount", with_point(item["amount"]))
-        ),
+        "line_items": F.transform("line_items", lambda item: item.withField("amount", with_point(item["amount"]))),
     }
     return judge_orders(records.withColumns(mended))
 
@@ -176,13 +174,9 @@ def _open_queue(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFra
     return outputs.dead_letters.read()
 
 
-def _open_queue_and_orders(
-    spark: SparkSession, data_dir: str, outputs: Outputs
-) -> tuple[DataFrame, KeyedTable]:
+def _open_queue_and_orders(spark: SparkSession, data_dir: str, outputs: Outputs) -> tuple[DataFrame, KeyedTable]:
     orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen"])
     stored = read_table(spark, data_dir, "order_store")
     start = with_order_key(stored.selectExpr("*", "CAST(NULL AS BIGINT) AS dlq_id"))
-    queued, _ = run_together(
-        spark, lambda: _open_queue(spark, data_dir, outputs), lambda: orders.initialize(start)
-    )
+    queued, _ = run_together(spark, lambda: _open_queue(spark, data_dir, outputs), lambda: orders.initialize(start))
     return queued, orders

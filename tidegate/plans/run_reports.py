@@ -88,9 +88,7 @@ def checkpoint_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna()
         .distinct()
     )
-    compared = with_highest_before(
-        saves, ["source_name"], ["saved_at", "log_id"], "saved_position", "highest_before"
-    )
+    compared = with_highest_before(saves, ["source_name"], ["saved_at", "log_id"], "saved_position", "highest_before")
     return compared.where("saved_position < highest_before")
 
 

@@ -152,6 +152,7 @@ def ingest_mixed_sources(spark: SparkSession, data_dir: str, output: str | None
 
     The table starts as the stored orders. ``source_name`` tells which source last wrote a row and is
     null for untouched rows. Equal versions are decided by source name, then by place in the source.
+    A winner replaces the whole row, so one from a format without customers leaves ``customer_ref`` null.
     """
     outputs = Outputs(spark, output)
     orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen", "source_name"])
@@ -184,9 +185,7 @@ def _by_extractor(extractors: Mapping[str, str], registry: ExtractorRegistry) ->
     return [(registry.resolve(name), field("source_name").isin(sources)) for name, sources in sharing.items()]
 
 
-def _with_known_extractor(
-    extractors: Mapping[str, str | None], registry: ExtractorRegistry
-) -> dict[str, str]:
+def _with_known_extractor(extractors: Mapping[str, str | None], registry: ExtractorRegistry) -> dict[str, str]:
     """The sources that can be run. Each of the others is logged with the names that would work."""
     known = {}
     for source, name in extractors.items():

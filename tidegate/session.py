@@ -34,9 +34,7 @@ _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("tidegate")
     if master:

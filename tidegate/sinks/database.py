@@ -9,6 +9,7 @@ and the embedded SQLite share that syntax. For other databases see ``sinks.jdbc`
 from __future__ import annotations
 
 import importlib
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
@@ -82,10 +83,17 @@ class Database:
         if not self.is_embedded:
             return self.client.connect(_POSTGRES_URL.sub("postgresql://", self.url, count=1))
         path = self.url.removeprefix(_SQLITE_URL)
-        connection = self.client.connect(
-            path, timeout=_SQLITE_LOCK_WAIT_S, isolation_level="IMMEDIATE"
-        )
-        connection.executescript("PRAGMA journal_mode = WAL; PRAGMA synchronous = NORMAL")
+        connection = self.client.connect(path, timeout=_SQLITE_LOCK_WAIT_S, isolation_level="IMMEDIATE")
+        connection.execute("PRAGMA synchronous = NORMAL")
+        return connection
+
+    def roll_back(self, connection: Any) -> Any:
+        """Undo the open transaction. Returns the connection, or ``None`` if it broke and has been closed."""
+        try:
+            connection.rollback()
+        except self.client.Error:
+            connection.close()
+            return None
         return connection
 
     def is_refusal(self, error: Exception) -> bool:
@@ -122,13 +130,12 @@ class DatabaseTable:
 
     def create(self, checks: Sequence[str] = ()) -> None:
         """Create the table unless it exists. ``checks`` are SQL conditions that rows must meet."""
-        columns = [
-            f"{identifier(column.name)} {self.database.column_type(column.dataType)}"
-            for column in self.schema
-        ]
+        columns = [f"{identifier(column.name)} {self.database.column_type(column.dataType)}" for column in self.schema]
         constraints = [f"PRIMARY KEY ({column_list(self.keys)})", *(f"CHECK ({rule})" for rule in checks)]
         definition = ", ".join([*columns, *constraints])
         with closing(self.database.connect()) as connection:
+            if self.database.is_embedded:
+                connection.execute("PRAGMA journal_mode = WAL")
             connection.execute(f"CREATE TABLE IF NOT EXISTS {self._table} ({definition})")
             connection.commit()
 
@@ -219,8 +226,7 @@ class DatabaseTable:
                     if not self.database.is_refusal(error):
                         raise
                     receipt = {"written": 0, "refusal": f"{type(error).__name__}: {error}"}
-                    # Closing rolls the batch back, and also serves if the connection itself broke.
-                    connection = connection and connection.close()
+                    connection = connection and self.database.roll_back(connection)
                 yield {"_batch": number, **receipt}
         finally:
             if connection:
@@ -228,10 +234,7 @@ class DatabaseTable:
 
     def _as_tuples(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         as_text = {column.name for column in self.schema if isinstance(column.dataType, _SENT_AS_TEXT)}
-        columns = [
-            chunk[name].cast(pa.string()) if name in as_text else chunk[name]
-            for name in chunk.schema.names
-        ]
+        columns = [chunk[name].cast(pa.string()) if name in as_text else chunk[name] for name in chunk.schema.names]
         return zip(*map(python_values, columns))
 
     def _cuts(self, parts: int) -> list[Any]:
@@ -239,7 +242,7 @@ class DatabaseTable:
         key = identifier(self.keys[0])
         with closing(self.database.connect()) as connection:
             (rows,) = connection.execute(f"SELECT count(*) FROM {self._table}").fetchone()
-            step = max(-(-rows // parts), self.database.batch_size)
+            step = max(math.ceil(rows / parts), self.database.batch_size)
             nth = f"SELECT {key} FROM {self._table} ORDER BY {key} LIMIT 1 OFFSET "
             return [connection.execute(f"{nth}{at}").fetchone()[0] for at in range(step, rows, step)]
 

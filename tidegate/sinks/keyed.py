@@ -180,10 +180,13 @@ class KeyedTable:
             observed,
             F.expr(f"count_if({_IS_WRITTEN}) AS written"),
             F.expr(f"count_if({ACTION} = '{INSERTED}') AS inserted"),
+            F.expr(f"count_if({' OR '.join(f'{quoted(key)} IS NULL' for key in self.keys)}) AS keyless"),
         )
         rows = (counted if whole_table else counted.where(_IS_WRITTEN)).drop(ACTION)
         folder = self.files.stage(rows)
         counts = {"written": 0, "inserted": 0, **observed.get}
+        if counts.pop("keyless", 0):
+            raise ValueError(f"rows with a null in {self.keys} could never be matched again; validate them first")
         if counts["written"]:
             folders = [folder] if whole_table else [*base.folders, folder]
             self.files.publish(base, folders, rows.schema, label, counts)

@@ -42,9 +42,7 @@ class Snapshot:
 class ParquetTable:
     """A versioned Parquet folder. With a ``schema`` it reads as empty before its first write."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._latest = Snapshot(schema=as_struct(schema) if schema else None)
@@ -99,17 +97,13 @@ class ParquetTable:
         rows.write.parquet(self.folder.path_of(name), partitionBy=list(partition_by) or None)
         return name
 
-    def stage_in_parts(
-        self, rows: DataFrame, parts: Mapping[str, Column], sort_by: Sequence[str]
-    ) -> str:
+    def stage_in_parts(self, rows: DataFrame, parts: Mapping[str, Column], sort_by: Sequence[str]) -> str:
         """Like ``stage``, with a subfolder for each value of the ``parts`` expressions.
 
         Rows are spread by range, so a large part is written by many tasks and a small one by one.
         """
         order = [*parts, *sort_by]
-        ranged = rows.withColumns(dict(parts)).repartitionByRange(
-            shuffle_partitions(self.spark), *order
-        )
+        ranged = rows.withColumns(dict(parts)).repartitionByRange(shuffle_partitions(self.spark), *order)
         return self.stage(ranged.sortWithinPartitions(*order), list(parts))
 
     def publish(

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tidegate.envelope import field, quoted
 from tidegate.functions.text import folder_name
 from tidegate.operators.frames import fetch_small
-from tidegate.operators.merging import ACTION, STALE, plan_upsert
+from tidegate.operators.merging import ACTION, STALE, UPDATED, plan_upsert
 from tidegate.sinks.interfaces import LoadReport
 from tidegate.sinks.parquet import ParquetTable
 from tidegate.storage import materialize
 
 
 class PartitionedTable:
-    """One row per key, in one folder per value of the non-null expression ``partition``.
+    """One row per key, in one folder per value of the expression ``partition``.
 
     An upsert rewrites only the partitions that gain or lose a row. The files of all others stay as
     they are. A row whose partition changes leaves the old one, and a partition left without rows
@@ -55,19 +55,10 @@ class PartitionedTable:
         base = self.files.snapshot()
         columns = [quoted(name) for name in base.schema.names]
         stored = self.files.read_folders(base, base.folders).withColumn("_leaves", self._partition)
-        planned = plan_upsert(
-            stored, batch.selectExpr(*columns), self.keys, self.version, also=["_leaves"]
-        )
+        planned = plan_upsert(stored, batch.selectExpr(*columns), self.keys, self.version, also=["_leaves"])
         changes = materialize(planned.where(f"{ACTION} <> '{STALE}'"))
-
-        moves = (
-            changes.withColumn("_enters", self._partition)
-            .selectExpr(f"stack(2, _enters, true, _leaves, false) AS ({self._name}, added)")
-            .where(f"{self._name} IS NOT NULL")
-            .groupBy(self._name)
-            .agg(F.expr("count_if(NOT added) AS rows_removed"), F.expr("count_if(added) AS rows_added"))
-        )
-        folders = moves.select(folder_name(field(self._name).cast("string")).alias("folder"))
+        moves = self._count_moves(changes)
+        folders = moves.select(_folder_of(field(self._name)).alias("folder"))
         touched = {row["folder"] for row in fetch_small(folders, "changed partitions")}
         if touched:
             outdated = [name for name in base.folders if name.rpartition("=")[2] in touched]
@@ -82,7 +73,20 @@ class PartitionedTable:
         added, removed = self.merge(batch).groupBy().sum("rows_added", "rows_removed").first()
         return LoadReport(written=added or 0, inserted=(added or 0) - (removed or 0))
 
+    def _count_moves(self, changes: DataFrame) -> DataFrame:
+        replaces = f"int({ACTION} = '{UPDATED}')"
+        return (
+            changes.withColumn("_enters", self._partition)
+            .selectExpr(f"stack(2, _enters, 0, 1, _leaves, {replaces}, 0) AS ({quoted(self._name)}, _out, _in)")
+            .where("_out + _in > 0")
+            .groupBy(self._name)
+            .agg(F.expr("sum(_out) AS rows_removed"), F.expr("sum(_in) AS rows_added"))
+        )
+
     def _stage(self, rows: DataFrame) -> list[str]:
-        parts = {self._name: folder_name(self._partition.cast("string"))}
-        written = self.files.stage_in_parts(rows, parts, self.keys)
+        written = self.files.stage_in_parts(rows, {self._name: _folder_of(self._partition)}, self.keys)
         return [f"{written}/{part}" for part in self.files.folder.subfolders(written)]
+
+
+def _folder_of(partition: Column) -> Column:
+    return F.coalesce(folder_name(partition.cast("string")), F.lit("no.value"))

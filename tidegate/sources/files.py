@@ -72,15 +72,11 @@ def list_files(spark: SparkSession, path: str, source: str, **options: str) -> D
     )
 
 
-def _read_lines(
-    spark: SparkSession, path: str, encodings: Sequence[str], options: dict[str, str]
-) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str, encodings: Sequence[str], options: dict[str, str]) -> DataFrame:
     # The text source hands bytes over as they are, where the CSV and JSON readers replace bad ones.
     lines = spark.read.options(**options).text(path).where("value <> ''")
     content = field("value").cast("binary")
-    unmarked = F.when(
-        F.startswith(content, F.lit(codecs.BOM_UTF8)), F.substr(content, F.lit(4))
-    ).otherwise(content)
+    unmarked = F.when(F.startswith(content, F.lit(codecs.BOM_UTF8)), F.substr(content, F.lit(4))).otherwise(content)
     located = lines.select(F.col("_metadata.file_path").alias(SOURCE_REF), unmarked.alias("_bytes"))
     return decode_fallback(located, "_bytes", encodings, byte_order_marks=False)
 

@@ -46,9 +46,7 @@ def read_lines(files: DataFrame, encodings: Sequence[str] = DEFAULT_ENCODINGS) -
     return lines.where("text IS NULL OR text <> ''").drop("encoding")
 
 
-def read_lines_separately(
-    files: DataFrame, encodings: Sequence[str] = DEFAULT_ENCODINGS
-) -> DataFrame:
+def read_lines_separately(files: DataFrame, encodings: Sequence[str] = DEFAULT_ENCODINGS) -> DataFrame:
     """Like ``read_lines``, but each line is decoded alone and names its own ``encoding``.
 
     Mixed encodings or a stray byte then cost single lines. Lines are cut at LF bytes, so the files
@@ -62,9 +60,7 @@ def read_lines_separately(
     return decode_fallback(as_bytes, "file_bytes", encodings, byte_order_marks=False)
 
 
-def read_json_lines(
-    files: DataFrame, fields: RawFields, encodings: Sequence[str] = DEFAULT_ENCODINGS
-) -> DataFrame:
+def read_json_lines(files: DataFrame, fields: RawFields, encodings: Sequence[str] = DEFAULT_ENCODINGS) -> DataFrame:
     """The raw ``fields`` of every non-empty line, each of which should be one JSON object."""
     return quarantine_corrupt(read_lines(files, encodings), "text", "json", fields)
 
@@ -88,33 +84,18 @@ def read_fixed_width(
     return with_raw_fields(judged, values)
 
 
-def read_csv(
-    files: DataFrame, fields: Sequence[str], encodings: Sequence[str] = DEFAULT_ENCODINGS
-) -> DataFrame:
+def read_csv(files: DataFrame, fields: Sequence[str], encodings: Sequence[str] = DEFAULT_ENCODINGS) -> DataFrame:
     """The raw ``fields`` of every record in RFC 4180 files, found by the names in each file's header.
 
     Columns may come in any order. Empty and absent fields are null. A record with more or fewer
     values than its header is a ``DecodingError``. So is a wrongly quoted file as a whole, because
     its record boundaries cannot be trusted.
     """
-    listed = files.selectExpr(*_LINEAGE, "file_bytes", "file_bytes AS _original")
-    decoded = decode_fallback(listed, "file_bytes", encodings)
-    text, sound = field("text"), is_healthy()
-    misquoted = failure("decode", DecodingError, "the file is not correctly quoted")
-    checked = flag(decoded, F.when(~csv_text.is_well_quoted(text), misquoted))
-    split = computed_once(
-        checked,
-        {
-            ERROR: field(ERROR),
-            RAW_BYTES: F.when(~sound, field("_original")),
-            "_records": F.when(sound, csv_text.split_records(text)),
-        },
-    )
-
     header = field("_header")
     places = F.array(*[F.array_position(header, name).cast("int") for name in fields])
     laid_out = (
-        split.where(f"{ERROR} IS NOT NULL OR size(_records) > 1")
+        _split_csv_files(files, encodings)
+        .where(f"{ERROR} IS NOT NULL OR size(_records) > 1")
         .withColumn("_header", csv_text.split_fields(F.get("_records", 0)))
         .withColumns({"_width": F.size(header), "_places": places})
         .drop("text", "encoding", "_original", "_header")
@@ -130,6 +111,23 @@ def read_csv(
     return with_raw_fields(judged, values).drop("_values", "_width", "_places")
 
 
+def _split_csv_files(files: DataFrame, encodings: Sequence[str]) -> DataFrame:
+    """One row per file with its ``_records``, or with its error and its original bytes."""
+    listed = files.selectExpr(*_LINEAGE, "file_bytes", "file_bytes AS _original")
+    decoded = decode_fallback(listed, "file_bytes", encodings)
+    text, sound = field("text"), is_healthy()
+    misquoted = failure("decode", DecodingError, "the file is not correctly quoted")
+    checked = flag(decoded, F.when(~csv_text.is_well_quoted(text), misquoted))
+    return computed_once(
+        checked,
+        {
+            ERROR: field(ERROR),
+            RAW_BYTES: F.when(~sound, field("_original")),
+            "_records": F.when(sound, csv_text.split_records(text)),
+        },
+    )
+
+
 def _numbered(files: DataFrame, pieces: Column, column: str) -> DataFrame:
     """Replace ``column`` by one row per piece, numbered from 1; a null array gives one row 0."""
     others = [field(name) for name in files.columns if name != column]

@@ -1,7 +1,7 @@
 """The input tables of the order service, read with declared schemas.
 
 Each table is a Parquet file or folder called ``<name>.parquet`` inside one data folder. Declaring
-the schema saves Spark a pass over the footers, and makes a change upstream fail loudly.
+the schema saves Spark a pass over the footers, and makes a changed type fail loudly.
 """
 
 from __future__ import annotations
@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.storage import Folder, literal_path
 
-# Spark gives a scan task at least this many bytes, and the sizes between which spreading a table pays.
+# Spark gives a scan task at least this many bytes.
 SCAN_TASK_BYTES = 4 << 20
+
+# The sizes between which spreading a table pays, and the least that one task should then get.
 MIN_SPREAD_BYTES = 512 << 10
 MAX_SPREAD_BYTES = 128 << 20
+SPREAD_TASK_BYTES = 128 << 10
 
 # An order as senders deliver it: every value is unchecked text.
 RAW_ORDER = (
@@ -73,9 +76,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _spread_if_small(rows, path) if spread else rows
 
 
-def follow_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream that brings each of its files once, however old the file is."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
@@ -88,4 +89,4 @@ def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
     is_small = MIN_SPREAD_BYTES <= size < min(cores * SCAN_TASK_BYTES // 2, MAX_SPREAD_BYTES)
-    return rows.repartition(min(cores, size // MIN_SPREAD_BYTES * 4)) if is_small else rows
+    return rows.repartition(min(cores, size // SPREAD_TASK_BYTES)) if is_small else rows

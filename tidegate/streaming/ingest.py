@@ -12,9 +12,7 @@ from tidegate.sources.extractors import Extraction
 from tidegate.streaming.runner import start_stream
 
 
-def ingest_stream(
-    records: DataFrame, spec: IngestSpec, progress_dir: str, every: str | None = None
-) -> StreamingQuery:
+def ingest_stream(records: DataFrame, spec: IngestSpec, progress_dir: str, every: str | None = None) -> StreamingQuery:
     """Run ``ingest`` on every micro-batch of a stream of raw records.
 
     The stream holds no state but its offsets, which take the place of checkpoints: the upsert absorbs
