@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidegate.envelope import POSITION, field, healthy
+from tidegate.envelope import ERROR, POSITION, field, healthy
 from tidegate.functions.text import IDENTIFIER, MONEY, TIMESTAMP, clean_code
 from tidegate.operators.deduplication import latest_per_key
 from tidegate.operators.keying import idempotency_key
 from tidegate.operators.reconciliation import reconcile_totals
+from tidegate.operators.retries import ENTRY, reopen
 from tidegate.operators.transformation import transform
 from tidegate.operators.validation import validate
 from tidegate.plans.outputs import Outputs
@@ -41,6 +42,9 @@ CSV_FILES = FileExtractor(read_csv, CSV_FIELDS)
 JSON_LINES_FILES = FileExtractor(read_json_lines, RAW_ORDER)
 FIXED_WIDTH_FILES = FileExtractor(read_fixed_width, FIXED_WIDTHS)
 
+NO_PAYLOAD = "no payload"
+SOUND_PAYLOAD = "sound payload"
+
 # The checked fields of an order. Validation reduces its line items to their amounts.
 VALID_ORDER = T.StructType(
     [
@@ -96,6 +100,16 @@ def with_order_key(orders: DataFrame) -> DataFrame:
     return idempotency_key(orders, ORDER_KEY, name=RECORD_KEY)
 
 
+def with_payload_shape(entries: DataFrame) -> DataFrame:
+    """Add ``payload_shape``: in a few words, what today's rules make of each queue entry's payload."""
+    shape = f"""CASE WHEN {ERROR}.stage = 'extract' THEN '{NO_PAYLOAD}'
+                     WHEN {ERROR}.stage = 'decode' THEN 'corrupt payload'
+                     WHEN {ERROR} IS NOT NULL THEN {ERROR}.message
+                     WHEN total < 0 THEN 'negative total'
+                     ELSE '{SOUND_PAYLOAD}' END AS payload_shape"""
+    return judge_orders(reopen(entries, RAW_ORDER)).selectExpr(f"{ENTRY}.*", shape)
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """The latest extraction of every order line that has both parts of its key."""
     return latest_per_key(lines.where("order_id IS NOT NULL AND line_no IS NOT NULL"), LINE_KEY, LINE_VERSION)

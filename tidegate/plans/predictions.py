@@ -1,4 +1,4 @@
-"""Learning from the service's history: what will recover, how much will arrive, what went wrong."""
+"""Learning from the service's history: which failures will recover, and how much will arrive."""
 
 from __future__ import annotations
 
@@ -7,17 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.envelope import ERROR, field
-from tidegate.functions.text import message_pattern
+from tidegate.envelope import field
 from tidegate.functions.times import moment
-from tidegate.operators.bursts import CELL_KEYS, cell_of, cells_in_bursts, failure_cells
 from tidegate.operators.frames import broadcast_if_small
 from tidegate.operators.rates import additive_rates
-from tidegate.operators.retries import ENTRY, reopen, transient, unresolved
-from tidegate.operators.skew import with_group_values, with_looked_up
-from tidegate.plans.orders import judge_orders
-from tidegate.policies import OutagePolicy, RetryPolicy
-from tidegate.sources.tables import RAW_ORDER, read_table
+from tidegate.operators.retries import transient
+from tidegate.plans.orders import with_payload_shape
+from tidegate.policies import RetryPolicy
+from tidegate.sources.tables import read_table
 from tidegate.storage import materialize
 
 # What a recovery is predicted from, and how many examples a category needs to get half its own effect.
@@ -30,16 +27,6 @@ UNUSUAL_RECORDS = 10
 UNUSUAL_SHARE = 0.5
 
 
-def with_payload_shape(entries: DataFrame) -> DataFrame:
-    """Add ``payload_shape``: in a few words, what today's rules make of each entry's payload."""
-    shape = f"""CASE WHEN {ERROR}.stage = 'extract' THEN 'no payload'
-                     WHEN {ERROR}.stage = 'decode' THEN 'corrupt payload'
-                     WHEN {ERROR} IS NOT NULL THEN {ERROR}.message
-                     WHEN total < 0 THEN 'negative total'
-                     ELSE 'sound payload' END AS payload_shape"""
-    return judge_orders(reopen(entries, RAW_ORDER)).selectExpr(f"{ENTRY}.*", shape)
-
-
 def replay_success_model(
     spark: SparkSession,
     data_dir: str,
@@ -94,40 +81,3 @@ def feed_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     allowed = f"greatest({UNUSUAL_RECORDS}, expected * {UNUSUAL_SHARE})"
     return forecast.withColumn("unusual", F.expr(f"abs(actual - expected) > {allowed}"))
-
-
-def dlq_root_cause_groups(spark: SparkSession, data_dir: str, policy: OutagePolicy = OutagePolicy()) -> DataFrame:
-    """Assign every open entry to a group of entries that probably share a cause.
-
-    ``cause_kind`` is ``outage`` if the entry fell in a burst of its source's failures, and the burst
-    is the group. Otherwise it is ``bad_data`` if the payload has a defect, grouped by sender and
-    defect. All others are ``recurring``, grouped by message pattern across sources. A group never
-    mixes error types, so it has one retry class and can be replayed or inspected as a whole.
-    """
-    queue = read_table(spark, data_dir, "dead_letters")
-    failures = queue.select("dlq_id", "source_name", "error_type", "failed_at").distinct()
-    bursts = cells_in_bursts(failure_cells(failures, policy), policy).select(*CELL_KEYS, "started_at")
-    clues = with_payload_shape(unresolved(queue)).select(
-        *failures.columns,
-        "payload_shape",
-        message_pattern(field("error_message")).alias("pattern"),
-        cell_of(field("failed_at"), policy).alias("cell"),
-    )
-    placed = with_looked_up(clues.distinct(), bursts, CELL_KEYS, spread_by="dlq_id")
-
-    kind = """CASE WHEN started_at IS NOT NULL THEN 'outage'
-                   WHEN payload_shape NOT IN ('sound payload', 'no payload') THEN 'bad_data'
-                   ELSE 'recurring' END"""
-    cause = """CASE cause_kind WHEN 'outage' THEN concat(source_name, ' failing from ', started_at)
-                               WHEN 'bad_data' THEN concat(source_name, ' sends: ', payload_shape)
-                               ELSE coalesce(nullif(pattern, ''), 'no message') END"""
-    explained = placed.withColumn("cause_kind", F.expr(kind)).withColumn("cause", F.expr(cause))
-    explained = materialize(explained.select(*failures.columns, "cause_kind", "cause"))
-    sizes = {
-        "group_id": F.min("dlq_id"),
-        "group_size": F.count("*"),
-        "first_failed_at": F.min("failed_at"),
-        "last_failed_at": F.max("failed_at"),
-    }
-    group = ["error_type", "cause_kind", "cause"]
-    return with_group_values(explained, group, sizes, spread_by="dlq_id").drop("failed_at")
