@@ -1,10 +1,15 @@
 """The skew-proof operators equal plain windows, and keep a hot key out of any single task."""
 
+from datetime import datetime, timedelta
+from random import Random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings
+from tidegate import OutagePolicy
+from tidegate.operators import bursts
 from tidegate.operators.frames import broadcast_if_small
 from tidegate.operators.skew import number_runs, with_group_values, with_highest_before, with_looked_up
 
@@ -59,6 +64,23 @@ def test_runs_continue_across_slices(skewed):
     assert_balanced(result)
 
 
+def test_bursts_are_stitched_across_any_number_of_blocks(frame, monkeypatch):
+    monkeypatch.setattr(bursts, "CELLS_PER_BLOCK", 3)
+    pauses = Random(5).choices([0, 1, 20, 30, 30, 30, 30.000001, 400], weights=[2, 2, 9, 5, 5, 5, 2, 1], k=600)
+    time, runs = datetime(1969, 12, 31, 23), [[]]
+    for pause in pauses:
+        time += timedelta(seconds=pause)
+        runs += [[]] if pause > 30 else []
+        runs[-1].append(time)
+
+    failures = [("a", "LoadError", time) for run in runs for time in run]
+    entries, policy = frame("source_name STRING, error_type STRING, failed_at TIMESTAMP_NTZ", *failures), OutagePolicy()
+    assert_rows(
+        bursts.summarize_bursts(bursts.failure_cells(entries, policy), policy),
+        [("a", run[0], run[-1], len(run), "LoadError") for run in runs if len(run) >= 5],
+    )
+
+
 def test_a_side_is_broadcast_only_within_its_size_limit(spark, skewed):
     table = spark.range(50).selectExpr("id AS key")
     small, large = [skewed.join(broadcast_if_small(table, limit), "key") for limit in (50, 49)]

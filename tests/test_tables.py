@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings
 from tidegate import CatalogTable, CheckpointStore, KeyedTable, PartitionedTable
 from tidegate.errors import LoadError
-from tidegate.sinks import keyed
+from tidegate.sinks import keyed, parquet
 from tidegate.sinks.dead_letters import rewrite_by_area
 from tidegate.sinks.parquet import ParquetTable
 from tidegate.sinks.per_source import TablePerSource
@@ -92,6 +92,15 @@ def test_labelled_writes_happen_once(spark, frame, tmp_path):
     assert log.read().count() == 2
 
 
+def test_appending_for_ever_keeps_the_number_of_folders_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_APPENDED_FOLDERS", 4)
+    log = ParquetTable(spark, tmp_path)
+    for start in range(0, 70, 10):
+        log.append(spark.range(start, start + 10, numPartitions=1))
+    assert len(log.snapshot().folders) == 4
+    assert_rows(log.read(), spark.range(70))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, frame, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"], rewrite=True)
     table.initialize(frame(SCHEMA, (1, 1, "kept")))

@@ -1,15 +1,15 @@
 """Finding bursts of failures without sorting a source's failures in one task.
 
-Time is cut into cells as long as the largest gap a burst may have. Failures in one cell always
-share a burst, so they are counted before any shuffle, and only the cells are put in order. At the
-default gap a source has at most 2,880 cells a day for each error type, whatever its volume.
+Time is cut into cells as long as the largest gap a burst may have. Failures in one cell always share a burst, so
+they are counted before any shuffle. The cells are put in order block by block, and the blocks are then stitched
+together from one summary row each. At the default gap a block is a day.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegate.envelope import field
@@ -17,6 +17,7 @@ from tidegate.functions.times import EPOCH, moment, seconds_between
 from tidegate.policies import OutagePolicy
 
 CELL_KEYS = ("source_name", "cell", "error_type")
+CELLS_PER_BLOCK = 2880
 
 # How the measures of two parts of one cell combine.
 CELL_MEASURES = {"failures": F.sum, "first_at": F.min, "last_at": F.max}
@@ -37,35 +38,52 @@ def failure_cells(entries: DataFrame, policy: OutagePolicy) -> DataFrame:
     )
 
 
-def cells_in_bursts(cells: DataFrame, policy: OutagePolicy) -> DataFrame:
-    """The cells of bursts that are large enough, each with the time its burst ``started_at``."""
-    in_order = Window.partitionBy("source_name").orderBy("first_at", "error_type")
-    quiet_since = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = seconds_between(quiet_since, field("first_at"))
-    opening = F.when(F.coalesce(pause > _gap(policy), F.lit(True)), field("first_at"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    burst = Window.partitionBy("source_name", "started_at")
-    return (
-        cells.withColumn("_opening", opening)
-        .withColumn("started_at", F.max("_opening").over(so_far))
-        .withColumn("_size", F.sum("failures").over(burst))
-        .where(field("_size") >= policy.min_failures)
-        .drop("_opening", "_size")
+def with_burst_start(cells: DataFrame, policy: OutagePolicy) -> DataFrame:
+    """Add ``started_at``: the first failure of the burst, of whatever size, that each cell belongs to."""
+    block = ["source_name", "_block"]
+    in_block = Window.partitionBy(*block).orderBy("first_at", "error_type")
+    follows_cell = _follows(F.max("last_at").over(_earlier(in_block)), field("first_at"), policy)
+    local = (
+        cells.withColumn("_block", F.expr(f"cell - pmod(cell, {CELLS_PER_BLOCK})"))
+        .withColumn("_opening", F.when(~follows_cell, field("first_at")))
+        .withColumn("started_at", F.max("_opening").over(in_block))
     )
 
+    # A block's last burst began inside the block, unless it is also its first and that carries on from before.
+    earlier_blocks = _earlier(Window.partitionBy("source_name").orderBy("_block"))
+    own_start = F.expr("IF(_carries_on AND _last_start = _first, NULL, _last_start)")
+    inherited = (
+        local.groupBy(*block)
+        .agg(*map(F.expr, ("min(first_at) AS _first", "max(last_at) AS _last", "max(started_at) AS _last_start")))
+        .withColumn("_carries_on", _follows(F.max("_last").over(earlier_blocks), field("_first"), policy))
+        .withColumn("_true_start", F.max(own_start).over(earlier_blocks))
+        .where("_carries_on")
+    )
+    started_at = "IF(started_at = _first, _true_start, started_at) AS started_at"
+    return local.join(inherited, block, "left").selectExpr(*cells.columns, started_at)
+
 
 def summarize_bursts(cells: DataFrame, policy: OutagePolicy) -> DataFrame:
-    """One row per burst, with its span, its size and its most frequent error type."""
+    """One row per burst that is large enough, with its span, its size and its most frequent error type."""
     by_type = (
-        cells_in_bursts(cells, policy)
+        with_burst_start(cells, policy)
         .groupBy("source_name", "started_at", "error_type")
         .agg(F.expr("sum(failures) AS failures"), F.expr("max(last_at) AS last_at"))
     )
-    return by_type.groupBy("source_name", "started_at").agg(
+    bursts = by_type.groupBy("source_name", "started_at").agg(
         F.expr("max(last_at) AS ended_at"),
         F.expr("sum(failures) AS failures"),
         F.expr("min_by(error_type, struct(-failures, error_type)) AS main_error_type"),
     )
+    return bursts.where(field("failures") >= policy.min_failures)
+
+
+def _earlier(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _follows(before: Column, time: Column, policy: OutagePolicy) -> Column:
+    return F.coalesce(seconds_between(before, time) <= _gap(policy), F.lit(False))
 
 
 def _gap(policy: OutagePolicy) -> Column:

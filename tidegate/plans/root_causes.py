@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegate.envelope import field
 from tidegate.functions.text import message_pattern
-from tidegate.operators.bursts import CELL_KEYS, cell_of, cells_in_bursts, failure_cells
+from tidegate.operators.bursts import CELL_KEYS, cell_of, failure_cells, with_burst_start
 from tidegate.operators.frames import broadcast_if_small
 from tidegate.operators.retries import unresolved
 from tidegate.operators.skew import with_group_values, with_looked_up
@@ -51,7 +51,9 @@ def dlq_root_cause_groups(spark: SparkSession, data_dir: str, policy: OutagePoli
 def _clues(queue: DataFrame, policy: OutagePolicy) -> DataFrame:
     """Each open entry's payload shape, its message pattern, and the start of the burst it is in, if any."""
     failures = queue.select(*_IDENTITY, "failed_at").distinct()
-    bursts = cells_in_bursts(failure_cells(failures, policy), policy).select(*CELL_KEYS, "started_at")
+    cells = materialize(with_burst_start(failure_cells(failures, policy), policy))
+    sized = with_group_values(cells, ["source_name", "started_at"], {"size": F.sum("failures")}, spread_by="cell")
+    bursts = sized.where(field("size") >= policy.min_failures).select(*CELL_KEYS, "started_at")
     entries = with_payload_shape(unresolved(queue)).select(
         *failures.columns,
         "payload_shape",

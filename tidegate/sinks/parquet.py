@@ -27,6 +27,7 @@ from tidegate.session import shuffle_partitions
 from tidegate.storage import Folder, literal_path
 
 RECEIPTS_KEPT = 32
+MAX_APPENDED_FOLDERS = 256
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,19 @@ class ParquetTable:
         return reader.parquet(*[literal_path(self.folder.path_of(name)) for name in folders])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A repeat of a recent write with the same ``label`` adds nothing."""
+        """Add rows. A repeat of a recent write with the same ``label`` adds nothing.
+
+        When appends have left too many folders, the smaller half of them is rewritten as one.
+        """
         base = self.snapshot()
-        if label not in base.receipts:
-            self.publish(base, [*base.folders, self.stage(rows)], rows.schema, label)
+        if label in base.receipts:
+            return
+        folders = list(base.folders)
+        if len(folders) >= MAX_APPENDED_FOLDERS:
+            folders.sort(key=self.folder.size)
+            half = len(folders) // 2
+            folders[:half] = [self.stage(self.read_folders(base, folders[:half]))]
+        self.publish(base, [*folders, self.stage(rows)], rows.schema, label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from its current content."""
