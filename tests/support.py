@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -17,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidegate.operators.frames import as_struct, literal_rows
 from tidegate.sources.tables import SCHEMAS
 
+JOBS_AT_ONCE = 6
+
 # Settings under which even small inputs are shuffled into many partitions, as large ones are.
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "7",
@@ -105,6 +108,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def running_ahead(jobs: Sequence, run: Callable) -> Iterator[Callable]:
+    """Gives a function that returns ``run(job)``. The next few jobs start meanwhile, as in a shared session."""
+    started = {}
+
+    def result(job):
+        for upcoming in jobs[jobs.index(job) :][:JOBS_AT_ONCE]:
+            if upcoming not in started:
+                started[upcoming] = pool.submit(run, upcoming)
+        return started[job].result()
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield result
+
+
 def _frozen(value: object) -> object:
     if isinstance(value, dict):
         return tuple(map(_frozen, value.values()))

@@ -32,7 +32,7 @@ def stream_roughly(spark, awkward_dir, tmp_path, monkeypatch):
             for table in tables:
                 rows = read_rows(awkward_dir, table)
                 write_rows(tmp_path / "in" / f"{table}.parquet" / name, table, cut(rows, len(rows) // 3))
-            wait_for(job.start(*[follow_table(spark, tmp_path / "in", table) for table in tables]))
+            wait_for(job.start(*[follow_table(spark, tmp_path / "in", table, files_per_batch=1) for table in tables]))
 
         def publish_and_crash(*arguments):
             ParquetTable.publish(crash_at, *arguments)
