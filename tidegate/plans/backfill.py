@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegate.envelope import field
 from tidegate.logs import RunLog
@@ -46,11 +47,12 @@ class Backfill:
     def prepare(self, records: DataFrame, batch_start: Column) -> list[date]:
         """Judge raw records and store them by batch, unless an earlier run has; list the batches.
 
-        ``batch_start`` gives each record's batch as a date.
+        ``batch_start`` gives each record's batch as a date, which must not be null.
         """
         base = self._batches.snapshot()
         if not base.version:
-            dated = records.withColumn(_BATCH, batch_start)
+            undated = F.raise_error("a record's batch_start is null")
+            dated = records.withColumn(_BATCH, F.coalesce(batch_start.cast("date"), undated))
             judged = without_healthy_payloads(self._spec.judge(dated))
             by_batch = judged.withColumn("batch_start", field(_BATCH))
             written = self._batches.stage(by_batch, ["batch_start"])

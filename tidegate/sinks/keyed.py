@@ -79,7 +79,8 @@ class KeyedTable:
 
         Other rows are left out where that saves work, so the caller still has to join.
         """
-        return self._candidates(self.files.snapshot(), wanted)
+        snapshot = self.files.snapshot()
+        return self._newest(snapshot, snapshot.folders, around=wanted)
 
     def initialize(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, one per key, unless it exists already."""
@@ -110,7 +111,7 @@ class KeyedTable:
             elif self._rewrite:
                 planned = upsert(self._newest(base, base.folders), rows, self.keys, self.version)
             else:
-                planned = plan_upsert(self._candidates(base, rows), rows, self.keys, self.version)
+                planned = plan_upsert(self._newest(base, base.folders, around=rows), rows, self.keys, self.version)
             return self._write(base, planned, whole_table=self._rewrite, label=label)
 
         return LoadReport(**self._until_published(attempt))
@@ -119,7 +120,10 @@ class KeyedTable:
         """Add the rows, one per key, whose key is not stored yet, and return their number."""
 
         def attempt(base: Snapshot) -> Mapping[str, int]:
-            new = rows.join(self._candidates(base, rows), self.keys, "left_anti") if base.folders else rows
+            new = rows
+            if base.folders:
+                stored = self._narrowed(self.files.read_folders(base, base.folders), base, rows)
+                new = rows.join(stored, self.keys, "left_anti")
             return self._write(base, _conform(new, base).withColumn(ACTION, F.lit(INSERTED)))
 
         return self._until_published(attempt)["inserted"]
@@ -139,7 +143,7 @@ class KeyedTable:
                 return
             totals = rows
             if base.folders:
-                stored = self._candidates(base, rows).join(rows, self.keys, "left_semi")
+                stored = self._newest(base, base.folders, around=rows).join(rows, self.keys, "left_semi")
                 combined = [combine(name).alias(name) for name, combine in measures.items()]
                 totals = rows.unionByName(stored).groupBy(*self.keys).agg(*combined)
             self._add_folder(base, totals, label)
@@ -150,22 +154,23 @@ class KeyedTable:
         """Fold all changes in, so that the table is one plain Parquet folder again."""
         self._until_published(lambda base: self._fold(base, folders_kept=0))
 
-    def _candidates(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
-        if not snapshot.folders or self.files.folder.size(snapshot.folders[0]) < LARGE_TABLE_BYTES:
-            return self._newest(snapshot, snapshot.folders)
-        keys = wanted.selectExpr(*[quoted(key) for key in self.keys if key in wanted.columns])
-        return self._newest(snapshot, snapshot.folders, as_broadcast(keys, MAX_BROADCAST_KEYS))
-
-    def _newest(self, snapshot: Snapshot, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        """Each key's row from the last of ``folders`` that holds it, optionally only ``among`` some keys."""
+    def _newest(self, snapshot: Snapshot, folders: Sequence[str], around: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the last of ``folders`` that holds it. Keys not in ``around`` may be left out."""
         rows = self.files.read_folders(snapshot, folders)
-        if len(folders) > 1:
-            names = ", ".join(f"'{folder.rpartition('/')[2]}'" for folder in folders)
-            own = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-            rows = rows.selectExpr("*", f"array_position(array({names}), {own}) AS _folder_no")
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        return latest_per_key(rows, self.keys, ["_folder_no"]).drop("_folder_no") if len(folders) > 1 else rows
+        if len(folders) < 2:
+            return self._narrowed(rows, snapshot, around)
+        names = ", ".join(f"'{folder.rpartition('/')[2]}'" for folder in folders)
+        own = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        numbered = rows.selectExpr("*", f"array_position(array({names}), {own}) AS _folder_no")
+        return latest_per_key(self._narrowed(numbered, snapshot, around), self.keys, ["_folder_no"]).drop("_folder_no")
+
+    def _narrowed(self, stored: DataFrame, snapshot: Snapshot, wanted: DataFrame | None) -> DataFrame:
+        """If the table is large and few keys are ``wanted``, drop all other rows before any shuffle."""
+        if wanted is None or not snapshot.folders or self.files.folder.size(snapshot.folders[0]) < LARGE_TABLE_BYTES:
+            return stored
+        keys = [key for key in self.keys if key in wanted.columns]
+        few = as_broadcast(wanted.selectExpr(*map(quoted, keys)), MAX_BROADCAST_KEYS)
+        return stored if few is None else stored.join(few, keys, "left_semi")
 
     def _add_folder(self, base: Snapshot, rows: DataFrame, label: str | None = None) -> None:
         rows = _conform(rows, base)

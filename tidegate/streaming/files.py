@@ -38,7 +38,7 @@ class FilePickup:
         return [start_stream(wanted, self._take, self.outputs.path("progress"), every)]
 
     def _take(self, listed: DataFrame, label: str) -> None:
-        unseen = listed.dropDuplicates(["file_id"]).join(self.ledger.read(), "file_id", "left_anti")
+        unseen = listed.dropDuplicates(["file_id"]).join(self.ledger.files.read(), "file_id", "left_anti")
         with cached(checked_json_lines(unseen)) as lines:
             lines.count()
             run_together(
