@@ -41,6 +41,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     }
     session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
+    session._jvm.System.setProperty("derby.system.home", str(tmp_path_factory.mktemp("derby")))
     return session
 
 

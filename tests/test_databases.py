@@ -22,8 +22,7 @@ def database(tmp_path):
 
 
 @pytest.fixture
-def jdbc_url(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+def jdbc_url():
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
