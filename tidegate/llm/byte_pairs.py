@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidegate.envelope import field
 from tidegate.llm.arrays import as_numpy, bounds_of, owners_of, ranges, to_binaries, to_lists
-from tidegate.llm.columns import Compute, task_function, text_of
+from tidegate.llm.columns import Compute, batch_function, task_function, text_of
 from tidegate.llm.texts import Texts, byte_class
 from tidegate.llm.vocabulary import Vocabulary
 
@@ -32,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The query takes a step per merge, which costs the square of a word's length. Longer words get the same
 # merges from a heap.
 LONG_WORD_BYTES = 128
-ROW_STEPS_PER_QUERY = 4_000_000
-REMEMBERED_BYTES = 96 << 20
+ROW_STEPS_PER_QUERY = 3_000_000
+REMEMBERED_BYTES = 80 << 20
 
 CONTRACT_TO_FIXPOINT = """
 WITH RECURSIVE state(word, place, token, following, is_final) AS (
@@ -58,13 +59,14 @@ SELECT word, token FROM state WHERE is_final ORDER BY word, place
 """
 
 JOIN_SPELLINGS = """
-SELECT owner, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '' ORDER BY place)) END AS decoded
-FROM given LEFT JOIN spellings USING (token)
+SELECT owner, count(*) AS known, unhex(string_agg(hex, '' ORDER BY place)) AS decoded
+FROM given JOIN spellings USING (token)
 GROUP BY owner
 """
 
 _WORD = regex.compile(SPLIT_PATTERN)
 _VISIBLE_ASCII = byte_class(rb"[!-~]")
+_ASCII_LETTER = byte_class(rb"[A-Za-z]")
 _ENTRY_BYTES = 120
 
 
@@ -75,7 +77,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, *, text_column: s
     Bytes that are not UTF-8 are kept, so decoding always gives the text back. Letters and digits are those
     of the Unicode version that the ``regex`` package knows.
     """
-    encode = task_function(documents.sparkSession, partial(encoder, vocabulary), "ARRAY<INT>", "encode")
+    encode = task_function(documents.sparkSession, partial(encoder, vocabulary), "ARRAY<INT>")
     return documents.withColumn("token_ids", encode(text_of(text_column)))
 
 
@@ -84,24 +86,19 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str =
 
     A null list gives no bytes. A list that holds null or an id outside the vocabulary gives null.
     """
-    decode = task_function(rows.sparkSession, partial(decoder, vocabulary.spellings), "BINARY", "decode")
+    decode = batch_function(rows.sparkSession, _Decoder(vocabulary.spellings).decode, "BINARY")
     return rows.withColumn("decoded", decode(F.coalesce(field(ids_column).try_cast("array<int>"), F.array())))
 
 
 @contextmanager
 def encoder(vocabulary: Vocabulary) -> Iterator[Compute]:
     """Gives a function from an Arrow column of texts to their lists of ids."""
-    with _database("merges", vocabulary.merges) as database:
+    with _database() as database:
+        database.register("given", vocabulary.merges)
+        database.execute("CREATE TABLE merges AS SELECT * FROM given")
         yield _Encoder(vocabulary, database).encode
 
 
-@contextmanager
-def decoder(spellings: pa.Table) -> Iterator[Compute]:
-    """Gives a function from an Arrow column of id lists to their bytes."""
-    with _database("spellings", spellings) as database:
-        yield partial(_decode, database)
-
-
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary, database: duckdb.DuckDBPyConnection) -> None:
         self._vocabulary, self._database = vocabulary, database
@@ -159,36 +156,46 @@ class _Encoder:
         return [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
 
 
+@dataclass(frozen=True)
+class _Decoder:
+    spellings: pa.Table
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        lengths = as_numpy(lists.value_lengths())
+        rows = {"owner": owners_of(bounds_of(lengths)), "place": ranges(0, lengths), "token": lists.flatten()}
+        with _database() as database:
+            database.register("spellings", self.spellings)
+            found = _query(database, JOIN_SPELLINGS, rows)
+        decoded = [None if length else b"" for length in lengths]
+        for owner, known, content in zip(*found.to_pydict().values()):
+            if known == lengths[owner]:
+                decoded[owner] = content
+        return pa.array(decoded, pa.binary())
+
+
 def _chunk_bounds(texts: Texts) -> np.ndarray:
-    """Cut before every space that has visible ASCII beside it. The split pattern always starts a word there."""
-    visible = texts.matches(_VISIBLE_ASCII)
-    is_cut = np.zeros(len(visible) + 1, bool)
-    is_cut[1:-2] = (texts.data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    """Places where the split pattern is sure to start a word, so that it need only run on distinct chunks.
+
+    They lie before a space that has visible ASCII beside it, and where ASCII letters give way to other ASCII.
+    """
+    visible, letter, data = texts.matches(_VISIBLE_ASCII), texts.matches(_ASCII_LETTER), texts.data
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     is_cut[texts.bounds] = True
     return np.flatnonzero(is_cut)
 
 
-def _split(chunk: bytes) -> list[bytes]:
-    if chunk.removeprefix(b" ").isalpha():
-        return [chunk]
-    return [word.encode(errors="surrogateescape") for word in _WORD.findall(chunk.decode(errors="surrogateescape"))]
-
+def _split(chunk: bytes) -> tuple[bytes, ...]:
+    text = chunk.decode("utf-8", "surrogateescape")
+    if text.removeprefix(" ").isalpha():
+        return (chunk,)
+    return tuple(word.encode("utf-8", "surrogateescape") for word in _WORD.findall(text))
 
-def _decode(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.BinaryArray:
-    lengths = as_numpy(lists.value_lengths())
-    rows = {"owner": owners_of(bounds_of(lengths)), "place": ranges(0, lengths), "token": lists.flatten()}
-    found = _query(database, JOIN_SPELLINGS, rows)
-    decoded = dict(zip(found["owner"].to_pylist(), found["decoded"].to_pylist()))
-    return pa.array([decoded.get(owner, b"") for owner in range(len(lists))], pa.binary())
 
-
-@contextmanager
-def _database(name: str, table: pa.Table) -> Iterator[duckdb.DuckDBPyConnection]:
-    """A database that holds one table. It gets one thread, since Spark runs a task on every core."""
-    with duckdb.connect(config={"threads": 1}) as database:
-        database.register("given", table)
-        database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-        yield database
+def _database() -> duckdb.DuckDBPyConnection:
+    """An empty database. It gets one thread, since Spark runs a task on every core."""
+    return duckdb.connect(config={"threads": 1})
 
 
 def _query(database: duckdb.DuckDBPyConnection, sql: str, given: dict[str, np.ndarray | pa.Array]) -> pa.Table:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, nullcontext
-from functools import partial
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -46,24 +45,29 @@ def batch_function(spark: SparkSession, compute: Compute, result_type: str) -> C
 
     ``compute`` is broadcast with whatever model it is bound to, so each worker unpacks that only once.
     """
-    return task_function(spark, partial(nullcontext, compute), result_type, compute.__name__)
+    prepare_workers(spark)
+    shared = spark.sparkContext.broadcast(compute)
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return _by_pieces(shared.value, *columns)
+
+    apply.__name__ = compute.__name__
+    return F.arrow_udf(apply, result_type)
 
 
 def task_function(
-    spark: SparkSession, start: Callable[[], AbstractContextManager[Compute]], result_type: str, name: str
-) -> Callable[..., Column]:
-    """Like ``batch_function``, for work that holds a resource: each task enters ``start()`` to get its function."""
+    spark: SparkSession, start: Callable[[], AbstractContextManager[Compute]], result_type: str
+) -> Callable[[Column], Column]:
+    """Like ``batch_function``, for work that keeps state: each task enters ``start()`` to get its function."""
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(start)
 
-    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def per_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with shared.value() as compute:
-            for batch in batches:
-                columns = batch if isinstance(batch, tuple) else (batch,)
-                yield pa.concat_arrays([compute(*piece) for piece in pieces(*columns)])
+            for column in batches:
+                yield _by_pieces(compute, column)
 
-    apply.__name__ = name
-    return F.arrow_udf(apply, result_type)
+    return F.arrow_udf(per_partition, result_type)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -115,6 +119,10 @@ def broadcast_if_few(stored_ids: DataFrame) -> DataFrame:
     return F.broadcast(stored_ids) if stored_ids.count() <= MAX_BROADCAST_IDS else stored_ids
 
 
+def _by_pieces(compute: Compute, *columns: pa.Array) -> pa.Array:
+    return pa.concat_arrays([compute(*piece) for piece in pieces(*columns)])
+
+
 def _value_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return column.type.value_type.byte_width * as_numpy(column.value_lengths().fill_null(0)).astype(np.int64)
