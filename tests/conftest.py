@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import json
-import os
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -12,7 +11,7 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import sample_tables, write_tables
 from tidegate.logs import LOGGER, log_to
 from tidegate.operators.frames import literal_rows
 from tidegate.session import build_session
@@ -48,7 +47,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables that look like the service's real ones."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,11 +2,10 @@
 
 import bisect
 import math
-import os
 from collections import Counter
 from statistics import fmean
 
-from tests.support import assert_rows, dicts, read_rows, run_sql, write_tables
+from tests.support import assert_rows, dicts, read_rows, run_sql, sample_tables, write_tables
 from tidegate.operators.key_summary import screen_keys, summarize_keys
 from tidegate.operators.rates import additive_rates
 from tidegate.plans import estimates, predictions
@@ -83,7 +82,7 @@ def test_with_little_history_recovery_chances_stay_close_to_the_share_of_the_typ
 
 
 def test_with_more_history_recovery_chances_beat_the_share_of_the_type(spark):
-    model, shares = held_out_errors(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    model, shares = held_out_errors(spark, sample_tables("sf0.1"))
     assert fmean(model) < fmean(shares)
 
 

@@ -9,9 +9,11 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings
-from tidegate import CatalogTable, CheckpointStore, KeyedTable, PartitionedTable
+from tests.support import AS_IF_LARGE, assert_rows, physical_plan, rows_read_by, settings
+from tidegate import CatalogTable, CheckpointStore, DeadLetterQueue, KeyedTable, PartitionedTable
 from tidegate.errors import LoadError
+from tidegate.operators.failures import ENTRY_SCHEMA
+from tidegate.operators.frames import as_struct
 from tidegate.sinks import keyed, parquet
 from tidegate.sinks.dead_letters import rewrite_by_area
 from tidegate.sinks.parquet import ParquetTable
@@ -92,6 +94,43 @@ def test_labelled_writes_happen_once(spark, frame, tmp_path):
     assert log.read().count() == 2
 
 
+def test_no_label_is_forgotten_and_a_stream_keeps_one_receipt(spark, frame, tmp_path):
+    log, rows = ParquetTable(spark, tmp_path), frame("id INT", (1,))
+    for label in ("once", "stream/0"):
+        log.append(rows, label)
+    for number in range(1, 101):
+        for label in (f"other-{number}/0", f"stream/{number}"):
+            log.publish(log.snapshot(), log.snapshot().folders, rows.schema, label)
+    for label in ("once", "stream/0", "stream/57", "other-1/0", "stream/102"):
+        log.append(rows, label)
+    assert log.read().count() == 3 and len(log.snapshot().receipts) == 103
+    assert log.snapshot().counts_of("stream/101") is None
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table_or_queue(spark, tmp_path, monkeypatch):
+    def entries(ids):
+        return ids.selectExpr("string(hash(id)) || id AS entry_id", "id AS position").to(as_struct(ENTRY_SCHEMA))
+
+    stored, batch = spark.range(2_000_000, numPartitions=4), spark.range(1_999_900, 2_000_100).union(spark.range(1))
+    table, queue = KeyedTable(spark, tmp_path / "table", ["id"]), DeadLetterQueue(spark, tmp_path / "queue")
+    table.initialize(stored.withColumn("n", F.hash("id")))
+    queue.table.initialize(entries(stored))
+    assert 0 < rows_read_by(spark, lambda: queue.send(entries(batch))) < 100_000
+    for max_keys in (1000, 10):
+        monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", max_keys)
+        assert 0 < rows_read_by(spark, lambda: table.load(batch.withColumn("n", F.lit(0)))) < 100_000
+    assert table.load(batch.withColumn("n", F.lit(1))).inserted == 0
+    assert queue.table.files.read().count() == 2_000_100
+
+
+def test_a_load_that_changes_nothing_leaves_no_folder(spark, frame, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], ["seen"])
+    assert [table.load(frame(SCHEMA, (1, seen, None))).written for seen in (2, 1)] == [1, 0]
+    assert table.files.unused_folders() == []
+    with pytest.raises(KeyError):
+        ParquetTable(spark, tmp_path).folder.discard(table.files.snapshot().folders[0])
+
+
 def test_appending_for_ever_keeps_the_number_of_folders_bounded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parquet, "MAX_APPENDED_FOLDERS", 4)
     log = ParquetTable(spark, tmp_path)

@@ -57,18 +57,23 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column], keep: Sequence
     return rows.withColumns(dict(columns)).selectExpr(*others, f"inline(array(struct({names})))")
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR, as a balanced tree so that the plan stays shallow."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int = SMALL_ROWS) -> pa.Table | None:
     """All rows of a table of configuration size, or ``None`` if it is larger."""
     table = rows.limit(max_rows + 1).toArrow()
     return table if table.num_rows <= max_rows and table.nbytes <= SMALL_BYTES else None
 
 
-def fetch_small(rows: DataFrame, what: str) -> list[dict]:
-    """All rows of a table that steers a job, such as its list of sources."""
-    table = fetch_if_small(rows)
-    if table is None:
-        raise ValueError(f"too many {what} for one job; the limit is {SMALL_ROWS}")
-    return table.to_pylist()
+def fetch_steering(rows: DataFrame) -> list[dict]:
+    """Rows that each stand for something a job has to hold anyway: a table, a column or a folder."""
+    return rows.toArrow().to_pylist()
 
 
 def as_broadcast(rows: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame | None:

@@ -14,7 +14,7 @@ from tidegate.functions.keys import key_text, or_null_text, record_key
 from tidegate.functions.text import CONFIGURED_TYPES
 from tidegate.logs import RunLog
 from tidegate.operators.failures import dead_letter, without_healthy_payloads
-from tidegate.operators.frames import fetch_small
+from tidegate.operators.frames import fetch_steering
 from tidegate.operators.open_records import (
     NAMES,
     VALUES,
@@ -186,12 +186,12 @@ def _latest_with_deliveries(records: DataFrame) -> DataFrame:
 
 def _typed_tables(spark: SparkSession, root: str, sources: DataFrame, specs: DataFrame) -> TablePerSource:
     types: dict[str, dict[str, str]] = defaultdict(dict)
-    for spec in fetch_small(specs, "field specs"):
+    for spec in fetch_steering(specs.join(sources, "source_name", "left_semi")):
         types[spec["source_name"]][spec["field_name"]] = spec["field_type"]
     return TablePerSource(
         spark,
         root,
-        [source["source_name"] for source in fetch_small(sources, "configured sources")],
+        [source["source_name"] for source in fetch_steering(sources.select("source_name"))],
         keys=[RECORD_KEY],
         version=["changed_at", "loose_id"],
         reshape=lambda rows, source: _typed(rows, types[source]),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.envelope import field
+from tidegate.errors import ExtractionError
 from tidegate.functions.text import folder_name
+from tidegate.functions.times import moment
 from tidegate.operators.deduplication import latest_per_key
 from tidegate.operators.failures import ENTRY_SCHEMA
 from tidegate.sinks.keyed import KeyedTable
@@ -19,11 +21,12 @@ AREA = "IF(resolved_at IS NULL, 'open', 'archive')"
 class DeadLetterQueue:
     """Queue entries as Parquet files in the folder ``path``, one entry per ``entry_id``.
 
-    Sending and updating write only the entries concerned, never the rest of the queue.
+    Sending and updating write only the entries concerned, never the rest of the queue. Entries are stored in
+    the order of their position in the source, so sending reads only those near the new ones.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["entry_id"], schema=ENTRY_SCHEMA)
+        self.table = KeyedTable(spark, path, ["entry_id"], schema=ENTRY_SCHEMA, sort_by=["position", "entry_id"])
 
     def read(self) -> DataFrame:
         """Every entry in its current state, resolved or not."""
@@ -40,6 +43,20 @@ class DeadLetterQueue:
         """Replace queued entries by their new state, such as after a replay or a correction."""
         self.table.put(entries)
 
+    def resolve_reached(self, reached: DataFrame) -> None:
+        """Resolve the open entries that say only that a file or path was unreachable, if it has now been read.
+
+        ``reached`` has the ``source_name``, ``source_ref`` and ``position`` of what was read.
+        """
+        waiting = f"error_type = '{ExtractionError.__name__}' AND payload IS NULL AND resolved_at IS NULL"
+        ever_waiting = self.table.files.read().where(waiting)
+        if ever_waiting.isEmpty():
+            return
+        place = F.struct("source_name", "source_ref", "position").alias("place")
+        still_waiting = self.table.read_around(ever_waiting).where(waiting).select("*", place)
+        settled = still_waiting.join(reached.select(place).distinct(), "place", "left_semi")
+        self.update(settled.withColumn("resolved_at", moment()))
+
 
 def rewrite_by_area(entries: DataFrame, id_column: str, target: ParquetTable) -> None:
     """Make ``target`` hold each entry once, open entries apart from resolved ones and by source.

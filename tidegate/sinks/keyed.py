@@ -6,18 +6,20 @@ import random
 import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidegate.envelope import quoted
+from tidegate.envelope import field, quoted
 from tidegate.errors import LoadError
 from tidegate.logs import log_event
 from tidegate.operators.deduplication import content_hash, latest_per_key
-from tidegate.operators.frames import as_broadcast
+from tidegate.operators.frames import fetch_if_small
 from tidegate.operators.merging import ACTION, INSERTED, UPDATED, plan_upsert, upsert
+from tidegate.operators.ranges import near_rows, near_values
 from tidegate.policies import RetryPolicy
 from tidegate.session import jvm_errors_as
 from tidegate.sinks.interfaces import LoadReport
@@ -28,8 +30,8 @@ Result = TypeVar("Result")
 CONFLICT_RETRIES = RetryPolicy(max_attempts=8, base_delay_s=0.05)
 MAX_FOLDERS = 16
 
-# From this size on, a table is not shuffled to find a batch's keys if there are no more than these.
-LARGE_TABLE_BYTES = 256 << 20
+# A smaller table is read sooner than a batch's keys are looked at.
+LARGE_TABLE_BYTES = 8 << 20
 MAX_BROADCAST_KEYS = 400_000
 
 _IS_WRITTEN = f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"
@@ -44,6 +46,10 @@ class KeyedTable:
     a small batch never rewrites a large table. Changes are folded together as they pile up. With
     ``rewrite`` every load writes the merged table instead, which suits batches as large as the table.
 
+    Files are sorted by ``sort_by``, by default the keys, and a load reads only the pages whose statistics come
+    near the batch's values. Other ``sort_by`` columns must never change for a key. Choose ones in which a batch
+    is close together: a hashed key spreads any sizeable batch over all pages.
+
     Separate writers do not lock each other out. One that loses a race gets a ``LoadError`` and redoes
     its work on top of the winner's, as often as ``retry`` allows.
     """
@@ -57,12 +63,15 @@ class KeyedTable:
         schema: T.StructType | str | None = None,
         rewrite: bool = False,
         retry: RetryPolicy = CONFLICT_RETRIES,
+        sort_by: Sequence[str] | None = None,
     ) -> None:
         self.files = ParquetTable(spark, path, schema)
         self.keys = list(keys)
         self.version = list(version)
         self._rewrite = rewrite
         self._retry = retry
+        self._sort_by = list(sort_by or keys)
+        self._size_of = cache(self.files.folder.size)
         self._turn = threading.Lock()
 
     def read(self) -> DataFrame:
@@ -99,12 +108,12 @@ class KeyedTable:
     def load(self, batch: DataFrame, label: str | None = None) -> LoadReport:
         """Insert or update a batch that has one row per key. Columns the table lacks are ignored.
 
-        A repeat of a recent load with the same ``label`` does nothing and gives the first report.
+        A repeat of a load with the same ``label`` does nothing. A writer's latest load gives its first report again.
         """
 
         def attempt(base: Snapshot) -> Mapping[str, int]:
-            if label in base.receipts:
-                return base.receipts[label]
+            if (counts := base.counts_of(label)) is not None:
+                return {"written": 0, **counts}
             rows = _conform(batch, base)
             if not base.folders:
                 planned = rows.withColumn(ACTION, F.lit(INSERTED))
@@ -139,7 +148,7 @@ class KeyedTable:
         """
 
         def attempt(base: Snapshot) -> None:
-            if label in base.receipts:
+            if base.counts_of(label) is not None:
                 return
             totals = rows
             if base.folders:
@@ -165,16 +174,24 @@ class KeyedTable:
         return latest_per_key(self._narrowed(numbered, snapshot, around), self.keys, ["_folder_no"]).drop("_folder_no")
 
     def _narrowed(self, stored: DataFrame, snapshot: Snapshot, wanted: DataFrame | None) -> DataFrame:
-        """If the table is large and few keys are ``wanted``, drop all other rows before any shuffle."""
-        if wanted is None or not snapshot.folders or self.files.folder.size(snapshot.folders[0]) < LARGE_TABLE_BYTES:
+        """Of a large table, skip the pages far from ``wanted`` and, if those keys are few, all other rows."""
+        if wanted is None or sum(map(self._size_of, snapshot.folders)) < LARGE_TABLE_BYTES:
+            return stored
+        keys, sorted_by = ([name for name in names if name in wanted.columns] for names in (self.keys, self._sort_by))
+        wanted = wanted.select(*map(field, dict.fromkeys(keys + sorted_by)))
+        few = fetch_if_small(wanted, MAX_BROADCAST_KEYS)
+        for name in sorted_by:
+            stored = stored.where(near_rows(name, wanted) if few is None else near_values(name, few[name]))
+        if few is None:
             return stored
-        keys = [key for key in self.keys if key in wanted.columns]
-        few = as_broadcast(wanted.selectExpr(*map(quoted, keys)), MAX_BROADCAST_KEYS)
-        return stored if few is None else stored.join(few, keys, "left_semi")
+        return stored.join(F.broadcast(wanted.sparkSession.createDataFrame(few, wanted.schema)), keys, "left_semi")
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*map(field, self._sort_by))
 
     def _add_folder(self, base: Snapshot, rows: DataFrame, label: str | None = None) -> None:
         rows = _conform(rows, base)
-        self.files.publish(base, [*base.folders, self.files.stage(rows)], rows.schema, label)
+        self.files.publish(base, [*base.folders, self.files.stage(self._sorted(rows))], rows.schema, label)
 
     def _write(
         self, base: Snapshot, planned: DataFrame, whole_table: bool = False, label: str | None = None
@@ -188,21 +205,24 @@ class KeyedTable:
             F.expr(f"count_if({' OR '.join(f'{quoted(key)} IS NULL' for key in self.keys)}) AS keyless"),
         )
         rows = (counted if whole_table else counted.where(_IS_WRITTEN)).drop(ACTION)
-        folder = self.files.stage(rows)
+        folder = self.files.stage(self._sorted(rows))
         counts = {"written": 0, "inserted": 0, **observed.get}
         if counts.pop("keyless", 0):
             raise ValueError(f"rows with a null in {self.keys} could never be matched again; validate them first")
         if counts["written"]:
             folders = [folder] if whole_table else [*base.folders, folder]
             self.files.publish(base, folders, rows.schema, label, counts)
-        elif label or not base.version:
+            return counts
+        self.files.folder.discard(folder)
+        if label or not base.version:
             self.files.publish(base, base.folders, rows.schema, label, counts)
         return counts
 
     def _fold(self, base: Snapshot, folders_kept: int) -> None:
         kept, folded = base.folders[:folders_kept], base.folders[folders_kept:]
         if len(folded) > 1:
-            self.files.publish(base, [*kept, self.files.stage(self._newest(base, folded))], base.schema)
+            ranged = self._newest(base, folded).repartitionByRange(*map(field, self._sort_by))
+            self.files.publish(base, [*kept, self.files.stage(self._sorted(ranged))], base.schema)
 
     def _tidy_snapshot(self) -> Snapshot:
         """The newest version, folded if it has too many folders.
@@ -212,7 +232,7 @@ class KeyedTable:
         base = self.files.snapshot()
         if len(base.folders) < MAX_FOLDERS:
             return base
-        oldest, *changes = map(self.files.folder.size, base.folders)
+        oldest, *changes = map(self._size_of, base.folders)
         self._fold(base, folders_kept=0 if 4 * sum(changes) >= oldest else 1)
         return self.files.snapshot()
 

@@ -7,13 +7,14 @@ folders is published::
     <table>/data/write=<id>/...parquet
     <table>/versions/000000000007/manifest.json
 
-Nothing is ever overwritten or deleted. Publishing is a folder rename, which is atomic on HDFS and
-on POSIX file systems. On an object store without atomic rename, keep to one writer per table.
+Nothing published is ever overwritten or deleted. Publishing is a folder rename, which is atomic on HDFS
+and on POSIX file systems. On an object store without atomic rename, keep to one writer per table.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,19 +27,42 @@ from tidegate.operators.frames import as_struct, literal_rows
 from tidegate.session import shuffle_partitions
 from tidegate.storage import Folder, literal_path
 
-RECEIPTS_KEPT = 32
 MAX_APPENDED_FOLDERS = 256
 
+_NUMBERED_LABEL = re.compile(r"(.*/)(0|[1-9][0-9]*)")
+_EARLIER = "earlier"
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. ``receipts`` holds the counts of its latest labelled writes."""
+    """One version of a table. ``receipts`` remembers every labelled write, and none is ever forgotten.
+
+    Consecutive labels ``writer/0``, ``writer/1`` and so on share the receipt of the last, so a stream adds
+    one receipt however long it runs.
+    """
 
     version: int = 0
     schema: T.StructType | None = None
     folders: Sequence[str] = ()
     receipts: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
 
+    def counts_of(self, label: str | None) -> Mapping[str, int] | None:
+        """What the write with this label reported, as far as is still known; ``None`` if there was none."""
+        if label in self.receipts:
+            return {name: count for name, count in self.receipts[label].items() if name != _EARLIER}
+        if asked := _NUMBERED_LABEL.fullmatch(label or ""):
+            for last in filter(None, map(_NUMBERED_LABEL.fullmatch, self.receipts)):
+                if last[1] == asked[1] and 0 < int(last[2]) - int(asked[2]) <= self.receipts[last[0]].get(_EARLIER, 0):
+                    return {}
+        return None
+
+    def receipts_with(self, label: str, counts: Mapping[str, int]) -> Mapping[str, Mapping[str, int]]:
+        """The receipts after one more write."""
+        receipts, numbered = dict(self.receipts), _NUMBERED_LABEL.fullmatch(label)
+        previous = receipts.pop(f"{numbered[1]}{int(numbered[2]) - 1}", None) if numbered else None
+        receipts[label] = dict(counts) if previous is None else {**counts, _EARLIER: previous.get(_EARLIER, 0) + 1}
+        return receipts
+
 
 class ParquetTable:
     """A versioned Parquet folder. With a ``schema`` it reads as empty before its first write."""
@@ -83,12 +107,12 @@ class ParquetTable:
         return reader.parquet(*[literal_path(self.folder.path_of(name)) for name in folders])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A repeat of a recent write with the same ``label`` adds nothing.
+        """Add rows. A repeat of a write with the same ``label`` adds nothing.
 
         When appends have left too many folders, the smaller half of them is rewritten as one.
         """
         base = self.snapshot()
-        if label in base.receipts:
+        if base.counts_of(label) is not None:
             return
         folders = list(base.folders)
         if len(folders) >= MAX_APPENDED_FOLDERS:
@@ -103,7 +127,7 @@ class ParquetTable:
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
-        name = f"data/write={uuid.uuid4().hex}"
+        name = self.folder.new_name("data/write=")
         rows.write.parquet(self.folder.path_of(name), partitionBy=list(partition_by) or None)
         return name
 
@@ -125,12 +149,11 @@ class ParquetTable:
         counts: Mapping[str, int] | None = None,
     ) -> None:
         """Make ``folders`` the version after ``base``, or raise ``LoadError`` if there is one."""
-        receipts = {**base.receipts, label: dict(counts or {})} if label else base.receipts
         manifest = {
             "writer": uuid.uuid4().hex,
             "schema": schema.toNullable().jsonValue(),
             "folders": list(folders),
-            "receipts": dict(list(receipts.items())[-RECEIPTS_KEPT:]),
+            "receipts": base.receipts_with(label, counts or {}) if label else base.receipts,
         }
         content = json.dumps(manifest).encode()
         draft, version = f"versions/draft-{manifest['writer']}", base.version + 1

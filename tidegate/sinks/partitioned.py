@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegate.envelope import field, quoted
 from tidegate.functions.text import folder_name
-from tidegate.operators.frames import fetch_small
+from tidegate.operators.frames import fetch_steering
 from tidegate.operators.merging import ACTION, STALE, UPDATED, plan_upsert
 from tidegate.sinks.interfaces import LoadReport
 from tidegate.sinks.parquet import ParquetTable
@@ -59,7 +59,7 @@ class PartitionedTable:
         changes = materialize(planned.where(f"{ACTION} <> '{STALE}'"))
         moves = self._count_moves(changes)
         folders = moves.select(_folder_of(field(self._name)).alias("folder"))
-        touched = {row["folder"] for row in fetch_small(folders, "changed partitions")}
+        touched = {row["folder"] for row in fetch_steering(folders)}
         if touched:
             outdated = [name for name in base.folders if name.rpartition("=")[2] in touched]
             staying = self.files.read_folders(base, outdated).join(changes, self.keys, "left_anti")

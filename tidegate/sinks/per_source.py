@@ -16,7 +16,7 @@ from tidegate.operators.frames import combine, literal_rows
 from tidegate.session import run_together
 from tidegate.sinks.interfaces import LoadReport
 from tidegate.sinks.keyed import KeyedTable
-from tidegate.storage import Folder, scratch_path
+from tidegate.storage import Folder, materialize, scratch_folder
 
 
 class TablePerSource:
@@ -56,8 +56,11 @@ class TablePerSource:
 
         A table that turns its rows down does not hold up the others.
         """
+        with scratch_folder(batch.sparkSession, "by-source") as split:
+            return self._load_through(split, batch, label)
+
+    def _load_through(self, split: Folder, batch: DataFrame, label: str | None) -> LoadReport:
         spark = batch.sparkSession
-        split = Folder(spark, scratch_path(spark, "by-source"))
         by_folder = batch.withColumn("folder", folder_name(field("source_name")))
         by_folder.write.parquet(split.path, partitionBy="folder")
         source_of = {f"folder={folder}": source for source, folder in self._folders.items()}
@@ -78,6 +81,6 @@ class TablePerSource:
         return LoadReport(
             written=sum(report.written for report in loaded),
             inserted=sum(report.inserted for report in loaded),
-            refused=combine(refused) if refused else None,
+            refused=materialize(combine(refused)) if refused else None,
             parts={source_of[part]: report for part, report in zip(parts, loaded)},
         )

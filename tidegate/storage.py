@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
@@ -61,6 +64,17 @@ class Folder:
         """Rename an entry. If a folder has the new name already, the entry moves into it."""
         self._files.rename(self._locate(name), self._locate(new_name))
 
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has used yet, and that ``discard`` accepts."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that this very object has named. Any other name is a ``KeyError``."""
+        self._own.remove(name)
+        self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._new_path(self.path_of(name))
 
@@ -91,6 +105,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    root = Folder(spark, shared_root(spark))
+    name = root.new_name(f"{purpose}-")
+    try:
+        yield Folder(spark, root.path_of(name))
+    finally:
+        root.discard(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that the result outlives any executor."""
     shared_root(rows.sparkSession)
