@@ -66,7 +66,7 @@ def still_queued(spec, *more):
 
 def test_every_record_is_loaded_superseded_or_queued_and_the_next_run_resumes(readings, spec, events):
     summary = run(readings, spec)
-    assert (summary.extracted, summary.loaded, summary.superseded, summary.dead_lettered) == (6, 2, 2, 2)
+    assert (summary.extracted, summary.loaded, summary.superseded, summary.dead_lettered) == (5, 2, 1, 2)
     assert_rows(spec.destination.read(), LOADED)
     assert_rows(still_queued(spec), REJECTED)
     assert spec.checkpoints.get("grid") == "5"
@@ -96,7 +96,7 @@ def test_a_bug_stops_the_run_before_anything_is_written(readings, spec, events,
 
 def test_an_outage_and_a_replay_equal_a_clean_load(readings, spec):
     summary = run(readings, replace(spec, destination=UnreachableDestination(("meter",))))
-    assert (summary.loaded, summary.superseded, summary.failures["LoadError"]) == (0, 0, 4)
+    assert (summary.loaded, summary.superseded, summary.failures["LoadError"]) == (0, 0, 3)
     assert due_entries(spec.dead_letters.read(), as_of=datetime(2000, 1, 1)).isEmpty()
 
     replay(due_entries(spec.dead_letters.read(), MUCH_LATER), spec, METERS.fields)
@@ -119,7 +119,7 @@ def test_records_that_a_database_refuses_are_queued_while_the_rest_load(spark, r
     table = DatabaseTable(Database(f"sqlite:///{tmp_path}/grid.db", batch_size=1), "meters", schema, ["meter"])
     table.create(checks=["level < 7"])
     summary = run(readings, replace(spec, destination=table))
-    assert (summary.loaded, summary.superseded, summary.dead_lettered) == (1, 2, 3)
+    assert (summary.loaded, summary.superseded, summary.dead_lettered) == (1, 1, 3)
     assert_rows(table.read(spark), LOADED[:1])
     assert_rows(still_queued(spec), [*REJECTED, (5, "LoadError")])
 

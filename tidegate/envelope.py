@@ -3,7 +3,8 @@
 An exception would fail a whole Spark task, so a record's failure is a value instead: ``_error`` is
 null while the record is healthy. The first failure counts and later stages leave it in place.
 
-All of these columns are optional. A source adds the ones it can fill.
+All of these columns are optional. A source adds the ones it can fill, and a job keeps the raw fields of
+records that come without any.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tidegate.errors import PipelineError
 
 SOURCE = "_source"  # name of the source
 SOURCE_REF = "_source_ref"  # path of the file that held the record
+ORIGIN = "_origin"  # the path or table that was asked for, if that is not the file itself
 POSITION = "_position"  # number of the record, or of its file, in the source
 LINE = "_line"  # number of the record within its file; 0 stands for the whole file
 RAW_FIELDS = "_raw_fields"  # struct of the fields as extracted
@@ -25,6 +27,8 @@ RAW_BYTES = "_raw_bytes"  # content that could not be turned into records
 KEY = "_key"
 ERROR = "_error"
 
+ENVELOPE = (SOURCE, SOURCE_REF, ORIGIN, POSITION, LINE, RAW_FIELDS, RAW_TEXT, RAW_BYTES, KEY, ERROR)
+
 ERROR_STRUCT = "struct<stage:string,type:string,message:string,causes:array<string>>"
 
 
@@ -86,6 +90,15 @@ def with_error_column(records: DataFrame) -> DataFrame:
     return records.withColumn(ERROR, F.expr(f"CAST(NULL AS {ERROR_STRUCT})"))
 
 
+def keep_raw_fields(records: DataFrame) -> DataFrame:
+    """Keep the fields as they are now for the dead-letter queue, unless the records have a raw form already."""
+    own = [field(name) for name in records.columns if name not in ENVELOPE]
+    if RAW_FIELDS in records.columns or RAW_TEXT in records.columns or not own:
+        return records
+    was_read = F.expr(f"coalesce({ERROR}.stage, '') NOT IN ('extract', 'decode')")
+    return with_error_column(records).withColumn(RAW_FIELDS, F.when(was_read, F.struct(*own)))
+
+
 def is_healthy() -> Column:
     """True for a record that no stage has failed."""
     return F.expr(f"{ERROR} IS NULL")

@@ -31,6 +31,7 @@ UNCLASSIFIED = "unclassified"
 ErrorTypes = DataFrame | Mapping[str, str] | None
 
 _FAMILY_SCHEMA = "error_type STRING, family STRING, hops INT"
+_NUMBERED_AT_ONCE = 100_000
 
 
 def without_healthy_payloads(records: DataFrame) -> DataFrame:
@@ -44,8 +45,15 @@ def dead_letter(records: DataFrame, run_id: str | Column | None = None, failed_a
 
     ``entry_id`` hashes where the record came from and what it held. It cannot use the record's key,
     because the key fields may be what is broken. The same record gets the same id in every run,
-    which is how the queue recognises it.
+    which is how the queue recognises it. Copies at one position or line give one entry. Equal records that
+    have neither are numbered, and each gets its own.
+
+    Records with no lineage and no raw form are refused, since their entries would say nothing: pass them
+    through ``keep_raw_fields`` before the first stage. On a stream, call this for each micro-batch.
     """
+    telling = {envelope.SOURCE_REF, envelope.POSITION, envelope.LINE, RAW_FIELDS, RAW_TEXT, envelope.RAW_BYTES}
+    if telling.isdisjoint(records.columns):
+        raise ValueError("the records have no lineage and no raw form; apply keep_raw_fields before the stages")
 
     def lineage(name: str, data_type: str) -> str:
         return f"CAST({name if name in records.columns else 'NULL'} AS {data_type})"
@@ -74,8 +82,15 @@ def dead_letter(records: DataFrame, run_id: str | Column | None = None, failed_a
         "struct(source_name, source_ref, position, line_no,"
         " sha2(payload, 256) AS text, sha2(payload_bytes, 256) AS bytes)"
     )
-    entry_id = f"sha2(to_json({identity}, map('ignoreNullFields', 'true')), 256) AS entry_id"
-    return described.selectExpr(entry_id, "*")
+    digest = F.expr(f"sha2(to_json({identity}, map('ignoreNullFields', 'true')), 256) AS digest")
+    return (
+        described.groupBy(digest)
+        .agg(F.first(F.struct(*described.columns)).alias("entry"), F.count("*").alias("equal"))
+        .withColumn("last", F.expr("IF(coalesce(entry.position, entry.line_no) IS NULL, equal - 1, 0)"))
+        .withColumn("first", F.expr(f"explode(sequence(0L, last, {_NUMBERED_AT_ONCE}))"))
+        .withColumn("nth", F.expr(f"explode(sequence(first, least(first + {_NUMBERED_AT_ONCE - 1}, last)))"))
+        .selectExpr("IF(nth = 0, digest, sha2(concat(digest, '/', nth), 256)) AS entry_id", "entry.*")
+    )
 
 
 def classify_failures(entries: DataFrame, error_types: ErrorTypes = None) -> DataFrame:
@@ -141,7 +156,12 @@ def _payload(records: DataFrame) -> Column:
     text = field(RAW_TEXT) if RAW_TEXT in records.columns else F.expr("CAST(NULL AS STRING)")
     if RAW_FIELDS not in records.columns:
         return text
-    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    exact = {
+        "ignoreNullFields": "false",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+    }
     return F.coalesce(F.to_json(field(RAW_FIELDS), exact), text)
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import envelope
-from tidegate.envelope import ERROR, failure, field, flag
-from tidegate.errors import ExtractionError, TransientError
+from tidegate.envelope import ERROR, failure, field, flag, flag_causes
+from tidegate.errors import ExtractionError, TransientError, ValidationError
 from tidegate.functions.times import moment, plus_seconds
+from tidegate.functions.typed_text import from_text_leaves, has_misfit, with_text_leaves
 from tidegate.operators.decoding import quarantine_corrupt
 from tidegate.operators.failures import ErrorTypes, of_family
-from tidegate.operators.frames import RawFields
+from tidegate.operators.frames import RawFields, text_fields
 from tidegate.policies import RetryPolicy
 
 ENTRY = "_entry"
@@ -77,6 +78,7 @@ def due_entries(
 def reopen(entries: DataFrame, fields: RawFields, payload: str = "payload") -> DataFrame:
     """The raw records inside queue entries, each carrying its whole entry as ``_entry``.
 
+    Fields get back their declared types, and a value that does not fit its type is a ``ValidationError``.
     An entry with neither payload nor bytes fails again as ``ExtractionError``, since nothing was ever read.
     """
     lineage = [f"{name} AS {column}" for name, column in _LINEAGE.items() if name in entries.columns]
@@ -84,7 +86,13 @@ def reopen(entries: DataFrame, fields: RawFields, payload: str = "payload") -> D
     nothing_read = failure("extract", ExtractionError, "the entry holds no record to replay")
     no_bytes = f"{ENTRY}.payload_bytes IS NULL" if "payload_bytes" in entries.columns else "true"
     flagged = flag(records, F.when(F.expr(f"_payload IS NULL AND {no_bytes}"), nothing_read))
-    return quarantine_corrupt(flagged, "_payload", "json", fields)
+
+    schema = text_fields(fields).toNullable()
+    parsed = quarantine_corrupt(flagged, "_payload", "json", with_text_leaves(schema))
+    typed = {each.name: each.dataType for each in schema if each.dataType != with_text_leaves(each.dataType)}
+    misfits = {name: has_misfit(field(name), data_type) for name, data_type in typed.items()}
+    checked = flag_causes(parsed, "validate", ValidationError, "not of the declared type", misfits)
+    return checked.withColumns({name: from_text_leaves(field(name), data_type) for name, data_type in typed.items()})
 
 
 def settle(records: DataFrame, tried_at: datetime | Column | None = None) -> DataFrame:

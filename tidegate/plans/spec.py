@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.envelope import POSITION, failure, field, flag, healthy, quoted, with_error_column
+from tidegate.envelope import POSITION, failure, field, flag, healthy, keep_raw_fields, quoted, with_error_column
 from tidegate.errors import LoadError
 from tidegate.operators.deduplication import content_hash, latest_per_key
 from tidegate.operators.frames import broadcast_if_small
@@ -29,8 +29,8 @@ class IngestSpec:
     row the highest in ``order_by`` wins. A replayed record has only its raw fields and its envelope, so a spec
     that is to be replayed uses nothing else.
 
-    Copies of a record, which share its position in the source, are always loaded and queued once. With
-    ``account_by_source`` the run's summary counts them once too, and each source apart, for one more shuffle.
+    Copies of a record, which share its position in the source, are loaded, queued and counted once. With
+    ``account_by_source`` the run's summary also counts each source apart.
     """
 
     stages: Stages
@@ -44,7 +44,7 @@ class IngestSpec:
 
     def judge(self, records: DataFrame) -> DataFrame:
         """Run the stages, and keep of each record its stored columns, its rank among rivals and its envelope."""
-        staged = with_error_column(self.stages(records))
+        staged = with_error_column(self.stages(keep_raw_fields(records)))
         ranks = [f"{by} AS {rank}" for by, rank in zip(self.order_by, self._ranks)]
         bookkeeping = [name for name in staged.columns if name.startswith("_")]
         judged = staged.selectExpr(*self.columns, *ranks, *bookkeeping)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegate.envelope import POSITION, SOURCE_REF
 from tidegate.logs import RunLog
 from tidegate.plans.ingest import ingest
 from tidegate.plans.spec import IngestSpec
@@ -17,10 +19,13 @@ def ingest_stream(records: DataFrame, spec: IngestSpec, progress_dir: str, every
 
     The stream holds no state but its offsets, which take the place of checkpoints: the upsert absorbs
     repeats and the queue knows its entries. For the result not to depend on how records fall into
-    micro-batches, the destination's version must rank rows as ``spec.order_by`` does.
+    micro-batches, the destination's version must rank rows as ``spec.order_by`` does. Records without lineage
+    are traced to their micro-batch, so equal failures in different ones are queued apart.
     """
 
     def handle(batch: DataFrame, label: str) -> None:
+        is_traceable = {SOURCE_REF, POSITION} & set(batch.columns)
+        batch = batch if is_traceable else batch.withColumn(SOURCE_REF, F.lit(label))
         ingest(Extraction(batch), spec, RunLog(extractor="stream", run_id=label))
 
     return start_stream(records, handle, progress_dir, every)
