@@ -33,6 +33,12 @@ def decode_file(content: bytes | None) -> tuple:
     return encoding, text, None if encoding else "DecodingError"
 
 
+def file_text(content: bytes | None) -> tuple:
+    """The text that record readers see, without a UTF-8 mark before Windows-1252 content, and the error type."""
+    encoding, text, error = decode_file(content)
+    return text.removeprefix("\xef\xbb\xbf") if encoding == "windows-1252" else text, error
+
+
 def numbered_lines(text: str) -> list[tuple[int, str]]:
     return [(number, line) for number, line in enumerate(re.split(r"\r?\n", text), 1) if line]
 
@@ -73,7 +79,7 @@ def csv_rows(text: str) -> list[list[str]] | None:
 
 def file_records(content: bytes | None, file_format: str) -> Iterator[tuple[int, dict, str | None]]:
     """The number, raw fields and error type of each record in a file."""
-    _, text, error = decode_file(content)
+    text, error = file_text(content)
     if error:
         yield 0, {}, error
     elif file_format == "csv":

@@ -133,7 +133,8 @@ def test_a_lookback_rereads_an_overlap_and_zoned_times_are_stored_in_utc(frame):
     times = [datetime(2025, 3, 9, hour, 30, 0, 5, timezone.utc) for hour in (0, 1, 2)]
     fresh = incremental_extract(frame("at TIMESTAMP", *zip(times)), "at", "2025-03-09 02:00:00", timedelta(hours=1))
     assert_rows(fresh.select("at"), zip(times[1:]))
-    assert next_checkpoint(fresh, "at") == "2025-03-09 02:30:00"
+    assert next_checkpoint(fresh, "at") == "2025-03-09 02:30:00.000005"
+    assert incremental_extract(fresh, "at", next_checkpoint(fresh, "at")).isEmpty()
 
 
 def test_checkpoints_reach_the_scan_and_many_of_them_give_the_same_rows(spark, frame, tmp_path, monkeypatch):
@@ -145,6 +146,53 @@ def test_checkpoints_reach_the_scan_and_many_of_them_give_the_same_rows(spark, f
             pushed = physical_plan(incremental_extract(feed, "id", checkpoint)).partition("PushedFilters")[2]
             assert "GreaterThan(id,20)" in pushed
     few = incremental_extract(feed, "id", saved)
-    monkeypatch.setattr(incremental, "MAX_PUSHED_CHECKPOINTS", 0)
+    monkeypatch.setattr(incremental, "fetch_if_small", lambda rows: None)
     assert few.count() == 23
     assert_rows(incremental_extract(feed, "id", saved), few)
+
+
+def test_hundreds_of_checkpoints_still_reach_the_scan(spark, frame, tmp_path):
+    spark.range(5000).selectExpr("id", "string(id % 501) AS source_name").write.parquet(f"{tmp_path}/feed")
+    saved = frame("source_name STRING, saved_value STRING", *[(str(name), str(4000 + name)) for name in range(500)])
+    fresh = incremental_extract(spark.read.parquet(f"{tmp_path}/feed"), "id", saved)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "99999"}):
+        assert "GreaterThan(id,4000)" in physical_plan(fresh).partition("PushedFilters")[2]
+    assert_rows(fresh.select("id"), [(at,) for at in range(5000) if at % 501 == 500 or at > 4000 + at % 501])
+
+
+@pytest.mark.parametrize("last", [1_700_000_000_000_000_002, -5])
+def test_any_whole_number_can_be_resumed_from(frame, last):
+    saved = next_checkpoint(frame("at BIGINT", (last,)), "at")
+    assert_rows(incremental_extract(frame("at BIGINT", (last,), (last + 1,)), "at", saved).select("at"), [(last + 1,)])
+
+
+def test_csv_columns_follow_each_header_and_utf16_is_never_healthy(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"v,more,id\n" + b"7,x,1\n" * 40 + b"v,more,id\n7,1\n")
+    (tmp_path / "b.csv").write_bytes(b"2,8\n")
+    (tmp_path / "c.csv").write_text("id,v\n3,9", "utf-16")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        records = extract(spark, "csv", str(tmp_path), "drop", ["id", "v"]).select("id", "v", error_type())
+        assert_rows(records, [*[("1", "7", None)] * 40, ("2", "8", None), *[(None, None, "DecodingError")] * 3])
+
+
+def test_a_corrupt_file_and_an_unreachable_database_are_failed_records(spark, tmp_path):
+    (tmp_path / "a.parquet").write_text("not Parquet")
+    pq.write_table(pa.table({"n": [7]}), tmp_path / "b.parquet")
+    records = extract(spark, "parquet", str(tmp_path), "drop")
+    assert_rows(records.select("n", error_type()), [(7, None), (None, "DecodingError")])
+    # The password is made up for the test.
+    entries = dead_letter(extract(spark, "jdbc", None, "db", url="jdbc:derby:memory:no;password=made-up", dbtable="t"))
+    assert_rows(
+        entries.selectExpr("source_ref", "error_type", "error_message LIKE '%made-up%'"), [("t", "ExtractionError", False)]
+    )
+
+
+def test_a_stray_byte_order_mark_does_not_hide_the_first_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfid,v\n1,caf\xe9\n")
+    assert_rows(read_csv(list_files(spark, str(tmp_path), "drop"), ["id", "v"]).select("id", "v"), [("1", "café")])
+
+
+def test_a_member_named_like_the_parsers_marker_is_ordinary(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('{"_seal":"x","id":1}\n{"_seal":[{}],"id":2}')
+    records = extract(spark, "jsonl", str(tmp_path), "drop", ["id"])
+    assert_rows(records.select("id", error_type()), [("1", None), ("2", None)])

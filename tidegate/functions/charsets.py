@@ -40,6 +40,12 @@ def has_utf16_mark(content: Column) -> Column:
     return F.substring(content, 1, 2).isin(codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
 
 
+def without_utf8_mark(content: Column) -> Column:
+    """The bytes less a leading UTF-8 byte order mark."""
+    rest = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
+    return F.when(F.substring(content, 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8), rest).otherwise(content)
+
+
 def without_prefix(text: Column, prefix: str) -> Column:
     """The text less one leading ``prefix``, if it has one."""
     rest = F.substr(text, F.lit(len(prefix) + 1))

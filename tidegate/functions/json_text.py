@@ -31,10 +31,10 @@ def quote_numbers(text: Column) -> Column:
 
 
 def parse_sealed(text: Column, seal: Column, members: T.StructType) -> Column:
-    """Parse ``text`` between two copies of the number ``seal``, for ``is_intact`` and ``unseal``."""
-    mark = F.concat(F.lit(f'{{"{_SEAL}":'), seal.cast("string"), F.lit("}"))
+    """Parse ``text`` between two copies of the digits ``seal``, for ``is_intact`` and ``unseal``."""
+    mark = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    item = T.StructType([*members.fields, T.StructField(_SEAL, T.LongType())])
+    item = T.StructType([*members.fields, T.StructField(_SEAL, T.StringType())])
     schema = T.StructType().add("items", T.ArrayType(item)).add("unread", T.StringType())
     return F.from_json(sealed, schema, _STANDARD_JSON)
 

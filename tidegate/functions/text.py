@@ -44,10 +44,12 @@ class TextFormat:
 
 IDENTIFIER = TextFormat(r"[0-9]{1,18}", "bigint")
 INTEGER = TextFormat(r"-?[0-9]{1,18}", "bigint")
+WHOLE_NUMBER = TextFormat(r"-?[0-9]+", "bigint")
 MONEY = TextFormat(r"-?[0-9]{1,12}(\.[0-9]{1,2})?", "decimal(18,2)")
 BOOLEAN = TextFormat(r"(?i:true|false)", "boolean")
 DATE = TextFormat(_DAY, "date")
 TIMESTAMP = TextFormat(f"{_DAY} {_CLOCK}", "timestamp_ntz")
+PRECISE_TIMESTAMP = TextFormat(rf"{_DAY} {_CLOCK}(\.[0-9]{{1,6}})?", "timestamp_ntz")
 UTC_INSTANT = TextFormat(rf"{_DAY}T{_CLOCK}(\.[0-9]{{6}})?Z", "timestamp_ntz")
 
 # The type names that a source's configuration may use, narrowest first.

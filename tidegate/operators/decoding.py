@@ -21,6 +21,7 @@ def decode_fallback(
     column: str,
     encodings: Sequence[str] = DEFAULT_ENCODINGS,
     byte_order_marks: bool = True,
+    stray_marks: bool = False,
 ) -> DataFrame:
     """Replace the binary ``column`` with its ``text`` and the ``encoding`` that produced it.
 
@@ -29,7 +30,8 @@ def decode_fallback(
     reached and is an ``ExtractionError``.
 
     With ``byte_order_marks``, content that is marked as UTF-16 is read only as that, and one
-    leading mark is dropped from the text.
+    leading mark is dropped from the text. With ``stray_marks``, so is a UTF-8 mark before content that
+    turns out to be in another encoding.
     """
     if isinstance(encodings, str) or not encodings:
         raise ValueError("encodings must be a list of at least one name")
@@ -39,6 +41,11 @@ def decode_fallback(
         marked = charsets.has_utf16_mark(content)
         unmarked = F.when(~marked, content)
         attempts = [("utf-16", F.when(marked, content)), *[(name, unmarked) for name in encodings]]
+    if stray_marks:
+        attempts = [
+            (name, candidate if name.lower().startswith("utf") else charsets.without_utf8_mark(candidate))
+            for name, candidate in attempts
+        ]
 
     decoded, texts = records, []
     for nth, (name, candidate) in enumerate(attempts):
@@ -88,7 +95,7 @@ def parse_json_objects(
     prepared = json_text.quote_numbers(text) if numbers_as_text and schema.fields else text
     parsed = (
         records.withColumnRenamed(column, RAW_TEXT)
-        .withColumn("_seal", F.xxhash64(text))
+        .withColumn("_seal", F.xxhash64(text).cast("string"))
         .transform(computed_once, {"_parsed": json_text.parse_sealed(prepared, seal, schema)})
         .withColumn("_fits", json_text.is_intact(field("_parsed"), seal))
     )

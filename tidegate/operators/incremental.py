@@ -6,7 +6,7 @@ A table of checkpoints has the columns ``source_name`` and ``saved_value``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +15,14 @@ from pyspark.sql import types as T
 
 from tidegate.envelope import field, flag_causes
 from tidegate.errors import ValidationError
-from tidegate.functions.text import DATE, IDENTIFIER, TIMESTAMP
+from tidegate.functions.text import DATE, PRECISE_TIMESTAMP, WHOLE_NUMBER, TextFormat
 from tidegate.functions.times import in_utc
-from tidegate.operators.frames import broadcast_if_small, fetch_if_small
+from tidegate.operators.frames import any_of, fetch_if_small
 
 CHECKPOINT = "_checkpoint"
 
-# Up to this many sources, their checkpoints become a filter that the scan can use to skip data.
-MAX_PUSHED_CHECKPOINTS = 64
+# The filter that lets a scan skip data has at most this many bounds. Sources with close checkpoints share one.
+MAX_PUSHED_BOUNDS = 64
 
 Lookback = timedelta | int | None
 
@@ -30,22 +30,24 @@ Lookback = timedelta | int | None
 def parse_checkpoint(text: Column, cursor_type: T.DataType) -> Column:
     """A stored checkpoint as a cursor value; null if it is missing or unusable."""
     if isinstance(cursor_type, T.IntegralType):
-        return IDENTIFIER.parse(text)
+        return WHOLE_NUMBER.parse(text)
     if isinstance(cursor_type, T.DateType):
         return DATE.parse(text)
     if isinstance(cursor_type, T.TimestampNTZType):
-        return TIMESTAMP.parse(text)
+        return PRECISE_TIMESTAMP.parse(text)
     if isinstance(cursor_type, T.TimestampType):
-        return F.when(TIMESTAMP.matches(text), F.concat(text, F.lit("Z")).try_cast(cursor_type))
+        return F.when(PRECISE_TIMESTAMP.matches(text), F.concat(text, F.lit("Z")).try_cast(cursor_type))
     return text.try_cast(cursor_type)
 
 
 def checkpoint_text(position: Column, cursor_type: T.DataType) -> Column:
-    """A cursor value as text. Times lose their fraction, which rereads rows but never skips any."""
-    if isinstance(cursor_type, T.TimestampType):
-        return checkpoint_text(in_utc(position), T.TimestampNTZType())
-    text = position.cast("string")
-    return F.substring_index(text, ".", 1) if isinstance(cursor_type, T.TimestampNTZType) else text
+    """A cursor value as text that ``parse_checkpoint`` reads back exactly."""
+    return (in_utc(position) if isinstance(cursor_type, T.TimestampType) else position).cast("string")
+
+
+def spelled_as(saved: DataFrame, spelling: TextFormat) -> DataFrame:
+    """Only the checkpoints of one spelling, for a job that trusts no other."""
+    return saved.where(spelling.matches(field("saved_value")))
 
 
 def incremental_extract(
@@ -94,27 +96,24 @@ def _read_from(lookback: Lookback) -> Column:
 
 
 def _join_checkpoints(records: DataFrame, cursor: str, saved: DataFrame, lookback: Lookback) -> DataFrame:
-    """Add each record's ``_checkpoint``. A few checkpoints are also spelled out as a filter for the scan."""
+    """Add each record's ``_checkpoint``. Checkpoints of configuration size also become a filter for the scan."""
     typed = parse_checkpoint(field("saved_value"), records.schema[cursor].dataType).alias(CHECKPOINT)
     usable = saved.select("source_name", typed).where(f"{CHECKPOINT} IS NOT NULL")
-    few = fetch_if_small(usable.withColumn("bound", _read_from(lookback).cast("string")), MAX_PUSHED_CHECKPOINTS)
+    kind = usable.schema[CHECKPOINT].dataType
+    few = fetch_if_small(usable.withColumn("bound", checkpoint_text(_read_from(lookback), kind)))
     if few is None:
-        return records.join(broadcast_if_small(usable), "source_name", "left")
-
-    type_name = usable.schema[CHECKPOINT].dataType.simpleString()
-    bounds = dict(zip(few["source_name"].to_pylist(), few["bound"].to_pylist()))
-    if not bounds:
-        return records.withColumn(CHECKPOINT, F.lit(None).cast(type_name))
-    source, position = field("source_name"), field(cursor)
-    unbounded = [F.isnull(position), F.isnull(source), ~source.isin(*bounds)]
-    past = [(source == name) & (position > F.lit(bound).cast(type_name)) for name, bound in bounds.items()]
+        return records.join(usable, "source_name", "left")
+    if not few.num_rows:
+        return records.withColumn(CHECKPOINT, F.lit(None).cast(kind))
+
+    few = few.sort_by(CHECKPOINT)
+    names, bounds = few["source_name"].to_pylist(), few["bound"].to_pylist()
+    source, position, sharing = field("source_name"), field(cursor), math.ceil(len(names) / MAX_PUSHED_BOUNDS)
+    zone = "Z" if isinstance(kind, T.TimestampType) else ""
+    unbounded = [F.isnull(position), F.isnull(source), ~source.isin(names)]
+    past = [
+        source.isin(names[first : first + sharing]) & (position > F.lit(bounds[first] + zone).cast(kind))
+        for first in range(0, len(names), sharing)
+    ]
     local = records.sparkSession.createDataFrame(few.drop_columns("bound"), usable.schema)
-    return records.where(_any_of(unbounded + past)).join(F.broadcast(local), "source_name", "left")
-
-
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """The conditions joined by OR, as a balanced tree so that the plan stays shallow."""
-    if len(conditions) == 1:
-        return conditions[0]
-    middle = len(conditions) // 2
-    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+    return records.where(any_of(past + unbounded)).join(F.broadcast(local), "source_name", "left")

@@ -37,7 +37,7 @@ FEED_FIELDS = (*STORED_FIELDS, "line_items", "note")
 CSV_FIELDS = (*STORED_FIELDS, "note")
 FIXED_WIDTHS = {"order_id": 18, "status": 12, "total": 15, "last_seen": 19}
 
-ORDER_FEED = FeedExtractor("order_feed", "record_id", RAW_ORDER)
+ORDER_FEED = FeedExtractor("order_feed", "record_id", RAW_ORDER, IDENTIFIER)
 CSV_FILES = FileExtractor(read_csv, CSV_FIELDS)
 JSON_LINES_FILES = FileExtractor(read_json_lines, RAW_ORDER)
 FIXED_WIDTH_FILES = FileExtractor(read_fixed_width, FIXED_WIDTHS)
@@ -76,7 +76,7 @@ def judge_orders(records: DataFrame) -> DataFrame:
     itemised = "line_items" in records.columns
     valid = validate_fields(records, VALID_ORDER.names if itemised else HEADER_FIELDS)
     cleaned = transform(valid, {"status": clean_code(field("status"))})
-    return reconcile_totals(cleaned, "total", "line_items") if itemised else cleaned
+    return reconcile_totals(cleaned, "total", "line_items", scale=2) if itemised else cleaned
 
 
 def feed_records(feed: DataFrame) -> DataFrame:

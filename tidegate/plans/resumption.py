@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidegate.envelope import POSITION, SOURCE, SOURCE_REF, failure, field, flag, healthy
 from tidegate.errors import ExtractionError
-from tidegate.functions.text import IDENTIFIER
+from tidegate.functions.text import IDENTIFIER, TIMESTAMP
 from tidegate.operators.frames import broadcast_if_small
-from tidegate.operators.incremental import CHECKPOINT, incremental_extract, next_checkpoints
+from tidegate.operators.incremental import CHECKPOINT, incremental_extract, next_checkpoints, spelled_as
 from tidegate.plans.outputs import Outputs
 from tidegate.session import run_together
 from tidegate.sinks.keyed import KeyedTable
@@ -23,7 +23,7 @@ from tidegate.storage import materialize
 
 def pending_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the next run: the feed records it will read, and the checkpoint it will leave. Saves nothing."""
-    saved = read_table(spark, data_dir, "saved_checkpoints")
+    saved = spelled_as(read_table(spark, data_dir, "saved_checkpoints"), IDENTIFIER)
     fresh = incremental_extract(read_table(spark, data_dir, "order_feed"), "record_id", saved)
     advanced = broadcast_if_small(next_checkpoints(fresh, "record_id"))
     return _with_next_checkpoint(fresh, advanced, "record_id", "source_name", "extracted_at", "order_id")
@@ -36,12 +36,12 @@ def incremental_extract_lookback(
 
     Change times tie and commits come late, so an ``overlap`` before the checkpoint is read again.
     Records without a change time are queued. Returns each record read, with its ``verdict`` and its
-    source's ``next_checkpoint``.
+    source's ``next_checkpoint``. Checkpoints are kept in whole seconds, which the overlap makes up for.
     """
     outputs = Outputs(spark, output)
     saved = outputs.resume_from(read_table(spark, data_dir, "saved_checkpoints"))
     records = read_table(spark, data_dir, "loose_records")
-    fresh = incremental_extract(records, "changed_at", saved, lookback)
+    fresh = materialize(incremental_extract(records, "changed_at", spelled_as(saved, TIMESTAMP), lookback))
 
     raw = KeyedTable(spark, outputs.path("raw"), ["loose_id"], schema=records.schema)
     advanced, _, _ = run_together(
@@ -50,7 +50,7 @@ def incremental_extract_lookback(
         lambda: raw.insert_new(healthy(fresh)),
         lambda: outputs.queue_failures(as_raw_records(fresh, "loose_id", ["changed_at", "entries"])),
     )
-    outputs.checkpoints.save(advanced)
+    outputs.checkpoints.save(advanced.withColumn("saved_value", F.substring_index("saved_value", ".", 1)))
 
     verdict = f"""CASE WHEN changed_at IS NULL THEN 'no_cursor'
                        WHEN changed_at <= {CHECKPOINT} THEN 'overlap'

@@ -3,6 +3,10 @@
 from tidegate.plans.orders_sql import as_id, as_time, latest
 
 _TIME_CHECKPOINTS = f"SELECT source_name, {as_time('saved_value')} AS saved FROM saved_checkpoints"
+_WHOLE_SECONDS = r"regexp_replace(saved_value, '\.[0-9]{1,6}$', '')"
+_PRECISE_CHECKPOINTS = f"""
+SELECT source_name, IF({as_time(_WHOLE_SECONDS)} IS NULL, NULL, TRY_CAST(saved_value AS TIMESTAMP)) AS saved
+FROM saved_checkpoints"""
 
 PENDING_RECORDS = f"""
 SELECT record_id, source_name, extracted_at, order_id,
@@ -20,7 +24,7 @@ FROM loose_records LEFT JOIN ({_TIME_CHECKPOINTS}) USING (source_name)
 QUALIFY verdict IS NOT NULL"""
 
 PENDING_FILES = f"""
-WITH pending AS (SELECT * FROM landed_files LEFT JOIN ({_TIME_CHECKPOINTS}) USING (source_name)
+WITH pending AS (SELECT * FROM landed_files LEFT JOIN ({_PRECISE_CHECKPOINTS}) USING (source_name)
                  WHERE saved IS NULL OR modified_at > saved),
 picked AS (SELECT *, min(modified_at) FILTER (file_bytes IS NULL) OVER (PARTITION BY source_name) AS first_gap
            FROM ({latest("pending", "source_name, file_path", "modified_at DESC, file_id DESC")}))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +18,7 @@ from tidegate.envelope import LINE, RAW_FIELDS, SOURCE, SOURCE_REF, failure, fie
 from tidegate.errors import DecodingError, ExtractionError
 from tidegate.operators.frames import as_struct, combine, literal_rows
 from tidegate.session import ship_package
-from tidegate.storage import Folder, literal_path, scratch_path
+from tidegate.storage import Folder, literal_path, materialize
 
 DELIVERY = "_delivery"
 
@@ -46,59 +45,48 @@ def read_parquet_deliveries(
     """
     schema = as_struct(schema)
     missing = {folder for folder in folders if not Folder(spark, folder).exists()}
-    footers = _read_footers(_scan(spark, sorted(set(folders) - missing), schema))
-    promised = {uri: footer.rows for uri, footer in footers.items() if not footer.error_type}
-    records = _read_once(_scan(spark, list(map(unquote, promised)), schema))
-
-    problems = [
-        *[_Problem(f"{folder.rstrip('/')}/", _UNREACHABLE, "the folder does not exist") for folder in missing],
-        *[_Problem(uri, footer.error_type, footer.message) for uri, footer in footers.items() if footer.error_type],
-        *_cut_short(records, promised),
-    ]
-    sound = records.withColumn(RAW_FIELDS, F.struct(*map(field, schema.names)))
+    records = read_parquet_files(spark, [literal_path(folder) for folder in sorted(set(folders) - missing)], schema)
+    absent = [_Problem(f"{folder.rstrip('/')}/", _UNREACHABLE, "the folder does not exist") for folder in missing]
     lineage = {SOURCE: F.lit(source), DELIVERY: _folder_of(field(SOURCE_REF))}
-    return combine([sound, _as_failed_records(spark, problems)]).withColumns(lineage)
+    return combine([records, _as_failed_records(spark, absent)]).withColumns(lineage)
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-    reader = spark.read.schema(schema).options(ignoreCorruptFiles=True, recursiveFileLookup=True)
-    return reader.parquet(*map(literal_path, paths))
+def read_parquet_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType, **options: str) -> DataFrame:
+    """The records of the sound files at ``paths``, with their place, and one failed row for each other file.
 
+    Damage inside a file only shows when all its columns are read, so the files are read through once first
+    and their row counts joined to what their footers announce. Only the names of bad files come back. The
+    final scan leaves those out and tolerates no error, so it can never lose rows silently.
+    """
 
-def _read_footers(scan: DataFrame) -> dict[str, Row]:
-    """Have executors open each file's footer, for its row count or the reason it is unusable.
+    def scan(left_out: Sequence[_Problem], tolerant: bool) -> DataFrame:
+        settings = {"recursiveFileLookup": True, **options, "ignoreCorruptFiles": tolerant}
+        rows = spark.read.schema(schema).options(**settings).parquet(*paths)
+        path, raw = F.col("_metadata.file_path"), F.struct(*map(field, rows.columns)).alias(RAW_FIELDS)
+        kept = rows.where(~path.isin([problem.path for problem in left_out]))
+        return kept.select("*", raw, path.alias(SOURCE_REF), F.expr(f"_metadata.row_index + 1 AS {LINE}"))
 
-    One row per file comes back, which is no more than the listing that Spark holds for the scan.
-    """
-    spark, declared = scan.sparkSession, to_arrow_schema(scan.schema)
-    footer_type = pa.struct(to_arrow_schema(as_struct(_FOOTER)))
+    footers = _read_footers(spark, scan([], tolerant=True).inputFiles(), schema)
+    problems = [_Problem(*row) for row in footers.where("error_type IS NOT NULL").drop("rows").collect()]
+    every_value = F.expr(f"count_if(octet_length(string({RAW_FIELDS})) > 0) AS readable")
+    counts = scan(problems, tolerant=True).groupBy(SOURCE_REF).agg(every_value)
+    short = footers.join(counts, SOURCE_REF, "left").fillna({"readable": 0}).where("readable <> rows")
+    for path, readable, rows in short.select(SOURCE_REF, "readable", "rows").collect():
+        problems.append(_Problem(path, _UNREADABLE, f"only {readable} of {rows} rows are readable"))
+    return combine([scan(problems, tolerant=False), _as_failed_records(spark, problems)])
 
-    def inspect(uris: pa.Array) -> pa.Array:
-        return pa.array([_inspect(uri, declared) for uri in uris.to_pylist()], footer_type)
+
+def _read_footers(spark: SparkSession, uris: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Have executors open each file's footer, for its row count or the reason it is unusable."""
+    declared, footer_type = to_arrow_schema(schema), pa.struct(to_arrow_schema(as_struct(_FOOTER)))
+
+    def inspect(some: pa.Array) -> pa.Array:
+        return pa.array([_inspect(uri, declared) for uri in some.to_pylist()], footer_type)
 
     ship_package(spark)
-    files = literal_rows(spark, zip(scan.inputFiles()), "uri STRING")
-    return dict(files.select("uri", F.arrow_udf(inspect, _FOOTER)("uri")).collect())
-
-
-def _read_once(scan: DataFrame) -> DataFrame:
-    """Damage inside a file only shows when all its columns are read, so they are read once and kept."""
-    spark = scan.sparkSession
-    records = scan.selectExpr("*", f"_metadata.file_path AS {SOURCE_REF}", f"_metadata.row_index + 1 AS {LINE}")
-    path = scratch_path(spark, "deliveries")
-    records.write.parquet(path)
-    return spark.read.schema(records.schema).parquet(literal_path(path))
-
-
-def _cut_short(records: DataFrame, promised: Mapping[str, int]) -> list[_Problem]:
-    """The files that gave fewer rows than their footers announce."""
-    counts = {uri.replace(":///", ":/"): rows for uri, rows in records.groupBy(SOURCE_REF).count().collect()}
-    read = {uri: counts.get(uri.replace(":///", ":/"), 0) for uri in promised}
-    return [
-        _Problem(uri, _UNREADABLE, f"only {read[uri]} of {rows} rows are readable")
-        for uri, rows in promised.items()
-        if read[uri] != rows
-    ]
+    footer = F.inline(F.array(F.arrow_udf(inspect, _FOOTER)("uri")))
+    as_scans_spell_it = F.expr(f"replace(uri, ':///', ':/') AS {SOURCE_REF}")
+    return materialize(literal_rows(spark, zip(uris), "uri STRING").select(as_scans_spell_it, footer))
 
 
 def _as_failed_records(spark: SparkSession, problems: Sequence[_Problem]) -> DataFrame:
@@ -119,6 +107,9 @@ def _inspect(uri: str, declared: pa.Schema) -> dict[str, object]:
         content = files.open_input_file(path)
     except OSError as error:
         return {"error_type": _UNREACHABLE, "message": str(error)}
+    except pa.ArrowInvalid:
+        # Only Spark knows this file system. The file goes unchecked, and damage stops the job.
+        return {}
     try:
         with content:
             parquet = pyarrow.parquet.ParquetFile(content)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from tidegate.envelope import POSITION, RAW_FIELDS, SOURCE, quoted
 from tidegate.errors import UnknownExtractorError
+from tidegate.functions.text import TextFormat
 from tidegate.operators.frames import RawFields, text_fields
-from tidegate.operators.incremental import CHECKPOINT, incremental_extract, next_checkpoints
+from tidegate.operators.incremental import CHECKPOINT, incremental_extract, next_checkpoints, spelled_as
 from tidegate.sources.pickup import file_checkpoints, latest_listings
 
 
@@ -38,13 +39,19 @@ class Extractor(Protocol):
 
 @dataclass(frozen=True)
 class FeedExtractor:
-    """For a table with one record per row and a ``cursor`` column that is unique and rises."""
+    """For a table with one record per row and a ``cursor`` column that is unique and rises.
+
+    With a ``spelling``, a checkpoint that is written in any other way is ignored.
+    """
 
     table: str
     cursor: str
     fields: RawFields
+    spelling: TextFormat | None = None
 
     def extract(self, rows: DataFrame, saved: DataFrame | None) -> Extraction:
+        if self.spelling and saved is not None:
+            saved = spelled_as(saved, self.spelling)
         fresh = incremental_extract(rows, self.cursor, saved)
         records = as_raw_records(fresh.drop(CHECKPOINT), self.cursor, text_fields(self.fields).names)
         return Extraction(records, lambda: next_checkpoints(fresh, self.cursor))

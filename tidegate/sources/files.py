@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidegate.envelope import ERROR, LINE, RAW_FIELDS, SOURCE, SOURCE_REF, failure, field, quoted
-from tidegate.errors import ExtractionError, UnknownExtractorError
-from tidegate.functions import csv_text
+from tidegate.envelope import (
+    ERROR,
+    ORIGIN,
+    RAW_BYTES,
+    RAW_FIELDS,
+    RAW_TEXT,
+    SOURCE,
+    SOURCE_REF,
+    failure,
+    field,
+    flag,
+    quoted,
+)
+from tidegate.errors import DecodingError, ExtractionError, UnknownExtractorError
+from tidegate.functions import charsets, csv_text
 from tidegate.functions.times import in_utc
-from tidegate.operators.decoding import DEFAULT_ENCODINGS, decode_fallback, quarantine_corrupt
-from tidegate.operators.frames import RawFields, literal_rows, text_fields
+from tidegate.operators.decoding import DEFAULT_ENCODINGS, decode_fallback, quarantine_corrupt, with_raw_fields
+from tidegate.operators.frames import RawFields, broadcast_if_small, computed_once, literal_rows, text_fields
 from tidegate.session import jvm_errors_as
+from tidegate.sources import landed
+from tidegate.sources.deliveries import read_parquet_files
 
-_LINE_FORMATS = {"text": None, "jsonl": "json", "csv": "csv"}
+_TEXT_FORMATS = ("text", "jsonl", "csv")
+_WHOLE_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_UNREACHABLE_CONDITIONS = ("PATH_NOT_FOUND", "FAILED_JDBC")
 
 
 def extract(
@@ -34,27 +49,49 @@ def extract(
 
     ``text``, ``jsonl`` and ``csv`` are read line by line, so a file of any size is split over many
     tasks, and a line that is undecodable or corrupt fails alone. ``jsonl`` and ``csv`` need their
-    ``fields``; a CSV line that spells out exactly these names is a header and is skipped. For UTF-16,
-    quoted line breaks or headers that vary, use ``list_files`` with a reader from ``landed``.
-
-    Any other ``fmt`` goes to Spark, such as ``parquet``, ``jdbc`` or a registered Python data source,
-    with ``fields`` as its schema if given. A format Spark does not know is an
-    ``UnknownExtractorError``. A path that does not exist gives one ``ExtractionError`` record.
+    ``fields``. A CSV file whose first line names most of them has its columns found by that header, and any
+    other by position. Lines of UTF-16 and quoted line breaks are a ``DecodingError`` here; read such files
+    whole, with ``list_files`` and a reader from ``landed``.
+
+    A ``parquet`` file that is damaged gives one ``DecodingError`` record. Any other ``fmt`` goes to Spark,
+    such as ``jdbc`` or a registered Python data source, with ``fields`` as its schema if given. A format
+    Spark does not know is an ``UnknownExtractorError``. A path or a database that cannot be reached gives
+    one ``ExtractionError`` record, whose entry is resolved by the first job that reads it after all.
     """
-    schema = None if fields is None else text_fields(fields)
-    if _LINE_FORMATS.get(fmt) and schema is None:
-        raise ValueError(f"the format {fmt!r} needs its fields")
+    schema = _declared(fmt, fields)
+    origin = path or options.get("dbtable") or options.get("query") or fmt
     try:
-        if fmt in _LINE_FORMATS:
-            lines = _read_lines(spark, path, encodings, options)
-            records = _parse_lines(lines, _LINE_FORMATS[fmt], schema)
-        else:
-            records = _read_through_spark(spark, fmt, path, schema, options)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        with jvm_errors_as(ExtractionError, "java.sql.SQLException", "java.net.SocketException"):
+            records = _read(spark, fmt, path, schema, encodings, options)
+    except (AnalysisException, ExtractionError) as error:
+        if isinstance(error, AnalysisException) and not str(error.getCondition()).startswith(_UNREACHABLE_CONDITIONS):
             raise
-        records = _unreachable(spark, path, schema or text_fields(["text"]))
-    return records.withColumn(SOURCE, F.lit(source))
+        # A database's address may hold a password.
+        message = str(error).replace(options["url"], "<url>") if "url" in options else str(error)
+        records = _unreachable(spark, origin, message, schema or text_fields(["text"]))
+    return records.withColumns({SOURCE: F.lit(source), ORIGIN: F.lit(origin)})
+
+
+def extract_stream(
+    spark: SparkSession,
+    fmt: str,
+    path: str,
+    source: str,
+    fields: RawFields | None = None,
+    encodings: Sequence[str] = DEFAULT_ENCODINGS,
+    **options: str,
+) -> DataFrame:
+    """Like ``extract``, as a stream of the ``text``, ``jsonl`` or ``csv`` files that ever arrive below ``path``.
+
+    Each file is read whole, so every record has its file and its number there, and UTF-16 is understood.
+    """
+    schema = _declared(fmt, fields)
+    if fmt not in _TEXT_FORMATS:
+        raise UnknownExtractorError(f"unknown stream format {fmt!r}; known are {sorted(_TEXT_FORMATS)}")
+    files = watch_files(spark, path, source, **options)
+    if fmt == "csv":
+        return landed.read_csv(files, schema.names, encodings)
+    return landed.read_json_lines(files, schema, encodings) if fmt == "jsonl" else landed.read_lines(files, encodings)
 
 
 def list_files(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
@@ -62,7 +99,16 @@ def list_files(spark: SparkSession, path: str, source: str, **options: str) -> D
 
     Each file is held whole, so this suits many files of moderate size.
     """
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup="true", **options)
+    return _as_listing(spark.read.load(path, "binaryFile", recursiveFileLookup="true", **options), source)
+
+
+def watch_files(spark: SparkSession, path: str, source: str | Column, **options: str) -> DataFrame:
+    """Like ``list_files``, as a stream that brings each file once. ``source`` may be worked out from ``path``."""
+    settings = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
+    return _as_listing(spark.readStream.load(path, "binaryFile", _WHOLE_FILE, **settings), source)
+
+
+def _as_listing(files: DataFrame, source: str | Column) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.lit(source).alias("source_name"),
@@ -72,20 +118,72 @@ def list_files(spark: SparkSession, path: str, source: str, **options: str) -> D
     )
 
 
-def _read_lines(spark: SparkSession, path: str, encodings: Sequence[str], options: dict[str, str]) -> DataFrame:
+def _declared(fmt: str, fields: RawFields | None) -> T.StructType | None:
+    if fields is None and fmt in ("jsonl", "csv"):
+        raise ValueError(f"the format {fmt!r} needs its fields")
+    return None if fields is None else text_fields(fields)
+
+
+def _read(
+    spark: SparkSession,
+    fmt: str,
+    path: str | None,
+    schema: T.StructType | None,
+    encodings: Sequence[str],
+    options: dict[str, str],
+) -> DataFrame:
+    if fmt == "parquet":
+        options = {"recursiveFileLookup": "false", **options}
+        return read_parquet_files(spark, [path], schema or _parquet_schema(spark, path, options), **options)
+    if fmt not in _TEXT_FORMATS:
+        return _read_through_spark(spark, fmt, path, schema, options)
     # The text source hands bytes over as they are, where the CSV and JSON readers replace bad ones.
-    lines = spark.read.options(**options).text(path).where("value <> ''")
-    content = field("value").cast("binary")
-    unmarked = F.when(F.startswith(content, F.lit(codecs.BOM_UTF8)), F.substr(content, F.lit(4))).otherwise(content)
-    located = lines.select(F.col("_metadata.file_path").alias(SOURCE_REF), unmarked.alias("_bytes"))
-    return decode_fallback(located, "_bytes", encodings, byte_order_marks=False)
+    scan = spark.read.options(**options).text(path).where("value <> ''")
+    located = (f"_metadata.file_path AS {SOURCE_REF}", "binary(value) AS _bytes")
+    lines = _decoded(scan.selectExpr(*located), encodings)
+    if fmt != "csv":
+        return quarantine_corrupt(lines, "text", "json", schema) if fmt == "jsonl" else lines
+    openings = scan.where("_metadata.file_block_start = 0").selectExpr(*located, "monotonically_increasing_id() AS nth")
+    first_lines = openings.groupBy(SOURCE_REF).agg(F.min_by("_bytes", "nth").alias("_bytes"))
+    return _parse_csv(lines, _decoded(first_lines, encodings), schema.names)
+
+
+def _decoded(lines: DataFrame, encodings: Sequence[str]) -> DataFrame:
+    """Decode each line's ``_bytes``. Cut at LF bytes, UTF-16 shows by its mark or by zero bytes."""
+    content = field("_bytes")
+    is_wide = charsets.has_utf16_mark(content) | F.contains(content, F.lit(b"\0"))
+    checked = flag(lines, F.when(is_wide, failure("decode", DecodingError, "the line is UTF-16, or not text at all")))
+    apart = checked.withColumns(
+        {"_wide": F.when(is_wide, content), "_bytes": F.when(~is_wide, charsets.without_utf8_mark(content))}
+    )
+    decoded = decode_fallback(apart, "_bytes", encodings, byte_order_marks=False)
+    return decoded.withColumn(RAW_BYTES, F.coalesce(RAW_BYTES, "_wide")).drop("_wide")
 
 
-def _parse_lines(lines: DataFrame, syntax: str | None, schema: T.StructType | None) -> DataFrame:
-    if syntax == "csv":
-        is_header = F.equal_null(csv_text.split_fields(field("text")), F.lit(schema.names))
-        lines = lines.where(~(F.contains("text", F.lit(schema.names[0])) & is_header))
-    return quarantine_corrupt(lines, "text", syntax, schema) if syntax else lines
+def _parse_csv(lines: DataFrame, first_lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    declared, text, header = F.lit(list(names)), field(RAW_TEXT), field("_header")
+    own_headers = first_lines.select(SOURCE_REF, csv_text.split_fields(field("text")).alias("_header")).where(
+        (2 * F.array_size(F.array_intersect(header, declared)) > len(names)) & (header != declared)
+    )
+    headed = lines.withColumnRenamed("text", RAW_TEXT).join(broadcast_if_small(own_headers), SOURCE_REF, "left")
+    values = F.when(csv_text.is_well_quoted(text), csv_text.split_fields(text))
+    parsed = computed_once(headed, {"_values": values, "_header": F.coalesce(header, declared)})
+    corrupt = failure("decode", DecodingError, F.expr("concat('the text is not ', size(_header), ' CSV values')"))
+    is_uneven = F.expr("NOT array_size(_values) <=> size(_header)")
+    judged = flag(parsed.where("NOT _values <=> _header"), F.when(is_uneven, corrupt))
+    placed = judged.withColumn("_places", F.array(*[F.array_position(header, name).cast("int") for name in names]))
+    fields = {name: f"get(_values, _places[{nth}] - 1)" for nth, name in enumerate(names)}
+    return with_raw_fields(placed.drop(*names), fields).drop("_values", "_header", "_places")
+
+
+def _parquet_schema(spark: SparkSession, path: str, options: dict[str, str]) -> T.StructType:
+    """The columns of all files that have a readable footer."""
+    try:
+        return spark.read.options(**options).options(mergeSchema=True, ignoreCorruptFiles=True).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return text_fields(["text"])
 
 
 def _read_through_spark(
@@ -100,11 +198,9 @@ def _read_through_spark(
     raw = f"struct({', '.join(map(quoted, rows.columns))}) AS {RAW_FIELDS}"
     if not rows.inputFiles():
         return rows.selectExpr("*", raw).withColumn(SOURCE_REF, F.lit(path).cast("string"))
-    place = [f"_metadata.row_index + 1 AS {LINE}"] if fmt == "parquet" else []
-    return rows.selectExpr("*", raw, f"_metadata.file_path AS {SOURCE_REF}", *place)
+    return rows.selectExpr("*", raw, f"_metadata.file_path AS {SOURCE_REF}")
 
 
-def _unreachable(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _unreachable(spark: SparkSession, origin: str, message: str, schema: T.StructType) -> DataFrame:
     blank = literal_rows(spark, [[None] * len(schema)], schema.toNullable())
-    error = failure("extract", ExtractionError, "the path does not exist")
-    return blank.withColumns({SOURCE_REF: F.lit(path), ERROR: error})
+    return blank.withColumns({SOURCE_REF: F.lit(origin), ERROR: failure("extract", ExtractionError, message)})

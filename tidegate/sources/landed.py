@@ -35,14 +35,17 @@ from tidegate.operators.frames import RawFields, computed_once
 _LINEAGE = (f"source_name AS {SOURCE}", f"file_path AS {SOURCE_REF}", f"file_id AS {POSITION}")
 
 
-def read_text(files: DataFrame, encodings: Sequence[str] = DEFAULT_ENCODINGS) -> DataFrame:
+def read_text(files: DataFrame, encodings: Sequence[str] = DEFAULT_ENCODINGS, stray_marks: bool = False) -> DataFrame:
     """One row per file with its whole ``text`` and its ``encoding``."""
-    return decode_fallback(files.selectExpr(*_LINEAGE, "file_bytes"), "file_bytes", encodings)
+    return decode_fallback(files.selectExpr(*_LINEAGE, "file_bytes"), "file_bytes", encodings, stray_marks=stray_marks)
 
 
-def read_lines(files: DataFrame, encodings: Sequence[str] = DEFAULT_ENCODINGS) -> DataFrame:
-    """The ``text`` of every non-empty line. Each file has one encoding; empty lines are counted."""
-    lines = _numbered(read_text(files, encodings), split_lines(field("text")), "text")
+def read_lines(files: DataFrame, encodings: Sequence[str] = DEFAULT_ENCODINGS, count_empty: bool = True) -> DataFrame:
+    """The ``text`` of every non-empty line. Each file has one encoding. Empty lines use up a number if asked to."""
+    pieces = split_lines(field("text"))
+    if not count_empty:
+        pieces = F.array_append(F.array_remove(pieces, ""), "")
+    lines = _numbered(read_text(files, encodings, stray_marks=True), pieces, "text")
     return lines.where("text IS NULL OR text <> ''").drop("encoding")
 
 
@@ -60,9 +63,11 @@ def read_lines_separately(files: DataFrame, encodings: Sequence[str] = DEFAULT_E
     return decode_fallback(as_bytes, "file_bytes", encodings, byte_order_marks=False)
 
 
-def read_json_lines(files: DataFrame, fields: RawFields, encodings: Sequence[str] = DEFAULT_ENCODINGS) -> DataFrame:
+def read_json_lines(
+    files: DataFrame, fields: RawFields, encodings: Sequence[str] = DEFAULT_ENCODINGS, count_empty: bool = True
+) -> DataFrame:
     """The raw ``fields`` of every non-empty line, each of which should be one JSON object."""
-    return quarantine_corrupt(read_lines(files, encodings), "text", "json", fields)
+    return quarantine_corrupt(read_lines(files, encodings, count_empty), "text", "json", fields)
 
 
 def read_fixed_width(
@@ -114,7 +119,7 @@ def read_csv(files: DataFrame, fields: Sequence[str], encodings: Sequence[str] =
 def _split_csv_files(files: DataFrame, encodings: Sequence[str]) -> DataFrame:
     """One row per file with its ``_records``, or with its error and its original bytes."""
     listed = files.selectExpr(*_LINEAGE, "file_bytes", "file_bytes AS _original")
-    decoded = decode_fallback(listed, "file_bytes", encodings)
+    decoded = decode_fallback(listed, "file_bytes", encodings, stray_marks=True)
     text, sound = field("text"), is_healthy()
     misquoted = failure("decode", DecodingError, "the file is not correctly quoted")
     checked = flag(decoded, F.when(~csv_text.is_well_quoted(text), misquoted))

@@ -8,15 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.storage import Folder, literal_path
+from tidegate.storage import literal_path
 
-# Spark gives a scan task at least this many bytes.
-SCAN_TASK_BYTES = 4 << 20
-
-# The sizes between which spreading a table pays, and the least that one task should then get.
-MIN_SPREAD_BYTES = 512 << 10
-MAX_SPREAD_BYTES = 128 << 20
-SPREAD_TASK_BYTES = 128 << 10
+# Set this to a number of tasks where inputs cannot be split, such as files that are one row group.
+SPREAD_SETTING = "spark.tidegate.spreadInputsOver"
 
 # An order as senders deliver it: every value is unchecked text.
 RAW_ORDER = (
@@ -68,12 +63,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One input table.
 
-    Ask for ``spread`` ahead of costly work per row. A table so small that its scan would leave most cores
-    idle is then dealt out over all of them. A larger table is never shuffled for this.
+    ``spread`` marks a read ahead of costly work per row. It is dealt out over more tasks only if the session
+    asks for that with ``SPREAD_SETTING``; the table's size plays no part.
     """
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
-    return _spread_if_small(rows, path) if spread else rows
+    rows = spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
+    tasks = spread and spark.conf.get(SPREAD_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows
 
 
 def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -83,10 +78,3 @@ def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Given as a pattern, the table may be a single file as well as a folder.
     return reader.parquet(f"{literal_path(str(data_dir))}/{{{name}.parquet}}")
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
-    is_small = MIN_SPREAD_BYTES <= size < min(cores * SCAN_TASK_BYTES // 2, MAX_SPREAD_BYTES)
-    return rows.repartition(min(cores, size // SPREAD_TASK_BYTES)) if is_small else rows
