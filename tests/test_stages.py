@@ -153,3 +153,11 @@ def test_a_bug_in_a_user_stage_stops_the_job(frame):
     judged = apply_user_stage(frame("n INT", (1,)), lambda record: {"half": record["typo"]}, "half INT")
     with pytest.raises(PythonException, match="KeyError"):
         judged.collect()
+
+
+@pytest.mark.parametrize("scale", [3, 12])
+def test_totals_are_compared_in_their_own_scale(frame, scale):
+    unit, kind = Decimal(10) ** -scale, f"DECIMAL(20,{scale})"
+    orders = frame(f"total {kind}, lines ARRAY<{kind}>", (10 * unit, [5 * unit] * 2), (1 + 4 * unit, [1 + unit]))
+    compared = reconcile_totals(orders, "total", "lines").select("difference", "verdict")
+    assert_rows(compared, [(0, "match"), (3 * unit, "mismatch")])

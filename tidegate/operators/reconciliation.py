@@ -7,11 +7,14 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidegate.envelope import ERROR, failure, field, first_failure
 from tidegate.errors import TransformError
 from tidegate.operators.frames import computed_once
 
+INEXACT_SCALE = 6
+
 
 def reconcile_totals(
     records: DataFrame,
@@ -21,10 +24,13 @@ def reconcile_totals(
     on: Sequence[str] | None = None,
     tolerance: Column | Decimal | float = 0,
     keep_orphans: bool = False,
-    scale: int = 2,
+    scale: int | None = None,
 ) -> DataFrame:
     """Compare each record's ``total`` with the sum of its lines, as decimals of ``scale`` places.
 
+    By default that is the larger scale of the two columns, so nothing is rounded; floating-point numbers and
+    text get ``INEXACT_SCALE`` places.
+
     ``lines`` is either the name of an array column, or a child table that is matched ``on`` key
     columns. ``amount`` names the amount within a line; leave it out for an array of plain numbers.
 
@@ -33,18 +39,22 @@ def reconcile_totals(
     ``mismatch``. With ``keep_orphans``, child lines without a record give a ``no_order`` row.
     Anything but a match is a ``TransformError``.
     """
-    exact = f"decimal(38,{scale})"
+    if not isinstance(lines, str) and not (amount and on):
+        raise ValueError("a child table needs both `amount` and `on`")
+    if scale is None:
+        amounts = records.select(_amounts(lines, amount)[0]) if isinstance(lines, str) else lines.select(field(amount))
+        scale = max(_scale_of(records.select(field(total))), _scale_of(amounts))
+    # Spark gives up places beyond the sixth where a result could have more than 38 digits.
+    exact = f"decimal({38 if scale <= 6 else 37},{scale})"
     if isinstance(lines, str):
-        summed = _sum_nested(records, lines, amount, exact)
+        summed = _sum_nested(records, _amounts(lines, amount), exact)
         is_orphan = F.lit(False)
-    elif amount and on:
+    else:
         sums = _sum_children(lines, on, amount, exact)
         parents = records.withColumn("_is_parent", F.lit(True))
         summed = parents.join(sums, list(on), "full" if keep_orphans else "left")
         summed = summed.withColumn("line_count", F.zeroifnull(field("line_count")))
         is_orphan = F.isnull(field("_is_parent"))
-    else:
-        raise ValueError("a child table needs both `amount` and `on`")
 
     difference = field(total).cast(exact) - field("line_sum")
     is_off = F.coalesce(F.abs(difference) > F.lit(tolerance), F.lit(True))
@@ -55,8 +65,16 @@ def reconcile_totals(
     return computed_once(summed, results, keep=[name for name in summed.columns if name != "_is_parent"])
 
 
-def _sum_nested(records: DataFrame, lines: str, amount: str | None, exact: str) -> DataFrame:
-    amounts = field(lines) if amount is None else field(lines)[amount]
+def _amounts(lines: str, amount: str | None) -> Column:
+    return field(lines) if amount is None else field(lines)[amount]
+
+
+def _scale_of(one_column: DataFrame) -> int:
+    data_type = one_column.schema[0].dataType
+    return 0 if isinstance(data_type, T.IntegralType) else getattr(data_type, "scale", INEXACT_SCALE)
+
+
+def _sum_nested(records: DataFrame, amounts: Column, exact: str) -> DataFrame:
     count = F.zeroifnull(F.array_size(amounts))
     added = F.aggregate(amounts, F.lit(0).cast(exact), lambda so_far, each: (so_far + each.cast(exact)).cast(exact))
     return records.withColumns({"line_count": count, "line_sum": F.when(count > 0, added)})
@@ -64,5 +82,5 @@ def _sum_nested(records: DataFrame, lines: str, amount: str | None, exact: str)
 
 def _sum_children(lines: DataFrame, on: Sequence[str], amount: str, exact: str) -> DataFrame:
     count = F.count(F.lit(1))
-    line_sum = F.when(F.count(field(amount)) == count, F.sum(field(amount).cast(exact)))
+    line_sum = F.when(F.count(field(amount)) == count, F.sum(field(amount).cast(exact)).cast(exact))
     return lines.groupBy(*on).agg(count.alias("line_count"), line_sum.alias("line_sum"))
