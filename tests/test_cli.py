@@ -1,13 +1,15 @@
 """The command line, from a first run through a correction to its replay."""
 
 import json
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, write_tables
-from tidegate import DeadLetterQueue, KeyedTable
+from tidegate import Database, DeadLetterQueue, KeyedTable
 from tidegate.cli import main
+from tidegate.plans.source_runs import database_orders
 from tidegate.sources.extractors import FileExtractor
 from tidegate.sources.landed import read_fixed_width
 
@@ -48,3 +50,25 @@ def test_a_plugged_in_source_is_run_corrected_and_replayed(spark, tmp_path, caps
 def test_a_report_is_saved(spark, awkward_dir, tmp_path):
     assert main(["job", "plans.resumption.source_backlog", "--data", awkward_dir, "--save", f"{tmp_path}/out"]) == 0
     assert "pending" in spark.read.parquet(f"{tmp_path}/out").columns
+
+
+def test_sources_are_run_and_replayed_into_a_database(spark, tmp_path, capsys):
+    line = b" 1 new1.502025-03-01 10:00:00"
+    listing = {"file_id": 1, "source_name": "till", "file_path": "a.txt", "modified_at": datetime(2025, 3, 1)}
+    data = write_tables(
+        tmp_path / "data",
+        feed_sources=[{"source_name": "till", "extractor": "narrow"}],
+        landed_files=[{**listing, "file_bytes": line}],
+    )
+    database = Database(f"sqlite:///{tmp_path}/orders.db")
+    orders, sinks = database_orders(database), ["--data", data, "--database", database.url]
+    sinks += ["--dead-letters", f"{tmp_path}/queue"]
+    with closing(database.connect()) as connection:
+        connection.execute(f"CREATE TRIGGER shut BEFORE INSERT ON {orders.name} BEGIN SELECT raise(ABORT, 'no'); END")
+        assert main([*PLUGIN, "run", *sinks, "--checkpoints", f"{tmp_path}/checkpoints", "till"]) == 0
+        connection.execute("DROP TRIGGER shut")
+    assert "0 rows written, 1 records queued" in capsys.readouterr().out
+    for resolved in (1, 0):
+        assert main([*PLUGIN, "replay", *sinks, "--base-delay", "0.001"]) == 0
+        assert f"{resolved} entries resolved" in capsys.readouterr().out
+    assert_rows(orders.read(spark).select("order_id", "source_name", "replayed"), [(1, "till", True)])

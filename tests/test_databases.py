@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.support import assert_rows
-from tidegate import Database, DatabaseTable, JdbcTable, upsert_jdbc
+from tidegate import Database, DatabaseTable, DeadLetterQueue, JdbcTable, upsert_jdbc
 from tidegate.errors import LoadError
 from tidegate.operators.frames import as_struct
 
@@ -102,10 +102,27 @@ def test_rows_that_a_retried_task_staged_twice_are_merged_once(spark, frame, jdb
 
 
 def test_a_failed_merge_is_a_load_error_that_leaves_no_trace(spark, frame, jdbc_url):
-    table = JdbcTable(jdbc_url, "items", ["id"], text_length=4)
+    frame(SCHEMA).write.option("createTableColumnTypes", "note VARCHAR(4)").jdbc(jdbc_url, '"items"')
+    table = JdbcTable(jdbc_url, "items", ["id"])
     table.load(frame(SCHEMA, (1, 1, 1, "old")))
     with pytest.raises(LoadError):
         table.load(frame(SCHEMA, (1, 2, 2, "new"), (2, 2, 2, "far too long")))
     assert_rows(table.read(spark), [(1, 1, 1, "old")])
     tables = spark.read.jdbc(jdbc_url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
     assert_rows(tables, [("items",)])
+
+
+def test_long_text_is_stored_whole_and_a_refused_batch_is_queued(spark, frame, jdbc_url, tmp_path):
+    rows, queue = frame(SCHEMA, (1, 1, 1, "é" * 40_000), (2, 1, 1, None)), DeadLetterQueue(spark, tmp_path)
+    assert [upsert_jdbc(batch, jdbc_url, "items", ["id"], queue) for batch in (rows, rows.union(rows))] == [2, 2]
+    assert_rows(JdbcTable(jdbc_url, "items", ["id"]).read(spark), rows)
+    assert upsert_jdbc(rows, "jdbc:derby:memory:absent", "items", ["id"], queue) == 0
+    queued = queue.read().selectExpr("get_json_object(payload, '$.id')", "error_type")
+    assert_rows(queued, [("1", "LoadError"), ("2", "LoadError")])
+
+
+def test_decimal_versions_compare_as_numbers(spark, frame, database):
+    schema = "id BIGINT, version DECIMAL(20,2)"
+    table = created(database, schema, version=["version"])
+    versions = ("9.00", "10.00", "2.00", "100000000000000000.02", "100000000000000000.01")
+    assert [table.load(frame(schema, (1, Decimal(version)))).written for version in versions] == [1, 1, 0, 1, 0]

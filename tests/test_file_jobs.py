@@ -134,6 +134,10 @@ def test_mixed_sources_share_one_destination_and_one_queue(spark, data_dir, tmp_
         place = (order["source_name"], order["file_id"], order["number"]) if "number" in order else ()
         return order["last_seen"], place
 
+    customers = {order["order_id"]: order["customer_ref"] for order in read_rows(data_dir, "order_store")}
+    for record in records:
+        if extractors[record["source_name"]] == "fixed":
+            record["customer_ref"] = customers.get(record["order_id"])
     rivals = read_rows(data_dir, "order_store") + [record for record in records if not record["error"]]
     winners = {order["order_id"]: order for order in sorted(rivals, key=rank)}
     loaded = source_runs.ingest_mixed_sources(spark, data_dir, tmp_path).drop("record_key")

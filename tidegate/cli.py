@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.logs import LOGGER, log_to
-from tidegate.plans.source_runs import order_extractors, replay_sources, run_named_sources
+from tidegate.plans.source_runs import order_extractors, replay_into, replay_sources, run_named_sources, run_sources_into
 from tidegate.policies import RetryPolicy
 from tidegate.session import build_session
+from tidegate.sinks.database import Database
 from tidegate.sources.extractors import ExtractorRegistry
 
 
@@ -47,7 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
     sinks = argparse.ArgumentParser(add_help=False)
-    sinks.add_argument("--destination", required=True, help="folder that holds one table per source")
+    target = sinks.add_mutually_exclusive_group(required=True)
+    target.add_argument("--destination", help="folder that holds one table per source")
+    target.add_argument("--database", type=Database, metavar="URL", help="database that holds one table for all")
     sinks.add_argument("--dead-letters", required=True, help="folder of the dead-letter queue")
 
     add("extractors", _list_extractors)
@@ -76,8 +79,12 @@ def _list_extractors(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     """Resume sources from their checkpoints. Exits with 1 if any has an unknown extractor."""
-    folders = (options.destination, options.dead_letters, options.checkpoints)
-    report = run_named_sources(_session(), options.data, options.sources, *folders, _registry(options))
+    sinks = (options.database or options.destination, options.dead_letters, options.checkpoints)
+    if options.database:
+        summary = run_sources_into(_session(), options.data, options.sources, *sinks, _registry(options))
+        print(f"{summary.loaded} rows written, {summary.dead_lettered} records queued")
+        return 0
+    report = run_named_sources(_session(), options.data, options.sources, *sinks, _registry(options))
     report.show(len(options.sources), truncate=False)
     return 0 if report.where("outcome <> 'ok'").isEmpty() else 1
 
@@ -85,8 +92,9 @@ def _run(options: argparse.Namespace) -> int:
 def _replay(options: argparse.Namespace) -> int:
     """Retry the queued transient failures that are due."""
     policy = RetryPolicy(options.max_attempts, options.base_delay)
-    folders = (options.data, options.destination, options.dead_letters)
-    resolved = replay_sources(_session(), *folders, _registry(options), policy, options.error_type)
+    replay = replay_into if options.database else replay_sources
+    sinks = (options.database or options.destination, options.dead_letters)
+    resolved = replay(_session(), options.data, *sinks, _registry(options), policy, options.error_type)
     print(f"{resolved} entries resolved")
     return 0
 

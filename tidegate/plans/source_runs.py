@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tidegate.envelope import LINE, POSITION, SOURCE, field, healthy
 from tidegate.errors import TransformError, UnknownExtractorError, ValidationError
 from tidegate.logs import RunLog, new_run_id
 from tidegate.operators.failures import of_family
-from tidegate.operators.frames import fetch_small, literal_rows
+from tidegate.operators.frames import as_struct, fetch_steering, literal_rows
 from tidegate.operators.retries import due_entries, unresolved
 from tidegate.plans.configured import OPEN_SHAPED
 from tidegate.plans.ingest import ingest_together
@@ -37,16 +38,22 @@ from tidegate.plans.spec import RECORD_KEY, IngestSpec
 from tidegate.plans.summary import RunSummary
 from tidegate.policies import RetryPolicy
 from tidegate.session import run_together
+from tidegate.sinks.database import Database, DatabaseTable
 from tidegate.sinks.interfaces import Destination
 from tidegate.sinks.keyed import KeyedTable
+from tidegate.sinks.partial import KeepsStoredValues
 from tidegate.sinks.per_source import TablePerSource
 from tidegate.sources.extractors import Extraction, Extractor, ExtractorRegistry
-from tidegate.sources.tables import read_table
+from tidegate.sources.tables import STORED_ORDER, read_table
 
 REPORT_SCHEMA = (
     "source_name STRING, outcome STRING, extracted BIGINT, validation_errors BIGINT, "
     "transform_errors BIGINT, other_errors BIGINT, loaded BIGINT, duplicates BIGINT, new_checkpoint STRING"
 )
+DATABASE_SCHEMA = f"{STORED_ORDER}, note STRING, source_name STRING, record_id BIGINT, line_no BIGINT, replayed BOOLEAN"
+
+# A table's version is the whole rank of its records, so it does not matter which run brings which.
+_RANK = ("last_seen", "source_name", "position", "line_no")
 
 
 def order_extractors() -> ExtractorRegistry:
@@ -71,10 +78,11 @@ def run_named_sources(
     ``UnknownExtractorError`` and left unread. All others are read in one pass over their input.
     """
     outputs = Outputs(spark, destination_dir, dead_letter_dir, checkpoint_dir)
-    configured = _configured_extractors(spark, data_dir)
+    is_named = field("source_name").isin(list(sources))
+    configured = _configured_extractors(spark, data_dir, is_named)
     registry = registry or order_extractors()
     known = _with_known_extractor({name: configured.get(name) for name in sources}, registry)
-    tables = TablePerSource(spark, destination_dir, list(known), ORDER_KEY, ["last_seen"])
+    tables = TablePerSource(spark, destination_dir, list(known), ORDER_KEY, _RANK)
     spec = replace(_spec(tables, outputs), account_by_source=True)
 
     job_id = new_run_id()
@@ -86,7 +94,7 @@ def run_named_sources(
         extractions = _resume(spark, data_dir, known, registry, outputs)
         run_id = F.concat(F.lit(f"{job_id}-"), field(SOURCE))
         summaries = ingest_together(extractions, spec, run_id).by_source
-        stored = fetch_small(outputs.checkpoints.read(), "checkpoints")
+        stored = fetch_steering(outputs.checkpoints.read().where(is_named))
         reached = {row["source_name"]: row["saved_value"] for row in stored}
         for name, summary in summaries.items():
             summary.log_to(logs[name])
@@ -121,14 +129,64 @@ def replay_sources(
     outputs = Outputs(spark, destination_dir, dead_letter_dir)
     registry = registry or order_extractors()
     known = _with_known_extractor(_order_sources(spark, data_dir), registry)
-    spec = _spec(TablePerSource(spark, destination_dir, list(known), ORDER_KEY, ["last_seen"]), outputs)
-    queued = unresolved(outputs.dead_letters.read())
-    chosen = of_family(queued, error_family) if error_family else due_entries(queued, policy=policy)
-    resolved = 0
-    for extractor, is_own in _by_extractor(known, registry):
-        tried = replay(chosen.where(is_own), spec, extractor.fields, "coalesce(corrected_payload, payload)")
-        resolved += healthy(tried).count()
-    return resolved
+    spec = _spec(TablePerSource(spark, destination_dir, list(known), ORDER_KEY, _RANK), outputs)
+    return _replay_by_extractor(outputs, spec, _by_extractor(known, registry), policy, error_family)
+
+
+def database_orders(database: Database) -> DatabaseTable:
+    """The table ``source_orders``, created unless it exists. Sources never share one of its transactions."""
+    version = ["last_seen", "record_id", "line_no"]
+    orders = DatabaseTable(database, "source_orders", as_struct(DATABASE_SCHEMA), ORDER_KEY, version, ["source_name"])
+    orders.create()
+    return orders
+
+
+def run_sources_into(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[str],
+    database: Database,
+    dead_letter_dir: str,
+    checkpoint_dir: str,
+    registry: ExtractorRegistry | None = None,
+) -> RunSummary:
+    """Resume ``sources`` into ``database_orders``, which a first run fills from the stored orders.
+
+    Per order the latest ``last_seen`` wins, then the highest position, which is stored as ``record_id``.
+    The records behind a transaction that the database refuses are queued as ``LoadError`` for ``replay_into``.
+    A source whose extractor is not in ``registry`` is an ``UnknownExtractorError``, and nothing is run.
+    """
+    outputs, registry = Outputs(spark, None, dead_letter_dir, checkpoint_dir), registry or order_extractors()
+    configured = _configured_extractors(spark, data_dir, field("source_name").isin(list(sources)))
+    extractors = {name: configured.get(name) for name in sources}
+    for name in extractors.values():
+        registry.resolve(name)
+    orders = database_orders(database)
+    if outputs.is_first_run():
+        stored = read_table(spark, data_dir, "order_store").withColumn("replayed", F.lit(False))
+        orders.load(stored.to(orders.schema)).require_whole()
+    with RunLog(extractor=",".join(sorted(set(extractors.values())))).running() as run:
+        extractions = _resume(spark, data_dir, extractors, registry, outputs)
+        summary = ingest_together(extractions, _database_spec(orders, outputs, replayed=False), run.run_id)
+        summary.log_to(run)
+    return summary
+
+
+def replay_into(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database,
+    dead_letter_dir: str,
+    registry: ExtractorRegistry | None = None,
+    policy: RetryPolicy = RetryPolicy(),
+    error_family: str | None = None,
+    as_of: datetime | None = None,
+) -> int:
+    """Like ``replay_sources``, for what ``run_sources_into`` queued. The rows that it writes are ``replayed``."""
+    outputs, registry = Outputs(spark, None, dead_letter_dir), registry or order_extractors()
+    known = _with_known_extractor(_order_sources(spark, data_dir), registry)
+    spec = _database_spec(database_orders(database), outputs, replayed=True)
+    return _replay_by_extractor(outputs, spec, _by_extractor(known, registry), policy, error_family, as_of)
 
 
 def run_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -138,7 +196,7 @@ def run_sources(spark: SparkSession, data_dir: str, output: str | None = None) -
     report = run_named_sources(
         spark,
         data_dir,
-        sources=sorted(row["source_name"] for row in fetch_small(found, "sources")),
+        sources=sorted(row["source_name"] for row in fetch_steering(found)),
         destination_dir=outputs.destination,
         dead_letter_dir=outputs.path("dead_letters"),
         checkpoint_dir=outputs.path("checkpoints"),
@@ -152,29 +210,47 @@ def ingest_mixed_sources(spark: SparkSession, data_dir: str, output: str | None
 
     The table starts as the stored orders. ``source_name`` tells which source last wrote a row and is
     null for untouched rows. Equal versions are decided by source name, then by place in the source.
-    A winner replaces the whole row, so one from a format without customers leaves ``customer_ref`` null.
+    A winner from a format without customers leaves the stored ``customer_ref`` as it is.
     """
     outputs = Outputs(spark, output)
-    orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen", "source_name"])
-    stored = read_table(spark, data_dir, "order_store")
-    orders.initialize(with_order_key(stored.selectExpr("*", "CAST(NULL AS STRING) AS source_name")))
+    orders = KeyedTable(spark, outputs.destination, ORDER_KEY, _RANK)
+    ranked = as_struct(f"{STORED_ORDER}, source_name STRING, position BIGINT, line_no BIGINT")
+    orders.initialize(with_order_key(read_table(spark, data_dir, "order_store").to(ranked)))
+    spec = _spec(KeepsStoredValues(orders, {"customer_ref": "has_customer"}), outputs, "has_customer")
 
     registry = order_extractors()
     known = _with_known_extractor(_order_sources(spark, data_dir), registry)
     with RunLog(extractor=",".join(sorted(set(known.values())))).running() as run:
         extractions = _resume(spark, data_dir, known, registry, outputs)
-        ingest_together(extractions, _spec(orders, outputs), run.run_id).log_to(run)
+        ingest_together(extractions, spec, run.run_id).log_to(run)
     return orders.read().select("order_id", RECORD_KEY, *STORED_FIELDS[1:], "source_name")
 
 
-def _configured_extractors(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    rows = fetch_small(read_table(spark, data_dir, "feed_sources"), "configured sources")
-    return {row["source_name"]: row["extractor"] for row in rows}
+def _configured_extractors(spark: SparkSession, data_dir: str, wanted: Column) -> dict[str, str]:
+    sources = read_table(spark, data_dir, "feed_sources").where(wanted).select("source_name", "extractor")
+    return {row["source_name"]: row["extractor"] for row in fetch_steering(sources)}
 
 
 def _order_sources(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    configured = _configured_extractors(spark, data_dir)
-    return {source: name for source, name in configured.items() if name != OPEN_SHAPED}
+    return _configured_extractors(spark, data_dir, field("extractor") != OPEN_SHAPED)
+
+
+def _replay_by_extractor(
+    outputs: Outputs,
+    spec: IngestSpec,
+    extractors: Sequence[tuple[Extractor, Column]],
+    policy: RetryPolicy,
+    error_family: str | None,
+    as_of: datetime | None = None,
+) -> int:
+    queued = unresolved(outputs.dead_letters.read())
+    chosen = of_family(queued, error_family) if error_family else due_entries(queued, as_of, policy)
+    resolved = 0
+    for extractor, is_own in extractors:
+        if not chosen.where(is_own).isEmpty():
+            tried = replay(chosen.where(is_own), spec, extractor.fields, "coalesce(corrected_payload, payload)")
+            resolved += healthy(tried).count()
+    return resolved
 
 
 def _by_extractor(extractors: Mapping[str, str], registry: ExtractorRegistry) -> list[tuple[Extractor, Column]]:
@@ -215,13 +291,19 @@ def _resume(
     return run_together(spark, *[partial(extract, *each) for each in _by_extractor(extractors, registry)])
 
 
-def _spec(destination: Destination, outputs: Outputs) -> IngestSpec:
-    columns = [*STORED_FIELDS, f"{SOURCE} AS source_name"]
-    return order_spec(destination, outputs, columns, (SOURCE, POSITION, LINE), _judge_any_format)
+def _spec(destination: Destination, outputs: Outputs, *more: str) -> IngestSpec:
+    columns = [*STORED_FIELDS, f"{SOURCE} AS source_name", f"bigint({POSITION}) AS position", f"{LINE} AS line_no"]
+    return order_spec(destination, outputs, [*columns, *more], (SOURCE, POSITION, LINE), _judge_any_format)
+
+
+def _database_spec(orders: DatabaseTable, outputs: Outputs, replayed: bool) -> IngestSpec:
+    lineage = [f"{SOURCE} AS source_name", f"{POSITION} AS record_id", f"{LINE} AS line_no"]
+    columns = [*STORED_FIELDS, "note", *lineage, f"{replayed} AS replayed"]
+    return order_spec(orders, outputs, columns, (POSITION, LINE), _judge_any_format)
 
 
 def _judge_any_format(records: DataFrame) -> DataFrame:
     """Judge orders, and add the columns that not every format has."""
-    blanks = {"customer_ref": "CAST(NULL AS STRING)", LINE: "CAST(NULL AS BIGINT)"}
-    lacking = {name: F.expr(blank) for name, blank in blanks.items() if name not in records.columns}
-    return judge_orders(records).withColumns(lacking)
+    blanks = {"customer_ref": "string", "note": "string", LINE: "bigint"}
+    lacking = {name: F.lit(None).cast(kind) for name, kind in blanks.items() if name not in records.columns}
+    return judge_orders(records).withColumns({**lacking, "has_customer": F.lit("customer_ref" not in lacking)})

@@ -14,6 +14,8 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from decimal import Decimal
+from functools import cache
 from itertools import groupby, islice
 from types import ModuleType
 from typing import Any
@@ -35,6 +37,7 @@ from tidegate.storage import materialize
 _SQLITE_URL = "sqlite:///"
 _POSTGRES_URL = re.compile(r"postgres(?:ql)?(?:\+\w+)?://")
 _SQLITE_LOCK_WAIT_S = 600
+_PARAMETERS_PER_STATEMENT = 2000
 
 _POSTGRES_TYPES = {
     "string": "TEXT",
@@ -85,6 +88,7 @@ class Database:
         path = self.url.removeprefix(_SQLITE_URL)
         connection = self.client.connect(path, timeout=_SQLITE_LOCK_WAIT_S, isolation_level="IMMEDIATE")
         connection.execute("PRAGMA synchronous = NORMAL")
+        connection.create_collation("as_decimal", lambda left, right: int(Decimal(left).compare(Decimal(right))))
         return connection
 
     def roll_back(self, connection: Any) -> Any:
@@ -119,7 +123,8 @@ class Database:
 class DatabaseTable:
     """A database table with a primary key. A stored row that is higher in ``version`` stays.
 
-    Every write is an upsert, so a task that Spark runs again leaves the same rows behind.
+    Every write is an upsert, so a task that Spark runs again leaves the same rows behind. Rows that differ
+    in ``batch_by`` never share a transaction, so what is refused for one of them costs the others nothing.
     """
 
     database: Database
@@ -127,6 +132,7 @@ class DatabaseTable:
     schema: T.StructType
     keys: Sequence[str]
     version: Sequence[str] = ()
+    batch_by: Sequence[str] = ()
 
     def create(self, checks: Sequence[str] = ()) -> None:
         """Create the table unless it exists. ``checks`` are SQL conditions that rows must meet."""
@@ -144,8 +150,9 @@ class DatabaseTable:
         # Keys are unique and sorted, so every evaluation cuts the same transactions.
         arranged = (
             batch.repartition(self._connections(batch.sparkSession), *self.keys)
-            .sortWithinPartitions(*self.keys)
+            .sortWithinPartitions(*self.batch_by, *self.keys)
             .selectExpr("*", f"monotonically_increasing_id() DIV {self.database.batch_size} AS _batch")
+            .withColumn("_batch", F.xxhash64("_batch", *self.batch_by))
         )
         receipts = self._send(arranged)
         written, refusals = receipts.agg(F.sum("written"), F.count("refusal")).first()
@@ -155,7 +162,7 @@ class DatabaseTable:
         return LoadReport(written, refused=materialize(refused.select(*self.keys, "refusal")))
 
     def load_batches(self, rows: DataFrame, batch_column: str) -> DataFrame:
-        """Upsert each numbered batch whole or not at all, carrying on past those that fail.
+        """Upsert each numbered batch (one row per key) whole or not at all, carrying on past those that fail.
 
         Returns one row per batch with the rows it has ``written`` and, if it failed, the ``refusal``.
         """
@@ -167,7 +174,7 @@ class DatabaseTable:
         return self._send(arranged).withColumnRenamed("_batch", batch_column)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, fetched by executors in even ranges of the first key column."""
+        """The table's rows, fetched by executors in ranges of the first key column."""
         ship_package(spark)
         cuts = self._cuts(self._connections(spark))
         ranges = list(zip([None, *cuts], [*cuts, None]))
@@ -179,16 +186,19 @@ class DatabaseTable:
 
         return spark.range(len(ranges), numPartitions=len(ranges)).mapInArrow(fetch, self.schema)
 
-    def upsert_statement(self) -> str:
-        """The SQL that inserts a row, or updates the stored one unless that is newer."""
+    def upsert_statement(self, rows: int = 1) -> str:
+        """The SQL that inserts so many rows, or updates the stored ones unless those are newer."""
         names = self.schema.names
         offered = {name: f"excluded.{identifier(name)}" for name in names}
         updates = ", ".join(f"{identifier(name)} = {offered[name]}" for name in names)
+        values = ", ".join([f"({self.database.placeholders(len(names))})"] * rows)
         statement = (
-            f"INSERT INTO {self._table} AS stored ({column_list(names)})"
-            f" VALUES ({self.database.placeholders(len(names))})"
+            f"INSERT INTO {self._table} AS stored ({column_list(names)}) VALUES {values}"
             f" ON CONFLICT ({column_list(self.keys)}) DO UPDATE SET {updates}"
         )
+        if self.database.is_embedded:
+            decimals = [column.name for column in self.schema if isinstance(column.dataType, T.DecimalType)]
+            offered |= {name: f"{offered[name]} COLLATE as_decimal" for name in decimals}
         if self.version:
             statement += f" WHERE {not_older(offered, 'stored', self.version)}"
         return statement
@@ -213,14 +223,17 @@ class DatabaseTable:
             yield pa.RecordBatch.from_pylist(some, _RECEIPT)
 
     def _transactions(self, rows: Iterable[tuple]) -> Iterator[dict[str, Any]]:
-        statement, connection = self.upsert_statement(), None
+        statement, connection = cache(self.upsert_statement), None
+        per_statement = max(1, _PARAMETERS_PER_STATEMENT // len(self.schema))
         try:
             for number, members in groupby(rows, key=lambda row: row[0]):
                 try:
                     connection = connection or self.database.connect()
+                    receipt = {"written": 0}
                     with closing(connection.cursor()) as cursor:
-                        cursor.executemany(statement, (row[1:] for row in members))
-                        receipt = {"written": cursor.rowcount}
+                        while some := list(islice(members, per_statement)):
+                            cursor.execute(statement(len(some)), [value for row in some for value in row[1:]])
+                            receipt["written"] += cursor.rowcount
                     connection.commit()
                 except self.database.client.Error as error:
                     if not self.database.is_refusal(error):
@@ -241,6 +254,10 @@ class DatabaseTable:
         """Key values that divide the table into at most ``parts`` ranges, read from its index."""
         key = identifier(self.keys[0])
         with closing(self.database.connect()) as connection:
+            if isinstance(self.schema[self.keys[0]].dataType, T.IntegralType):
+                ends = f"SELECT (SELECT min({key}) FROM {self._table}), (SELECT max({key}) FROM {self._table})"
+                low, high = connection.execute(ends).fetchone()
+                return [] if low is None else sorted({low + (high - low) * nth // parts for nth in range(1, parts)})
             (rows,) = connection.execute(f"SELECT count(*) FROM {self._table}").fetchone()
             step = max(math.ceil(rows / parts), self.database.batch_size)
             nth = f"SELECT {key} FROM {self._table} ORDER BY {key} LIMIT 1 OFFSET "
