@@ -61,8 +61,9 @@ def test_a_second_run_changes_nothing(run, outputs, job):
     assert first == second and first[1]
 
 
-def test_the_main_job_queues_its_rejects_and_checkpoints_every_source(run, outputs, awkward_dir):
+def test_the_main_job_queues_its_rejects_and_checkpoints_every_source(run, outputs, awkward_dir, events):
     run(order_loads.ingest_orders)
+    assert [event["rejected"] for event in events("records_rejected")] == [failures(outputs).count()]
     assert_matches_sql(failures(outputs), FEED_FAILURES, awkward_dir)
     heads = run_sql("SELECT source_name, max(record_id)::VARCHAR FROM order_feed GROUP BY ALL", awkward_dir)
     assert_rows(saved(outputs).items(), heads.to_pylist())
@@ -117,10 +118,11 @@ def test_after_an_outage_only_permanent_failures_stay_open(run, outputs, awkward
     assert_matches_sql(resolved.select("position"), refused, awkward_dir)
 
 
-def test_a_replay_settles_the_entries_it_takes_and_no_others(run, outputs, awkward_dir):
+def test_a_replay_settles_the_entries_it_takes_and_no_others(spark, run, outputs, awkward_dir):
     outcomes = {row["dlq_id"]: row for row in dicts(run(queue_replays.replay_dead_letters))}
     before = {row.pop("dlq_id"): row for row in read_rows(awkward_dir, "dead_letters")}
-    entries = dicts(outputs.dead_letters.read())
+    assert_rows(outputs.dead_letters.read().select("position"), zip(outcomes))
+    entries = dicts(queue_replays.current_entries(spark, awkward_dir, outputs).distinct())
     assert len(entries) == len(before)
     for entry in entries:
         original, tried = before[entry["position"]], outcomes.get(entry["position"])

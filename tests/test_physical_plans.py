@@ -2,11 +2,11 @@
 
 import pytest
 
-from tests.support import physical_plan, settings
-from tidegate.plans import order_versions, queue_reports
+from tests.support import physical_plan, sample_tables, settings
+from tidegate.plans import file_extracts, order_versions, queue_reports
 from tidegate.plans.orders import judge_orders
 from tidegate.plans.source_runs import order_extractors
-from tidegate.sources.tables import read_table
+from tidegate.sources.tables import SPREAD_SETTING, read_table
 
 
 @pytest.fixture(autouse=True)
@@ -29,7 +29,25 @@ def test_an_audit_reads_only_what_it_needs_and_parses_each_value_once(spark, sam
     assert plan.count("[0-9]{1,18}") == 1
 
 
-@pytest.mark.parametrize("job", [order_versions.destination_audit, queue_reports.dlq_review_sample])
+@pytest.mark.parametrize("job", [order_versions.destination_audit, queue_reports.dlq_sample_picks])
 def test_groups_are_cut_down_before_the_shuffle(spark, sample_dir, job):
     steps = physical_plan(job(spark, sample_dir)).splitlines()
     assert any("WindowGroupLimit" in step and step.endswith("Partial") for step in steps)
+
+
+def test_a_sample_is_ranked_without_its_payloads(spark, sample_dir):
+    assert "payload" not in physical_plan(queue_reports.dlq_sample_picks(spark, sample_dir))
+    assert "BroadcastHashJoin" in physical_plan(queue_reports.dlq_review_sample(spark, sample_dir))
+
+
+@pytest.mark.parametrize("job", [file_extracts.decode_files, file_extracts.extract_csv_records])
+def test_files_are_not_parsed_again_for_the_result(spark, sample_dir, job):
+    assert "FileScan" not in physical_plan(job(spark, sample_dir))
+
+
+def test_a_table_is_spread_only_on_request_whatever_its_size(spark):
+    asking = spark.newSession()
+    asking.conf.set(SPREAD_SETTING, 3)
+    for folder in map(sample_tables, ("sf0.001", "sf0.1")):
+        assert "Exchange" not in physical_plan(read_table(spark, folder, "order_feed", spread=True))
+        assert "RoundRobinPartitioning(3)" in physical_plan(read_table(asking, folder, "order_feed", spread=True))

@@ -26,6 +26,7 @@ HOT_SHARE = 0.0015
 HOT_VALUES_TRACKED = 10_000
 HOT_CANDIDATES = 1000
 HOT_FIELDS = ("order_id", "customer_ref")
+SKETCH_MERGERS = 512
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +62,22 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find raw order ids and customers that flood the feed, in one pass with frequent-item sketches."""
-    sketches = [
-        F.expr(f"approx_top_k({name}, {HOT_CANDIDATES}, {HOT_VALUES_TRACKED}) AS {name}")
+    """Find raw order ids and customers that flood the feed, in one pass with frequent-item sketches.
+
+    The scan tasks' sketches are merged in two levels, so no task receives them all.
+    """
+    sketches = [f"approx_top_k_accumulate({name}, {HOT_VALUES_TRACKED}) AS {name}" for name in HOT_FIELDS]
+    estimates = [
+        f"approx_top_k_estimate(approx_top_k_combine({name}, {HOT_VALUES_TRACKED}), {HOT_CANDIDATES}) AS {name}"
         for name in HOT_FIELDS
     ]
     return (
         read_table(spark, data_dir, "order_feed")
-        .agg(F.count("*").alias("all_rows"), *sketches)
+        .selectExpr(*HOT_FIELDS, f"spark_partition_id() % {SKETCH_MERGERS} AS merger")
+        .groupBy("merger")
+        .agg(F.count("*").alias("rows"), *map(F.expr, sketches))
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("all_rows"), *map(F.expr, estimates))
         .unpivot("all_rows", list(HOT_FIELDS), "field_name", "candidates")
         .selectExpr("all_rows", "field_name", "inline(candidates) AS (field_value, approx_rows)")
         .where(f"field_value IS NOT NULL AND approx_rows > {HOT_SHARE} * all_rows")

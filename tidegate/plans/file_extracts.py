@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.envelope import ERROR, LINE, POSITION, RAW_BYTES, RAW_TEXT, SOURCE, SOURCE_REF, field, healthy
 from tidegate.functions.charsets import has_utf16_mark
+from tidegate.operators.failures import without_healthy_payloads
 from tidegate.operators.frames import broadcast_if_small
 from tidegate.plans.orders import CSV_FIELDS, FIXED_WIDTH_FILES, FIXED_WIDTHS
 from tidegate.plans.outputs import Outputs
@@ -16,6 +17,7 @@ from tidegate.sources.extractors import ExtractorRegistry
 from tidegate.sources.files import extract
 from tidegate.sources.pickup import find_redeliveries
 from tidegate.sources.tables import SCHEMAS, read_table, table_path
+from tidegate.storage import materialize
 
 _FILE_ID = f"{POSITION} AS file_id"
 _LINE_NO = f"{LINE} AS line_no"
@@ -35,7 +37,7 @@ def decode_files(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Files that cannot be reached or decoded are queued with their path and their original bytes.
     """
-    decoded = landed.read_text(read_table(spark, data_dir, "landed_files"))
+    decoded = materialize(landed.read_text(read_table(spark, data_dir, "landed_files")))
     Outputs(spark, output).queue_failures(decoded)
     return decoded.selectExpr(
         _FILE_ID, "encoding", "text AS decoded_text", "bigint(length(text)) AS char_count", _ERROR_TYPE
@@ -62,7 +64,7 @@ def extract_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_csv_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read CSV files into raw text records. Broken records and files are flagged, and queued."""
     files = read_table(spark, data_dir, "landed_files", spread=True).where("file_format = 'csv'")
-    records = landed.read_csv(files, CSV_FIELDS)
+    records = materialize(without_healthy_payloads(landed.read_csv(files, CSV_FIELDS)))
     Outputs(spark, output).queue_failures(records)
     return records.selectExpr(_FILE_ID, f"{LINE} AS record_no", *CSV_FIELDS, _ERROR_TYPE)
 

@@ -13,6 +13,7 @@ from tidegate.envelope import ERROR, error_causes, error_type, field, healthy
 from tidegate.errors import TransformError, TransientError, ValidationError
 from tidegate.functions.text import clean_code, collapse_whitespace, empty_to_null
 from tidegate.operators.failures import classify_failures, without_healthy_payloads
+from tidegate.operators.failures import without_healthy_payloads
 from tidegate.operators.frames import rollup_with_total
 from tidegate.operators.reconciliation import reconcile_totals
 from tidegate.operators.transformation import check_rules, transform
@@ -50,7 +51,8 @@ def transform_orders(spark: SparkSession, data_dir: str, output: str | None = No
 
     An order left without a status is marked ``TransformError``. Invalid records are queued.
     """
-    validated = validate_fields(feed_records(read_table(spark, data_dir, "order_feed", spread=True)))
+    records = feed_records(read_table(spark, data_dir, "order_feed", spread=True))
+    validated = materialize(without_healthy_payloads(validate_fields(records)))
     Outputs(spark, output).queue_failures(validated)
 
     codes = F.transform(F.expr("coalesce(line_items.sku, array())"), clean_code)

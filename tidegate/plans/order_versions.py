@@ -24,6 +24,7 @@ from tidegate.plans.orders import (
     with_order_key,
 )
 from tidegate.sources.tables import read_table
+from tidegate.storage import materialize
 
 WIDE_KEY = ("order_id", "customer_ref", "ship_date", "gift", "total", "last_seen", "weight_kg")
 CONTENT_FIELDS = ("customer_ref", "status", "total")
@@ -71,7 +72,7 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find versions of an order that came with different contents, so that only a tie-break decides."""
-    records = (
+    records = materialize(
         readable_orders(spark, data_dir)
         .withColumn("status", clean_code(field("status")))
         .select("record_id", "source_name", *VERSION_FIELDS, *CONTENT_FIELDS)

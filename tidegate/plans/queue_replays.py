@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegate.envelope import ERROR, POSITION, field
 from tidegate.errors import DecodingError, LoadError, ValidationError
+from tidegate.operators.deduplication import latest_per_key
 from tidegate.operators.failures import PERMANENT, classify_failures, of_family
 from tidegate.operators.retries import ENTRY, due_entries, unresolved
 from tidegate.operators.transformation import check_rules
@@ -25,7 +26,6 @@ from tidegate.plans.queue_reports import latest_failure_time
 from tidegate.plans.replay import drain, replay, retryable
 from tidegate.plans.spec import RECORD_KEY, IngestSpec
 from tidegate.policies import RetryPolicy
-from tidegate.session import run_together
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sources.tables import RAW_ORDER, read_table
 
@@ -54,6 +54,16 @@ def as_queue_entries(dead_letters: DataFrame) -> DataFrame:
     )
 
 
+def current_entries(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """The ``dead_letters`` table, copies included, with the changes that replays have stored laid over it.
+
+    The table is read where it lies. The queue in ``outputs`` holds only the entries that were tried since.
+    """
+    stored = as_queue_entries(read_table(spark, data_dir, "dead_letters"))
+    changed = outputs.dead_letters.read()
+    return changed.unionByName(stored.join(changed, "entry_id", "left_anti"))
+
+
 def replay_dead_letters(
     spark: SparkSession, data_dir: str, output: str | None = None, policy: RetryPolicy = RetryPolicy()
 ) -> DataFrame:
@@ -63,12 +73,12 @@ def replay_dead_letters(
     type. Permanent failures are left alone.
     """
     outputs = Outputs(spark, output)
-    queued, orders = _open_queue_and_orders(spark, data_dir, outputs)
+    queued, orders = current_entries(spark, data_dir, outputs), _open_orders(spark, data_dir, outputs)
     error_types = read_table(spark, data_dir, "error_types")
-    due = due_entries(queued, latest_failure_time(queued), policy, error_types)
+    due = _once(due_entries(queued, latest_failure_time(queued), policy, error_types))
     tried = replay(due, order_spec(orders, outputs, [*STORED_FIELDS, _DLQ_ID]), RAW_ORDER)
 
-    written = orders.read().selectExpr("dlq_id", "true AS is_stored")
+    written = orders.read_around(tried).where("dlq_id IS NOT NULL").selectExpr("dlq_id", "true AS is_stored")
     return with_order_key(tried.join(written, "dlq_id", "left")).selectExpr(
         "dlq_id",
         f"coalesce({ERROR}.type, IF(is_stored, 'loaded', 'superseded')) AS outcome",
@@ -88,8 +98,8 @@ def replay_corrected_records(spark: SparkSession, data_dir: str, output: str | N
         return judge_orders(records.where(f"NOT {ERROR}.type <=> '{DecodingError.__name__}'"))
 
     outputs = Outputs(spark, output)
-    queued, orders = _open_queue_and_orders(spark, data_dir, outputs)
-    corrected = unresolved(queued).where("corrected_payload IS NOT NULL")
+    queued, orders = current_entries(spark, data_dir, outputs), _open_orders(spark, data_dir, outputs)
+    corrected = _once(unresolved(queued).where("corrected_payload IS NOT NULL"))
     spec = order_spec(orders, outputs, [*STORED_FIELDS, _DLQ_ID], stages=judge_corrections)
     replay(corrected, spec, RAW_ORDER, payload="corrected_payload")
     return orders.read().select("order_id", "status", "total", "last_seen", "dlq_id")
@@ -120,8 +130,8 @@ def replay_after_rule_change(
     Every entry that now passes is written to the table ``recovered`` and resolved.
     """
     outputs = Outputs(spark, output)
-    queued = unresolved(_open_queue(spark, data_dir, outputs))
-    chosen = of_family(queued, error_family, read_table(spark, data_dir, "error_types"))
+    queued = unresolved(current_entries(spark, data_dir, outputs))
+    chosen = _once(of_family(queued, error_family, read_table(spark, data_dir, "error_types")))
     recovered = KeyedTable(spark, outputs.path("recovered"), ["dlq_id"])
     spec = order_spec(recovered, outputs, [_DLQ_ID, *STORED_FIELDS], stages=judge_orders_leniently)
     # Read as empty text, a lost payload stays a permanent failure instead of turning transient.
@@ -156,7 +166,7 @@ def replay_until_settled(
         dead_letters=outputs.dead_letters,
     )
     error_types = read_table(spark, data_dir, "error_types")
-    taken = retryable(_open_queue(spark, data_dir, outputs), policy, error_types)
+    taken = _once(retryable(current_entries(spark, data_dir, outputs), policy, error_types))
     drain(taken, spec, FEED_FIELDS, policy)
 
     state = f"""CASE WHEN resolved_at IS NOT NULL THEN 'recovered'
@@ -168,15 +178,12 @@ def replay_until_settled(
     return ended.selectExpr("position AS dlq_id", state, tries, "attempts", "error_type", "failed_at")
 
 
-def _open_queue(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
-    """The stored queue, after taking in any entries of the input table that it lacks."""
-    outputs.dead_letters.send(as_queue_entries(read_table(spark, data_dir, "dead_letters")))
-    return outputs.dead_letters.read()
+def _once(entries: DataFrame) -> DataFrame:
+    return latest_per_key(entries, ["entry_id"], ["attempts"])
 
 
-def _open_queue_and_orders(spark: SparkSession, data_dir: str, outputs: Outputs) -> tuple[DataFrame, KeyedTable]:
+def _open_orders(spark: SparkSession, data_dir: str, outputs: Outputs) -> KeyedTable:
     orders = KeyedTable(spark, outputs.destination, ORDER_KEY, ["last_seen"])
     stored = read_table(spark, data_dir, "order_store")
-    start = with_order_key(stored.selectExpr("*", "CAST(NULL AS BIGINT) AS dlq_id"))
-    queued, _ = run_together(spark, lambda: _open_queue(spark, data_dir, outputs), lambda: orders.initialize(start))
-    return queued, orders
+    orders.initialize(with_order_key(stored.selectExpr("*", "CAST(NULL AS BIGINT) AS dlq_id")))
+    return orders

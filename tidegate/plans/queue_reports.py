@@ -9,6 +9,7 @@ from tidegate.envelope import field, healthy
 from tidegate.functions.text import message_pattern
 from tidegate.operators.decoding import quarantine_corrupt
 from tidegate.operators.failures import TRANSIENT, classify_failures
+from tidegate.operators.frames import broadcast_if_small
 from tidegate.operators.retries import schedule_retries, unresolved
 from tidegate.operators.skew import with_looked_up
 from tidegate.plans.orders import ORDER_KEY, VERSION_FIELDS, validate_fields
@@ -80,19 +81,21 @@ def dlq_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumn("backlog", F.sum(F.expr("opened - closed")).over(so_far))
 
 
-def dlq_review_sample(spark: SparkSession, data_dir: str, per_group: int = 5) -> DataFrame:
-    """A repeatable sample of open entries from every source and error type, drawn by hash of the id."""
+def dlq_sample_picks(spark: SparkSession, data_dir: str, per_group: int = 5) -> DataFrame:
+    """The ids of a repeatable sample of open entries from every source and error type, drawn by their hash."""
     group = ["source_name", "error_type"]
-    entries = unresolved(read_table(spark, data_dir, "dead_letters"))
+    entries = unresolved(read_table(spark, data_dir, "dead_letters")).select("dlq_id", *group).distinct()
     by_hash = Window.partitionBy(*group).orderBy(F.expr("sha2(string(dlq_id), 256)"))
-    picks = (
-        entries.select("dlq_id", *group, "payload")
-        .distinct()
-        .withColumn("pick_no", F.row_number().over(by_hash))
-        .where(field("pick_no") <= per_group)
-    )
-    sizes = entries.groupBy(*group).agg(F.expr("count(DISTINCT dlq_id) AS group_size"))
-    return picks.join(sizes, group).select("dlq_id", *group, "pick_no", "group_size", "payload")
+    picks = entries.withColumn("pick_no", F.row_number().over(by_hash)).where(field("pick_no") <= per_group)
+    sizes = entries.groupBy(*group).agg(F.expr("count(*) AS group_size"))
+    return picks.join(sizes, group).select("dlq_id", *group, "pick_no", "group_size")
+
+
+def dlq_review_sample(spark: SparkSession, data_dir: str, per_group: int = 5) -> DataFrame:
+    """``dlq_sample_picks`` with their payloads, for a person to inspect. No other payload is shuffled."""
+    picks = dlq_sample_picks(spark, data_dir, per_group)
+    payloads = read_table(spark, data_dir, "dead_letters").select("dlq_id", "payload")
+    return payloads.join(broadcast_if_small(picks), "dlq_id").select(*picks.columns, "payload").distinct()
 
 
 def dlq_obsolete_entries(spark: SparkSession, data_dir: str) -> DataFrame:

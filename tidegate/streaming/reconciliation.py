@@ -10,7 +10,7 @@ from tidegate.operators.frames import combine
 from tidegate.operators.reconciliation import reconcile_totals
 from tidegate.plans.orders import LINE_KEY, LINE_VERSION, ORDER_KEY, STAGED_VERSION, current_lines
 from tidegate.plans.outputs import Outputs
-from tidegate.session import run_together
+from tidegate.session import cached, run_together
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sources.tables import follow_table
 from tidegate.streaming.runner import start_stream, wait_for
@@ -38,9 +38,13 @@ class TotalReconciliation:
         """Start or resume the job on a stream of staged orders and a stream of order lines."""
         totals = orders.select("order_id", "total", *STAGED_VERSION)
         both = combine([totals, lines.select(*LINE_KEY, "amount", *LINE_VERSION)])
-        return [start_stream(both, self._reconcile, self.outputs.path("progress"), every)]
+        return [start_stream(both, self._take, self.outputs.path("progress"), every)]
 
-    def _reconcile(self, arrived: DataFrame, label: str) -> None:
+    def _take(self, arrived: DataFrame, label: str) -> None:
+        with cached(arrived):
+            self._reconcile(arrived)
+
+    def _reconcile(self, arrived: DataFrame) -> None:
         totals = latest_per_key(arrived.where("stage_id IS NOT NULL"), ORDER_KEY, STAGED_VERSION)
         run_together(
             arrived.sparkSession,
