@@ -1,6 +1,6 @@
 """Reliable ingestion on PySpark: every record is loaded once, superseded, or queued with a reason."""
 
-from tidegate.envelope import failed, healthy
+from tidegate.envelope import failed, healthy, keep_raw_fields
 from tidegate.operators.decoding import decode_fallback, quarantine_corrupt
 from tidegate.operators.deduplication import deduplicate
 from tidegate.operators.failures import classify_failures, dead_letter
@@ -17,6 +17,7 @@ from tidegate.plans.ingest import ingest
 from tidegate.plans.replay import replay
 from tidegate.plans.spec import IngestSpec
 from tidegate.plans.summary import RunSummary
+from tidegate.plans.user_loads import load_through
 from tidegate.policies import OutagePolicy, RetryPolicy
 from tidegate.session import build_session
 from tidegate.sinks.catalog import CatalogTable
@@ -26,8 +27,8 @@ from tidegate.sinks.dead_letters import DeadLetterQueue
 from tidegate.sinks.jdbc import JdbcTable, upsert_jdbc
 from tidegate.sinks.keyed import KeyedTable
 from tidegate.sinks.partitioned import PartitionedTable
-from tidegate.sources.extractors import Extraction, ExtractorRegistry
-from tidegate.sources.files import extract, list_files
+from tidegate.sources.extractors import Extraction, ExtractorRegistry, as_raw_records
+from tidegate.sources.files import extract, extract_stream, list_files, watch_files
 from tidegate.streaming.ingest import ingest_stream
 
 __all__ = [
@@ -47,6 +48,7 @@ __all__ = [
     "RetryPolicy",
     "RunSummary",
     "apply_user_stage",
+    "as_raw_records",
     "build_session",
     "check_rules",
     "classify_failures",
@@ -55,13 +57,16 @@ __all__ = [
     "deduplicate",
     "due_entries",
     "extract",
+    "extract_stream",
     "failed",
     "healthy",
     "idempotency_key",
     "incremental_extract",
     "ingest",
     "ingest_stream",
+    "keep_raw_fields",
     "list_files",
+    "load_through",
     "next_checkpoint",
     "quarantine_corrupt",
     "reconcile_totals",
@@ -70,4 +75,5 @@ __all__ = [
     "upsert",
     "upsert_jdbc",
     "validate",
+    "watch_files",
 ]

@@ -6,29 +6,40 @@ equal that of an undisturbed load. Run them on new storage before trusting it.
 
 from __future__ import annotations
 
-from contextlib import suppress
+from collections import Counter
+from contextlib import closing, suppress
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
+from typing import Any
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidegate.envelope import POSITION, field
-from tidegate.errors import LoadError
+from tidegate.errors import LoadError, PermanentError
 from tidegate.functions.times import week_start
 from tidegate.logs import RunLog
+from tidegate.operators.frames import fetch_steering
 from tidegate.plans.backfill import Backfill
 from tidegate.plans.ingest import ingest
-from tidegate.plans.orders import ORDER_KEY, STAGED_VERSION, STORED_FIELDS, feed_records, order_spec
+from tidegate.plans.orders import ORDER_FEED, ORDER_KEY, STAGED_VERSION, STORED_FIELDS, feed_records, order_spec
 from tidegate.plans.outputs import Outputs
 from tidegate.plans.replay import replay, retryable
+from tidegate.plans.source_runs import database_orders, replay_into, run_sources_into
 from tidegate.plans.spec import RECORD_KEY
+from tidegate.plans.user_loads import load_through
 from tidegate.policies import RetryPolicy
 from tidegate.session import run_together
 from tidegate.sinks.interfaces import Checkpoints, LoadReport
 from tidegate.sinks.keyed import KeyedTable
-from tidegate.sources.extractors import Extraction
+from tidegate.sources.extractors import Extraction, ExtractorRegistry
 from tidegate.sources.tables import RAW_ORDER, read_table
+from tidegate.storage import Folder
 
 
 class PlannedStop(Exception):
@@ -62,6 +73,34 @@ class UnreachableDestination:
         raise LoadError("the destination is down")
 
 
+class RefusedBatchError(PermanentError):
+    """A loader will never take this batch."""
+
+
+class FlakyLoader:
+    """A loader with faults. What it does take, less the zero totals, becomes one Parquet file per batch.
+
+    It is busy for as many tries as a batch has negative totals, and refuses a batch that lacks a status.
+    """
+
+    def __init__(self, folder_uri: str, schema: pa.Schema) -> None:
+        self._folder_uri, self._schema = folder_uri, schema
+        self._tries: Counter = Counter()
+
+    def __call__(self, records: list[dict[str, Any]]) -> int:
+        number = records[0]["batch_id"]
+        self._tries[number] += 1
+        if self._tries[number] <= sum(record["total"] < 0 for record in records):
+            raise LoadError("the destination is busy")
+        if any(record["status"] is None for record in records):
+            raise RefusedBatchError("a row has no status")
+        kept = pa.Table.from_pylist([record for record in records if record["total"]], self._schema)
+        store, folder = pyarrow.fs.FileSystem.from_uri(self._folder_uri)
+        store.create_dir(folder)
+        pyarrow.parquet.write_table(kept, f"{folder}/batch-{number}.parquet", filesystem=store)
+        return kept.num_rows
+
+
 def ingest_resume_after_crash(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the feed by week, stop once halfway before a checkpoint, resume, and return the ledger."""
     outputs = Outputs(spark, output)
@@ -125,3 +164,47 @@ def upsert_concurrent_writers(
 
     run_together(spark, *[partial(write, number) for number in range(writers)])
     return open_table().read().select("order_id", "status", "total", "last_seen", "stage_id")
+
+
+def run_and_replay_database(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the feed's sources while an embedded database turns the app sources away, replay, return the table.
+
+    ``replayed`` marks the rows that arrived through the queue.
+    """
+    outputs = Outputs(spark, output)
+    database, registry = outputs.embedded_database(), ExtractorRegistry({"orders": ORDER_FEED})
+    orders, queue = database_orders(database), outputs.path("dead_letters")
+    configured = read_table(spark, data_dir, "feed_sources").where("extractor = 'orders'").select("source_name")
+    sources = [row["source_name"] for row in fetch_steering(configured)]
+
+    with closing(database.connect()) as connection:
+        connection.execute(
+            f"CREATE TRIGGER IF NOT EXISTS outage BEFORE INSERT ON {orders.name} WHEN new.source_name GLOB 'app_*'"
+            " BEGIN SELECT raise(ABORT, 'the source is locked out'); END"
+        )
+        run_sources_into(spark, data_dir, sources, database, queue, outputs.path("checkpoints"), registry)
+        connection.execute("DROP TRIGGER outage")
+    replay_into(spark, data_dir, database, queue, registry, as_of=datetime.max)
+    return orders.read(spark).drop("line_no")
+
+
+def load_with_user_sinks(
+    spark: SparkSession, data_dir: str, output: str | None = None, policy: RetryPolicy = RetryPolicy(3, 0.001)
+) -> DataFrame:
+    """Put the staged batches through a ``FlakyLoader``, and return each one's receipt and what it has ``queued``."""
+    outputs = Outputs(spark, output)
+    staged = read_table(spark, data_dir, "load_batches")
+    receipts = load_through(
+        staged,
+        FlakyLoader(Folder(spark, outputs.destination).uri_of(), to_arrow_schema(staged.schema)),
+        outputs.dead_letters,
+        outputs.checkpoints,
+        source="load_batches",
+        batch_column="batch_id",
+        position_column="stage_id",
+        policy=policy,
+    )
+    queued = outputs.dead_letters.read().groupBy(F.expr("bigint(source_ref) AS batch_id")).count()
+    return receipts.join(queued, "batch_id", "left").selectExpr(
+        "batch_id", "received", "attempts", "written", "zeroifnull(count) AS queued", "error_type", "failure_class"
+    )
