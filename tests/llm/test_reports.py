@@ -1,12 +1,10 @@
 """The reports on the sample tables."""
 
-import os
-
 import numpy as np
 import pytest
 
 from tests.llm.corpora import run_corpus_sql
-from tests.support import assert_rows, dicts, read_rows, running_ahead, sha256
+from tests.support import assert_rows, dicts, read_rows, running_ahead, sample_tables, sha256
 from tidegate.llm import reports, reports_sql
 
 STATEMENTS = {
@@ -33,7 +31,7 @@ def test_report_equals_its_statement(compare, report):
 
 @pytest.mark.parametrize(("report", "label"), [(reports.toxicity_scores, "toxic"), (reports.quality_scores, "quality")])
 def test_held_out_documents_of_either_label_are_recognised(spark, report, label):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    data_dir = sample_tables("sf0.1")
     truth = {row["doc_id"]: row[label] for row in read_rows(data_dir, "labels")}
     held_out = [row for row in dicts(report(spark, data_dir)) if row["held_out"] and row["doc_id"] in truth]
     for value in (0, 1):
