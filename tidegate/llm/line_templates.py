@@ -29,6 +29,7 @@ _VARIABLE_TOKEN = rf"(?<![^ ])[^ 0-9@/]*+{_VARIABLE_MARK}[^ ]*+"
 _LITERAL_TOKEN = r"(?<![^ ])[^ 0-9@/]++(?![^ ])"
 _DOCUMENT = ["id", "text_hash"]
 _LAST_ID = (1 << 63) - 1
+_VALUE_RANGE = 1 << 56
 
 
 @dataclass(frozen=True)
@@ -129,12 +130,7 @@ def _identified(documents: DataFrame, id_column: str, text_column: str) -> DataF
 
 def _recurring_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines whose template recurs, with its ``n_documents`` and the ``first_id`` that has it."""
-    lines = materialize(_parsed_lines(rows, tree))
-    templated = materialize(
-        join_back(lines.select(*_DOCUMENT, "line_no", "line"), _generalised(lines, tree), "line", "left")
-        .withColumn("template", F.coalesce("template", "line"))
-        .drop("line")
-    )
+    templated = materialize(_templated(materialize(_parsed_lines(rows, tree)), tree))
     recurring = (
         templated.groupBy("template")
         .agg(F.count_distinct(*_DOCUMENT).alias("n_documents"), F.min("id").alias("first_id"))
@@ -144,13 +140,18 @@ def _recurring_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _parsed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank as hashes: of the masked ``line``, and of its ``values`` within its leaf."""
+    """Each line that is not blank as hashes: of the masked ``line``, and of its ``values`` within its leaf.
+
+    A value modulo the number of fields is its place. The last field has a value even if it has no tokens.
+    ``serial`` tells the rows apart once they are stored.
+    """
     n_tokens = F.size("tokens")
 
     def value(place: int) -> Column:
         width = tree.field_width(n_tokens, place)
         own_tokens = F.slice("tokens", tree.tokens_before(n_tokens, place) + 1, width)
-        return F.when(width > 0, F.xxhash64("leaf", F.lit(place), own_tokens))
+        placed = F.pmod(F.xxhash64("leaf", own_tokens), _VALUE_RANGE // tree.fields) * tree.fields + place
+        return placed if place == tree.fields - 1 else F.when(width > 0, placed)
 
     return (
         rows.select(*_DOCUMENT, F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
@@ -160,6 +161,7 @@ def _parsed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
         .select(
             *_DOCUMENT,
             "line_no",
+            F.monotonically_increasing_id().alias("serial"),
             F.xxhash64("leaf", "tokens").alias("line"),
             n_tokens.alias("n_tokens"),
             F.array(*map(value, range(tree.fields))).alias("values"),
@@ -167,23 +169,25 @@ def _parsed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct line that has variable fields and enough constant ones."""
-    ballots = lines.select("line", "n_tokens", F.posexplode("values").alias("place", "value")).dropna()
+def _templated(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` of each line that has a common value. Any other line cannot recur."""
+    ballots = lines.select("serial", F.explode("values").alias("value")).dropna()
     common = ballots.groupBy("value").agg(F.count("*").alias("votes")).where(F.col("votes") >= tree.min_documents)
-    n_tokens = F.col("n_tokens")
-    constant_tokens = F.aggregate(
-        "constants.place", F.lit(tree.depth), lambda count, place: count + tree.field_width(n_tokens, place)
-    )
-    return (
+    voted = (
         join_back(ballots, common, "value")
-        .groupBy("line", "n_tokens")
-        .agg(F.array_sort(F.collect_set(F.struct("place", "value", "votes"))).alias("fields"))
-        .withColumn("median", F.expr("array_sort(fields.votes)[size(fields) DIV 2]"))
-        .withColumn("constants", F.expr("filter(fields, each -> 2 * each.votes > median)"))
-        .where(constant_tokens.between(tree.min_constant_tokens, n_tokens - 1))
-        .where(constant_tokens / n_tokens >= tree.similarity)
-        .selectExpr("line", "xxhash64(constants.value) AS template", "constants.place AS constant_places")
+        .groupBy("serial")
+        .agg(F.array_sort(F.collect_list(F.struct("votes", "value"))).alias("fields"))
+        .withColumn("median", F.expr("fields[size(fields) DIV 2].votes"))
+        .selectExpr("serial", "array_sort(filter(fields, each -> 2 * each.votes > median).value) AS constants")
+    )
+    n_tokens, places = F.col("n_tokens"), F.transform("constants", lambda value: value % tree.fields)
+    kept = F.aggregate(places, F.lit(tree.depth), lambda count, place: count + tree.field_width(n_tokens, place))
+    has_variables = kept.between(tree.min_constant_tokens, n_tokens - 1) & (kept / n_tokens >= tree.similarity)
+    return lines.join(voted, "serial").select(
+        *_DOCUMENT,
+        "line_no",
+        F.when(has_variables, F.xxhash64("constants")).otherwise(F.col("line")).alias("template"),
+        F.when(has_variables, places).alias("constant_places"),
     )
 
 
