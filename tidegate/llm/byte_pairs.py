@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidegate.envelope import field
 from tidegate.llm.arrays import as_numpy, bounds_of, owners_of, ranges, to_binaries, to_lists
-from tidegate.llm.columns import Compute, batch_function, task_function, text_of
+from tidegate.llm.columns import Compute, batch_function, pieces, task_function, text_of
 from tidegate.llm.texts import Texts, byte_class
 from tidegate.llm.vocabulary import Vocabulary
 
@@ -33,8 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The query takes a step per merge, which costs the square of a word's length. Longer words get the same
 # merges from a heap.
 LONG_WORD_BYTES = 128
-ROW_STEPS_PER_QUERY = 3_000_000
-REMEMBERED_BYTES = 80 << 20
+ROW_STEPS_PER_QUERY = 1_500_000
+TOKENS_PER_QUERY = 1 << 17
+REMEMBERED_BYTES = 16 << 20
 
 CONTRACT_TO_FIXPOINT = """
 WITH RECURSIVE state(word, place, token, following, is_final) AS (
@@ -67,7 +68,6 @@ GROUP BY owner
 _WORD = regex.compile(SPLIT_PATTERN)
 _VISIBLE_ASCII = byte_class(rb"[!-~]")
 _ASCII_LETTER = byte_class(rb"[A-Za-z]")
-_ENTRY_BYTES = 120
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text") -> DataFrame:
@@ -102,32 +102,30 @@ def encoder(vocabulary: Vocabulary) -> Iterator[Compute]:
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary, database: duckdb.DuckDBPyConnection) -> None:
         self._vocabulary, self._database = vocabulary, database
-        # The ids, as 32-bit integers, of chunks and of words. A word on its own is a chunk of one word.
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        # The chunks that are remembered, and the ids of each as 32-bit integers.
+        self._chunks = self._ids = pa.array([], pa.binary())
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         texts = Texts.of(column, after=b"")
         cuts = _chunk_bounds(texts)
         chunks = pc.dictionary_encode(to_binaries(texts.content, cuts))
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        places, uses = bounds_of(np.fromiter(map(len, encoded), np.int64) // 4), as_numpy(chunks.indices)
-        counts = np.diff(places)[uses]
-        ids = np.frombuffer(b"".join(encoded), np.int32)[ranges(places[uses], counts)]
-        return to_lists(ids, bounds_of(counts)[np.searchsorted(cuts, texts.bounds)])
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = {chunk: _split(chunk) for chunk in chunks if chunk not in known}
-        self._remember(self._encode_words({word for word in chain.from_iterable(new.values()) if word not in known}))
-        self._remember({chunk: b"".join(map(known.get, words)) for chunk, words in new.items() if len(words) > 1})
-        return list(map(known.get, chunks))
-
-    def _remember(self, encoded: dict[bytes, bytes]) -> None:
-        self._known.update(encoded)
-        self._known_bytes += _ENTRY_BYTES * len(encoded) + sum(map(len, chain(encoded, encoded.values())))
+        ids = Texts.of(self._encode_chunks(chunks.dictionary).take(chunks.indices), after=b"")
+        return to_lists(ids.data.view(np.int32), ids.bounds[np.searchsorted(cuts, texts.bounds)] // 4)
+
+    def _encode_chunks(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        if self._chunks.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._chunks = self._ids = pa.array([], pa.binary())
+        wanted_as = as_numpy(pc.index_in(self._chunks, value_set=distinct).fill_null(-1))
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+
+        split = list(map(_split, as_numpy(new)))
+        encoded = self._encode_words(set(chain.from_iterable(split)))
+        new_ids = pa.array([b"".join(map(encoded.get, words)) for words in split], pa.binary())
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places)
 
     def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
         ranks, encoded, short = self._vocabulary.ranks, {}, []
@@ -161,11 +159,16 @@ class _Decoder:
     spellings: pa.Table
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
-        lengths = as_numpy(lists.value_lengths())
-        rows = {"owner": owners_of(bounds_of(lengths)), "place": ranges(0, lengths), "token": lists.flatten()}
         with _database() as database:
             database.register("spellings", self.spellings)
-            found = _query(database, JOIN_SPELLINGS, rows)
+            few_at_a_time = pieces(lists, piece_bytes=4 * TOKENS_PER_QUERY)
+            return pa.concat_arrays([self._join_spellings(database, some) for (some,) in few_at_a_time])
+
+    @staticmethod
+    def _join_spellings(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.BinaryArray:
+        lengths = as_numpy(lists.value_lengths())
+        rows = {"owner": owners_of(bounds_of(lengths)), "place": ranges(0, lengths), "token": lists.flatten()}
+        found = _query(database, JOIN_SPELLINGS, rows)
         decoded = [None if length else b"" for length in lengths]
         for owner, known, content in zip(*found.to_pydict().values()):
             if known == lengths[owner]:

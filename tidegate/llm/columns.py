@@ -33,9 +33,9 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
-def pieces(*columns: pa.Array) -> Iterator[list[pa.Array]]:
-    """Slices of text or list columns that hold about ``PIECE_BYTES`` together. No value is cut."""
-    passed = bounds_of(sum(map(_value_bytes, columns)))[:-1] // PIECE_BYTES
+def pieces(*columns: pa.Array, piece_bytes: int | None = None) -> Iterator[list[pa.Array]]:
+    """Slices of text or list columns that hold about ``piece_bytes`` together. No value is cut."""
+    passed = bounds_of(sum(map(_value_bytes, columns)))[:-1] // (piece_bytes or PIECE_BYTES)
     for start, stop in pairwise([0, *np.flatnonzero(run_starts(passed))[1:], len(passed)]):
         yield [column[start:stop] for column in columns]
 
@@ -120,7 +120,11 @@ def broadcast_if_few(stored_ids: DataFrame) -> DataFrame:
 
 
 def _by_pieces(compute: Compute, *columns: pa.Array) -> pa.Array:
-    return pa.concat_arrays([compute(*piece) for piece in pieces(*columns)])
+    result = pa.concat_arrays([compute(*piece) for piece in pieces(*columns)])
+    # Workers outlive their tasks, and allocators would hold on to the most that any of them ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return result
 
 
 def _value_bytes(column: pa.Array) -> np.ndarray:
