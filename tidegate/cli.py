@@ -10,7 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.logs import LOGGER, log_to
-from tidegate.plans.source_runs import order_extractors, replay_into, replay_sources, run_named_sources, run_sources_into
+from tidegate.plans.source_runs import (
+    order_extractors,
+    replay_into,
+    replay_sources,
+    run_named_sources,
+    run_sources_into,
+)
 from tidegate.policies import RetryPolicy
 from tidegate.session import build_session
 from tidegate.sinks.database import Database

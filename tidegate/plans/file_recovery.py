@@ -97,6 +97,7 @@ def _with_file_to_read(wanted: DataFrame, fetched: DataFrame) -> DataFrame:
     latest = latest_per_key(listed.where("is_readable"), _PATH, ["modified_at", "file_id"])
     replacements = latest.selectExpr(*_PATH, "file_id AS latest_id", "modified_at AS latest_at")
     own = wanted.join(listed.drop(*_PATH), "file_id", "left")
-    choice = "CASE WHEN is_readable THEN file_id WHEN modified_at IS NULL OR latest_at >= modified_at THEN latest_id END"
+    choice = """CASE WHEN is_readable THEN file_id
+                     WHEN modified_at IS NULL OR latest_at >= modified_at THEN latest_id END"""
     matched = with_looked_up(own, replacements, _PATH, spread_by="file_id")
     return matched.selectExpr(ENTRY, "file_id", f"{choice} AS read_file_id")

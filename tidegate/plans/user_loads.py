@@ -91,7 +91,9 @@ class _LoadingTask:
 
     def run(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            dict(zip(chunk.column_names, values)) for chunk in chunks for values in zip(*map(python_values, chunk.columns))
+            dict(zip(chunk.column_names, values))
+            for chunk in chunks
+            for values in zip(*map(python_values, chunk.columns))
         )
         receipts = (self._load(number, list(own)) for number, own in groupby(records, itemgetter(self.batch_column)))
         while some := list(islice(receipts, _RECEIPTS_AT_ONCE)):

@@ -64,7 +64,8 @@ class FolderIngestion:
         """Every record so far with its ``outcome``: ``stored``, ``superseded`` or the type of its failure."""
         stored = self.orders.read().selectExpr(*_PLACE, "'stored' AS outcome")
         accepted = self.accepted.read().join(stored, _PLACE, "left").fillna({"outcome": "superseded"})
-        queued = self.outputs.dead_letters.read().select("position", "line_no", "source_name", "source_ref", "error_type")
+        entries = self.outputs.dead_letters.read()
+        queued = entries.select("position", "line_no", "source_name", "source_ref", "error_type")
         return combine([accepted, queued.toDF(*_PLACE, "source_name", "file_path", "outcome")])
 
     def _take(self, files: DataFrame, label: str) -> None:
