@@ -198,10 +198,12 @@ def _parts(turns: DataFrame, content_column: str) -> Column:
     """The content as an array of parts that have all of ``PART_FIELDS``."""
 
     def part(values: dict[str, Column]) -> Column:
-        return F.struct(*[values.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in PART_FIELDS.items()])
+        typed = [values.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in PART_FIELDS.items()]
+        return F.struct(*typed)
 
     content = field(content_column)
     element = getattr(turns.select(content).schema[0].dataType, "elementType", None)
     if element is None:
         return F.array(part({"type": F.lit("text"), "text": content}))
-    return F.coalesce(F.transform(content, lambda given: part({name: given[name] for name in element.names})), F.array())
+    parts = F.transform(content, lambda given: part({name: given[name] for name in element.names}))
+    return F.coalesce(parts, F.array())

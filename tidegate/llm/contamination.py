@@ -71,8 +71,8 @@ def find_contamination(
     items = materialize(benchmark.select(item_id.alias("id"), item_text.alias("text")).dropna().distinct())
     size = items.selectExpr("zeroifnull(sum(octet_length(id) + octet_length(text)))").first()[0]
     parts = max(1, math.ceil(size / automaton_bytes))
-    matchers = (_Matcher(items.where(f"pmod(xxhash64(*), {parts}) = {part}").toArrow(), window) for part in range(parts))
-    scans = [batch_function(spark, matcher.scan, _FINDINGS)(text) for matcher in matchers]
+    shares = [items.where(f"pmod(xxhash64(*), {parts}) = {part}") for part in range(parts)]
+    scans = [batch_function(spark, _Matcher(share.toArrow(), window).scan, _FINDINGS)(text) for share in shares]
     if parts == 1:
         return with_fields(documents, scans[0])
 

@@ -129,7 +129,8 @@ def _count_nodes(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 def _pruned(counts: DataFrame, max_nodes: int) -> DataFrame:
     """Whole classes of rarity, from the commonest on, as long as they fit. No node outlives its lower orders."""
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
-    rated = counts.join(broadcast_if_small(totals), "language").withColumn("rarity", F.expr("ceil(log2(total / count))"))
+    rarity = F.expr("ceil(log2(total / count))")
+    rated = counts.join(broadcast_if_small(totals), "language").withColumn("rarity", rarity)
     classes = rated.groupBy("rarity").count().toArrow().sort_by("rarity")
     fitting = as_numpy(classes["rarity"])[np.cumsum(as_numpy(classes["count"])) <= max_nodes]
     return rated.where(F.col("rarity") <= int(fitting.max(initial=-1))).select("language", "node", "count")
