@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.llm.byte_pairs import decode_tokens, encode_texts
+from tidegate.llm.byte_pairs import encode_and_verify
 from tidegate.llm.columns import packed, text_of, unpacked
 from tidegate.llm.contamination import drop_contaminated
 from tidegate.llm.language import fit_languages, keep_identified
@@ -52,15 +52,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, their number, and whether they decode to its text. A null text has no tokens."""
-    vocabulary = Vocabulary.from_rank_file()
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == F.coalesce(text_of("text"), F.lit("")).cast("binary")).alias("decodes_to_text"),
-    )
+    encoded = encode_and_verify(docs, Vocabulary.from_rank_file())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "decodes_to_text")
 
 
 STAGES = [

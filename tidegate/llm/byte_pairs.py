@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.envelope import field
-from tidegate.llm.arrays import as_numpy, bounds_of, owners_of, ranges, to_binaries, to_lists
-from tidegate.llm.columns import Compute, batch_function, pieces, task_function, text_of
+from tidegate.llm.arrays import as_numpy, bounds_of, owners_of, ranges, to_binaries, to_lists, to_struct
+from tidegate.llm.columns import Compute, batch_function, pieces, task_function, text_of, with_fields
 from tidegate.llm.texts import Texts, byte_class
 from tidegate.llm.vocabulary import Vocabulary
 
@@ -90,6 +90,16 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str =
     return rows.withColumn("decoded", decode(F.coalesce(field(ids_column).try_cast("array<int>"), F.array())))
 
 
+def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text") -> DataFrame:
+    """Like ``encode_texts``, and add ``decodes_to_text``: whether decoding the ids gives the text back.
+
+    Both steps share one Python worker, so the ids and the decoded bytes make no trip through the JVM for it.
+    """
+    result_type = "token_ids ARRAY<INT>, decodes_to_text BOOLEAN"
+    verified = task_function(documents.sparkSession, partial(_verifying_encoder, vocabulary), result_type)
+    return with_fields(documents, verified(text_of(text_column)))
+
+
 @contextmanager
 def encoder(vocabulary: Vocabulary) -> Iterator[Compute]:
     """Gives a function from an Arrow column of texts to their lists of ids."""
@@ -99,6 +109,17 @@ def encoder(vocabulary: Vocabulary) -> Iterator[Compute]:
         yield _Encoder(vocabulary, database).encode
 
 
+@contextmanager
+def _verifying_encoder(vocabulary: Vocabulary) -> Iterator[Compute]:
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encode(texts)
+        decoded = _Decoder(vocabulary.spellings).decode(ids)
+        return to_struct(token_ids=ids, decodes_to_text=pc.equal(decoded, texts.cast(pa.binary()).fill_null(b"")))
+
+    with encoder(vocabulary) as encode:
+        yield there_and_back
+
+
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary, database: duckdb.DuckDBPyConnection) -> None:
         self._vocabulary, self._database = vocabulary, database

@@ -99,7 +99,7 @@ def _link_originals(originals: DataFrame, texts: DataFrame, method: MinHash) ->
     def confirmed(pairs: DataFrame) -> DataFrame:
         for end in ("centre", "partner"):
             pairs = pairs.join(profiles.selectExpr(f"id AS {end}", f"text AS {end}_text"), end)
-        return pairs.where(are_similar("centre_text", "partner_text")).select("centre", "partner")
+        return materialize(pairs.where(are_similar("centre_text", "partner_text")).select("centre", "partner"))
 
     components = connected_components(confirmed(candidates.selectExpr("id AS centre", "hub AS partner")))
     seats = mixed_bucket_seats(with_component(candidates, components)).withColumn("is_centre", F.col("outsider"))
@@ -108,7 +108,7 @@ def _link_originals(originals: DataFrame, texts: DataFrame, method: MinHash) ->
         seats = materialize(seats)
         described = with_component(seats.join(profiles.drop("text"), "id"), components)
         stars = materialize(outsider_stars(described, method, rays))
-        links = materialize(confirmed(stars))
+        links = confirmed(stars)
         if not links.isEmpty():
             components = connected_components(components.union(links))
         full = stars.where(F.col("ray") == rays).selectExpr("centre AS id", "true AS is_full")
