@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidegate.envelope import quoted
+from tidegate.envelope import field, quoted
 
 # The most that a table may hold to count as configuration that every executor can be given.
 SMALL_ROWS = 50_000
@@ -66,9 +66,19 @@ def any_of(conditions: Sequence[Column]) -> Column:
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int = SMALL_ROWS) -> pa.Table | None:
-    """All rows of a table of configuration size, or ``None`` if it is larger."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= SMALL_BYTES else None
+    """All rows of a table of configuration size, or ``None`` if it is larger.
+
+    Rows are measured where they lie. One that takes more than its share of ``SMALL_BYTES`` sends only its size,
+    and is fetched once the total is known to fit.
+    """
+    share = SMALL_BYTES // (max_rows + 1)
+    size = F.octet_length(F.struct("*").cast("string"))
+    if_short = [F.when(size <= share, field(name)).alias(name) for name in rows.columns]
+    probe = rows.select(size.alias("_size"), *if_short).limit(max_rows + 1).toArrow()
+    sizes = probe.column(0).to_numpy()
+    if len(sizes) > max_rows or sizes.sum() > SMALL_BYTES:
+        return None
+    return probe.remove_column(0) if (sizes <= share).all() else rows.toArrow()
 
 
 def fetch_steering(rows: DataFrame) -> list[dict]:
