@@ -96,19 +96,21 @@ def _link_originals(originals: DataFrame, texts: DataFrame, method: MinHash) ->
     wanted = texts.join(broadcast_if_few(candidates.select("id")), "id", "semi")
     profiles = materialize(with_fields(wanted.distinct(), profile("text")))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, paired: DataFrame) -> DataFrame:
         for end in ("centre", "partner"):
-            pairs = pairs.join(profiles.selectExpr(f"id AS {end}", f"text AS {end}_text"), end)
+            pairs = pairs.join(paired.selectExpr(f"id AS {end}", f"text AS {end}_text"), end)
         return materialize(pairs.where(are_similar("centre_text", "partner_text")).select("centre", "partner"))
 
-    components = connected_components(confirmed(candidates.selectExpr("id AS centre", "hub AS partner")))
+    components = connected_components(confirmed(candidates.selectExpr("id AS centre", "hub AS partner"), profiles))
     seats = mixed_bucket_seats(with_component(candidates, components)).withColumn("is_centre", F.col("outsider"))
     rays = FIRST_RAYS
     while True:
         seats = materialize(seats)
         described = with_component(seats.join(profiles.drop("text"), "id"), components)
         stars = materialize(outsider_stars(described, method, rays))
-        links = confirmed(stars)
+        # Few candidates are in these stars, so the texts of all others stay out of the shuffle.
+        in_stars = broadcast_if_few(stars.selectExpr("explode(array(centre, partner)) AS id"))
+        links = confirmed(stars, profiles.join(in_stars, "id", "semi"))
         if not links.isEmpty():
             components = connected_components(components.union(links))
         full = stars.where(F.col("ray") == rays).selectExpr("centre AS id", "true AS is_full")
