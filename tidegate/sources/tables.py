@@ -61,13 +61,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One input table.
-
-    ``spread`` marks a read ahead of costly work per row. It is dealt out over more tasks only if the session
-    asks for that with ``SPREAD_SETTING``; the table's size plays no part.
-    """
+    """One input table. ``spread`` marks a read ahead of costly work per row; see ``spread_if_asked``."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
-    tasks = spread and spark.conf.get(SPREAD_SETTING, None)
+    return spread_if_asked(rows) if spread else rows
+
+
+def spread_if_asked(rows: DataFrame) -> DataFrame:
+    """The rows dealt out over as many tasks as ``SPREAD_SETTING`` says, if it is set. Their size plays no part."""
+    tasks = rows.sparkSession.conf.get(SPREAD_SETTING, None)
     return rows.repartition(int(tasks)) if tasks else rows
 
 
