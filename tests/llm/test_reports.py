@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpora import run_corpus_sql
 from tests.support import assert_rows, dicts, read_rows, running_ahead, sample_tables, sha256
 from tidegate.llm import reports, reports_sql
+from tidegate.sources.tables import SPREAD_SETTING
 
 STATEMENTS = {
     reports.near_duplicate_components: reports_sql.NEAR_DUPLICATE_COMPONENTS,
@@ -48,3 +49,15 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 def test_tokens_decode_to_every_document(spark, sample_dir):
     expected = [(row["doc_id"], sha256(row["text"] or "")) for row in read_rows(sample_dir, "documents")]
     assert_rows(reports.token_digests(spark, sample_dir).select("doc_id", "decoded_sha256"), expected)
+
+
+@pytest.mark.parametrize("report", [reports.template_line_removals, reports.token_digests])
+def test_spreading_the_documents_changes_no_result(spark, report):
+    data_dir = sample_tables("sf0.001")
+    expected = dicts(report(spark, data_dir))
+    spark.conf.set(SPREAD_SETTING, "3")
+    try:
+        assert reports.read_documents(spark, data_dir).selectExpr("spark_partition_id()").distinct().count() == 3
+        assert_rows(report(spark, data_dir), expected)
+    finally:
+        spark.conf.unset(SPREAD_SETTING)

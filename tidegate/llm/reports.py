@@ -27,7 +27,7 @@ from tidegate.llm.quality import fit_quality, score_quality
 from tidegate.llm.search import quantize, top_inner_products
 from tidegate.llm.toxicity import fit_toxicity, score_toxicity
 from tidegate.llm.vocabulary import Vocabulary
-from tidegate.sources.tables import table_path
+from tidegate.sources.tables import spread_if_asked, table_path
 from tidegate.storage import literal_path
 
 
@@ -36,6 +36,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` ahead of costly work per text, spread over more tasks if the session asks for that."""
+    return spread_if_asked(read_corpus_table(spark, data_dir, "documents"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """True for the documents of one of several folds, which depend on nothing but the id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -43,19 +48,20 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by shingles of four words and a similarity of 0.8."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=4))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. It is ``predicted`` toxic from a score of 0.5."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, 5)
     model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    return _predictions(score_toxicity(documents, model), held_out, F.col("toxicity"), threshold=0.5)
+    scored = score_toxicity(spread_if_asked(documents), model)
+    return _predictions(scored, held_out, F.col("toxicity"), threshold=0.5)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the documents that state theirs."""
-    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    documents, held_out = read_documents(spark, data_dir), in_fold(2, 4)
     return identify_language(documents, fit_languages(documents.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "bits_per_byte"
     )
@@ -65,13 +71,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality. It is ``predicted`` good from a score of 0.7."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
     model = fit_quality(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    return _predictions(score_quality(documents, model), held_out, F.col("quality_score"), threshold=0.7)
+    scored = score_quality(spread_if_asked(documents), model)
+    return _predictions(scored, held_out, F.col("quality_score"), threshold=0.7)
 
 
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids (32 bits, little-endian) and of what they decode to."""
     vocabulary = Vocabulary.from_rank_file(rank_file)
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    encoded = encode_texts(read_documents(spark, data_dir), vocabulary)
     return decode_tokens(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -89,7 +96,7 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines of recurring templates, and which lines those were."""
-    cleaned = drop_template_lines(read_corpus_table(spark, data_dir, "documents"))
+    cleaned = drop_template_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", F.size("dropped_lines").cast("long").alias("n_dropped"), "dropped_lines")
 
 
