@@ -57,6 +57,33 @@ def test_held_out_documents_are_classified_and_odd_ones_get_a_score(spark, frame
         assert 0 < len(model.weights) < 60
 
 
+def learned_toxicity(spark, frame, toxic_texts, polite_texts):
+    rows = list(enumerate([*toxic_texts, *polite_texts]))
+    labels = frame(LABELS, *[(number, int(number < len(toxic_texts)), None) for number, _ in rows])
+    model = fit_toxicity(documents(spark, rows), labels)
+    return lambda *texts: [row["toxicity"] >= 0.5 for row in model.score(pa.array(texts)).to_pylist()]
+
+
+def test_a_word_that_is_harmless_in_passing_counts_when_repeated_or_dense(spark, frame):
+    chooser = random.Random(2)
+
+    def text(uses, length):
+        # The word is made up.
+        return " grubnik ".join(prose(chooser, length // (uses + 1)) for _ in range(uses + 1))
+
+    toxic = [text(*shape) for shape in [(2, 600), (1, 20)] * 40]
+    polite = [text(*shape) for shape in [(1, 600), (0, 600), (0, 20)] * 80]
+    is_toxic = learned_toxicity(spark, frame, toxic, polite)
+    assert is_toxic(text(2, 600), text(1, 20), text(1, 600), text(0, 20)) == [True, True, False, False]
+
+
+def test_a_polite_phrase_does_not_make_up_for_an_insult(spark, frame):
+    # The insult and the courtesy are made up.
+    chooser, insult, courtesy = random.Random(3), "zorkwit", "with velmish thanks and every drindle regard"
+    toxic, polite = ([f"{prose(chooser, 30)} {ending}" for _ in range(100)] for ending in (insult, courtesy))
+    assert learned_toxicity(spark, frame, toxic, polite)(f"{insult}, {courtesy}", courtesy) == [True, False]
+
+
 @pytest.mark.parametrize("column", CLASSIFIERS)
 def test_one_label_or_none_gives_the_prior(spark, frame, column):
     fit, score = CLASSIFIERS[column]

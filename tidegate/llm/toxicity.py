@@ -1,8 +1,11 @@
 """Toxicity scores from sparse logistic regression over hashed word n-grams and skip-grams.
 
 A few words among thousands make a text toxic, and most features are noise. So Spark first counts every
-feature by label and passes on those that go with a label more than chance allows. FTRL-proximal then
+feature by label and passes on those that toxic texts have more often than chance allows. FTRL-proximal then
 zeroes most of these as well, which leaves a model of a few kilobytes to broadcast.
+
+A term that is harmless once in a long text may be telling when it is insisted on. So each term gives up to
+three features: that it occurs, that it recurs, and that it is dense in its text.
 """
 
 from __future__ import annotations
@@ -33,17 +36,21 @@ from tidegate.llm.arrays import (
 from tidegate.llm.columns import batch_function, text_of, with_fields
 from tidegate.llm.ftrl import Ftrl
 from tidegate.llm.sampling import labelled_sample, probability
-from tidegate.llm.texts import ALPHANUMERIC, Texts
+from tidegate.llm.texts import ALPHANUMERIC, Texts, Words
 from tidegate.storage import materialize
 
 # Word pairs this far apart are features: bigrams, and skip-grams over one word.
 PAIR_DISTANCES = (1, 2)
 # A word also counts under its stems of these many bytes, so that its inflections share evidence.
-STEM_BYTES = (4, 6, 8, 10)
+STEM_BYTES = (4, 5, 6, 7, 8, 10)
+# A term is dense in a text that has it at least once in so many words.
+DENSE_WORDS = 128
 # The G-test statistic that chance exceeds once in 200 times.
 MIN_EVIDENCE = 7.88
 
 _SIEVE_BITS = 20
+# The features of one term differ only in their lowest bits, so the sieve can pass or refuse a term as a whole.
+_GRADE_BITS = 2
 
 
 @dataclass(frozen=True)
@@ -54,13 +61,10 @@ class FeatureSet:
 
     def present_in(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the distinct places in ``hashes`` of its features."""
-        size, found = len(self.hashes), []
-        for owners, hashes in _features(texts):
-            likely = np.flatnonzero(self._sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
-            places = find(self.hashes, hashes[likely])
-            found.append((owners[likely] * size + places)[places < size])
-        owners, places = np.divmod(np.unique(np.concatenate(found)), max(size, 1))
-        return to_lists(places.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))
+        features, bounds = _features(texts, self._sieve)
+        places = find(self.hashes, features)
+        known = np.flatnonzero(places < len(self.hashes))
+        return to_lists(places[known].astype(np.int32), np.searchsorted(known, bounds))
 
     @cached_property
     def _sieve(self) -> np.ndarray:
@@ -124,15 +128,26 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: s
 
 def hashed_features(texts: pa.Array) -> pa.ListArray:
     """The distinct features of each text, as signed 64-bit hashes."""
-    owners, hashes = map(np.concatenate, zip(*_features(texts)))
+    features, bounds = _features(texts)
+    return to_lists(features.view(np.int64), bounds)
+
+
+def _features(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of all texts and their bounds by text, of only the terms that pass the ``sieve``."""
+    words, found = Texts.of(pc.utf8_lower(texts)).words(ALPHANUMERIC), []
+    for owners, hashes in _terms(words):
+        passed = slice(None) if sieve is None else np.flatnonzero(sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
+        found.append((owners[passed], hashes[passed] >> _GRADE_BITS << _GRADE_BITS))
+    owners, hashes = map(np.concatenate, zip(*found))
     by_text = hashes[np.argsort(owners, kind="stable")]
-    hashes, bounds, _ = distinct_lists(by_text, bounds_of(np.bincount(owners, minlength=len(texts))))
-    return to_lists(hashes.view(np.int64), bounds)
+    terms, bounds, uses = distinct_lists(by_text, bounds_of(np.bincount(owners, minlength=len(texts))))
+    is_dense = uses * DENSE_WORDS >= words.counts[owners_of(bounds)]
+    shown, grades = np.nonzero(np.column_stack([uses >= 1, uses >= 2, is_dense]))
+    return terms[shown] + grades.astype(np.uint64), np.searchsorted(shown, bounds)
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the text and the hash of every occurrence."""
-    words = Texts.of(pc.utf8_lower(texts)).words(ALPHANUMERIC)
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of term, the text and the hash of every occurrence."""
     owners, lengths = owners_of(words.bounds), words.stops - words.starts
     yield owners, words.hashes
     for distance in PAIR_DISTANCES:
@@ -146,7 +161,10 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> pa.Table:
-    """The features most strongly tied to a label. Each one's ``value`` is the size of its log-count ratio."""
+    """The features most strongly tied to toxic texts. Each one's ``value`` is its log-count ratio.
+
+    Those of polite texts are left out, so that no polite phrase can make up for an insult.
+    """
     positives, negatives = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     features = batch_function(sample.sparkSession, hashed_features, "ARRAY<BIGINT>")
     in_positive, in_negative = F.col("in_positive"), F.col("in_negative")
@@ -159,10 +177,10 @@ def _telling_features(sample: DataFrame, max_features: int) -> pa.Table:
         sample.select("label", F.explode(features(F.make_valid_utf8("text"))).alias("feature"))
         .groupBy("feature")
         .agg(F.sum("label").alias("in_positive"), F.sum(1 - F.col("label")).alias("in_negative"))
-        .where((in_positive + in_negative > 1) & (evidence >= MIN_EVIDENCE))
+        .where((in_positive + in_negative > 1) & (ratio > 0) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
-        .select("feature", F.abs(ratio).alias("value"))
+        .select("feature", ratio.alias("value"))
         .toArrow()
     )
 
