@@ -24,7 +24,8 @@ def test_turns_and_learned_text_are_read_back_exactly(spark):
     roles = ["user", "assistant", "assistant", None, "<|end|>\nassistant"]
     rows = [(min(number % 9, 5), number - 40, chooser.choice(roles), text) for number, text in enumerate(texts)]
     rows += [(7, None, "assistant", "last"), (7, 1, "user", "b"), (7, 1, "user", "a"), (7, 1, "user", "a")]
-    rows += [(None, 0, "assistant", "orphan")]
+    rows += [(None, 0, "assistant", "orphan"), (8, 0, "user", "unanswered"), (9, -1, "assistant", "early")]
+    rows += [(last, turn, "assistant", f"turn {turn}") for last in (1023, 1024) for turn in (0, last)]
 
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:

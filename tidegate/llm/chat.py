@@ -28,6 +28,7 @@ PART_FIELDS = {
     "pages": "int",
 }
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>\n"
+TURNS_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     visitor: PartVisitor = PartVisitor(),
     *,
-    turns_per_row: int | None = 1024,
+    turns_per_row: int | None = TURNS_PER_ROW,
     id_column: str = "conv_id",
     turn_column: str = "turn",
     role_column: str = "role",

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import from_lists
 from tidegate.llm.byte_pairs import decode_tokens, encode_texts
-from tidegate.llm.chat import ChatTemplate, format_conversations
-from tidegate.llm.columns import batch_function
+from tidegate.llm.chat import TURNS_PER_ROW, ChatTemplate, format_conversations
+from tidegate.llm.columns import batch_function, broadcast_if_few
 from tidegate.llm.contamination import find_contamination
 from tidegate.llm.language import fit_languages, identify_language
 from tidegate.llm.line_templates import drop_template_lines
@@ -28,7 +28,7 @@ from tidegate.llm.search import quantize, top_inner_products
 from tidegate.llm.toxicity import fit_toxicity, score_toxicity
 from tidegate.llm.vocabulary import Vocabulary
 from tidegate.sources.tables import spread_if_asked, table_path
-from tidegate.storage import literal_path
+from tidegate.storage import literal_path, materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,32 +110,38 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, then read the turns and the learned text back from the output alone, as digests.
 
-    Equal digests of the input prove that the template loses nothing. Segments are formatted and read on their
-    own; only the last step, since SHA-256 cannot be split, puts a whole conversation together.
+    Equal digests of the input prove that the template loses nothing. A conversation of one segment is digested
+    where it is formatted. SHA-256 cannot be split, so the segments of any other are then put together.
     """
-    read = format_conversations(turns, template).withColumn("turns", template.read_turns(F.col("text")))
-    segment = F.struct(
-        F.isnull("segment").alias("is_last"),
-        "segment",
-        F.expr(r"array_join(transform(turns, each -> concat(each.role, '\n', each.content, '\n')), '') AS turns"),
-        F.array_join(template.read_loss(F.col("text"), F.col("loss_spans")), "").alias("loss"),
-    )
-    return (
-        read.groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(segment)).alias("segments"),
-        )
-        .withColumn("loss", F.array_join("segments.loss", ""))
-        .selectExpr(
+    key = F.xxhash64("conv_id").alias("key")
+    beyond_first = turns.where(~F.col("turn").cast("long").between(0, TURNS_PER_ROW - 1).eqNullSafe(True))
+    split = materialize(beyond_first.select(key, F.lit(True).alias("is_split")).distinct())
+    read = (
+        format_conversations(turns, template)
+        .select("*", key, template.read_turns(F.col("text")).alias("turns"))
+        .select(
             "conv_id",
-            "n_turns",
-            "sha2(array_join(segments.turns, ''), 256) AS turns_sha256",
-            "CAST(length(loss) AS BIGINT) AS loss_chars",
-            "sha2(loss, 256) AS loss_sha256",
-            "formatted_chars",
+            "key",
+            "segment",
+            F.size("turns").alias("n_turns"),
+            F.length("text").alias("formatted_chars"),
+            F.expr(r"array_join(transform(turns, each -> concat(each.role, '\n', each.content, '\n')), '') AS turns"),
+            F.array_join(template.read_loss(F.col("text"), F.col("loss_spans")), "").alias("loss"),
         )
+        .join(broadcast_if_few(split), "key", "left")
+    )
+
+    def digest(name: str) -> Column:
+        whole = F.max(F.when(F.isnull("is_split"), F.sha2(name, 256)))
+        segments = F.collect_list(F.when(F.col("is_split"), F.struct(F.isnull("segment"), "segment", name)))
+        return F.coalesce(whole, F.sha2(F.array_join(F.sort_array(segments)[name], ""), 256)).alias(f"{name}_sha256")
+
+    return read.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
 
 
