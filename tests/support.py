@@ -63,9 +63,9 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            if table in sql:
-                connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.register(table.stem, pq.read_table(table))
         return pa.table(connection.sql(sql))
 
 
