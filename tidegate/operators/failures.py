@@ -83,13 +83,14 @@ def dead_letter(records: DataFrame, run_id: str | Column | None = None, failed_a
         " sha2(payload, 256) AS text, sha2(payload_bytes, 256) AS bytes)"
     )
     digest = F.expr(f"sha2(to_json({identity}, map('ignoreNullFields', 'true')), 256) AS digest")
+    # The columns stay out of a struct: Spark makes a broken plan when it prunes nested fields across two explodes.
     return (
         described.groupBy(digest)
-        .agg(F.first(F.struct(*described.columns)).alias("entry"), F.count("*").alias("equal"))
-        .withColumn("last", F.expr("IF(coalesce(entry.position, entry.line_no) IS NULL, equal - 1, 0)"))
+        .agg(*[F.first(name).alias(name) for name in described.columns], F.count("*").alias("equal"))
+        .withColumn("last", F.expr("IF(coalesce(position, line_no) IS NULL, equal - 1, 0)"))
         .withColumn("first", F.expr(f"explode(sequence(0L, last, {_NUMBERED_AT_ONCE}))"))
         .withColumn("nth", F.expr(f"explode(sequence(first, least(first + {_NUMBERED_AT_ONCE - 1}, last)))"))
-        .selectExpr("IF(nth = 0, digest, sha2(concat(digest, '/', nth), 256)) AS entry_id", "entry.*")
+        .selectExpr("IF(nth = 0, digest, sha2(concat(digest, '/', nth), 256)) AS entry_id", *described.columns)
     )
 
 
