@@ -37,3 +37,9 @@ def test_records_refused_in_an_outage_join_a_large_queue_and_are_replayed(spark,
     orders = drills.ingest_outage_recovery(spark, awkward_dir, tmp_path)
     assert_matches_sql(orders, drills_sql.ORDERS_AFTER_OUTAGE, awkward_dir)
     assert_left_open(Outputs(spark, tmp_path), "failure IS NOT NULL", awkward_dir)
+
+
+def test_a_resumed_backfill_doubles_nothing_in_a_large_queue(spark, awkward_dir, tmp_path):
+    ledger = drills.ingest_resume_after_crash(spark, awkward_dir, tmp_path)
+    assert_matches_sql(ledger, drills_sql.WEEKLY_LEDGER, awkward_dir)
+    assert_left_open(Outputs(spark, tmp_path), "failure IS NOT NULL", awkward_dir)
