@@ -2,13 +2,16 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 from tidegate import DeadLetterQueue, dead_letter, validate
 from tidegate.envelope import keep_raw_fields
 from tidegate.plans import drills, drills_sql
-from tidegate.plans.orders_sql import JUDGED_FEED
+from tidegate.plans.orders_sql import FEED_WINNERS, JUDGED_FEED
 from tidegate.plans.outputs import Outputs
 from tidegate.sinks import keyed
+from tidegate.sources.tables import follow_table
+from tidegate.streaming.orders import OrderIngestion
+from tidegate.streaming.runner import wait_for
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +46,19 @@ def test_a_resumed_backfill_doubles_nothing_in_a_large_queue(spark, awkward_dir,
     ledger = drills.ingest_resume_after_crash(spark, awkward_dir, tmp_path)
     assert_matches_sql(ledger, drills_sql.WEEKLY_LEDGER, awkward_dir)
     assert_left_open(Outputs(spark, tmp_path), "failure IS NOT NULL", awkward_dir)
+
+
+def test_streamed_orders_are_loaded_and_queued_around_large_tables(spark, awkward_dir, tmp_path):
+    job = OrderIngestion(spark, tmp_path)
+    wait_for(job.start(follow_table(spark, awkward_dir, "order_feed", files_per_batch=1)))
+    orders = job.orders.read().drop("record_key")
+    assert_matches_sql(orders, f"SELECT {', '.join(orders.columns)} FROM ({FEED_WINNERS})", awkward_dir)
+    assert_left_open(job.outputs, "failure IS NOT NULL", awkward_dir)
+
+
+def test_few_but_long_keys_are_not_broadcast(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("rpad(string(id), 10000, 'x') AS name")
+    table = keyed.KeyedTable(spark, tmp_path, ["name"])
+    table.initialize(rows.where("name LIKE '7x%'"))
+    assert "BroadcastHashJoin" not in physical_plan(table.read_around(rows))
+    assert table.insert_new(rows) == 999

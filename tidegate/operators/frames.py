@@ -65,6 +65,16 @@ def any_of(conditions: Sequence[Column]) -> Column:
     return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
+def fits(rows: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """Whether the rows are within both limits. Only the two totals are fetched."""
+    count, size = rows.select(_row_size().alias("size")).agg(F.count("*"), F.sum("size")).first()
+    return count <= max_rows and (size or 0) <= max_bytes
+
+
+def _row_size() -> Column:
+    return F.octet_length(F.struct("*").cast("string"))
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int = SMALL_ROWS) -> pa.Table | None:
     """All rows of a table of configuration size, or ``None`` if it is larger.
 
@@ -72,7 +82,7 @@ def fetch_if_small(rows: DataFrame, max_rows: int = SMALL_ROWS) -> pa.Table | No
     and is fetched once the total is known to fit.
     """
     share = SMALL_BYTES // (max_rows + 1)
-    size = F.octet_length(F.struct("*").cast("string"))
+    size = _row_size()
     if_short = [F.when(size <= share, field(name)).alias(name) for name in rows.columns]
     probe = rows.select(size.alias("_size"), *if_short).limit(max_rows + 1).toArrow()
     sizes = probe.column(0).to_numpy()

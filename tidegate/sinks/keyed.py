@@ -17,11 +17,11 @@ from tidegate.envelope import field, quoted
 from tidegate.errors import LoadError
 from tidegate.logs import log_event
 from tidegate.operators.deduplication import content_hash, latest_per_key
-from tidegate.operators.frames import fetch_if_small
+from tidegate.operators.frames import fits
 from tidegate.operators.merging import ACTION, INSERTED, UPDATED, plan_upsert, upsert
 from tidegate.operators.ranges import near_rows, near_values
 from tidegate.policies import RetryPolicy
-from tidegate.session import jvm_errors_as
+from tidegate.session import cached, jvm_errors_as
 from tidegate.sinks.interfaces import LoadReport
 from tidegate.sinks.parquet import ParquetTable, Snapshot
 
@@ -33,6 +33,8 @@ MAX_FOLDERS = 16
 # A smaller table is read sooner than a batch's keys are looked at.
 LARGE_TABLE_BYTES = 8 << 20
 MAX_BROADCAST_KEYS = 400_000
+# The hash table of a broadcast takes several times the bytes of its keys.
+MAX_BROADCAST_BYTES = 6 << 20
 
 _IS_WRITTEN = f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"
 
@@ -178,10 +180,10 @@ class KeyedTable:
         if wanted is None or sum(map(self._size_of, snapshot.folders)) < LARGE_TABLE_BYTES:
             return stored
         keys, sorted_by = ([name for name in names if name in wanted.columns] for names in (self.keys, self._sort_by))
-        wanted = wanted.select(*map(field, dict.fromkeys(keys + sorted_by)))
-        few = fetch_if_small(wanted, MAX_BROADCAST_KEYS)
-        for name in sorted_by:
-            stored = stored.where(near_rows(name, wanted) if few is None else near_values(name, few[name]))
+        with cached(wanted.select(*map(field, dict.fromkeys(keys + sorted_by)))) as wanted:
+            few = wanted.toArrow() if fits(wanted, MAX_BROADCAST_KEYS, MAX_BROADCAST_BYTES) else None
+            for name in sorted_by:
+                stored = stored.where(near_rows(name, wanted) if few is None else near_values(name, few[name]))
         if few is None:
             return stored
         return stored.join(F.broadcast(wanted.sparkSession.createDataFrame(few, wanted.schema)), keys, "left_semi")
