@@ -62,3 +62,10 @@ def test_few_but_long_keys_are_not_broadcast(spark, tmp_path):
     table.initialize(rows.where("name LIKE '7x%'"))
     assert "BroadcastHashJoin" not in physical_plan(table.read_around(rows))
     assert table.insert_new(rows) == 999
+
+
+def test_rows_that_a_database_refuses_join_a_large_queue_and_are_replayed(spark, awkward_dir, tmp_path):
+    orders = drills.run_and_replay_database(spark, awkward_dir, tmp_path)
+    assert_matches_sql(orders, drills_sql.ORDERS_AFTER_DATABASE_REPLAY, awkward_dir)
+    refused = Outputs(spark, tmp_path).dead_letters.read().where("error_type = 'LoadError'")
+    assert_rows(refused.selectExpr("resolved_at IS NOT NULL").distinct(), [(True,)])
