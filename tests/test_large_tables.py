@@ -11,7 +11,8 @@ from tidegate.plans.outputs import Outputs
 from tidegate.sinks import keyed
 from tidegate.sources.tables import follow_table
 from tidegate.streaming.orders import OrderIngestion
-from tidegate.streaming.runner import wait_for
+from tidegate.streaming.runner import start_stream, wait_for
+from tidegate.streaming.watched import FolderIngestion, watch_drop_folder
 
 
 @pytest.fixture(autouse=True)
@@ -69,3 +70,33 @@ def test_rows_that_a_database_refuses_join_a_large_queue_and_are_replayed(spark,
     assert_matches_sql(orders, drills_sql.ORDERS_AFTER_DATABASE_REPLAY, awkward_dir)
     refused = Outputs(spark, tmp_path).dead_letters.read().where("error_type = 'LoadError'")
     assert_rows(refused.selectExpr("resolved_at IS NOT NULL").distinct(), [(True,)])
+
+
+def drop_order_files(folder, numbers):
+    """Files that are made up for the test, each with a version of order 1 and a bad record."""
+    (folder / "source=shop").mkdir(parents=True, exist_ok=True)
+    for number in numbers:
+        (folder / "source=shop" / f"{number}.csv").write_text("order_id,total,last_seen\n1,2,2025-03-01 10:00:00\nx,,")
+
+
+def test_a_watched_folder_adds_its_rejects_to_a_large_queue(spark, tmp_path):
+    job = FolderIngestion(spark, tmp_path / "out")
+    for number in (2, 1):
+        drop_order_files(tmp_path / "drop", [number])
+        wait_for(job.start(watch_drop_folder(spark, f"{tmp_path}/drop")))
+    outcomes = [(1, 1, "superseded"), (2, 1, "stored"), (1, 2, "ValidationError"), (2, 2, "ValidationError")]
+    assert_rows(job.trace().select("file_id", "record_no", "outcome"), outcomes)
+
+
+def test_many_small_files_share_few_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
+    cores, batches = spark.sparkContext.defaultParallelism, []
+    drop_order_files(tmp_path / "drop", range(100 * cores))
+    before = spark.conf.getAll
+    files = watch_drop_folder(spark, f"{tmp_path}/drop")
+    assert files.sparkSession is spark and spark.conf.getAll == before
+
+    def measure(rows, label):
+        batches.append((rows.count(), rows.rdd.getNumPartitions() <= 2 * cores))
+
+    wait_for([start_stream(files, measure, f"{tmp_path}/progress")])
+    assert batches == [(100 * cores, True)]

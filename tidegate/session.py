@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -95,6 +96,26 @@ def jvm_errors_as(error: type[PipelineError], *java_classes: str) -> Iterator[No
         raise
 
 
+def read_with_defaults(
+    spark: SparkSession, defaults: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The files that ``read`` opens, listed and split under ``defaults`` for the settings that ``spark`` leaves unset.
+
+    A file stream asks the session that opened it for these as long as it runs. So a copy of the session opens
+    it, and hands it over through a view. The settings of ``spark`` stay as they are.
+    """
+    reader, view = spark.newSession(), f"opened_{uuid.uuid4().hex}"
+    inherited = reader.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            reader.conf.set(name, value)
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,7 +27,7 @@ from tidegate.functions import charsets, csv_text
 from tidegate.functions.times import in_utc
 from tidegate.operators.decoding import DEFAULT_ENCODINGS, decode_fallback, quarantine_corrupt, with_raw_fields
 from tidegate.operators.frames import RawFields, broadcast_if_small, computed_once, literal_rows, text_fields
-from tidegate.session import jvm_errors_as
+from tidegate.session import jvm_errors_as, read_with_defaults
 from tidegate.sources import landed
 from tidegate.sources.deliveries import read_parquet_files
 
@@ -105,7 +105,21 @@ def list_files(spark: SparkSession, path: str, source: str, **options: str) -> D
 def watch_files(spark: SparkSession, path: str, source: str | Column, **options: str) -> DataFrame:
     """Like ``list_files``, as a stream that brings each file once. ``source`` may be worked out from ``path``."""
     settings = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
-    return _as_listing(spark.readStream.load(path, "binaryFile", _WHOLE_FILE, **settings), source)
+
+    def watch(reader: SparkSession) -> DataFrame:
+        return reader.readStream.load(path, "binaryFile", _WHOLE_FILE, **settings)
+
+    return _as_listing(read_with_defaults(spark, _for_many_small_files(spark), watch), source)
+
+
+def _for_many_small_files(spark: SparkSession) -> dict[str, str]:
+    """By default Spark looks up each arriving file in a task of its own, caches the answer and reads a few per task."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+        "spark.sql.files.openCostInBytes": "32k",
+    }
 
 
 def _as_listing(files: DataFrame, source: str | Column) -> DataFrame:
