@@ -10,7 +10,7 @@ from tidegate.plans.orders_sql import FEED_WINNERS, JUDGED_FEED
 from tidegate.plans.outputs import Outputs
 from tidegate.sinks import keyed
 from tidegate.sources.tables import follow_table
-from tidegate.streaming.orders import OrderIngestion
+from tidegate.streaming.orders import OrderIngestion, VersionDeduplication
 from tidegate.streaming.runner import start_stream, wait_for
 from tidegate.streaming.watched import FolderIngestion, watch_drop_folder
 
@@ -72,6 +72,15 @@ def test_rows_that_a_database_refuses_join_a_large_queue_and_are_replayed(spark,
     assert_rows(refused.selectExpr("resolved_at IS NOT NULL").distinct(), [(True,)])
 
 
+def test_a_deduplicating_stream_adds_its_rejects_to_a_large_queue(spark, awkward_dir, tmp_path):
+    job = VersionDeduplication(spark, tmp_path)
+    wait_for(job.start(follow_table(spark, awkward_dir, "order_feed", files_per_batch=1)))
+    unusable = "order_id IS NULL OR last_seen IS NULL"
+    versions = f"SELECT DISTINCT order_id, last_seen FROM ({JUDGED_FEED}) WHERE NOT ({unusable})"
+    assert_matches_sql(job.versions.read().select("order_id", "last_seen"), versions, awkward_dir)
+    assert_left_open(job.outputs, unusable, awkward_dir)
+
+
 def drop_order_files(folder, numbers):
     """Files that are made up for the test, each with a version of order 1 and a bad record."""
     (folder / "source=shop").mkdir(parents=True, exist_ok=True)
