@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan, read_rows, write_tables
 from tidegate import DeadLetterQueue, dead_letter, validate
 from tidegate.envelope import keep_raw_fields
 from tidegate.plans import drills, drills_sql
@@ -66,8 +66,12 @@ def test_few_but_long_keys_are_not_broadcast(spark, tmp_path):
 
 
 def test_rows_that_a_database_refuses_join_a_large_queue_and_are_replayed(spark, awkward_dir, tmp_path):
-    orders = drills.run_and_replay_database(spark, awkward_dir, tmp_path)
-    assert_matches_sql(orders, drills_sql.ORDERS_AFTER_DATABASE_REPLAY, awkward_dir)
+    names = ("app_one", "shop_two")
+    feed = [{**row, "source_name": names[row["record_id"] % 2]} for row in read_rows(awkward_dir, "order_feed")]
+    sources = [{"source_name": name, "extractor": "orders"} for name in names]
+    data_dir = write_tables(tmp_path / "in", order_feed=feed, feed_sources=sources)
+    orders = drills.run_and_replay_database(spark, data_dir, tmp_path)
+    assert_matches_sql(orders, drills_sql.ORDERS_AFTER_DATABASE_REPLAY, data_dir)
     refused = Outputs(spark, tmp_path).dead_letters.read().where("error_type = 'LoadError'")
     assert_rows(refused.selectExpr("resolved_at IS NOT NULL").distinct(), [(True,)])
 
