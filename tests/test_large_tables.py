@@ -65,6 +65,14 @@ def test_few_but_long_keys_are_not_broadcast(spark, tmp_path):
     assert table.insert_new(rows) == 999
 
 
+def test_keys_are_broadcast_only_if_they_are_few_beside_the_table(spark, tmp_path):
+    table = keyed.KeyedTable(spark, tmp_path, ["id"])
+    table.initialize(spark.range(200_000))
+    few, many = spark.range(199_950, 200_050), spark.range(150_000, 250_000)
+    assert ["BroadcastHashJoin" in physical_plan(table.read_around(batch)) for batch in (few, many)] == [True, False]
+    assert [table.load(batch).inserted for batch in (few, many)] == [50, 49_950]
+
+
 def test_rows_that_a_database_refuses_join_a_large_queue_and_are_replayed(spark, awkward_dir, tmp_path):
     names = ("app_one", "shop_two")
     feed = [{**row, "source_name": names[row["record_id"] % 2]} for row in read_rows(awkward_dir, "order_feed")]

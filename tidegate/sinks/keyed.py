@@ -35,6 +35,9 @@ LARGE_TABLE_BYTES = 8 << 20
 MAX_BROADCAST_KEYS = 400_000
 # The hash table of a broadcast takes several times the bytes of its keys.
 MAX_BROADCAST_BYTES = 6 << 20
+# A broadcast only saves shuffling the table's keys, so beyond a small size it needs a table many times as large.
+CHEAP_BROADCAST_BYTES = 256 << 10
+TABLE_TO_BROADCAST_RATIO = 100
 
 _IS_WRITTEN = f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"
 
@@ -176,18 +179,22 @@ class KeyedTable:
         return latest_per_key(self._narrowed(numbered, snapshot, around), self.keys, ["_folder_no"]).drop("_folder_no")
 
     def _narrowed(self, stored: DataFrame, snapshot: Snapshot, wanted: DataFrame | None) -> DataFrame:
-        """Of a large table, skip the pages far from ``wanted`` and, if those keys are few, all other rows."""
-        if wanted is None or sum(map(self._size_of, snapshot.folders)) < LARGE_TABLE_BYTES:
+        """Of a large table, skip the pages far from ``wanted`` and, if those keys are few beside it, all other rows."""
+        if wanted is None or (size := self._bytes(snapshot)) < LARGE_TABLE_BYTES:
             return stored
+        worthwhile = min(MAX_BROADCAST_BYTES, max(CHEAP_BROADCAST_BYTES, size // TABLE_TO_BROADCAST_RATIO))
         keys, sorted_by = ([name for name in names if name in wanted.columns] for names in (self.keys, self._sort_by))
         with cached(wanted.select(*map(field, dict.fromkeys(keys + sorted_by)))) as wanted:
-            few = wanted.toArrow() if fits(wanted, MAX_BROADCAST_KEYS, MAX_BROADCAST_BYTES) else None
+            few = wanted.toArrow() if fits(wanted, MAX_BROADCAST_KEYS, worthwhile) else None
             for name in sorted_by:
                 stored = stored.where(near_rows(name, wanted) if few is None else near_values(name, few[name]))
         if few is None:
             return stored
         return stored.join(F.broadcast(wanted.sparkSession.createDataFrame(few, wanted.schema)), keys, "left_semi")
 
+    def _bytes(self, snapshot: Snapshot) -> int:
+        return sum(map(self._size_of, snapshot.folders))
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*map(field, self._sort_by))
 
