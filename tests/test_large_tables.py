@@ -93,6 +93,13 @@ def test_a_deduplicating_stream_adds_its_rejects_to_a_large_queue(spark, awkward
     assert_left_open(job.outputs, unusable, awkward_dir)
 
 
+def test_tables_keep_to_a_codec_that_the_session_names(spark, tmp_path):
+    choosy = spark.newSession()
+    choosy.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    keyed.KeyedTable(choosy, tmp_path, ["id"]).initialize(choosy.range(3))
+    assert {file.suffixes[-2] for file in tmp_path.rglob("part-*.parquet")} == {".gz"}
+
+
 def drop_order_files(folder, numbers):
     """Files that are made up for the test, each with a version of order 1 and a bad record."""
     (folder / "source=shop").mkdir(parents=True, exist_ok=True)

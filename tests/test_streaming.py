@@ -66,6 +66,17 @@ def test_each_version_is_passed_on_once(spark, awkward_dir, stream_roughly):
     assert_queued(job, "order_id IS NULL OR last_seen IS NULL", awkward_dir)
 
 
+def test_a_stored_version_takes_less_room_than_the_text_of_its_key(spark, tmp_path):
+    # The feed is made up for the test.
+    shared = {"source_name": "shop", "last_seen": "2025-03-01 10:00:00"}
+    feed = [{**shared, "record_id": number, "order_id": str(number)} for number in range(20_000)]
+    write_rows(tmp_path / "in" / "order_feed.parquet" / "all.parquet", "order_feed", feed)
+    job = VersionDeduplication(spark, tmp_path / "out")
+    wait_for(job.start(follow_table(spark, tmp_path / "in", "order_feed")))
+    assert job.versions.read().count() == len(feed)
+    assert job.versions.folder.size("data") < len(feed) * len(sha256(""))
+
+
 def assert_each_version_once(versions, data_dir):
     usable = f"SELECT * FROM ({JUDGED_FEED}) WHERE order_id IS NOT NULL AND last_seen IS NOT NULL"
     records = run_sql(usable, data_dir).to_pylist()

@@ -116,6 +116,11 @@ def read_with_defaults(
         spark.catalog.dropGlobalTempView(view)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names, or else zstd. Unlike Spark's default, it halves hashes stored as text."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tidegate.errors import LoadError
 from tidegate.operators.frames import as_struct, literal_rows
-from tidegate.session import shuffle_partitions
+from tidegate.session import parquet_codec, shuffle_partitions
 from tidegate.storage import Folder, literal_path
 
 MAX_APPENDED_FOLDERS = 256
@@ -128,7 +128,8 @@ class ParquetTable:
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
         name = self.folder.new_name("data/write=")
-        rows.write.parquet(self.folder.path_of(name), partitionBy=list(partition_by) or None)
+        codec = parquet_codec(self.spark)
+        rows.write.parquet(self.folder.path_of(name), partitionBy=list(partition_by) or None, compression=codec)
         return name
 
     def stage_in_parts(self, rows: DataFrame, parts: Mapping[str, Column], sort_by: Sequence[str]) -> str:
