@@ -1,15 +1,24 @@
 """Jobs keep their results once their tables and queues count as large, and are read only around each batch."""
 
+from contextlib import closing
+from pathlib import Path
+
 import pytest
+from pyspark import SparkFiles
+from pyspark.sql import functions as F
+from pyspark.testing.utils import eventually
 
 from tests.support import assert_matches_sql, assert_rows, physical_plan, read_rows, write_tables
-from tidegate import DeadLetterQueue, dead_letter, validate
+from tidegate import Database, DatabaseTable, DeadLetterQueue, dead_letter, validate
 from tidegate.envelope import keep_raw_fields
+from tidegate.operators.key_summary import possibly_among
 from tidegate.plans import drills, drills_sql
 from tidegate.plans.orders_sql import FEED_WINNERS, JUDGED_FEED
 from tidegate.plans.outputs import Outputs
+from tidegate.session import freeing_shuffles
 from tidegate.sinks import keyed
 from tidegate.sources.tables import follow_table
+from tidegate.storage import materialize
 from tidegate.streaming.orders import OrderIngestion, VersionDeduplication
 from tidegate.streaming.runner import start_stream, wait_for
 from tidegate.streaming.watched import FolderIngestion, watch_drop_folder
@@ -84,6 +93,44 @@ def test_rows_that_a_database_refuses_join_a_large_queue_and_are_replayed(spark,
     assert_rows(refused.selectExpr("resolved_at IS NOT NULL").distinct(), [(True,)])
 
 
+def test_a_large_queue_computes_new_entries_once_and_leaves_no_scratch_data(spark, frame, tmp_path):
+    queue, computed = DeadLetterQueue(spark, tmp_path), spark.sparkContext.accumulator(0)
+    first, second = (
+        dead_letter(validate(keep_raw_fields(frame("id STRING", *zip(ids))), "id INT")) for ids in ("x", "xyz")
+    )
+    counted = F.udf(lambda entry_id: computed.add(1) or entry_id)
+    assert [queue.send(first), queue.send(second.withColumn("entry_id", counted("entry_id")))] == [1, 2]
+    assert computed.value == 3
+    assert queue.table.files.unused_folders() == []
+
+
+def test_thinning_out_rows_keeps_every_match_whatever_the_key_types(spark):
+    rows, wanted = spark.range(50_000), spark.range(0, 50_000, 10)
+    thinned = possibly_among(rows, wanted, ["id"])
+    assert wanted.exceptAll(thinned).isEmpty() and thinned.count() < 5100
+    assert wanted.exceptAll(possibly_among(rows, wanted.selectExpr("int(id) AS id"), ["id"])).isEmpty()
+
+
+def test_a_stored_step_leaves_no_shuffle_files_and_the_session_keeps_its_settings(spark):
+    scratch = Path(SparkFiles.getRootDirectory()).parents[1]
+    files, settings = set(scratch.glob("blockmgr-*/*/shuffle_*")), spark.conf.getAll
+    rows = freeing_shuffles(spark).range(1000).repartition(3)
+    stored = materialize(rows)
+    eventually(timeout=5)(lambda: set(scratch.glob("blockmgr-*/*/shuffle_*")) <= files)()
+    assert stored.count() == 1000 and spark.conf.getAll == settings
+
+
+def test_an_embedded_database_does_not_keep_a_long_log(spark, tmp_path):
+    rows = spark.range(80).selectExpr("id", "repeat('x', 1000000) AS note")
+    table = DatabaseTable(Database(f"sqlite:///{tmp_path}/notes.db", 1), "notes", rows.schema, ["id"])
+    table.create()
+    with closing(table.database.connect()) as onlooker:
+        assert onlooker.execute("SELECT count(*) FROM notes").fetchall() == [(0,)]
+        assert table.load(rows).written == 80
+        assert (tmp_path / "notes.db-wal").stat().st_size == 0
+        assert onlooker.execute("SELECT count(*) FROM notes").fetchall() == [(80,)]
+
+
 def test_a_deduplicating_stream_adds_its_rejects_to_a_large_queue(spark, awkward_dir, tmp_path):
     job = VersionDeduplication(spark, tmp_path)
     wait_for(job.start(follow_table(spark, awkward_dir, "order_feed", files_per_batch=1)))

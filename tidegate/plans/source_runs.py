@@ -37,7 +37,7 @@ from tidegate.plans.replay import replay
 from tidegate.plans.spec import RECORD_KEY, IngestSpec
 from tidegate.plans.summary import RunSummary
 from tidegate.policies import RetryPolicy
-from tidegate.session import run_together
+from tidegate.session import freeing_shuffles, run_together
 from tidegate.sinks.database import Database, DatabaseTable
 from tidegate.sinks.interfaces import Destination
 from tidegate.sinks.keyed import KeyedTable
@@ -156,6 +156,7 @@ def run_sources_into(
     The records behind a transaction that the database refuses are queued as ``LoadError`` for ``replay_into``.
     A source whose extractor is not in ``registry`` is an ``UnknownExtractorError``, and nothing is run.
     """
+    spark = freeing_shuffles(spark)
     outputs, registry = Outputs(spark, None, dead_letter_dir, checkpoint_dir), registry or order_extractors()
     configured = _configured_extractors(spark, data_dir, field("source_name").isin(list(sources)))
     extractors = {name: configured.get(name) for name in sources}
@@ -183,6 +184,7 @@ def replay_into(
     as_of: datetime | None = None,
 ) -> int:
     """Like ``replay_sources``, for what ``run_sources_into`` queued. The rows that it writes are ``replayed``."""
+    spark = freeing_shuffles(spark)
     outputs, registry = Outputs(spark, None, dead_letter_dir), registry or order_extractors()
     known = _with_known_extractor(_order_sources(spark, data_dir), registry)
     spec = _database_spec(database_orders(database), outputs, replayed=True)
